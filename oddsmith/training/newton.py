@@ -1,0 +1,124 @@
+"""Newton fits in shared passes over the examples.
+
+Unlike with Spark's own estimator, many models learn from the same scan, a fit can start from given
+weights, and five to ten passes reach the minimum, so that zeros are exact and weights can be
+ranked. A pass costs the square of the number of non-zero weights for each example.
+"""
+
+from __future__ import annotations
+
+import warnings
+from collections.abc import Callable, Hashable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import batched
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from oddsmith.kernels.loss import (
+    Batch,
+    Probe,
+    class_sizes,
+    examples_of,
+    loss_terms,
+    merge_moments,
+    moments,
+)
+from oddsmith.kernels.newton import NewtonSearch
+from oddsmith.kernels.views import all_rows
+from oddsmith.model import MAX_WIDTH, Model, require_model_width
+from oddsmith.operators.layout import Layout
+from oddsmith.operators.sampling import require_both_classes, with_copies
+from oddsmith.session import cached
+from oddsmith.training.passes import Passes, Sums, pack
+
+MODELS_PER_PASS = 32
+
+View = Callable[[Batch], Batch]
+
+
+class Task(NamedTuple):
+    """A model to fit: its penalty, its view of the examples, a model to start from, and a mask of
+    the only slots that may get a weight."""
+
+    penalty: float
+    view: View = all_rows
+    start: Model | None = None
+    slots: np.ndarray | None = None
+
+
+def models_per_pass(layout: Layout) -> int:
+    """So many that their weights together are no more than one model may have."""
+    return min(MODELS_PER_PASS, MAX_WIDTH // max(layout.width, 1))
+
+
+class Trainer:
+    """Runs passes over one set of packed, cached examples."""
+
+    def __init__(self, batches: DataFrame, layout: Layout):
+        require_model_width(layout)
+        self.passes, self.layout = Passes(batches), layout
+
+    def moments(self, tasks: Mapping[Hashable, Task]) -> Sums:
+        """One pass for the feature and label moments of each task that has any rows."""
+        geometry, views = self.layout.geometry, {key: task.view for key, task in tasks.items()}
+
+        def measure(batch: Batch):
+            for key, view in views.items():
+                for examples in examples_of(view(batch), geometry):
+                    yield key, moments(examples, geometry.width)
+
+        return self.passes.total(measure, merge_moments)
+
+    def terms(self, probes: Mapping[Hashable, tuple[View, Probe]]) -> Sums:
+        """One pass for the loss terms of each probe on its view of the examples."""
+        geometry = self.layout.geometry
+
+        def measure(batch: Batch):
+            for key, (view, probe) in probes.items():
+                for examples in examples_of(view(batch), geometry):
+                    yield key, loss_terms(examples, probe, geometry)
+
+        return self.passes.total(measure)
+
+    def begin(self, tasks: Mapping[Hashable, Task]) -> dict[Hashable, NewtonSearch]:
+        found, searches = self.moments(tasks), {}
+        for key, task in tasks.items():
+            require_both_classes(*class_sizes(found.get(key)), "The training set")
+            searches[key] = NewtonSearch(found[key], task.penalty, task.slots)
+            if task.start is not None:
+                searches[key].start_from(task.start.weights, task.start.intercept)
+        return searches
+
+    def model(self, search: NewtonSearch) -> Model:
+        if search.done and not search.converged:
+            warnings.warn(f"A fit stopped short of its minimum after {search.passes} passes")
+        return Model(self.layout, *search.best(), search.penalty, losses=tuple(search.losses))
+
+    def fit_all(
+        self,
+        tasks: Mapping[Hashable, Task],
+        on_pass: Callable[[NewtonSearch], None] | None = None,
+    ) -> Iterator[tuple[Hashable, Model]]:
+        """Fit a model for each task. ``on_pass`` sees each search whenever it has advanced."""
+        for wave in map(dict, batched(tasks.items(), models_per_pass(self.layout))):
+            searches = self.begin(wave)
+            while searches:
+                probes = {key: (wave[key].view, each.probe()) for key, each in searches.items()}
+                for key, terms in self.terms(probes).items():
+                    searches[key].advance(terms)
+                    if on_pass is not None:
+                        on_pass(searches[key])
+                    if searches[key].done:
+                        yield key, self.model(searches.pop(key))
+
+    def fit(self, task: Task, on_pass: Callable[[NewtonSearch], None] | None = None) -> Model:
+        return dict(self.fit_all({0: task}, on_pass))[0]
+
+
+@contextmanager
+def newton_trainer(examples: DataFrame, layout: Layout) -> Iterator[Trainer]:
+    """Cache examples of ``codes``, ``label``, maybe ``copies``, and any numbers that views need."""
+    with cached(pack(with_copies(examples), layout.geometry)) as batches:
+        yield Trainer(batches, layout)

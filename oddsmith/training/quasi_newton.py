@@ -1,0 +1,44 @@
+"""Fits by Spark's own ``LogisticRegression``, whose memory is linear in the layout's width."""
+
+from __future__ import annotations
+
+import math
+from contextlib import AbstractContextManager
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import DataFrame
+
+from oddsmith.model import Model, require_model_width
+from oddsmith.operators.encoding import feature_vector
+from oddsmith.operators.layout import Layout
+from oddsmith.operators.sampling import require_both_classes, with_copies
+from oddsmith.session import cached
+
+MAX_ITERATIONS = 100
+
+
+def training_vectors(examples: DataFrame, layout: Layout) -> AbstractContextManager[DataFrame]:
+    """The examples with sparse ``features`` in place of codes, cached for a block of fits."""
+    require_model_width(layout)
+    vectors = with_copies(examples).withColumn("features", feature_vector(layout))
+    return cached(vectors.drop("codes"))
+
+
+def fit_vectors(vectors: DataFrame, layout: Layout, penalty: float) -> Model:
+    """Fit one model on some or all of the ``training_vectors``."""
+    totals = vectors.selectExpr("sum(copies)", "sum(copies * label)", "sum(copies * copies)")
+    count, positives, squares = (total or 0.0 for total in totals.first())
+    require_both_classes(positives, count - positives, "The training set")
+    # Spark's weighted variance divides by count - squares / count, but that of copies by count - 1.
+    correction = math.sqrt((count - squares / count) / (count - 1))
+    fitted = LogisticRegression(
+        family="binomial",
+        regParam=penalty * correction,
+        elasticNetParam=1.0,
+        maxIter=MAX_ITERATIONS,
+        weightCol="copies",
+    ).fit(vectors)
+    weights = np.array(fitted.coefficients.toArray())
+    losses = tuple(fitted.summary.objectiveHistory)
+    return Model(layout, weights, fitted.intercept, penalty, losses=losses)

@@ -1,0 +1,40 @@
+"""Centring and scaling every slot of a layout, without making sparse vectors dense."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from oddsmith.model import Model, require_model_width
+from oddsmith.operators.layout import Layout
+from oddsmith.operators.scaling import slot_statistics
+
+
+class Scaler(NamedTuple):
+    """Maps a slot's value to ``(value - mean) / deviation``, or to 0 if the deviation is 0.
+
+    The map is linear, so it is applied to a model's weights once instead of to every row.
+    """
+
+    mean: np.ndarray
+    deviation: np.ndarray
+
+    @classmethod
+    def fit(cls, examples: DataFrame, layout: Layout) -> Scaler:
+        require_model_width(layout)
+        figures = slot_statistics(examples, layout).toArrow().sort_by("feature_idx")
+        return cls(figures["mean"].to_numpy(), figures["deviation"].to_numpy())
+
+    def for_scaled_values(self, model: Model) -> Model:
+        """The model that gives scaled values the margins that ``model`` gives raw ones."""
+        intercept = model.intercept + float(model.weights @ self.mean)
+        return replace(model, weights=model.weights * self.deviation, intercept=intercept)
+
+    def then(self, scaled_model: Model) -> Model:
+        """A model of raw values that scales them and then applies ``scaled_model``."""
+        weights = scaled_model.weights / np.where(self.deviation > 0, self.deviation, np.inf)
+        intercept = scaled_model.intercept - float(weights @ self.mean)
+        return replace(scaled_model, weights=weights, intercept=intercept)
