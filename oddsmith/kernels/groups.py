@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 
 from oddsmith.kernels.expansion import Geometry
-from oddsmith.kernels.loss import Batch, examples_of, loss_terms, merge_moments, moments
+from oddsmith.kernels.loss import Batch, batch_moments, batch_terms
 from oddsmith.kernels.newton import NewtonSearch
 
 
@@ -18,11 +16,7 @@ def sparse_fit(objective: float, weights: np.ndarray, intercept: float) -> tuple
 
 
 def fit_group(batch: Batch, geometry: Geometry, penalty: float) -> tuple:
-    parts = (moments(chunk, geometry.width) for chunk in examples_of(batch, geometry))
-    search = NewtonSearch(reduce(merge_moments, parts), penalty)
+    search = NewtonSearch(batch_moments(batch, geometry), penalty)
     while not search.done:
-        probe = search.probe()
-        search.advance(
-            sum(loss_terms(chunk, probe, geometry) for chunk in examples_of(batch, geometry))
-        )
+        search.advance(batch_terms(batch, search.probe(), geometry))
     return sparse_fit(search.losses[-1], *search.best())

@@ -6,6 +6,7 @@ Tasks work them out for their own rows, and Spark adds the parts up.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -44,14 +45,13 @@ class Probe(NamedTuple):
 def examples_of(batch: Batch, geometry: Geometry) -> Iterator[Examples]:
     """The rows of a batch of ``codes``, ``label`` and ``copies`` that count, in small chunks."""
     counted = np.flatnonzero(batch["copies"])
-    for chunk in geometry.chunks(len(counted)) if len(counted) else []:
+    for chunk in geometry.chunks(len(counted)):
         rows = counted[chunk]
         label, copies = (batch[name][rows].astype(float) for name in ("label", "copies"))
         yield Examples(*expand(batch["codes"][rows], geometry), label, copies)
 
 
-def moments(examples: Examples, width: int) -> np.ndarray:
-    """Three rows: count, mean and summed squared deviations, of each slot and lastly the label."""
+def _moments(examples: Examples, width: int) -> np.ndarray:
     count = examples.copies.sum()
     mean = examples.sum_by_slot(examples.values * examples.copies, width) / count
     gaps = examples.values - mean.take(examples.slots)
@@ -68,6 +68,12 @@ def merge_moments(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.array([count, one[1] + gap * share, one[2] + other[2] + gap**2 * one[0] * share])
 
 
+def batch_moments(batch: Batch, geometry: Geometry) -> np.ndarray:
+    """Three rows: count, mean and summed squared deviations, of each slot and lastly the label."""
+    chunks = examples_of(batch, geometry)
+    return reduce(merge_moments, (_moments(chunk, geometry.width) for chunk in chunks))
+
+
 def class_sizes(found: np.ndarray | None) -> tuple[int, int]:
     """The numbers of positive and of negative examples behind some moments, if there are any."""
     count, share = (0, 0) if found is None else found[:2, -1]
@@ -111,9 +117,12 @@ def join_terms(
     return np.concatenate([[loss], gradient, [slope.sum()], (features @ features.T).ravel()])
 
 
-def loss_terms(examples: Examples, probe: Probe, geometry: Geometry) -> np.ndarray:
-    features = working_features(examples, probe, geometry)
-    return join_terms(examples, margins(examples, probe), features, geometry.width)
+def batch_terms(batch: Batch, probe: Probe, geometry: Geometry) -> np.ndarray:
+    terms = 0.0
+    for chunk in examples_of(batch, geometry):
+        features = working_features(chunk, probe, geometry)
+        terms += join_terms(chunk, margins(chunk, probe), features, geometry.width)
+    return terms
 
 
 def split_terms(terms: np.ndarray, probe: Probe) -> tuple[float, np.ndarray, np.ndarray]:

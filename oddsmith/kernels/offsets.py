@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from oddsmith.kernels.expansion import Geometry
+from oddsmith.kernels.expansion import Geometry, weighted_sum
 from oddsmith.kernels.loss import (
     Batch,
     Probe,
@@ -41,14 +41,16 @@ def solve_offsets(batch: Batch, margin: np.ndarray) -> np.ndarray:
     return offsets
 
 
-def batch_offsets(batch: Batch, probe: Probe, geometry: Geometry) -> np.ndarray:
-    margin = np.concatenate([margins(chunk, probe) for chunk in examples_of(batch, geometry)])
-    return solve_offsets(batch, margin)
+def batch_offsets(
+    batch: Batch, weights: np.ndarray, intercept: float, geometry: Geometry
+) -> np.ndarray:
+    sums = [weighted_sum(each.slots, each.values, weights) for each in examples_of(batch, geometry)]
+    return solve_offsets(batch, np.concatenate(sums) + intercept)
 
 
 def profiled_terms(batch: Batch, probe: Probe, geometry: Geometry) -> np.ndarray:
     """The loss terms of a batch of whole levels, sorted by level, at its best level weights."""
-    offsets = batch_offsets(batch, probe, geometry)
+    offsets = batch_offsets(batch, probe.weights, probe.intercept, geometry)
     coupling = np.zeros((len(probe.working) + 1, len(offsets)))
     terms, done = 0.0, 0
     for chunk in examples_of(batch, geometry):

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsmith.session import shuffle_partitions
+
 BROADCAST_ROWS = 200_000
 # A key is hot if it holds at least one in this many rows, so there are at most this many of them.
 HOT_KEYS = 1000
@@ -35,7 +37,7 @@ def lookup(
     hot = [] if rows.isStreaming else hot_key_hashes(rows, keys)
     if not hot:
         return rows.join(table, keys, "left")
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 4 * shuffle_partitions(rows.sparkSession)
     spread = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
     # The salt comes from the row's content, so a task that is run again deals the same way.
     salted = rows.withColumn("_salt", F.pmod(F.hash("*"), spread))

@@ -98,7 +98,7 @@ class LevelDictionary:
 
     @classmethod
     def from_pairs(cls, pairs: DataFrame, columns: Sequence[str]) -> LevelDictionary:
-        """Build from the distinct ``col_name`` and ``level`` pairs of ``columns``."""
+        """Build from ``col_name`` and ``level`` pairs of ``columns``. Repeats count once."""
         found = pairs.take(COLLECTED_LEVELS + 1)
         if len(found) <= COLLECTED_LEVELS:
             return cls.of(_sorted_by_column(found, columns))
@@ -107,7 +107,7 @@ class LevelDictionary:
     @classmethod
     def from_many_pairs(cls, pairs: DataFrame, columns: Sequence[str]) -> LevelDictionary:
         """Like ``from_pairs``, without first trying whether the pairs are few."""
-        pairs = stage(pairs, "levels")
+        pairs = stage(pairs.distinct(), "levels")
         sizes = count_levels(pairs, columns)
         stored = stage(number_levels(pairs, sum(sizes.values())), "dictionary")
         leading = stored.where(F.col("level_idx") < INLINE_LEVELS).collect()

@@ -20,7 +20,7 @@ MAX_RANGES = 50_000
 SAMPLES_PER_RANGE = 8
 
 
-def _range_of(rows: DataFrame, order: Column, size: int) -> Column:
+def range_of(rows: DataFrame, order: Column, size: int) -> Column:
     """The number of the range in which a row's sort key lies."""
     keys = rows.select(order.alias("key"))
     cuts, count = "[]", 0
@@ -49,7 +49,7 @@ def running_totals(
     """
     size = rows.count() if size is None else size
     # A struct is never null, so a group whose key is null still finds itself in the join below.
-    part = F.struct(*by, _range_of(rows, order, size).alias("_range"))
+    part = F.struct(*by, range_of(rows, order, size).alias("_range"))
     parted = rows.withColumn("_part", part)
 
     group = Window.partitionBy(*(f"_part.{name}" for name in by))

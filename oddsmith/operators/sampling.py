@@ -1,8 +1,8 @@
 """Exact samples and exact class balance, repeatable and without sorting or shuffling the rows.
 
-Every row has a place in a seeded random order. Counting the rows in evenly sized stretches of that
-order tells in which stretch the n-th row lies, and ranking only that stretch finds it. Drawing n
-rows is then a filter against that one row's place.
+Every row has a place in a seeded random order, and drawing n rows is a filter against the place of
+the n-th. Places are spread evenly, so the n-th lies in a narrow band that is known beforehand. The
+rows below the band are only counted, and only those inside it are ranked.
 """
 
 from __future__ import annotations
@@ -12,11 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsmith.functions.confusion import tally
-from oddsmith.functions.draws import SAMPLE_SEED, ticket
+from oddsmith.functions.draws import SAMPLE_SEED, uniform
+from oddsmith.functions.literals import constant
 from oddsmith.operators.joins import lookup
 from oddsmith.sources.folders import settle
 
+# The band reaches this many times sqrt(rows) to either side. By Hoeffding's inequality, the chance
+# that the n-th row lies outside it is below 1e-21.
+BAND = 5
+
 
 def require_both_classes(positives: float, negatives: float, what: str) -> None:
     if not (positives and negatives):
@@ -26,40 +30,30 @@ def require_both_classes(positives: float, negatives: float, what: str) -> None:
         )
 
 
-def _place(key: str, seed: int) -> Column:
-    return F.struct(ticket(key, seed).alias("ticket"), F.col(key).alias("key"))
-
-
-def _last_places(
-    rows: DataFrame, key: str, seed: int, by: Sequence[str], size: int, groups: int
-) -> DataFrame:
-    """For each ``by`` group and each n in its rows' array ``quotas``: ``quota``, which is n, and
-    the ``last`` place drawn. ``size`` bounds a group's rows and ``groups`` the result's."""
-    # With about sqrt(size) stretches, neither window below sees more than about that many rows.
-    bits = max(size.bit_length() // 2, 1)
-    stretch = F.shiftright(ticket(key, seed), 64 - bits)
-    placed = rows.select(
-        F.struct(*by, "quotas").alias("group"),
-        stretch.alias("stretch"),
-        _place(key, seed).alias("last"),
-    )
-    before = F.sum("count").over(Window.partitionBy("group").orderBy("stretch")) - F.col("count")
-    deciding = (
-        placed.groupBy("group", "stretch")
-        .count()
-        .withColumn("before", before)
-        .where("exists(group.quotas, n -> before < n AND n <= before + count)")
-    )
-    in_stretch = Window.partitionBy("group", "stretch").orderBy("last")
+def _last_places(rows: DataFrame, key: str, seed: int, by: Sequence[str]) -> DataFrame:
+    """The place, as ``_draw`` and ``_key``, of the ``_quota``-th of each group's ``_size`` rows."""
+    draw = uniform(key, seed)
+    gap = (draw - F.expr("_quota / _size")) * F.sqrt("_size")
+    place = F.when(gap >= -BAND, F.struct(draw.alias("_draw"), F.col(key).alias("_key")))
+    group = [*by, "_quota"]
+    last = F.max(F.when(F.expr("_drawn = _quota"), F.col("_place")))
+    failure = F.raise_error(F.lit(f"Cannot draw exactly: {key} must not repeat"))
     return (
-        lookup(placed, deciding, ["group", "stretch"], groups)
-        .where(F.col("before").isNotNull())
-        .select("group.*", "last", (F.col("before") + F.row_number().over(in_stretch)).alias("quota"))
-        .where("array_contains(quotas, quota)")
-        .drop("quotas")
+        rows.where((F.col("_quota") > 0) & (gap <= BAND))
+        .groupBy(*group, place.alias("_place"))
+        .count()
+        .withColumn("_drawn", F.sum("count").over(Window.partitionBy(group).orderBy("_place")))
+        .groupBy(group)
+        .agg(F.coalesce(last, failure).alias("_last"))
+        .select(*group, "_last.*")
     )
 
 
+def _up_to(key: str, seed: int, last_draw: Column, last_key: Column) -> Column:
+    draw = uniform(key, seed)
+    return (draw < last_draw) | ((draw == last_draw) & (F.col(key) <= last_key))
+
+
 def exact_draws(
     rows: DataFrame, key: str, sizes: Sequence[int], total: int, seed: int = SAMPLE_SEED
 ) -> list[Column]:
@@ -69,21 +63,16 @@ def exact_draws(
     """
     if not all(0 <= size <= total for size in sizes):
         raise ValueError(f"Cannot draw {list(sizes)} of {total} rows without replacement")
-    wanted = rows.withColumn("quotas", F.lit(list(sizes)).cast("array<bigint>"))
-    places = _last_places(wanted, key, seed, [], total, len(sizes))
-    last = dict(places.select("quota", F.to_json("last")).collect())
-    place_type = places.schema["last"].dataType
-    return [
-        _place(key, seed) <= F.from_json(F.lit(last[size]), place_type) if size else F.lit(False)
-        for size in sizes
-    ]
+    quotas = F.explode(constant(sorted(set(sizes)), "array<bigint>")).alias("_quota")
+    places = _last_places(rows.select(key, quotas, F.lit(total).alias("_size")), key, seed, [])
+    last = {quota: (F.lit(draw), F.lit(last_key)) for quota, draw, last_key in places.collect()}
+    return [_up_to(key, seed, *last[size]) if size else F.lit(False) for size in sizes]
 
 
-def count_classes(rows: DataFrame, by: Sequence[str], copies: str | None = None) -> DataFrame:
+def count_classes(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """``positives`` and ``negatives`` of each group."""
     return rows.groupBy(*by).agg(
-        tally(F.col("label") == 1, copies).alias("positives"),
-        tally(F.col("label") == 0, copies).alias("negatives"),
+        F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
     )
 
 
@@ -97,27 +86,25 @@ def balance(
     ``negatives`` before, and ``balanced_class_rows`` after.
     """
     counts, groups = settle(count_classes(rows, [by]), "class-counts")
-    emptiest, size = counts.selectExpr(
-        "min_by(struct(*), least(positives, negatives))", "max(least(positives, negatives))"
-    ).first()
-    if emptiest is not None:
-        require_both_classes(emptiest.positives, emptiest.negatives, f"The {by} {emptiest[by]!r}")
+    for group, positives, negatives in counts.where("positives = 0 OR negatives = 0").take(1):
+        require_both_classes(positives, negatives, f"The {by} {group!r}")
+    counts = counts.withColumn("balanced_class_rows", F.greatest("positives", "negatives"))
 
+    minority = [by, "label"]
     plan = counts.selectExpr(
         by,
         "int(positives < negatives) AS label",
-        "greatest(positives, negatives) DIV least(positives, negatives) AS _whole",
-        "array(greatest(positives, negatives) % least(positives, negatives)) AS quotas",
+        "least(positives, negatives) AS _size",
+        "balanced_class_rows DIV _size AS _whole",
+        "balanced_class_rows % _size AS _quota",
     )
-    minority = lookup(rows, plan, [by, "label"], groups).where("quotas[0] > 0")
-    places = _last_places(minority, key, seed, [by], size or 0, groups)
-    plan = plan.join(places, by, "left").select(by, "label", "_whole", F.col("last").alias("_last"))
-    plan, _ = settle(plan, "balance")
-
-    drawn = F.zeroifnull((_place(key, seed) <= F.col("_last")).cast("int"))
-    copies = F.coalesce("_whole", F.lit(1)) + drawn
-    balanced = lookup(rows, plan, [by, "label"], groups).select(*rows.columns, copies.alias("copies"))
-    return balanced, counts.withColumn("balanced_class_rows", F.greatest("positives", "negatives"))
+    places = _last_places(lookup(rows, plan, minority, groups), key, seed, minority)
+    places, _ = settle(places.drop("_quota"), "last-drawn")
+
+    drawn = _up_to(key, seed, F.col("_draw"), F.col("_key"))
+    copies = F.coalesce("_whole", F.lit(1)) + F.when(drawn, 1).otherwise(0)
+    planned = lookup(lookup(rows, plan, minority, groups), places, minority, groups)
+    return planned.select(*rows.columns, copies.alias("copies")), counts
 
 
 def repeat_rows(rows: DataFrame) -> DataFrame:

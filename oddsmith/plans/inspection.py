@@ -57,9 +57,10 @@ def rank_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         return catalog, layout.width
 
     catalogs, widths = zip(*concurrently(spark, [partial(catalog_of, h) for h in headers]))
+    saved = read_table(spark, data_dir, "saved_weights").distinct()
     weights = (
         reduce(DataFrame.union, catalogs)
-        .join(read_table(spark, data_dir, "saved_weights"), ["model_id", "feature_idx"], "left")
+        .join(saved, ["model_id", "feature_idx"], "left")
         .fillna(0.0, ["weight"])
     )
     return rank_features(stage(weights, "weights"), "weight", sum(widths), ["model_id"])

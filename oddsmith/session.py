@@ -9,7 +9,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -55,6 +55,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_groups(rows: DataFrame, by: str) -> GroupedData:
+    """Group rows for work that costs far more than their size suggests, which is why adaptive
+    execution must not merge their partitions."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), by).groupBy(by)
+
+
 def frame_of_columns(spark: SparkSession, columns: Sequence[Sequence], schema: str) -> DataFrame:
     """A DataFrame of model-sized lists or arrays, sent through Arrow so that no job is needed."""
     fields = StructType.fromDDL(schema)

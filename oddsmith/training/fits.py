@@ -15,15 +15,13 @@ from oddsmith.operators.layout import Layout
 from oddsmith.operators.sampling import with_copies
 from oddsmith.session import concurrently
 from oddsmith.training.newton import Task, newton_trainer
-from oddsmith.training.quasi_newton import fit_vectors, training_vectors
+from oddsmith.training.quasi_newton import fit_flagged
 
 # Barely any shrinkage, for prediction; and enough of it to leave a model that can be read.
 LIGHT_PENALTY = 1e-7
 SPARSE_PENALTY = 1e-2
 
 NARROW_WIDTH = 300
-# Every running quasi-Newton fit caches a scaled copy of its vectors.
-CONCURRENT_FITS = 6
 
 
 class Fit(NamedTuple):
@@ -49,12 +47,10 @@ def fit_models(
 
     ``on_fitted`` is called with each model as soon as it is ready, on any thread.
     """
-    flags = [F.coalesce(F.lit(True) if fit.rows is None else fit.rows, F.lit(False)) for fit in fits]
-    flagged = with_copies(examples).select(
-        "codes", "label", "copies", *(flag.alias(f"in{at}") for at, flag in enumerate(flags))
-    )
-    sparse = [at for at, fit in enumerate(fits) if suits_newton(layout, fit.penalty)]
-    dense = [at for at in range(len(fits)) if at not in sparse]
+    flags = {f"in{at}": at for at in range(len(fits))}
+    conditions = [F.lit(True) if fit.rows is None else fit.rows.eqNullSafe(True) for fit in fits]
+    flagged = with_copies(examples).withColumns(dict(zip(flags, conditions)))
+    flagged = flagged.select("codes", "label", "copies", *flags)
     models: dict[int, Model] = {}
 
     def keep(at: int, model: Model) -> None:
@@ -62,19 +58,23 @@ def fit_models(
         if on_fitted is not None:
             on_fitted(model)
 
-    if sparse:
-        tasks = {at: Task(fits[at].penalty, partial(rows_flagged, f"in{at}")) for at in sparse}
+    tasks, dense = {}, {}
+    for (flag, at), fit in zip(flags.items(), fits):
+        if suits_newton(layout, fit.penalty):
+            tasks[at] = Task(fit.penalty, partial(rows_flagged, flag))
+        else:
+            dense[flag] = fit.penalty
+
+    def fit_sparse() -> None:
         with newton_trainer(flagged, layout) as trainer:
             for at, model in trainer.fit_all(tasks):
                 keep(at, model)
-    if dense:
-        with training_vectors(flagged, layout) as vectors:
 
-            def fit_dense(at: int) -> None:
-                keep(at, fit_vectors(vectors.where(f"in{at}"), layout, fits[at].penalty))
+    def fit_dense() -> None:
+        fit_flagged(flagged, layout, dense, lambda flag, model: keep(flags[flag], model))
 
-            actions = [partial(fit_dense, at) for at in dense]
-            concurrently(examples.sparkSession, actions, CONCURRENT_FITS)
+    needed = [action for action, work in ((fit_sparse, tasks), (fit_dense, dense)) if work]
+    concurrently(examples.sparkSession, needed)
     return [models[at] for at in range(len(fits))]
 
 

@@ -18,7 +18,7 @@ from oddsmith.operators.joins import lookup
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.ordering import number_rows
 from oddsmith.operators.sampling import with_copies
-from oddsmith.session import frame_of_rows
+from oddsmith.session import frame_of_rows, in_groups
 from oddsmith.sources.folders import scratch_folder, settle, stage
 from oddsmith.training.newton import Task, models_per_pass, newton_trainer
 
@@ -37,9 +37,7 @@ def _fit_in_tasks(examples: DataFrame, layout: Layout, by: str, penalty: float)
         values = (key[0].as_py(), *fit_group(batch, geometry, penalty))
         return pa.table([[value] for value in values], schema=schema)
 
-    # Fitting costs far more than the rows' size suggests, so their partitions must not be merged.
-    partitions = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return examples.repartition(partitions, by).groupBy(by).applyInArrow(fit, fields)
+    return in_groups(examples, by).applyInArrow(fit, fields)
 
 
 def _fit_in_passes(

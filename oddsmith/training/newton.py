@@ -8,22 +8,22 @@ ranked. A pass costs the square of the number of non-zero weights for each examp
 from __future__ import annotations
 
 import warnings
-from collections.abc import Callable, Hashable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import batched
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from oddsmith.kernels.expansion import Geometry
 from oddsmith.kernels.loss import (
     Batch,
     Probe,
+    batch_moments,
+    batch_terms,
     class_sizes,
-    examples_of,
-    loss_terms,
     merge_moments,
-    moments,
 )
 from oddsmith.kernels.newton import NewtonSearch
 from oddsmith.kernels.views import all_rows
@@ -31,7 +31,7 @@ from oddsmith.model import MAX_WIDTH, Model, require_model_width
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.sampling import require_both_classes, with_copies
 from oddsmith.session import cached
-from oddsmith.training.passes import Passes, Sums, pack
+from oddsmith.training.passes import Passes, pack
 
 MODELS_PER_PASS = 32
 
@@ -56,34 +56,63 @@ def models_per_pass(layout: Layout) -> int:
 class Trainer:
     """Runs passes over one set of packed, cached examples."""
 
-    def __init__(self, batches: DataFrame, layout: Layout):
+    def __init__(
+        self,
+        batches: DataFrame,
+        layout: Layout,
+        terms_of: Callable[[Batch, Probe, Geometry], np.ndarray] = batch_terms,
+    ):
         require_model_width(layout)
-        self.passes, self.layout = Passes(batches), layout
+        self.passes, self.layout, self.terms_of = Passes(batches), layout, terms_of
 
-    def moments(self, tasks: Mapping[Hashable, Task]) -> Sums:
-        """One pass for the feature and label moments of each task that has any rows."""
-        geometry, views = self.layout.geometry, {key: task.view for key, task in tasks.items()}
+    def moments(self, views: Mapping[int, View]) -> dict[int, np.ndarray]:
+        """One pass for the feature and label moments of each view that has any rows."""
+        geometry = self.layout.geometry
 
         def measure(batch: Batch):
             for key, view in views.items():
-                for examples in examples_of(view(batch), geometry):
-                    yield key, moments(examples, geometry.width)
+                if (seen := view(batch))["copies"].any():
+                    yield key, batch_moments(seen, geometry)
 
-        return self.passes.total(measure, merge_moments)
+        return self.passes.total(measure, len(views), merge_moments)
 
-    def terms(self, probes: Mapping[Hashable, tuple[View, Probe]]) -> Sums:
+    def terms(
+        self,
+        probes: Mapping[int, tuple[View, Probe]],
+        finish: Callable[[int, np.ndarray], Any] | None = None,
+    ) -> dict[int, Any]:
         """One pass for the loss terms of each probe on its view of the examples."""
-        geometry = self.layout.geometry
+        geometry, terms_of = self.layout.geometry, self.terms_of
 
         def measure(batch: Batch):
             for key, (view, probe) in probes.items():
-                for examples in examples_of(view(batch), geometry):
-                    yield key, loss_terms(examples, probe, geometry)
+                if (seen := view(batch))["copies"].any():
+                    yield key, terms_of(seen, probe, geometry)
+
+        return self.passes.total(measure, len(probes), finish=finish)
 
-        return self.passes.total(measure)
+    def fit_all(
+        self, tasks: Mapping[int, Task], on_pass: Callable[[Model], None] | None = None
+    ) -> Iterator[tuple[int, Model]]:
+        """Fit a model for each task. ``on_pass`` sees each one's best model after every pass."""
+        for wave in map(dict, batched(tasks.items(), models_per_pass(self.layout))):
+            searches = self._begin(wave)
+            while searches:
+                self._advance(searches, wave)
+                for key, search in list(searches.items()):
+                    model = Model(self.layout, *search.best(), search.penalty, losses=search.losses)
+                    if on_pass is not None:
+                        on_pass(model)
+                    if search.done:
+                        if not searches.pop(key).converged:
+                            warnings.warn(f"A fit did not converge in {search.passes} passes")
+                        yield key, model
 
-    def begin(self, tasks: Mapping[Hashable, Task]) -> dict[Hashable, NewtonSearch]:
-        found, searches = self.moments(tasks), {}
+    def fit(self, task: Task, on_pass: Callable[[Model], None] | None = None) -> Model:
+        return dict(self.fit_all({0: task}, on_pass))[0]
+
+    def _begin(self, tasks: Mapping[int, Task]) -> dict[int, NewtonSearch]:
+        found, searches = self.moments({key: task.view for key, task in tasks.items()}), {}
         for key, task in tasks.items():
             require_both_classes(*class_sizes(found.get(key)), "The training set")
             searches[key] = NewtonSearch(found[key], task.penalty, task.slots)
@@ -91,30 +120,16 @@ class Trainer:
                 searches[key].start_from(task.start.weights, task.start.intercept)
         return searches
 
-    def model(self, search: NewtonSearch) -> Model:
-        if search.done and not search.converged:
-            warnings.warn(f"A fit stopped short of its minimum after {search.passes} passes")
-        return Model(self.layout, *search.best(), search.penalty, losses=tuple(search.losses))
+    def _advance(self, searches: Mapping[int, NewtonSearch], tasks: Mapping[int, Task]) -> None:
+        """One pass and one step for each search. A task may take the step, on a copy."""
 
-    def fit_all(
-        self,
-        tasks: Mapping[Hashable, Task],
-        on_pass: Callable[[NewtonSearch], None] | None = None,
-    ) -> Iterator[tuple[Hashable, Model]]:
-        """Fit a model for each task. ``on_pass`` sees each search whenever it has advanced."""
-        for wave in map(dict, batched(tasks.items(), models_per_pass(self.layout))):
-            searches = self.begin(wave)
-            while searches:
-                probes = {key: (wave[key].view, each.probe()) for key, each in searches.items()}
-                for key, terms in self.terms(probes).items():
-                    searches[key].advance(terms)
-                    if on_pass is not None:
-                        on_pass(searches[key])
-                    if searches[key].done:
-                        yield key, self.model(searches.pop(key))
+        def step(key: int, terms: np.ndarray) -> dict:
+            searches[key].advance(terms)
+            return vars(searches[key])
 
-    def fit(self, task: Task, on_pass: Callable[[NewtonSearch], None] | None = None) -> Model:
-        return dict(self.fit_all({0: task}, on_pass))[0]
+        probes = {key: (tasks[key].view, search.probe()) for key, search in searches.items()}
+        for key, state in self.terms(probes, step).items():
+            vars(searches[key]).update(state)
 
 
 @contextmanager

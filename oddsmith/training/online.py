@@ -16,7 +16,7 @@ from oddsmith.kernels.newton import MAX_PASSES, MAX_WORKING
 from oddsmith.kernels.views import all_rows
 from oddsmith.model import Model
 from oddsmith.operators.layout import Layout
-from oddsmith.training.newton import Task, newton_trainer
+from oddsmith.training.newton import newton_trainer
 
 # A weak pull towards 0, which keeps weights finite while a level has shown only one class.
 PRIOR_PRECISION = 0.1
@@ -45,7 +45,7 @@ class Belief(NamedTuple):
 def learn_batch(belief: Belief, examples: DataFrame, layout: Layout) -> Belief:
     """The belief after one more batch of ``codes`` and ``label``, which may lack a class."""
     with newton_trainer(examples, layout) as trainer:
-        found = trainer.moments({0: Task(0.0)})
+        found = trainer.moments({0: all_rows})
         if not found:
             return belief
         count = int(found[0][0, -1])

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-import pickle
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 
 from oddsmith.kernels.expansion import Geometry, as_arrays
 from oddsmith.kernels.loss import Batch
+from oddsmith.kernels.packing import packed, unpacked
 
-# No task, and no collect, receives the sums of more than about this many partitions.
+# Nothing adds up the sums of more than about this many partitions.
 FAN_IN = 16
+# With more keys than this, each is added up and finished in a task instead of being collected.
+COLLECTED_KEYS = 4
 
-Sums = dict[Hashable, np.ndarray]
-Measure = Callable[[Batch], Iterable[tuple[Hashable, np.ndarray]]]
+Parts = Iterable[tuple[int, np.ndarray]]
 
 
 def pack(examples: DataFrame, geometry: Geometry) -> DataFrame:
@@ -26,7 +28,7 @@ def pack(examples: DataFrame, geometry: Geometry) -> DataFrame:
 
     def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"packed": [pickle.dumps(as_arrays(batch, geometry))]})
+            yield pa.record_batch({"packed": [packed(as_arrays(batch, geometry))]})
 
     return examples.mapInArrow(pack_batches, "packed binary")
 
@@ -35,28 +37,42 @@ class Passes:
     """Sums over ``packed`` batches, which the caller keeps cached."""
 
     def __init__(self, batches: DataFrame):
-        self.batches = batches.select("packed")
+        self.batches = batches.selectExpr("0L AS key", "packed")
         self.partitions = self.batches.rdd.getNumPartitions()
 
-    def total(self, measure: Measure, combine: Callable = np.add) -> Sums:
-        """Combine, key by key, the arrays that ``measure`` yields for all batches."""
-
-        def add_up(parts: Iterable[tuple[Hashable, np.ndarray]]) -> Sums:
-            sums: Sums = {}
+    def total(
+        self,
+        measure: Callable[[Batch], Parts],
+        keys: int,
+        combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
+        finish: Callable[[int, np.ndarray], Any] | None = None,
+    ) -> dict[int, Any]:
+        """Combine, key by key, what ``measure`` yields for all batches, and ``finish`` each sum."""
+
+        def add_up(parts: Parts, last: bool) -> dict[int, Any]:
+            sums = {}
             for key, part in parts:
                 sums[key] = combine(sums[key], part) if key in sums else part
-            return sums
+            return {key: finish(key, sums[key]) for key in sums} if last and finish else sums
+
+        def summed(rows: DataFrame, first: bool = False, last: bool = False) -> DataFrame:
+            def parts(batches: Iterator[pa.RecordBatch]) -> Parts:
+                for row in (row for batch in batches for row in batch.to_pylist()):
+                    content = unpacked(row["packed"])
+                    yield from measure(content) if first else [(row["key"], content)]
 
-        def summed(rows: DataFrame, parts_of: Measure) -> DataFrame:
             def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                unpacked = (pickle.loads(row.as_buffer()) for batch in batches for row in batch[0])
-                sums = add_up(part for batch in unpacked for part in parts_of(batch))
-                yield pa.record_batch({"packed": [pickle.dumps(sums)]})
+                for key, total in add_up(parts(batches), last).items():
+                    yield pa.record_batch({"key": [key], "packed": [packed(total)]})
 
-            return rows.mapInArrow(sum_partition, "packed binary")
+            return rows.mapInArrow(sum_partition, self.batches.schema)
 
-        sums, partitions = summed(self.batches, measure), self.partitions
+        sums, partitions = summed(self.batches, first=True), self.partitions
         while partitions > FAN_IN:
             partitions = math.ceil(partitions / FAN_IN)
-            sums = summed(sums.repartition(partitions), dict.items)
-        return add_up(part for row in sums.collect() for part in pickle.loads(row.packed).items())
+            sums = summed(sums.repartition(partitions))
+        if keys <= COLLECTED_KEYS:
+            return add_up(((key, unpacked(part)) for key, part in sums.collect()), last=True)
+        tasks = min(keys, self.batches.sparkSession.sparkContext.defaultParallelism)
+        finished = summed(sums.repartition(tasks, "key"), last=True)
+        return {key: unpacked(result) for key, result in finished.collect()}

@@ -3,42 +3,72 @@
 from __future__ import annotations
 
 import math
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Mapping
+from contextlib import nullcontext
+from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from oddsmith.model import Model, require_model_width
 from oddsmith.operators.encoding import feature_vector
 from oddsmith.operators.layout import Layout
-from oddsmith.operators.sampling import require_both_classes, with_copies
-from oddsmith.session import cached
+from oddsmith.operators.sampling import require_both_classes
+from oddsmith.session import cached, concurrently
 
 MAX_ITERATIONS = 100
+# Every running fit caches a scaled copy of its vectors.
+CONCURRENT_FITS = 6
+# The vector entries of a partition. Below the first, an iteration is mostly scheduling; above the
+# second, a partition is awkward to cache.
+MIN_ENTRIES = 3_500_000
+MAX_ENTRIES = 30_000_000
 
 
-def training_vectors(examples: DataFrame, layout: Layout) -> AbstractContextManager[DataFrame]:
-    """The examples with sparse ``features`` in place of codes, cached for a block of fits."""
+def _partitions(entries: int, cores: int) -> int:
+    busy = min(math.ceil(entries / MIN_ENTRIES), cores)
+    return max(math.ceil(entries / MAX_ENTRIES), busy, 1)
+
+
+def _totals(flag: str) -> str:
+    amounts = {"count": "copies", "positives": "copies * label", "squares": "copies * copies"}
+    sums = [f"zeroifnull(sum(IF({flag}, {amount}, 0))) AS {name}" for name, amount in amounts.items()]
+    return f"struct({', '.join(sums)}) AS {flag}"
+
+
+def fit_flagged(
+    examples: DataFrame,
+    layout: Layout,
+    penalties: Mapping[str, float],
+    on_fitted: Callable[[str, Model], None],
+) -> None:
+    """Fit a model for each boolean column in ``penalties``, on the examples where it is true."""
     require_model_width(layout)
-    vectors = with_copies(examples).withColumn("features", feature_vector(layout))
-    return cached(vectors.drop("codes"))
-
-
-def fit_vectors(vectors: DataFrame, layout: Layout, penalty: float) -> Model:
-    """Fit one model on some or all of the ``training_vectors``."""
-    totals = vectors.selectExpr("sum(copies)", "sum(copies * label)", "sum(copies * copies)")
-    count, positives, squares = (total or 0.0 for total in totals.first())
-    require_both_classes(positives, count - positives, "The training set")
-    # Spark's weighted variance divides by count - squares / count, but that of copies by count - 1.
-    correction = math.sqrt((count - squares / count) / (count - 1))
-    fitted = LogisticRegression(
-        family="binomial",
-        regParam=penalty * correction,
-        elasticNetParam=1.0,
-        maxIter=MAX_ITERATIONS,
-        weightCol="copies",
-    ).fit(vectors)
-    weights = np.array(fitted.coefficients.toArray())
-    losses = tuple(fitted.summary.objectiveHistory)
-    return Model(layout, weights, fitted.intercept, penalty, losses=losses)
+    spark = examples.sparkSession
+    totals = examples.selectExpr("count(*) AS rows", *map(_totals, penalties)).first()
+    for count, positives, _ in totals[1:]:
+        require_both_classes(positives, count - positives, "The training set")
+
+    # Vectors are far larger than their codes, so the codes are dealt out to suit the vectors.
+    cores = math.ceil(spark.sparkContext.defaultParallelism / min(len(penalties), CONCURRENT_FITS))
+    dealt = examples.repartition(_partitions(totals.rows * len(layout.blocks), cores))
+    vectors = dealt.withColumn("features", feature_vector(layout)).drop("codes")
+
+    def fit(flag: str) -> None:
+        count, _, squares = totals[flag]
+        # Spark's weighted variance divides by count - squares / count; that of copies by count - 1.
+        correction = math.sqrt((count - squares / count) / (count - 1))
+        fitted = LogisticRegression(
+            family="binomial",
+            regParam=penalties[flag] * correction,
+            elasticNetParam=1.0,
+            maxIter=MAX_ITERATIONS,
+            weightCol="copies",
+        ).fit(vectors.where(F.col(flag)))
+        weights, losses = np.array(fitted.coefficients.toArray()), fitted.summary.objectiveHistory
+        on_fitted(flag, Model(layout, weights, fitted.intercept, penalties[flag], losses=losses))
+
+    with cached(vectors) if len(penalties) > 1 else nullcontext():
+        concurrently(spark, [partial(fit, flag) for flag in penalties], CONCURRENT_FITS)

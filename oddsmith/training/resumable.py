@@ -6,7 +6,6 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from oddsmith.kernels.newton import NewtonSearch
 from oddsmith.model import Model
 from oddsmith.operators.layout import Layout
 from oddsmith.sources.steps import StepLog
@@ -25,9 +24,9 @@ def fit_resumably(examples: DataFrame, layout: Layout, penalty: float, folder: s
         start = Model(layout, saved["weights"], float(saved["intercept"]))
     numbers = count(len(passes))
 
-    def save(search: NewtonSearch) -> None:
-        weights, intercept = search.best()
-        progress.save_arrays(f"pass-{next(numbers):06d}", weights=weights, intercept=intercept)
+    def save(model: Model) -> None:
+        step = f"pass-{next(numbers):06d}"
+        progress.save_arrays(step, weights=model.weights, intercept=model.intercept)
 
     with newton_trainer(examples, layout) as trainer:
         return trainer.fit(Task(penalty, start=start), on_pass=save)

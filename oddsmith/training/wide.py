@@ -8,7 +8,6 @@ too large for a batch become features like any other, and their rows are dealt o
 from __future__ import annotations
 
 import math
-import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,15 +19,15 @@ from pyspark.sql import functions as F
 from oddsmith.functions.literals import column
 from oddsmith.functions.text import level_of
 from oddsmith.kernels.expansion import Geometry, as_arrays
-from oddsmith.kernels.loss import Batch, Probe
 from oddsmith.kernels.offsets import batch_offsets, profiled_terms
+from oddsmith.kernels.packing import packed, unpacked
 from oddsmith.model import Model
 from oddsmith.operators.encoding import encode
 from oddsmith.operators.joins import lookup
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.levels import LevelDictionary
 from oddsmith.operators.scoring import decide, margin
-from oddsmith.session import cached, concurrently, frame_of_rows
+from oddsmith.session import cached, concurrently, frame_of_rows, in_groups
 from oddsmith.sources.descriptor import Field, category_names
 from oddsmith.sources.folders import stage
 from oddsmith.training.newton import Task, Trainer
@@ -87,16 +86,18 @@ def _pack_by_level(examples: DataFrame, geometry: Geometry, penalty: float, tota
         batch = as_arrays(rows.select(["codes", "label"]), geometry)
         batch |= {"copies": np.ones(len(member)), "member": member, "cost": cost}
         names = pa.ListArray.from_arrays([0, len(sizes)], levels.dictionary)
-        return pa.table({"packed": [pickle.dumps(batch)], "levels": names})
+        return pa.table({"packed": [packed(batch)], "levels": names})
 
-    return examples.groupBy("batch").applyInArrow(pack, "packed binary, levels array<string>")
+    return in_groups(examples, "batch").applyInArrow(pack, "packed binary, levels array<string>")
 
 
-def _level_offsets(batches: DataFrame, probe: Probe, geometry: Geometry) -> DataFrame:
+def _level_offsets(batches: DataFrame, model: Model) -> DataFrame:
+    geometry, weights, intercept = model.layout.geometry, model.weights, model.intercept
+
     def solve(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
-            for packed, levels in zip(chunk["packed"], chunk["levels"]):
-                offsets = batch_offsets(pickle.loads(packed.as_buffer()), probe, geometry)
+            for batch, levels in zip(chunk["packed"], chunk["levels"]):
+                offsets = batch_offsets(unpacked(batch.as_py()), weights, intercept, geometry)
                 yield pa.record_batch({"level": levels.values, "offset": offsets})
 
     return batches.mapInArrow(solve, "level string, offset double").where(F.col("offset") != 0)
@@ -123,7 +124,6 @@ def fit_wide(
     fair_share = total // (4 * spark.sparkContext.defaultParallelism)
     batch_rows = min(max(fair_share, 100), max_batch_rows)
     shared = _shared_layout(train, layout, wide, baseline, batch_rows)
-    geometry = shared.geometry
 
     ordinary = F.element_at("codes", -1) < 0
     dealt = F.when(ordinary, F.xxhash64("level")).otherwise(F.xxhash64(key))
@@ -133,16 +133,7 @@ def fit_wide(
         "codes",
         "label",
     )
-    with cached(_pack_by_level(examples, geometry, penalty, total)) as batches:
-        trainer = Trainer(batches, shared)
-        search = trainer.begin({0: Task(penalty)})[0]
-        while not search.done:
-
-            def measure(batch: Batch, probe: Probe = search.probe()):
-                yield 0, profiled_terms(batch, probe, geometry)
-
-            search.advance(trainer.passes.total(measure)[0])
-        model = trainer.model(search)
-        final = search.probe()._replace(weights=model.weights, intercept=model.intercept)
-        offsets = stage(_level_offsets(batches, final, geometry), "level-weights")
+    with cached(_pack_by_level(examples, shared.geometry, penalty, total)) as batches:
+        model = Trainer(batches, shared, profiled_terms).fit(Task(penalty))
+        offsets = stage(_level_offsets(batches, model), "level-weights")
     return WideModel(model, offsets, layout.width + level_count - 1)
