@@ -45,6 +45,12 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "census_records")
 
 
+def read_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id, attributes and outcome of each submission, once however often it was delivered."""
+    intake = read_table(spark, data_dir, "intake_records")
+    return intake.select("submission_id", *ATTRIBUTE_NAMES, OUTCOME).distinct()
+
+
 def newest_model(spark: SparkSession, data_dir: str) -> Model:
     return load_model(spark, data_dir, ATTRIBUTES)
 

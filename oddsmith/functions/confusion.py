@@ -17,7 +17,7 @@ def tally(condition: Column, copies: str | None = None) -> Column:
 
 
 def confusion_counts(copies: str | None = None) -> list[Column]:
-    """Aggregates ``tp``, ``fn``, ``fp`` and ``tn`` over the columns ``label`` and ``prediction``."""
+    """Aggregates ``tp``, ``fn``, ``fp`` and ``tn`` over ``label`` and ``prediction``."""
     return [
         tally(F.expr(f"label = {label} AND prediction = {prediction}"), copies).alias(cell)
         for cell, (label, prediction) in CELLS.items()

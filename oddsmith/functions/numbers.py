@@ -28,19 +28,6 @@ def deviation(value: Column) -> Column:
     return F.when(F.min(value) < F.max(value), F.stddev_samp(value)).otherwise(0.0)
 
 
-def mean_with_zeros(value: Column, rows: Column) -> Column:
-    """Aggregate: the mean over ``rows`` values, of which only those other than 0 are present."""
-    return F.try_divide(F.zeroifnull(F.sum(value)), rows)
-
-
-def deviation_with_zeros(value: Column, rows: Column) -> Column:
-    """Aggregate: like ``deviation``, over ``rows`` values of which the zeros are left out."""
-    present = F.count(value)
-    squares = present * (F.var_pop(value) + F.avg(value) ** 2 * (rows - present) / rows)
-    varies = (present > 0) & ((present < rows) | (F.min(value) < F.max(value)))
-    return F.when(varies, F.sqrt(squares / (rows - 1))).when(rows > 0, 0.0)
-
-
 def scaled(value: Column, mean: Column, spread: Column) -> Column:
     """A value's distance from the mean in deviations; 0 if there is no spread, null for null."""
     return F.when(spread > 0, (value - mean) / spread).when(value.isNotNull(), 0.0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # What trimming removes: the space and all control characters below it.
 PADDING = "".join(map(chr, range(ord(" ") + 1)))
 DECIMAL_PATTERN = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
-WORD_PATTERN = r"[^ \t\n\r\f]+"
+WORD_SEPARATOR = r"[ \t\n\r\f]"
 UNKNOWN_LEVEL = "?"
 
 
@@ -43,4 +43,4 @@ def level_of(value: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The longest runs of characters other than ASCII space, tab, line break and form feed."""
-    return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
+    return F.array_remove(F.split(text, WORD_SEPARATOR), "")

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 # Rows are expanded in chunks of about this many entries, which stay in the processor's cache.
-CHUNK_ENTRIES = 100_000
+CHUNK_ENTRIES = 40_000
 
 
 class Geometry(NamedTuple):
@@ -23,7 +23,8 @@ class Geometry(NamedTuple):
     width: int
 
     def chunks(self, rows: int) -> list[slice]:
-        step = max(CHUNK_ENTRIES // max(len(self.left), 1), 1)
+        # Sums by slot cost the whole width for every chunk, so a wide layout takes larger ones.
+        step = max(CHUNK_ENTRIES, self.width) // max(len(self.left), 1)
         return [slice(start, start + step) for start in range(0, max(rows, 1), step)]
 
 
@@ -63,10 +64,15 @@ def expand(codes: np.ndarray, geometry: Geometry) -> tuple[np.ndarray, np.ndarra
 def map_expanded(
     codes: pa.Array, geometry: Geometry, convert: Callable[[np.ndarray, np.ndarray], pa.Array]
 ) -> pa.Array:
-    """Apply ``convert(slots, values)`` to an Arrow column of codes, chunk by chunk."""
+    """Apply ``convert(slots, values)`` to an Arrow column of codes, chunk by chunk.
+
+    The result is null for a row with a null number or an unknown level.
+    """
     matrix = code_matrix(codes, geometry)
     chunks = geometry.chunks(len(matrix))
-    return pa.concat_arrays([convert(*expand(matrix[chunk], geometry)) for chunk in chunks])
+    results = pa.concat_arrays([convert(*expand(matrix[chunk], geometry)) for chunk in chunks])
+    usable = (matrix >= np.where(geometry.continuous, -np.inf, 0)).all(axis=1)
+    return results if usable.all() else results.take(pa.array(np.arange(len(usable)), mask=~usable))
 
 
 def weighted_sum(slots: np.ndarray, values: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -57,6 +57,9 @@ def _moments(examples: Examples, width: int) -> np.ndarray:
     gaps = examples.values - mean.take(examples.slots)
     absent = count - examples.sum_by_slot(examples.copies, width)
     squares = examples.sum_by_slot(gaps * gaps * examples.copies, width) + absent * mean**2
+    # Taking out the first mean's floating-point error leaves a constant slot with exactly 0.
+    error = (examples.sum_by_slot(gaps * examples.copies, width) - absent * mean) / count
+    mean, squares = mean + error, np.maximum(squares - count * error**2, 0)
     share = examples.label @ examples.copies / count
     return np.array([np.full(width + 1, count), np.append(mean, share), np.append(squares, 0)])
 
@@ -74,6 +77,20 @@ def batch_moments(batch: Batch, geometry: Geometry) -> np.ndarray:
     return reduce(merge_moments, (_moments(chunk, geometry.width) for chunk in chunks))
 
 
+def batch_support(batch: Batch, geometry: Geometry) -> np.ndarray:
+    """Two rows: how many examples set each slot, and how many positive ones do."""
+    support = np.zeros((2, geometry.width))
+    for chunk in examples_of(batch, geometry):
+        setting = (chunk.values != 0) * chunk.copies
+        support[0] += chunk.sum_by_slot(setting, geometry.width)
+        support[1] += chunk.sum_by_slot(setting * chunk.label, geometry.width)
+    return support
+
+
+def deviations(moments: np.ndarray) -> np.ndarray:
+    return np.sqrt(moments[2, :-1] / max(moments[0, -1] - 1, 1))
+
+
 def class_sizes(found: np.ndarray | None) -> tuple[int, int]:
     """The numbers of positive and of negative examples behind some moments, if there are any."""
     count, share = (0, 0) if found is None else found[:2, -1]

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import numpy as np
 
-from oddsmith.kernels.loss import Probe, split_terms
+from oddsmith.kernels.loss import Probe, deviations, split_terms
 
 MIN_WORKING = 160
 MAX_WORKING = 1024
 MAX_PASSES = 100
-# A fit ends when a further step promises to lower the objective by less than this.
-TOLERANCE = 1e-7
+# A fit ends when a further step promises less gain than this, and no weight has a steeper slope.
+GAIN_TOLERANCE = 1e-7
+SLOPE_TOLERANCE = 1e-5
 
 
 def _shrunken_target(
@@ -60,10 +61,8 @@ class NewtonSearch:
         self.penalty = penalty
         self.count, share = moments[0, -1], moments[1, -1]
         self.mean = moments[1, :-1]
-        deviation = np.sqrt(moments[2, :-1] / max(self.count - 1, 1))
-        self.varying = deviation > 1e-11 * np.abs(self.mean)
-        if slots is not None:
-            self.varying &= slots
+        deviation = deviations(moments)
+        self.varying = (deviation > 0) & (True if slots is None else slots)
         self.scale = np.append(np.where(self.varying, deviation, np.inf), 1.0)
         self.penalties = np.append(np.full(len(self.mean), float(penalty)), 0.0)
 
@@ -107,7 +106,7 @@ class NewtonSearch:
         if not np.isfinite(terms).all():
             raise ValueError("Feature values are too large to fit a model on")
         self.point = self.trial
-        self.losses.append(float(objective))
+        self.losses.append(min([float(objective), *self.losses[-1:]]))
         self._plan_step((gradient - np.append(self.mean, 0) * gradient[-1]) / self.scale, hessian)
 
     def _plan_step(self, gradient: np.ndarray, hessian: np.ndarray) -> None:
@@ -127,8 +126,7 @@ class NewtonSearch:
             np.abs(gradient) - self.penalties,
             np.abs(gradient + self.penalties * np.sign(self.point)),
         )
-        left_out = np.delete(unrest, moving).max(initial=0)
-        self.converged = self.promised < TOLERANCE and left_out < 100 * TOLERANCE
+        self.converged = self.promised < GAIN_TOLERANCE and unrest.max() < SLOPE_TOLERANCE
         self._choose_working(unrest[:-1])
 
     def _choose_working(self, unrest: np.ndarray) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.functions.literals import constant, count_at_most
@@ -12,6 +12,12 @@ from oddsmith.session import frame_of_rows
 
 INTERCEPT_IDX = -1
 INTERCEPT_NAME = "(intercept)"
+SLOTS_PER_TASK = 200_000
+
+
+def _select_named(joined: DataFrame, columns: list[str], feature: Column) -> DataFrame:
+    after = columns.index("feature_idx") + 1
+    return joined.select(*columns[:after], feature.alias("feature"), *columns[after:])
 
 
 def _plain_names(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -36,8 +42,8 @@ def _plain_names(spark: SparkSession, layout: Layout) -> DataFrame:
     return indicators.unionByName(frame_of_rows(spark, numbers, "slot bigint, name string"))
 
 
-def _spell_names(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Add ``feature`` by tracing each ``feature_idx`` back to one or two plain slots."""
+def with_feature_names(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Put ``feature`` after each ``feature_idx``, by tracing it back to one or two plain slots."""
     plain = layout.plain_blocks
     blocks = [
         {
@@ -63,21 +69,19 @@ def _spell_names(rows: DataFrame, layout: Layout) -> DataFrame:
     plain_width = sum(block.width for block in plain)
     for side in ("_left", "_right"):
         traced = lookup(traced, names.toDF(side, f"{side}_name"), [side], plain_width)
-    feature = F.concat_ws(CROSS_SEPARATOR, "_left_name", "_right_name")
-    return traced.select(*rows.columns, feature.alias("feature"))
+    spelt = F.concat_ws(CROSS_SEPARATOR, "_left_name", "_right_name")
+    feature = F.when(F.col("feature_idx") == INTERCEPT_IDX, INTERCEPT_NAME).otherwise(spelt)
+    return _select_named(traced, rows.columns, feature)
 
 
 def feature_catalog(spark: SparkSession, layout: Layout) -> DataFrame:
     """``feature_idx`` and ``feature`` for every slot, whether or not any row sets it."""
-    return _spell_names(spark.range(layout.width).toDF("feature_idx"), layout)
+    slots = spark.range(0, layout.width, 1, layout.width // SLOTS_PER_TASK + 1)
+    return with_feature_names(slots.toDF("feature_idx"), layout)
 
 
-def with_feature_names(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Put the name of each row's slot, as ``feature``, right after its ``feature_idx``."""
+def look_up_feature_names(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Like ``with_feature_names`` for rows that far outnumber the slots: each is spelt once."""
     catalog = feature_catalog(rows.sparkSession, layout)
-    feature = F.when(F.col("feature_idx") == INTERCEPT_IDX, INTERCEPT_NAME)
-    columns: list = list(rows.columns)
-    columns.insert(
-        columns.index("feature_idx") + 1, feature.otherwise(F.col("feature")).alias("feature")
-    )
-    return lookup(rows, catalog, ["feature_idx"], layout.width).select(*columns)
+    joined = lookup(rows, catalog, ["feature_idx"], layout.width)
+    return _select_named(joined, rows.columns, F.col("feature"))

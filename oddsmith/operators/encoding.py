@@ -39,14 +39,14 @@ def codes_of(rows: DataFrame, layout: Layout) -> tuple[DataFrame, Column]:
     return rows, F.array(*codes).cast("array<double>")
 
 
-def status(layout: Layout, codes: str = "codes") -> Column:
+def status(layout: Layout) -> Column:
     """``missing_number``, else ``unseen_level``, else ``scored``: whether a model can use a row."""
     missing, unseen = ["FALSE"], ["FALSE"]
     for at, attribute in enumerate(layout.attributes):
         if attribute.continuous:
-            missing.append(f"{codes}[{at}] IS NULL")
+            missing.append(f"codes[{at}] IS NULL")
         else:
-            unseen.append(f"{codes}[{at}] < 0")
+            unseen.append(f"codes[{at}] < 0")
     return F.expr(
         f"CASE WHEN {' OR '.join(missing)} THEN 'missing_number' "
         f"WHEN {' OR '.join(unseen)} THEN 'unseen_level' ELSE 'scored' END"
@@ -105,14 +105,18 @@ def nonzero_entries(encoded: DataFrame, layout: Layout) -> DataFrame:
     return block_entries(encoded, layout, layout.blocks).where("feature_value != 0")
 
 
-def scalar_crosses(layout: Layout) -> list[Column]:
-    """One number for each crossed pair, where a category counts 0 at baseline and 1 otherwise."""
-    return [
-        F.expr(f"{_factor(layout, block.left)} * {_factor(layout, block.right)} + 0D").alias(
-            layout.block_name(block)
-        )
-        for block in layout.cross_blocks
-    ]
+def with_scalar_crosses(encoded: DataFrame, layout: Layout) -> DataFrame:
+    """Replace the ``codes`` of usable rows by one number for each crossed pair.
+
+    It is the product of the two, where a category counts 0 at its baseline and 1 otherwise.
+    """
+    kept = [name for name in encoded.columns if name != "codes"]
+    # Factors that cannot be null keep the generated code small enough for the JVM to compile.
+    attributes = range(len(layout.attributes))
+    factors = [f"coalesce({_factor(layout, at)}, 0D) AS _factor{at}" for at in attributes]
+    products = [f"_factor{left} * _factor{right} + 0D" for left, right in layout.pairs]
+    crossed = encoded.selectExpr(*kept, *factors).selectExpr(*kept, *products)
+    return crossed.toDF(*kept, *map(layout.block_name, layout.cross_blocks))
 
 
 def from_expansion(
@@ -123,6 +127,8 @@ def from_expansion(
 ) -> Column:
     """A column that ``convert(slots, values)`` works out for a batch of rows at a time.
 
+    It is null for a row whose ``status`` is not ``scored``.
+
     Written as one SQL expression, a hundred crosses outgrow what the JVM is willing to compile and
     run several times slower than this does.
     """

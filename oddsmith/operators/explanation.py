@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from oddsmith.functions.numbers import log_loss, sigmoid
 from oddsmith.kernels.expansion import as_lists, as_rows
 from oddsmith.model import Model, weight_table
-from oddsmith.operators.catalog import with_feature_names
+from oddsmith.operators.catalog import look_up_feature_names, with_feature_names
 from oddsmith.operators.encoding import from_expansion
 from oddsmith.operators.ordering import number_rows
 from oddsmith.session import frame_of_rows
@@ -49,7 +49,8 @@ def top_reasons(examples: DataFrame, model: Model, reasons: int) -> DataFrame:
             blocks[:] = sizes.argmax(axis=1)
             sizes[everyone, blocks] = -1
         chosen = [matrix[best, everyone] for matrix in (slots, values, contributions)]
-        return pa.StructArray.from_arrays(as_lists(chosen[2] != 0, *chosen), ["at", "value", "part"])
+        nonzero = as_lists(chosen[2] != 0, *chosen)
+        return pa.StructArray.from_arrays(nonzero, ["at", "value", "part"])
 
     lists = "at array<bigint>, value array<double>, part array<double>"
     kept = [name for name in examples.columns if name != "codes"]
@@ -64,7 +65,7 @@ def top_reasons(examples: DataFrame, model: Model, reasons: int) -> DataFrame:
             "_best.part[_place] AS contribution",
         )
     )
-    return with_feature_names(listed, model.layout)
+    return look_up_feature_names(listed, model.layout)
 
 
 def ablate_attributes(examples: DataFrame, model: Model) -> DataFrame:

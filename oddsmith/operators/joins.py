@@ -7,34 +7,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsmith.operators.sketches import estimate_frequent
 from oddsmith.session import shuffle_partitions
 
 BROADCAST_ROWS = 200_000
-# A key is hot if it holds at least one in this many rows, so there are at most this many of them.
-HOT_KEYS = 1000
+# A key is hot with this share of all rows, which bounds the number of hot keys, and this many.
+HOT_SHARE = 0.001
 MIN_HOT_ROWS = 10_000
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the keys that hold too many rows for one task, from a fixed-size sketch."""
-    top = F.expr(f"approx_top_k(hash, {HOT_KEYS}, {4 * HOT_KEYS})")
-    total, frequent = rows.select(F.xxhash64(*keys).alias("hash")).agg(F.count("*"), top).first()
-    least = max(MIN_HOT_ROWS, total / HOT_KEYS)
-    return [entry["item"] for entry in frequent if entry["count"] >= least]
+    frequent = estimate_frequent(rows.select(F.xxhash64(*keys).alias("hash")), "hash", HOT_SHARE)
+    return [row.hash for row in frequent.collect() if row.estimate >= MIN_HOT_ROWS]
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    table_rows: int | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join a narrow table onto rows. The result is that of a plain left join.
 
     A table that is known to be small, by ``table_rows``, is broadcast. Otherwise both sides are
-    shuffled, and the rows of each hot key, null included, are dealt out over all partitions.
+    shuffled, and the distinct rows of each hot key, null included, are dealt out over all
+    partitions. Hot keys are looked for in the rows, or in cheaper ones that they are ``like``.
     """
     keys = list(keys)
     if table_rows is not None and table_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), keys, "left")
-    hot = [] if rows.isStreaming else hot_key_hashes(rows, keys)
+    hot = [] if rows.isStreaming else hot_key_hashes(rows if like is None else like, keys)
     if not hot:
         return rows.join(table, keys, "left")
     salts = 4 * shuffle_partitions(rows.sparkSession)

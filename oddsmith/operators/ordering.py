@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from oddsmith.functions.literals import count_at_most
+from oddsmith.session import shuffle_partitions
 
 ROWS_PER_RANGE = 10_000
 MAX_RANGES = 50_000
@@ -40,18 +41,30 @@ def running_totals(
     sums: Mapping[str, Column],
     by: Sequence[str] = (),
     size: int | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add, for each of ``sums``, its total up to and including the row, within its ``by`` group.
 
     The total of the whole group is added as ``<name>_total``. ``order`` must not repeat within a
-    group. ``size``, a rough number of rows, saves counting them. The rows are read several times,
-    so stage them first if they are costly to compute.
+    group. ``size``, a rough number of rows, saves counting them. The rows are read several times:
+    stage them if they are costly, or name cheaper ones that they are ``like`` to count and sample.
     """
-    size = rows.count() if size is None else size
+    like = rows if like is None else like
+    size = like.count() if size is None else size
     # A struct is never null, so a group whose key is null still finds itself in the join below.
-    part = F.struct(*by, range_of(rows, order, size).alias("_range"))
+    part = F.struct(*by, range_of(like, order, size).alias("_range"))
     parted = rows.withColumn("_part", part)
 
+    whole = Window.partitionBy("_part")
+    so_far = whole.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    # A fixed number keeps adaptive execution from merging ranges ahead of heavier work.
+    tasks = min(shuffle_partitions(rows.sparkSession), size // ROWS_PER_RANGE + 1)
+    ranged = parted.repartition(tasks, "_part")
+    within = ranged.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
+    if size <= ROWS_PER_RANGE:
+        totals = {f"{name}_total": F.sum(value).over(whole) for name, value in sums.items()}
+        return within.withColumns(totals).drop("_part")
+
     group = Window.partitionBy(*(f"_part.{name}" for name in by))
     earlier = group.orderBy("_part._range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -63,10 +76,8 @@ def running_totals(
             *(F.sum(name).over(group).alias(f"{name}_total") for name in sums),
         )
     )
-    so_far = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        parted.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
-        .join(offsets, "_part")
+        within.join(offsets, "_part")
         .withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in sums})
         .drop("_part", *(f"_before_{name}" for name in sums))
     )
@@ -78,8 +89,9 @@ def number_rows(
     name: str,
     by: Sequence[str] = (),
     size: int | None = None,
+    like: DataFrame | None = None,
     start: int = 0,
 ) -> DataFrame:
     """Number the rows of each ``by`` group from ``start`` without gaps, in ``order``."""
-    counted = running_totals(rows, order, {name: F.lit(1)}, by, size)
+    counted = running_totals(rows, order, {name: F.lit(1)}, by, size, like)
     return counted.withColumn(name, F.col(name) + (start - 1)).drop(f"{name}_total")

@@ -44,7 +44,8 @@ def roc_area(
     totals = [F.sum(name).alias(name) for name in counts.columns if name not in (*by, "score")]
 
     def negatives_below(order: str, *within: str) -> Column:
-        lower = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        rising = Window.partitionBy(*within).orderBy(order)
+        lower = rising.rowsBetween(Window.unboundedPreceding, -1)
         return F.zeroifnull(F.sum("negatives").over(lower)).cast("double")
 
     # Pairs are counted inside each range of scores first, and then between whole ranges.

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from oddsmith.functions.draws import SAMPLE_SEED, uniform
 from oddsmith.functions.literals import constant
 from oddsmith.operators.joins import lookup
+from oddsmith.session import shuffle_partitions
 from oddsmith.sources.folders import settle
 
 # The band reaches this many times sqrt(rows) to either side. By Hoeffding's inequality, the chance
 # that the n-th row lies outside it is below 1e-21.
 BAND = 5
+# Copies of a row are made in portions of at most this many.
+PORTION = 1000
 
 
 def require_both_classes(positives: float, negatives: float, what: str) -> None:
@@ -107,15 +110,19 @@ def balance(
     return planned.select(*rows.columns, copies.alias("copies")), counts
 
 
-def repeat_rows(rows: DataFrame) -> DataFrame:
-    """One row for each of a row's ``copies``."""
-    # Two steps, so that a row with very many copies never needs an array of that length.
-    batch = 10_000
-    return (
-        rows.withColumn("copies", F.explode(F.sequence("copies", F.lit(1), F.lit(-batch))))
-        .withColumn("copies", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(batch)))))
-        .drop("copies")
-    )
+def is_lopsided(counts: DataFrame) -> bool:
+    """Whether, by the counts from ``balance``, a few rows get a great many copies."""
+    extreme = f"balanced_class_rows > {PORTION} * least(positives, negatives)"
+    return not counts.where(extreme).isEmpty()
+
+
+def repeat_rows(rows: DataFrame, lopsided: bool = False) -> DataFrame:
+    """One row for each of a row's ``copies``. If ``lopsided``, all tasks share in making them."""
+    portions = rows.withColumn("copies", F.expr(f"explode(sequence(copies, 1, -{PORTION}))"))
+    if lopsided:
+        portions = portions.repartition(shuffle_partitions(rows.sparkSession))
+    each_copy = F.expr(f"explode(sequence(1, least(copies, {PORTION})))")
+    return portions.withColumn("copies", each_copy).drop("copies")
 
 
 def with_copies(examples: DataFrame) -> DataFrame:

@@ -1,23 +1,15 @@
-"""Means and sample deviations of features, and centring and scaling with them."""
+"""Centring and scaling columns and vectors with their means and sample deviations."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.literals import column
-from oddsmith.functions.numbers import (
-    deviation,
-    deviation_with_zeros,
-    is_finite,
-    mean_with_zeros,
-    scaled,
-)
-from oddsmith.operators.encoding import nonzero_entries
+from oddsmith.functions.numbers import deviation, is_finite, scaled
 from oddsmith.operators.joins import lookup
-from oddsmith.operators.layout import Layout
 from oddsmith.sources.folders import settle
 
 
@@ -50,24 +42,3 @@ def standardize_positions(rows: DataFrame, vector: str, *keep: str) -> DataFrame
     return lookup(elements, figures, ["feature_idx"], positions).select(
         *keep, "feature_idx", scaled(element, F.col("mean"), F.col("deviation")).alias("scaled")
     )
-
-
-def slot_statistics(examples: DataFrame, layout: Layout, *more: Column) -> DataFrame:
-    """``nonzero_rows``, ``mean`` and ``deviation`` of every slot over all examples.
-
-    Zeros count, but are never generated. ``more`` are further aggregates over the examples that
-    set the slot; a slot that none sets has a single row of nulls.
-    """
-    rows, value = F.lit(examples.count()), F.col("feature_value")
-    entries = nonzero_entries(examples, layout).drop("block", "block_width", "slot")
-    every_slot = examples.sparkSession.range(layout.width).toDF("feature_idx")
-    return (
-        entries.unionByName(every_slot, allowMissingColumns=True)
-        .groupBy("feature_idx")
-        .agg(
-            F.count(value).alias("nonzero_rows"),
-            *more,
-            mean_with_zeros(value, rows).alias("mean"),
-            deviation_with_zeros(value, rows).alias("deviation"),
-        )
-    )

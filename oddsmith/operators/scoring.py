@@ -16,7 +16,7 @@ from oddsmith.operators.encoding import codes_of, encode, from_expansion, status
 
 
 def margin(model: Model, codes: str = "codes") -> Column:
-    """The intercept plus the sum of weight times value. It means nothing for an unusable row."""
+    """The intercept plus the sum of weight times value. Null for a row that cannot be scored."""
     weights, intercept = model.weights, model.intercept
 
     def convert(slots: np.ndarray, values: np.ndarray) -> pa.Array:
@@ -37,8 +37,7 @@ def score_encoded(encoded: DataFrame, model: Model) -> DataFrame:
     The last two are null unless the status is ``scored``.
     """
     judged = encoded.withColumns({"status": status(model.layout), "margin": margin(model)})
-    usable = judged.withColumn("margin", F.expr("IF(status = 'scored', margin, NULL)"))
-    return decide(usable, model.threshold).drop("codes", "margin")
+    return decide(judged, model.threshold).drop("codes", "margin")
 
 
 def score(rows: DataFrame, model: Model, *keep: Column | str) -> DataFrame:
@@ -74,12 +73,11 @@ def score_with_each(rows: DataFrame, models: Mapping[int, Model], *keep: Column
         name, before = f"_codes{at}", rows.columns
         joined, codes = codes_of(rows, model.layout)
         rows = joined.withColumn(name, codes).drop(*set(joined.columns).difference(before))
-        usable = status(model.layout, name) == "scored"
         verdicts.append(
             F.struct(
                 F.lit(model_id).cast("long").alias("model_id"),
                 F.lit(model.threshold).alias("threshold"),
-                F.when(usable, margin(model, name)).alias("margin"),
+                margin(model, name).alias("margin"),
             )
         )
     each = rows.select(*keep, F.inline(F.array(*verdicts)))

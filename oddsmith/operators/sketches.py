@@ -60,7 +60,8 @@ def estimate_roc_area(scored: DataFrame, by: Sequence[str], points: int = 1000)
         .select(*by, "label", "rows", F.posexplode("scores").alias("point", "score"))
     )
     sizes = [
-        F.expr(f"sum(IF(label = {label} AND point = 0, rows, 0)) AS rows{label}") for label in (0, 1)
+        F.expr(f"sum(IF(label = {label} AND point = 0, rows, 0)) AS rows{label}")
+        for label in (0, 1)
     ]
     return roc_area(quantiles, by, more=sizes).selectExpr(
         *by, "rows1 AS positives", "rows0 AS negatives", "auc AS approx_auc"
@@ -94,15 +95,17 @@ def estimate_frequent(rows: DataFrame, item: str, share: float) -> DataFrame:
     No such item is missed, none with under half that share is reported, and no estimate is off by
     more than half that share of the total.
     """
-    # The sketch's error is at most 3.5 / (its capacity) of the total, and capacity > tracked / 0.75.
+    # The sketch is off by at most 2.7 / tracked of the total: here, under a quarter of the share.
     tracked = math.ceil(12 / share)
-    sketched = rows.groupBy(_merge_group()).agg(
+    # Spark cannot combine no sketches at all, so a null makes sure that there is one.
+    items = rows.select(column(item)).union(rows.sparkSession.sql("SELECT NULL"))
+    sketched = items.groupBy(_merge_group()).agg(
         F.call_function("approx_top_k_accumulate", column(item), F.lit(tracked)).alias("sketch"),
-        F.count("*").alias("rows"),
+        F.count(column(item)).alias("rows"),
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(2 / share)})"
     return (
         sketched.agg(F.expr(top).alias("top"), F.sum("rows").alias("total"))
         .select(F.inline("top").alias(item, "estimate"), "total")
-        .where(F.col("estimate") >= 0.75 * share * F.col("total"))
+        .where(column(item).isNotNull() & (F.col("estimate") >= 0.75 * share * F.col("total")))
     )

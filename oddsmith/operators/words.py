@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from oddsmith.functions.text import words
 
+# Long texts make row groups so large that most splits of a file hold no row, so more are needed.
+TEXT_SPLITS_PER_CORE = 2
+
 
 def each_word(texts: DataFrame) -> DataFrame:
     """One ``word`` for each appearance in the column ``text``."""

@@ -32,7 +32,7 @@ from oddsmith.training.assessment import (
     assess_models,
 )
 from oddsmith.training.fits import LIGHT_PENALTY, Fit, fit_model, fit_models
-from oddsmith.training.scaler import Scaler
+from oddsmith.training.statistics import slot_statistics
 
 # The penalties that each balanced experiment compares.
 BALANCED_FILE_PENALTIES = (1e-2, 1e-5, 1e-7)
@@ -74,7 +74,9 @@ def classify_files(
     return concurrently(spark, [predict_and_assess, *reports])[0]
 
 
-def _split(spark: SparkSession, descriptor: str, data: str, output: str) -> tuple[DataFrame, Layout]:
+def _split(
+    spark: SparkSession, descriptor: str, data: str, output: str
+) -> tuple[DataFrame, Layout]:
     """The examples of one file, with ``train`` or ``holdout`` drawn as their subset."""
     examples, layout = load_examples(spark, descriptor, output, data=data)
     return with_lasting_ids(examples).withColumn("subset", side("line_id")), layout
@@ -151,10 +153,10 @@ def standardized_experiment(
     layout, training = plain.crossed(), examples.where(_TRAIN)
     # The solver works on scaled features itself, and only reports its weights on the raw scale.
     scaler, raw = concurrently(
-        spark, [partial(Scaler.fit, training, layout), partial(fit_model, training, layout)]
+        spark, [partial(slot_statistics, training, layout), partial(fit_model, training, layout)]
     )
     model = scaler.for_scaled_values(raw)
-    results = assess_models(examples.where(_HELD_OUT), [scaler.then(model)])
+    results = assess_models(examples.where(_HELD_OUT), [scaler.for_raw_values(model)])
     store_report(frame_of_rows(spark, results, ASSESSMENT_SCHEMA), f"{output}/metrics")
     columns = [
         np.arange(INTERCEPT_IDX, layout.width),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.operators.sketches import estimate_frequent
-from oddsmith.operators.words import count_words, each_word
+from oddsmith.operators.words import TEXT_SPLITS_PER_CORE, count_words, each_word
 from oddsmith.sources.folders import output_folder, stage
 from oddsmith.sources.lines import read_texts
 from oddsmith.sources.tables import read_table, spread, table_path
@@ -17,7 +17,8 @@ def count_file_words(spark: SparkSession, corpus: str, output: str) -> DataFrame
 
     The new folder ``output`` gets one unquoted line for each word: the word, a tab and its count.
     """
-    counts = stage(count_words(spread(read_texts(spark, corpus))), "word-counts")
+    texts = spread(read_texts(spark, corpus), TEXT_SPLITS_PER_CORE)
+    counts = stage(count_words(texts), "word-counts")
     counts.select(F.concat_ws("\t", "word", "occurrences")).write.text(output)
     return counts
 
@@ -30,7 +31,6 @@ def word_count(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """Find the words that make up a ``share`` of the documents, without counting every word."""
-    appearances = each_word(spread(read_table(spark, data_dir, "documents")))
-    return estimate_frequent(appearances, "word", share).toDF(
-        "word", "approx_occurrences", "total_words"
-    )
+    texts = spread(read_texts(spark, table_path(data_dir, "documents")), TEXT_SPLITS_PER_CORE)
+    frequent = estimate_frequent(each_word(texts), "word", share)
+    return frequent.toDF("word", "approx_occurrences", "total_words")

@@ -22,7 +22,8 @@ def _score_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each run its confusion counts, recall, accuracy and precision."""
-    counts = _score_log(spark, data_dir).groupBy(_RUN).agg(F.count("*").alias("n"), *confusion_counts())
+    runs = _score_log(spark, data_dir).groupBy(_RUN)
+    counts = runs.agg(F.count("*").alias("n"), *confusion_counts())
     sizes = ["n - tp - fn - fp - tn AS skipped", "tp + fn AS positives", "fp + tn AS negatives"]
     return counts.select(*_RUN, *map(F.expr, sizes), *CELLS, *ratios())
 
@@ -35,14 +36,11 @@ def correct_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select each run's false positives and false negatives, with the records behind them."""
     kind = F.expr("IF(label = 1, 'false_negative', 'false_positive') AS error_kind")
-    errors = (
-        _score_log(spark, data_dir)
-        .where("(label = 1 AND prediction = 0) OR (label = 0 AND prediction = 1)")
-        .groupBy("score_id", *_RUN, kind, "record_id")
-        .agg(F.count("*").alias("copies"))
-    )
+    wrong = metrics.decided(_score_log(spark, data_dir)).where("label != prediction")
+    errors = wrong.groupBy("score_id", *_RUN, kind, "record_id").agg(F.count("*").alias("copies"))
     details = ["record_id", "age", "occupation", "employer_id"]
-    joined = lookup(errors, census.read_records(spark, data_dir).select(details), ["record_id"])
+    records = census.read_records(spark, data_dir).select(details)
+    joined = lookup(errors, records, ["record_id"], records.count(), like=wrong)
     return joined.select("score_id", *_RUN, "error_kind", "copies", *details)
 
 
@@ -99,8 +97,9 @@ def auc_by_employer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each run ranks people within their own employer."""
     scored = roc.rankable(_score_log(spark, data_dir)).where("record_id IS NOT NULL")
     employers = census.read_records(spark, data_dir).select("record_id", "employer_id")
-    employed = lookup(scored, employers, ["record_id"]).where("employer_id IS NOT NULL")
-    return roc.roc_area(employed, [*_RUN, "employer_id"])
+    alike = scored.groupBy(*_RUN, "record_id", "score", "label").count()
+    employed = lookup(alike, employers, ["record_id"], employers.count(), like=scored)
+    return roc.roc_area(employed.where("employer_id IS NOT NULL"), [*_RUN, "employer_id"], "count")
 
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,16 +14,17 @@ from oddsmith.operators.encoding import (
     dense_features,
     encode,
     nonzero_entries,
-    scalar_crosses,
+    with_scalar_crosses,
     with_sparse_features,
 )
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.levels import LevelDictionary, binary_label, distinct_levels, second_level
 from oddsmith.operators.ordering import number_rows
-from oddsmith.operators.scaling import slot_statistics, standardize_columns, standardize_positions
+from oddsmith.operators.scaling import standardize_columns, standardize_positions
 from oddsmith.session import concurrently
 from oddsmith.sources.descriptor import Field
 from oddsmith.sources.tables import read_table, spread
+from oddsmith.training.statistics import slot_statistics
 
 # One pair of each kind: two categories, a number and a category, and two numbers.
 CHOSEN_PAIRS = (("education", "occupation"), ("age", "workclass"), ("fnlwgt", "capital_gain"))
@@ -77,7 +78,7 @@ def scalar_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = census.read_records(spark, data_dir)
     layout = census.plain_layout(records).crossed()
-    return _encoded(records, layout).select("record_id", *scalar_crosses(layout))
+    return with_scalar_crosses(_encoded(records, layout), layout)
 
 
 def cross_wide_pair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,7 @@ def assemble_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     label = binary_label(census.OUTCOME, positive)
     encoded = encode(census.complete(records), layout, "record_id", "subset", label)
-    return number_rows(encoded, F.col("record_id"), "row_id", ["subset"]).select(
+    return number_rows(encoded, F.col("record_id"), "row_id", ["subset"], like=records).select(
         "record_id", "subset", "row_id", "label", dense_features(layout).alias("features")
     )
 
@@ -117,9 +118,8 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each crossed slot's support, mean and deviation in train, to expose useless slots."""
     records = census.read_records(spark, data_dir)
     layout = census.plain_layout(records).crossed()
-    positives = F.expr("count_if(label = 1) AS nonzero_positives")
-    statistics = slot_statistics(census.examples(records, layout, "train"), layout, positives)
-    return catalog.with_feature_names(statistics, layout)
+    statistics = slot_statistics(census.examples(records, layout, "train"), layout)
+    return catalog.with_feature_names(statistics.table(spark), layout)
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:

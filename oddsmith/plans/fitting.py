@@ -20,7 +20,7 @@ from oddsmith.operators.scoring import margin, score
 from oddsmith.sources.folders import output_folder, stage, store, store_report
 from oddsmith.sources.models import load_model, newest_header, save_model
 from oddsmith.sources.steps import StepLog
-from oddsmith.sources.tables import read_table, spread
+from oddsmith.sources.tables import spread
 from oddsmith.training.fits import LIGHT_PENALTY, SPARSE_PENALTY, fit_model
 from oddsmith.training.grouped import fit_per_group
 from oddsmith.training.multiclass import fit_one_vs_rest
@@ -130,7 +130,7 @@ def fit_wide_employer(
     records = census.read_records(spark, data_dir)
     layout = Layout.discover(records, (*census.ATTRIBUTES, census.DISTRICT))
     labelled = census.complete(records).select("*", census.income_label())
-    train, test = (census.in_subset(labelled, subset) for subset in ("train", "test"))
+    train, test = (spread(census.in_subset(labelled, subset)) for subset in ("train", "test"))
     model = fit_wide(train, records, layout, "employer_id", "record_id", penalty)
     return model.score(test, "record_id", "label", F.expr(f"{model.width}L AS width"))
 
@@ -147,7 +147,8 @@ def one_vs_rest_occupation(
     others = [attribute for attribute in census.ATTRIBUTES if attribute.name != "occupation"]
     known = census.with_numbers(records).where(F.col("occupation") != UNKNOWN_LEVEL)
     train, test = (spread(census.in_subset(known, subset)) for subset in ("train", "test"))
-    classifier = fit_one_vs_rest(train, Layout.discover(records, others), "occupation", LIGHT_PENALTY)
+    layout = Layout.discover(records, others)
+    classifier = fit_one_vs_rest(train, layout, "occupation", LIGHT_PENALTY)
 
     predicted = classifier.predict(test, "record_id", F.col("occupation").alias("actual"))
     predictions = store(predicted, f"{output}/predictions")
@@ -169,9 +170,8 @@ def refit_saved_model(
     if saved := steps.finished().get("model"):
         new = load_model(spark, saved)
     else:
-        labelled = census.with_income(read_table(spark, data_dir, "intake_records"))
-        usable = encode_usable(labelled, old.layout, "submission_id", census.income_label())
-        examples = usable.distinct().drop("submission_id")
+        labelled = census.with_income(census.read_submissions(spark, data_dir))
+        examples = encode_usable(labelled, old.layout, census.income_label())
         fitted = fit_resumably(examples, old.layout, penalty, f"{steps.folder}/progress")
         new = replace(fitted, threshold=old.threshold)
         with steps.attempt("model") as folder:

@@ -15,12 +15,12 @@ from oddsmith.model import weight_table
 from oddsmith.operators.catalog import feature_catalog, with_feature_names
 from oddsmith.operators.encoding import encode_usable
 from oddsmith.operators.explanation import ablate_attributes, rank_features, top_reasons
-from oddsmith.operators.scaling import slot_statistics
 from oddsmith.operators.scoring import score_with_each
 from oddsmith.session import concurrently
-from oddsmith.sources.folders import settle, stage
+from oddsmith.sources.folders import stage
 from oddsmith.sources.models import load_layout, load_model, model_headers
 from oddsmith.sources.tables import read_table, spread
+from oddsmith.training.statistics import slot_statistics
 
 MODELS_PER_SCAN = 8
 
@@ -72,24 +72,22 @@ def rank_weights_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     Raw weights underrate numbers with a wide range; these effects can be compared.
     """
     model = census.newest_model(spark, data_dir)
-    usable = encode_usable(spread(census.read_records(spark, data_dir)), model.layout)
+    records = spread(census.read_records(spark, data_dir))
+    usable = encode_usable(records, model.layout, F.lit(0).alias("label"))
     effects = (
         weight_table(spark, model)
         .where("weight != 0")
-        .join(slot_statistics(usable, model.layout), "feature_idx")
+        .join(slot_statistics(usable, model.layout).table(spark), "feature_idx")
         .fillna(0.0, ["deviation"])
         .selectExpr("feature_idx", "weight", "deviation", "weight * deviation + 0D AS effect")
     )
-    effects, size = settle(effects, "effects")
-    return with_feature_names(rank_features(effects, "effect", size), model.layout)
+    return with_feature_names(rank_features(effects, "effect", model.nonzero_weights), model.layout)
 
 
 def explain_predictions(spark: SparkSession, data_dir: str, reasons: int = 3) -> DataFrame:
     """Name, for each scorable submission, the features that move its prediction most."""
     model = census.newest_model(spark, data_dir)
-    intake = read_table(spark, data_dir, "intake_records")
-    # Redeliveries are equal in every column.
-    submissions = intake.select("submission_id", *census.ATTRIBUTE_NAMES).distinct()
+    submissions = census.read_submissions(spark, data_dir)
     return top_reasons(encode_usable(submissions, model.layout, "submission_id"), model, reasons)
 
 

@@ -42,7 +42,8 @@ def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the non-blank lines of each file from 0, in file order and without gaps."""
-    numbered = number_rows(scan_lines(spark, data_dir), F.col("line_id"), "row_id", ["subset"])
+    lines, all_lines = scan_lines(spark, data_dir), union_all(spark, data_dir)
+    numbered = number_rows(lines, F.col("line_id"), "row_id", ["subset"], like=all_lines)
     return numbered.select("subset", "line_id", "row_id", "line")
 
 
@@ -53,7 +54,9 @@ def cast_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.select("subset", "line_id", *map(column, number_names(fields)))
 
 
-def load_files(spark: SparkSession, descriptor: str, train: str, test: str, output: str) -> DataFrame:
+def load_files(
+    spark: SparkSession, descriptor: str, train: str, test: str, output: str
+) -> DataFrame:
     """Load train and test text into one typed table, with names and roles from the descriptor.
 
     Writes ``lines/shelf=typed``, and the invalid lines with a reason to ``lines/shelf=quarantine``.

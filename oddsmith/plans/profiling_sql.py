@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of ``profiling``."""
 
-from oddsmith.census import ATTRIBUTE_NAMES, CATEGORIES, GROUPINGS, OUTCOME
+from oddsmith.census import ATTRIBUTE_NAMES, CATEGORIES, GROUPINGS, NUMBERS, OUTCOME
 from oddsmith.plans.shared_sql import LABEL, SECOND_INCOME, stacked_levels
 
 CATEGORY_LEVELS = f"""
@@ -22,7 +22,7 @@ WITH sizes AS (
     SELECT col_name, count(DISTINCT level) AS levels
     FROM {stacked_levels("census_records", [*CATEGORIES, *GROUPINGS])} GROUP BY col_name),
 widths AS (
-    SELECT col_name, place, coalesce(levels - 1, 1) AS width
+    SELECT col_name, place, coalesce(levels - 1, (col_name IN {NUMBERS})::INT) AS width
     FROM unnest({[*ATTRIBUTE_NAMES, *GROUPINGS]}) WITH ORDINALITY AS named(col_name, place)
     LEFT JOIN sizes USING (col_name)),
 blocks AS (

@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 from oddsmith import census
 from oddsmith.functions.draws import SAMPLE_SEED, SPLIT_SEED, TRAIN_SHARE, side
-from oddsmith.operators.sampling import balance, exact_draws, repeat_rows, require_both_classes
+from oddsmith.operators.sampling import (
+    balance,
+    exact_draws,
+    is_lopsided,
+    repeat_rows,
+    require_both_classes,
+)
 from oddsmith.session import concurrently
 from oddsmith.sources.folders import output_folder, store, store_report
+from oddsmith.sources.tables import spread
 
 
 def sample_exact(
@@ -40,8 +47,9 @@ def oversample(spark: SparkSession, data_dir: str, output: str | None = None) ->
     output = output_folder(spark, output, "oversample")
     records = census.with_income(census.read_records(spark, data_dir))
     balanced, counts = balance(records.select("*", census.income_label()), "record_id", by="subset")
+    repeated = repeat_rows(spread(balanced, like=records), is_lopsided(counts))
     writes = [
-        partial(store, repeat_rows(balanced), f"{output}/balanced"),
+        partial(store, repeated, f"{output}/balanced"),
         partial(store_report, counts, f"{output}/class_counts"),
     ]
     concurrently(spark, writes)
@@ -60,8 +68,9 @@ def split_and_balance(spark: SparkSession, data_dir: str, output: str | None = N
     if counts.isEmpty():
         require_both_classes(0, 0, "The side 'train'")
     holdout = sided.where("side = 'holdout'")
+    repeated = repeat_rows(spread(train, like=records), is_lopsided(counts))
     writes = [
-        partial(store, repeat_rows(train), f"{output}/train"),
+        partial(store, repeated, f"{output}/train"),
         partial(store, holdout, f"{output}/holdout"),
     ]
     concurrently(spark, writes)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +29,9 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(records, census.newest_model(spark, data_dir), "record_id", census.income_label())
 
 
-def score_text(spark: SparkSession, model: str, descriptor: str, data: str, output: str) -> DataFrame:
+def score_text(
+    spark: SparkSession, model: str, descriptor: str, data: str, output: str
+) -> DataFrame:
     """Score the lines of a data file with the newest model in a model folder.
 
     Writes ``predictions/status=scored``, and beside it the unchanged lines that could not be
@@ -89,7 +89,7 @@ def merge_submissions(name: str, batch: DataFrame, model: Model, output: str) ->
 
     def merge() -> None:
         if name not in table.batches():
-            forms = batch.where("form_id IS NOT NULL")
+            forms = spread(batch.where("form_id IS NOT NULL"))
             table.merge(name, score(forms, model, "form_id", "submission_id", "submitted_at"))
 
     concurrently(spark, [set_aside, merge])
@@ -106,8 +106,8 @@ def upsert_latest_scores(
     output = output_folder(spark, output, "latest-scores")
     intake = read_table(spark, data_dir, "intake_records")
     months = intake.groupBy(F.trunc(utc_day("received_at"), "month")).count()
-    model, sizes = concurrently(spark, [partial(census.newest_model, spark, data_dir), months.collect])
-    for month, rows in sorted(sizes):
+    model = census.newest_model(spark, data_dir)
+    for month, rows in sorted(months.collect()):
         # With its size in its name, a month that has grown since the last run is merged again.
         batch = intake.where(in_utc_month("received_at", month))
         merge_submissions(f"{month:%Y-%m}-{rows}", batch, model, output)
@@ -118,7 +118,7 @@ def unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, for every saved model, the submitted values that it does not know and cannot score."""
     keys = ["col_name", "level"]
     saved = read_table(spark, data_dir, "saved_levels")
-    headers, saved_rows = concurrently(spark, [partial(model_headers, spark, data_dir), saved.count])
+    headers = model_headers(spark, data_dir)
     model_ids = constant([header.model_id for header in headers], "array<bigint>")
     unaware = saved.groupBy(*keys).agg(
         F.array_except(model_ids, F.collect_list("model_id")).alias("unaware")
@@ -128,7 +128,7 @@ def unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     intake = read_table(spark, data_dir, "intake_records")
     values = stack_levels(intake, census.CATEGORIES, "submission_id", "received_at")
     suspects = (
-        lookup(values, known_to_all, keys, saved_rows)
+        lookup(values, known_to_all, keys, saved.count())
         .where("unaware IS NULL")
         .groupBy(*keys)
         .agg(

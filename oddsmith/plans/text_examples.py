@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from oddsmith.operators.catalog import feature_catalog, with_feature_names
+from oddsmith.operators.catalog import feature_catalog, look_up_feature_names
 from oddsmith.operators.encoding import encode, nonzero_entries, with_sparse_features
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.levels import LevelDictionary, binary_label
@@ -90,4 +90,4 @@ def active_features(spark: SparkSession, data_dir: str) -> DataFrame:
     examples, plain = load_examples(spark, descriptor, scratch, train=train, test=test)
     layout = plain.crossed()
     entries = nonzero_entries(numbered(examples.where("subset = 'test'")), layout)
-    return with_feature_names(entries.select("row_id", "feature_idx", "feature_value"), layout)
+    return look_up_feature_names(entries.select("row_id", "feature_idx", "feature_value"), layout)

@@ -85,8 +85,8 @@ def cross_validate_penalty(spark: SparkSession, data_dir: str, folds: int = 3) -
     return frame_of_rows(
         spark,
         [
-            (penalty, held_out, total, result.rows, result.auc, mean_auc[penalty], penalty == chosen)
-            for (penalty, held_out), result in results.items()
+            (penalty, held_out, total, each.rows, each.auc, mean_auc[penalty], penalty == chosen)
+            for (penalty, held_out), each in results.items()
         ],
         "penalty double, fold int, total_rows bigint, held_out_rows bigint, auc double, "
         "mean_auc double, chosen boolean",

@@ -76,7 +76,8 @@ def typed_rows(shelved: DataFrame) -> DataFrame:
 
 def _keep(checked: DataFrame, condition: str) -> DataFrame:
     # A filter would be pushed below the parsing and repeat it for every field; a generator is not.
-    return checked.selectExpr("*", f"explode(IF({condition}, array(1), NULL)) AS _kept").drop("_kept")
+    once_or_never = f"explode(IF({condition}, array(1), NULL)) AS _kept"
+    return checked.selectExpr("*", once_or_never).drop("_kept")
 
 
 def valid_rows(checked: DataFrame, strict: bool = False) -> DataFrame:

@@ -38,15 +38,16 @@ def save_model(spark: SparkSession, model: Model, folder: str, model_id: int = 1
         [list(pair) for pair in layout.pairs],
     )
     owner = F.lit(model_id).cast("long").alias("model_id")
-    weights = weight_table(spark, model).where(F.col("weight") != 0)
-
-    def write(name: str, rows: DataFrame) -> None:
-        store_report(rows, table_path(folder, name))
-
-    parts = {"saved_levels": layout.dictionary.table(spark).drop("level_idx"), "saved_weights": weights}
-    concurrently(spark, [partial(write, name, rows.select(owner, "*")) for name, rows in parts.items()])
+    levels = layout.dictionary.table(spark).select(owner, "col_name", "level")
+    weights = weight_table(spark, model).where("weight != 0").select(owner, "*")
+    writes = [
+        partial(store_report, levels, table_path(folder, "saved_levels")),
+        partial(store_report, weights, table_path(folder, "saved_weights")),
+    ]
+    concurrently(spark, writes)
     # The header goes last, so that a model is never found without its levels and weights.
-    write("saved_models", frame_of_rows(spark, [header], SCHEMAS["saved_models"]))
+    headers = frame_of_rows(spark, [header], SCHEMAS["saved_models"])
+    store_report(headers, table_path(folder, "saved_models"))
 
 
 def model_headers(spark: SparkSession, folder: str) -> list[Row]:

@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 
 from oddsmith import census
 from oddsmith.functions.dates import utc_day
-from oddsmith.operators.encoding import encode_usable
+from oddsmith.operators.encoding import encode, encode_usable
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.levels import number_levels, stack_levels
 from oddsmith.operators.metrics import confusion_metrics, decided
-from oddsmith.operators.scoring import score, score_encoded
-from oddsmith.operators.words import count_words
+from oddsmith.operators.scoring import score_encoded
+from oddsmith.operators.words import TEXT_SPLITS_PER_CORE, count_words
 from oddsmith.sources.delimited import SHELF, shelve, typed_rows
 from oddsmith.sources.descriptor import read_descriptor
 from oddsmith.sources.folders import output_folder, settle
 from oddsmith.sources.lines import non_blank
 from oddsmith.sources.steps import StepLog
-from oddsmith.sources.tables import line_tables, stream_table
+from oddsmith.sources.tables import line_tables, read_table, spread, stream_table
+from oddsmith.streaming.redelivery import once_each
 from oddsmith.streaming.sinks import append_to_table, keep_current, run
 from oddsmith.training.online import Belief, learn_batch
 
@@ -34,7 +35,8 @@ def stream_load_lines(
 ) -> DataFrame:
     """Load train lines into ``lines/shelf=typed``, and invalid ones into ``shelf=quarantine``."""
     fields = read_descriptor(spark, line_tables(data_dir).descriptor)
-    shelved = shelve(non_blank(stream_table(spark, data_dir, "train_lines")), fields)
+    lines = non_blank(stream_table(spark, data_dir, "train_lines"))
+    shelved = shelve(spread(lines, like=read_table(spark, data_dir, "train_lines")), fields)
     output = output_folder(spark, output, "stream-lines")
     return typed_rows(append_to_table(shelved, output, "lines", every, SHELF))
 
@@ -43,8 +45,10 @@ def stream_predict(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Score each submission once with the newest saved model, appending to ``predictions``."""
-    submissions = stream_table(spark, data_dir, "intake_records").dropDuplicates(["submission_id"])
-    scored = score(submissions, census.newest_model(spark, data_dir), "submission_id", "form_id")
+    model = census.newest_model(spark, data_dir)
+    intake = stream_table(spark, data_dir, "intake_records")
+    encoded = encode(intake, model.layout, "submission_id", "form_id")
+    scored = score_encoded(once_each(encoded, "submission_id"), model)
     output = output_folder(spark, output, "stream-predictions")
     return append_to_table(scored, output, "predictions", every)
 
@@ -56,10 +60,12 @@ def stream_levels(
 
     A new level moves all later ones, so positions are given when the dictionary is read.
     """
-    submissions = stream_table(spark, data_dir, "intake_records").dropDuplicates(["submission_id"])
+    intake = stream_table(spark, data_dir, "intake_records")
+    needed = ["submission_id", "received_at", census.income_label(), *census.CATEGORIES]
+    submissions = once_each(intake.select(needed), "submission_id")
     key = ["col_name", "level"]
     counts = (
-        stack_levels(submissions, census.CATEGORIES, census.income_label(), "received_at")
+        stack_levels(submissions, census.CATEGORIES, "label", "received_at")
         .groupBy(key)
         .agg(
             F.expr("count(*) AS submissions"),
@@ -88,7 +94,9 @@ def stream_word_count(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the word ``counts`` of the documents current."""
-    counts = count_words(stream_table(spark, data_dir, "documents"))
+    present = read_table(spark, data_dir, "documents")
+    texts = spread(stream_table(spark, data_dir, "documents"), TEXT_SPLITS_PER_CORE, like=present)
+    counts = count_words(texts)
     output = output_folder(spark, output, "stream-words")
     return keep_current(counts, ["word"], output, "counts", every)
 
@@ -125,7 +133,7 @@ def learn_and_score(
     layout = census.plain_layout(records)
     labelled = census.with_income(submissions)
     usable = encode_usable(labelled, layout, "submission_id", census.income_label())
-    examples = usable.dropDuplicates(["submission_id"]).drop("submission_id")
+    examples = once_each(usable, "submission_id").drop("submission_id")
     belief = learn_from_stream(examples, layout, output, every)
     test = census.examples(records, layout, "test", "record_id")
     return score_encoded(test, belief.model(layout)).selectExpr(

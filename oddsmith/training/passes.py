@@ -8,6 +8,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from oddsmith.kernels.expansion import Geometry, as_arrays
@@ -37,7 +38,7 @@ class Passes:
     """Sums over ``packed`` batches, which the caller keeps cached."""
 
     def __init__(self, batches: DataFrame):
-        self.batches = batches.selectExpr("0L AS key", "packed")
+        self.batches = batches.selectExpr("0L AS key", "packed", "0L AS sender")
         self.partitions = self.batches.rdd.getNumPartitions()
 
     def total(
@@ -63,16 +64,18 @@ class Passes:
 
             def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for key, total in add_up(parts(batches), last).items():
-                    yield pa.record_batch({"key": [key], "packed": [packed(total)]})
+                    row = [[key], [packed(total)], [TaskContext.get().partitionId()]]
+                    yield pa.record_batch(row, names=["key", "packed", "sender"])
 
             return rows.mapInArrow(sum_partition, self.batches.schema)
 
         sums, partitions = summed(self.batches, first=True), self.partitions
         while partitions > FAN_IN:
             partitions = math.ceil(partitions / FAN_IN)
-            sums = summed(sums.repartition(partitions))
+            # A sum's last bits may differ when its task is run again, so they must not route it.
+            sums = summed(sums.repartition(partitions, "sender"))
         if keys <= COLLECTED_KEYS:
-            return add_up(((key, unpacked(part)) for key, part in sums.collect()), last=True)
+            return add_up(((key, unpacked(part)) for key, part, _ in sums.collect()), last=True)
         tasks = min(keys, self.batches.sparkSession.sparkContext.defaultParallelism)
         finished = summed(sums.repartition(tasks, "key"), last=True)
-        return {key: unpacked(result) for key, result in finished.collect()}
+        return {key: unpacked(result) for key, result, _ in finished.collect()}

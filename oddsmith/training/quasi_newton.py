@@ -19,8 +19,9 @@ from oddsmith.operators.sampling import require_both_classes
 from oddsmith.session import cached, concurrently
 
 MAX_ITERATIONS = 100
-# Every running fit caches a scaled copy of its vectors.
-CONCURRENT_FITS = 6
+MAX_CONCURRENT_FITS = 6
+# The vector entries, of 12 bytes each, that concurrent fits may cache for each core.
+CACHED_ENTRIES = 50_000_000
 # The vector entries of a partition. Below the first, an iteration is mostly scheduling; above the
 # second, a partition is awkward to cache.
 MIN_ENTRIES = 3_500_000
@@ -34,7 +35,7 @@ def _partitions(entries: int, cores: int) -> int:
 
 def _totals(flag: str) -> str:
     amounts = {"count": "copies", "positives": "copies * label", "squares": "copies * copies"}
-    sums = [f"zeroifnull(sum(IF({flag}, {amount}, 0))) AS {name}" for name, amount in amounts.items()]
+    sums = [f"zeroifnull(sum(IF({flag}, {each}, 0))) AS {name}" for name, each in amounts.items()]
     return f"struct({', '.join(sums)}) AS {flag}"
 
 
@@ -51,9 +52,11 @@ def fit_flagged(
     for count, positives, _ in totals[1:]:
         require_both_classes(positives, count - positives, "The training set")
 
+    # Every running fit caches its own scaled vectors, so fits share the cluster only while small.
+    entries, cores = totals.rows * len(layout.blocks), spark.sparkContext.defaultParallelism
+    at_once = max(min(len(penalties), MAX_CONCURRENT_FITS, cores * CACHED_ENTRIES // entries), 1)
     # Vectors are far larger than their codes, so the codes are dealt out to suit the vectors.
-    cores = math.ceil(spark.sparkContext.defaultParallelism / min(len(penalties), CONCURRENT_FITS))
-    dealt = examples.repartition(_partitions(totals.rows * len(layout.blocks), cores))
+    dealt = examples.repartition(_partitions(entries, math.ceil(cores / at_once)))
     vectors = dealt.withColumn("features", feature_vector(layout)).drop("codes")
 
     def fit(flag: str) -> None:
@@ -70,5 +73,5 @@ def fit_flagged(
         weights, losses = np.array(fitted.coefficients.toArray()), fitted.summary.objectiveHistory
         on_fitted(flag, Model(layout, weights, fitted.intercept, penalties[flag], losses=losses))
 
-    with cached(vectors) if len(penalties) > 1 else nullcontext():
-        concurrently(spark, [partial(fit, flag) for flag in penalties], CONCURRENT_FITS)
+    with cached(vectors) if at_once > 1 else nullcontext():
+        concurrently(spark, [partial(fit, flag) for flag in penalties], at_once)

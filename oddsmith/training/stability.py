@@ -6,16 +6,14 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from oddsmith.functions.draws import SAMPLE_SEED, ticket
-from oddsmith.functions.numbers import deviation_with_zeros, mean_with_zeros
 from oddsmith.kernels.views import random_half
-from oddsmith.model import weight_table
 from oddsmith.operators.layout import Layout
-from oddsmith.session import frame_of_rows
+from oddsmith.session import frame_of_columns
 from oddsmith.training.newton import Task, newton_trainer
 
+# Two for each bit of a row's random ticket.
 MAX_HALVES = 128
 
 
@@ -29,33 +27,29 @@ def selection_stability(
 ) -> DataFrame:
     """Fit on all examples and on random halves of them, drawn in complementary pairs.
 
-    For each slot: its ``weight`` on all examples; in how many halves it was ``selected``, as a
-    ``selection_share`` too, and was ``positive``; and the ``mean_weight`` and ``weight_deviation``
-    over all halves, zeros included.
+    For each slot: its ``weight`` on all examples; in how many of the ``halves`` it was
+    ``selected``, as a ``selection_share`` too, and was ``positive``; and the ``mean_weight`` and
+    ``weight_deviation`` over all halves, zeros included.
     """
     if not 2 <= halves <= MAX_HALVES:
         raise ValueError(f"The number of halves must be from 2 to {MAX_HALVES}: {halves}")
-    spark = examples.sparkSession
     drawn = examples.select("codes", "label", ticket(key, seed).alias("ticket"))
     with newton_trainer(drawn, layout) as trainer:
         whole = trainer.fit(Task(penalty))
         tasks = {half: Task(penalty, partial(random_half, half), whole) for half in range(halves)}
-        picks = [
-            (slot, model.weights[slot])
-            for _, model in trainer.fit_all(tasks)
-            for slot in np.flatnonzero(model.weights)
-        ]
-    picked = F.col("picked")
-    return (
-        weight_table(spark, whole)
-        .join(frame_of_rows(spark, picks, "feature_idx bigint, picked double"), "feature_idx", "left")
-        .groupBy("feature_idx", "weight")
-        .agg(
-            F.lit(halves).alias("halves"),
-            F.count(picked).alias("selected"),
-            (F.count(picked) / halves).alias("selection_share"),
-            F.count_if(picked > 0).alias("positive"),
-            mean_with_zeros(picked, F.lit(halves)).alias("mean_weight"),
-            deviation_with_zeros(picked, F.lit(halves)).alias("weight_deviation"),
-        )
+        fitted = (model.weights for _, model in trainer.fit_all(tasks))
+        sums = sum(np.array([each != 0, each > 0, each, each**2]) for each in fitted)
+    return frame_of_columns(
+        examples.sparkSession,
+        [np.arange(layout.width), whole.weights, *sums],
+        "feature_idx bigint, weight double, picks double, ups double, total double, squares double",
+    ).selectExpr(
+        "feature_idx",
+        "weight",
+        f"{halves} AS halves",
+        "int(picks) AS selected",
+        f"picks / {halves} AS selection_share",
+        "int(ups) AS positive",
+        f"total / {halves} AS mean_weight",
+        f"sqrt(greatest(squares - total * total / {halves}, 0) / {halves - 1}) AS weight_deviation",
     )

@@ -48,8 +48,12 @@ class WideModel:
         """``keep``, ``probability`` and ``prediction`` of rows that the shared layout can code."""
         layout = self.shared.layout
         level = level_of(column(layout.attributes[-1].name)).alias("level")
-        partial = encode(rows, layout, *keep, level).withColumn("margin", margin(self.shared))
-        joined = lookup(partial.drop("codes"), self.offsets, ["level"])
+        # To the shared model, an ordinary level looks like the baseline.
+        others = len(layout.attributes) - 1
+        codes = F.expr(f"array_append(slice(codes, 1, {others}), greatest(codes[{others}], 0D))")
+        encoded = encode(rows, layout, *keep, level).withColumn("codes", codes)
+        partial = encoded.withColumn("margin", margin(self.shared)).drop("codes")
+        joined = lookup(partial, self.offsets, ["level"])
         whole = joined.withColumn("margin", F.col("margin") + F.zeroifnull("offset"))
         return decide(whole, self.shared.threshold).drop("level", "offset", "margin")
 
@@ -72,7 +76,9 @@ def _shared_layout(
     return Layout((*layout.attributes, Field(wide, continuous=False)), dictionary, layout.pairs)
 
 
-def _pack_by_level(examples: DataFrame, geometry: Geometry, penalty: float, total: int) -> DataFrame:
+def _pack_by_level(
+    examples: DataFrame, geometry: Geometry, penalty: float, total: int
+) -> DataFrame:
     """One row for each ``batch``: its examples sorted by ``level``, and the list of those levels.
     The level is null for examples whose indicator is among the shared features."""
 

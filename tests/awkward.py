@@ -126,11 +126,9 @@ def _saved_tables(draw: random.Random) -> dict[str, list[dict]]:
     known = [(name, level or "?") for name, levels in LEVELS.items() for level in levels]
     known = sorted({*known, ("marital_status", ""), ("race", "Aboard"), ("income", "x")})
     dropped = {2: ["F", "M", "?"], 5: [], 9: ["9"]}
+    header = {"penalty": 0.0, "intercept": -0.37, "threshold": 0.3}
     return {
-        "saved_models": [
-            {"model_id": at, "crossed": at != 5, "penalty": 0.0, "intercept": -0.37, "threshold": 0.3}
-            for at in dropped
-        ],
+        "saved_models": [{"model_id": at, "crossed": at != 5} | header for at in dropped],
         "saved_levels": [
             {"model_id": at, "col_name": name, "level": level}
             for at in (*dropped, 77)

@@ -28,8 +28,8 @@ def _same(found, expected) -> bool:
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:
-    order = [(field.name, "ascending") for field in table.schema if not pa.types.is_list(field.type)]
-    return table.sort_by(order).to_pylist()
+    scalars = [field.name for field in table.schema if not pa.types.is_list(field.type)]
+    return table.sort_by([(name, "ascending") for name in scalars]).to_pylist()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:

@@ -32,7 +32,8 @@ def test_plain_fit_reaches_the_lowest_loss(spark, data_dir):
     fitted = by_slot(fitting.fit_logistic(spark, data_dir))
     weights = fitted.weight.loc[0:].to_numpy()
     assert fitted.feature.loc[-1] == "(intercept)"
-    assert dense.objective(x, y, weights, fitted.weight.loc[-1], 1e-7) < dense.lowest_loss(x, y) + 1e-5
+    reached = dense.objective(x, y, weights, fitted.weight.loc[-1], 1e-7)
+    assert reached < dense.lowest_loss(x, y) + 1e-5
     assert not weights[x.min(axis=0) == x.max(axis=0)].any()
 
 

@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from oddsmith.operators import metrics, roc, sketches
 from oddsmith.plans import corpus, corpus_sql, evaluation, evaluation_sql, profiling
@@ -35,9 +36,8 @@ def test_ratios_of_known_confusion_matrices(spark):
 
 def test_exact_and_estimated_areas_of_tied_crowded_and_split_groups(spark):
     scored = spark.range(60_000).selectExpr("id % 3 AS run", "int(rand(1) < 0.3) AS label")
-    scored = scored.selectExpr("*", "randn(2) + label AS signal").selectExpr(
-        "*", "CASE run WHEN 0 THEN signal WHEN 1 THEN rint(signal) ELSE 0.5 + signal * 1e-12 END score"
-    )
+    score = F.expr("array(signal, rint(signal), 0.5 + signal * 1e-12)[run]")
+    scored = scored.selectExpr("*", "randn(2) + label AS signal").withColumn("score", score)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         exact = {row.run: row.auc for row in roc.roc_area(scored, ["run"]).collect()}
@@ -52,7 +52,8 @@ def test_exact_and_estimated_areas_of_tied_crowded_and_split_groups(spark):
 
 
 def test_estimated_areas_of_the_log(spark, data_dir):
-    exact = run_sql(evaluation_sql.ROC_AREAS, data_dir).to_pandas().query("positives + negatives > 0")
+    exact = run_sql(evaluation_sql.ROC_AREAS, data_dir).to_pandas()
+    exact = exact[exact.positives + exact.negatives > 0]
     found = evaluation.approx_area_under_roc(spark, data_dir).toPandas()
     both = exact.merge(found)
     assert len(both) == len(exact) == len(found)

@@ -105,7 +105,13 @@ def test_the_most_recent_row_wins_across_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["moment"], snapshot_every=2)
     early, late = datetime(2025, 1, 1), datetime(2025, 6, 1)
     assert table.read().collect() == []
-    batches = [[(1, late, "a"), (2, None, "b")], [(1, early, "c")], [], [(2, early, "d")], [(2, None, "e")]]
+    batches = [
+        [(1, late, "a"), (2, None, "b")],
+        [(1, early, "c")],
+        [],
+        [(2, early, "d")],
+        [(2, None, "e")],
+    ]
     for name, rows in enumerate(batches):
         table.merge(str(name), spark.createDataFrame(rows, schema))
     assert sorted(map(tuple, table.read().collect())) == [(1, late, "a"), (2, early, "d")]

@@ -3,7 +3,7 @@ import pytest
 
 from oddsmith import census
 from oddsmith.operators import joins
-from oddsmith.operators.sampling import balance, exact_draws, repeat_rows
+from oddsmith.operators.sampling import balance, exact_draws, is_lopsided, repeat_rows
 from oddsmith.plans import resampling
 from oddsmith.sources import folders
 from tests import dense
@@ -37,8 +37,9 @@ def test_balance_is_exact_and_independent_of_storage(spark, monkeypatch, few_gro
     balanced, counts = balance(rows, "id", by="part")
     for _, group in balanced.toPandas().groupby("part"):
         assert_balanced(group)
-    assert [tuple(row[1:]) for row in sorted(counts.collect())] == [(*s, max(s)) for s in CLASS_SIZES]
-    assert repeat_rows(balanced).count() == sum(2 * max(sizes) for sizes in CLASS_SIZES)
+    assert [row[1:] for row in sorted(counts.collect())] == [(*s, max(s)) for s in CLASS_SIZES]
+    assert is_lopsided(counts)
+    assert repeat_rows(balanced, few_groups).count() == sum(2 * max(sizes) for sizes in CLASS_SIZES)
     assert balance(rows.repartition(5), "id", by="part")[0].exceptAll(balanced).isEmpty()
 
 
@@ -66,8 +67,8 @@ def test_samples_and_splits_treat_every_group_alike(spark, medium_dir):
     people = people.merge(sides).assign(stretch=lambda rows: rows.record_id // 1000)
     for grouping in ("income", "district", "stretch"):
         for _, group in people.groupby(grouping):
-            size = len(group)
-            assert abs(group.record_id.isin(sample.record_id).sum() - size / 10) <= 1.5 * size**0.5 + 3
+            size, drawn = len(group), group.record_id.isin(sample.record_id).sum()
+            assert abs(drawn - size / 10) <= 1.5 * size**0.5 + 3
             assert abs((group.side == "train").sum() - 0.8 * size) <= 2 * size**0.5 + 3
 
 

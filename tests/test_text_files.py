@@ -12,7 +12,12 @@ from oddsmith.sources.delimited import check_lines, valid_rows
 from oddsmith.sources.descriptor import Field, read_descriptor
 from oddsmith.sources.lines import read_lines
 
-DESCRIPTOR = "age: continuous.\njob: Private, Gov, Unused.\n\nzone: W, N, E.\nincome: >50K, <=50K.\n"
+DESCRIPTOR = """age: continuous.
+job: Private, Gov, Unused.
+
+zone: W, N, E.
+income: >50K, <=50K.
+"""
 TRAIN = """30, Gov, E, <=50K
 40, Private, N, >50K
 50, Private, W, >50K
@@ -55,7 +60,8 @@ def test_examples_names_and_levels(spark, files, tmp_path):
         ("test", 1): (0, {0: 22, 5: 1, 10: 22}),
     }
     names = list(pd.read_parquet(tmp_path / "out/features").sort_values("feature_idx").feature)
-    assert names[:6] == ["age", "job--?:Gov", "job--?:Private", "job--?:Self", "zone--E:N", "zone--E:W"]
+    assert names[:4] == ["age", "job--?:Gov", "job--?:Private", "job--?:Self"]
+    assert names[4:7] == ["zone--E:N", "zone--E:W", "age___job--?:Gov"]
     assert names[10:13] == ["age___zone--E:W", "job--?:Gov___zone--E:N", "job--?:Gov___zone--E:W"]
     levels = pd.read_parquet(tmp_path / "out/levels").sort_values("level_idx")
     assert list(levels[levels.col_name == "job"].level) == ["?", "Gov", "Private", "Self"]
@@ -137,16 +143,15 @@ def test_any_field_names_survive_fitting_saving_and_scoring(spark, tmp_path):
     assert [row.label for row in expected] == [0, 1]
 
     unlabelled = write(tmp_path, "new", "45, Self, N\n22, ?, W\n1, Pilot, W\nx, Gov, W\n")
-    scored = serving.score_text(
-        spark, f"{output}/model", write(tmp_path, "e", fields), unlabelled, str(tmp_path / "new-out")
-    )
+    without_outcome = write(tmp_path, "e", fields)
+    scored = serving.score_text(spark, f"{output}/model", without_outcome, unlabelled, f"{output}2")
     assert [(row.status, row.probability) for row in scored.orderBy("line_id").collect()] == [
         ("scored", pytest.approx(expected[0].probability)),
         ("scored", pytest.approx(expected[1].probability)),
         ("unseen_level", None),
         ("invalid_line", None),
     ]
-    aside = pd.read_parquet(tmp_path / "new-out/predictions/status=unseen_level")
+    aside = pd.read_parquet(tmp_path / "out2/predictions/status=unseen_level")
     assert list(aside.line) == ["1, Pilot, W"]
 
 

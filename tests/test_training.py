@@ -27,7 +27,7 @@ LAYOUT = Layout(FIELDS, LevelDictionary.of({"colour": "abcd", "shape": "xyz"}))
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    """Large sizes, some shops, and colour b together with shape z raise the odds. No colour is d."""
+    """Size, some shops, and colour b together with shape z raise the odds. No colour is d."""
     drawn = spark.range(0, 4000, 1, 4).selectExpr(
         "id",
         "1e6 + randn(1) AS size",

@@ -57,7 +57,8 @@ def test_cross_gains_equal_those_of_fits_on_the_rows(spark, request, folder):
         additive = dense.design(train, train, columns=[row.col_a, row.col_b])
         assert row.cells == cells.ngroups
         assert row.crossed_loss == pytest.approx(-np.log(abs(1 - train.label - share)).mean())
-        assert row.additive_loss == pytest.approx(dense.lowest_loss(additive, train.label), abs=1e-5)
+        lowest = dense.lowest_loss(additive, train.label)
+        assert row.additive_loss == pytest.approx(lowest, abs=1e-5)
         assert row.gain == pytest.approx(row.additive_loss - row.crossed_loss) and row.gain > -1e-9
 
 
