@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.frames import spread
 from oddsmith.model import Model
 from oddsmith.operators.encoding import encode
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.levels import binary_label
 from oddsmith.sources.descriptor import Field, category_names, number_names
 from oddsmith.sources.models import load_model
-from oddsmith.sources.tables import read_table, spread
+from oddsmith.sources.tables import read_table
 
 ATTRIBUTES = (
     Field("age", continuous=True),
@@ -79,6 +80,11 @@ def complete(rows: DataFrame) -> DataFrame:
     return with_income(with_numbers(rows))
 
 
+def workload(records: DataFrame, subset: str) -> DataFrame:
+    """A subset's complete records, spread over all cores for encoding."""
+    return spread(complete(in_subset(records, subset)), "record_id")
+
+
 def examples(records: DataFrame, layout: Layout, subset: str, *keep: Column | str) -> DataFrame:
     """``keep``, ``label`` and ``codes`` of a subset's complete records."""
-    return encode(spread(complete(in_subset(records, subset))), layout, *keep, income_label())
+    return encode(workload(records, subset), layout, *keep, income_label())

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from oddsmith.frames import frame_of_columns
 from oddsmith.operators.catalog import INTERCEPT_IDX
 from oddsmith.operators.layout import Layout
-from oddsmith.session import frame_of_columns
 
 # Weights are sent to every task, so they are limited to 128 MiB.
 MAX_WIDTH = 1 << 24

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.frames import frame_of_rows
 from oddsmith.functions.literals import constant, count_at_most
 from oddsmith.operators.joins import lookup
 from oddsmith.operators.layout import CROSS_SEPARATOR, INDICATOR_NAME, Layout
-from oddsmith.session import frame_of_rows
 
 INTERCEPT_IDX = -1
 INTERCEPT_NAME = "(intercept)"

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from oddsmith.frames import where_computed
 from oddsmith.functions.literals import column, constant
 from oddsmith.kernels.expansion import as_lists, as_rows, map_expanded
 from oddsmith.operators.layout import Block, Layout
@@ -55,7 +56,7 @@ def status(layout: Layout) -> Column:
 
 def encode_usable(rows: DataFrame, layout: Layout, *keep: Column | str) -> DataFrame:
     """Like ``encode``, for only the rows without a null number or an unknown level."""
-    return encode(rows, layout, *keep).where(status(layout) == "scored")
+    return where_computed(encode(rows, layout, *keep), status(layout) == "scored")
 
 
 def _factor(layout: Layout, at: int) -> str:
@@ -114,7 +115,7 @@ def with_scalar_crosses(encoded: DataFrame, layout: Layout) -> DataFrame:
     # Factors that cannot be null keep the generated code small enough for the JVM to compile.
     attributes = range(len(layout.attributes))
     factors = [f"coalesce({_factor(layout, at)}, 0D) AS _factor{at}" for at in attributes]
-    products = [f"_factor{left} * _factor{right} + 0D" for left, right in layout.pairs]
+    products = [f"_factor{left} * _factor{right}" for left, right in layout.pairs]
     crossed = encoded.selectExpr(*kept, *factors).selectExpr(*kept, *products)
     return crossed.toDF(*kept, *map(layout.block_name, layout.cross_blocks))
 

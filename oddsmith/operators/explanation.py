@@ -9,13 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.frames import frame_of_rows
 from oddsmith.functions.numbers import log_loss, sigmoid
 from oddsmith.kernels.expansion import as_lists, as_rows
 from oddsmith.model import Model, weight_table
 from oddsmith.operators.catalog import look_up_feature_names, with_feature_names
 from oddsmith.operators.encoding import from_expansion
 from oddsmith.operators.ordering import number_rows
-from oddsmith.session import frame_of_rows
 
 
 def rank_features(features: DataFrame, value: str, size: int, by: Sequence[str] = ()) -> DataFrame:

@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.frames import frame_of_rows
 from oddsmith.functions.literals import column, constant
 from oddsmith.functions.text import level_of
 from oddsmith.operators.joins import lookup
 from oddsmith.operators.ordering import number_rows
-from oddsmith.session import frame_of_rows
 from oddsmith.sources.folders import stage
 
 # A dictionary up to this size is collected. A larger one stays a table on the cluster.

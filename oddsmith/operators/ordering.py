@@ -58,7 +58,7 @@ def running_totals(
     whole = Window.partitionBy("_part")
     so_far = whole.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     # A fixed number keeps adaptive execution from merging ranges ahead of heavier work.
-    tasks = min(shuffle_partitions(rows.sparkSession), size // ROWS_PER_RANGE + 1)
+    tasks = min(shuffle_partitions(rows.sparkSession), size // ROWS_PER_RANGE + 2)
     ranged = parted.repartition(tasks, "_part")
     within = ranged.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
     if size <= ROWS_PER_RANGE:

@@ -10,8 +10,8 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from oddsmith.frames import frame_of_columns, frame_of_rows
 from oddsmith.functions.draws import side
 from oddsmith.model import loss_table
 from oddsmith.operators.catalog import INTERCEPT_IDX, with_feature_names
@@ -21,7 +21,7 @@ from oddsmith.operators.metrics import assess
 from oddsmith.operators.sampling import balance, require_both_classes
 from oddsmith.operators.scoring import score_encoded
 from oddsmith.plans.text_examples import load_examples, numbered, with_lasting_ids
-from oddsmith.session import concurrently, frame_of_columns, frame_of_rows
+from oddsmith.session import concurrently
 from oddsmith.sources.folders import output_folder, store, store_report
 from oddsmith.sources.models import save_model
 from oddsmith.sources.tables import line_tables
@@ -97,7 +97,7 @@ def _compare_balanced(
     total = sum(row.positives + row.negatives for row in sizes.values())
 
     models = fit_models(balanced.where(_TRAIN), layout, [Fit(penalty) for penalty in penalties])
-    results = assess_models(balanced.where(_HELD_OUT), models)
+    results = assess_models(balanced.where(_HELD_OUT), models, areas=False)
     train_rows = 2 * sizes["train"].balanced_class_rows
     return frame_of_rows(
         examples.sparkSession,

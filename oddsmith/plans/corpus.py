@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.frames import spread
 from oddsmith.operators.sketches import estimate_frequent
 from oddsmith.operators.words import TEXT_SPLITS_PER_CORE, count_words, each_word
 from oddsmith.sources.folders import output_folder, stage
 from oddsmith.sources.lines import read_texts
-from oddsmith.sources.tables import read_table, spread, table_path
+from oddsmith.sources.tables import read_table, table_path
 
 
 def count_file_words(spark: SparkSession, corpus: str, output: str) -> DataFrame:
@@ -17,7 +18,7 @@ def count_file_words(spark: SparkSession, corpus: str, output: str) -> DataFrame
 
     The new folder ``output`` gets one unquoted line for each word: the word, a tab and its count.
     """
-    texts = spread(read_texts(spark, corpus), TEXT_SPLITS_PER_CORE)
+    texts = spread(read_texts(spark, corpus), splits_per_core=TEXT_SPLITS_PER_CORE)
     counts = stage(count_words(texts), "word-counts")
     counts.select(F.concat_ws("\t", "word", "occurrences")).write.text(output)
     return counts
@@ -31,6 +32,7 @@ def word_count(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """Find the words that make up a ``share`` of the documents, without counting every word."""
-    texts = spread(read_texts(spark, table_path(data_dir, "documents")), TEXT_SPLITS_PER_CORE)
+    documents = read_table(spark, data_dir, "documents")
+    texts = spread(documents, "doc_id", splits_per_core=TEXT_SPLITS_PER_CORE)
     frequent = estimate_frequent(each_word(texts), "word", share)
     return frequent.toDF("word", "approx_occurrences", "total_words")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith import census
+from oddsmith.frames import spread
 from oddsmith.operators import catalog
 from oddsmith.operators.encoding import (
     block_entries,
@@ -23,7 +24,7 @@ from oddsmith.operators.ordering import number_rows
 from oddsmith.operators.scaling import standardize_columns, standardize_positions
 from oddsmith.session import concurrently
 from oddsmith.sources.descriptor import Field
-from oddsmith.sources.tables import read_table, spread
+from oddsmith.sources.tables import read_table
 from oddsmith.training.statistics import slot_statistics
 
 # One pair of each kind: two categories, a number and a category, and two numbers.
@@ -31,7 +32,7 @@ CHOSEN_PAIRS = (("education", "occupation"), ("age", "workclass"), ("fnlwgt", "c
 
 
 def _encoded(records: DataFrame, layout: Layout) -> DataFrame:
-    return encode(spread(census.with_numbers(records)), layout, "record_id")
+    return encode(spread(census.with_numbers(records), "record_id"), layout, "record_id")
 
 
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith import census
+from oddsmith.frames import spread
 from oddsmith.functions.numbers import sigmoid
 from oddsmith.functions.text import UNKNOWN_LEVEL, level_of
 from oddsmith.model import Model, coefficient_table, loss_table
@@ -20,7 +21,6 @@ from oddsmith.operators.scoring import margin, score
 from oddsmith.sources.folders import output_folder, stage, store, store_report
 from oddsmith.sources.models import load_model, newest_header, save_model
 from oddsmith.sources.steps import StepLog
-from oddsmith.sources.tables import spread
 from oddsmith.training.fits import LIGHT_PENALTY, SPARSE_PENALTY, fit_model
 from oddsmith.training.grouped import fit_per_group
 from oddsmith.training.multiclass import fit_one_vs_rest
@@ -44,7 +44,7 @@ def fit_logistic(spark: SparkSession, data_dir: str, penalty: float = LIGHT_PENA
 
 
 def loss_history(spark: SparkSession, data_dir: str, penalty: float = LIGHT_PENALTY) -> DataFrame:
-    """Show the objective of ``fit_logistic`` at each iteration, to judge whether it converged."""
+    """Show the objective of ``fit_logistic`` at each iteration, to see whether it converged."""
     model = _fit_on_train(census.read_records(spark, data_dir), crossed=False, penalty=penalty)
     return loss_table(spark, model)
 
@@ -67,7 +67,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, output: str | None = Non
     fitted = _fit_on_train(records, crossed=True, penalty=LIGHT_PENALTY)
     save_model(spark, fitted, folder)
 
-    test = spread(census.complete(census.in_subset(records, "test")))
+    test = census.workload(records, "test")
     before = encode(test, fitted.layout, *test.columns).withColumn(
         "probability_before", sigmoid(margin(fitted))
     )
@@ -129,8 +129,8 @@ def fit_wide_employer(
     """Give every employer and district its own indicator, fit on train and score test."""
     records = census.read_records(spark, data_dir)
     layout = Layout.discover(records, (*census.ATTRIBUTES, census.DISTRICT))
-    labelled = census.complete(records).select("*", census.income_label())
-    train, test = (spread(census.in_subset(labelled, subset)) for subset in ("train", "test"))
+    labelled = records.select("*", census.income_label())
+    train, test = (census.workload(labelled, subset) for subset in ("train", "test"))
     model = fit_wide(train, records, layout, "employer_id", "record_id", penalty)
     return model.score(test, "record_id", "label", F.expr(f"{model.width}L AS width"))
 
@@ -146,7 +146,7 @@ def one_vs_rest_occupation(
     records = census.read_records(spark, data_dir)
     others = [attribute for attribute in census.ATTRIBUTES if attribute.name != "occupation"]
     known = census.with_numbers(records).where(F.col("occupation") != UNKNOWN_LEVEL)
-    train, test = (spread(census.in_subset(known, subset)) for subset in ("train", "test"))
+    train, test = (spread(census.in_subset(known, name), "record_id") for name in ("train", "test"))
     layout = Layout.discover(records, others)
     classifier = fit_one_vs_rest(train, layout, "occupation", LIGHT_PENALTY)
 

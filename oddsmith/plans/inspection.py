@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith import census
+from oddsmith.frames import spread
 from oddsmith.functions.confusion import CELLS, confusion_counts, ratios
 from oddsmith.functions.numbers import log_loss
 from oddsmith.model import weight_table
@@ -19,7 +20,7 @@ from oddsmith.operators.scoring import score_with_each
 from oddsmith.session import concurrently
 from oddsmith.sources.folders import stage
 from oddsmith.sources.models import load_layout, load_model, model_headers
-from oddsmith.sources.tables import read_table, spread
+from oddsmith.sources.tables import read_table
 from oddsmith.training.statistics import slot_statistics
 
 MODELS_PER_SCAN = 8
@@ -27,7 +28,7 @@ MODELS_PER_SCAN = 8
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare all saved models on the test records, each with its own layout and threshold."""
-    test = spread(census.complete(census.in_subset(census.read_records(spark, data_dir), "test")))
+    test = census.workload(census.read_records(spark, data_dir), "test")
     scans = []
     for headers in batched(model_headers(spark, data_dir), MODELS_PER_SCAN):
         loads = [partial(load_model, spark, data_dir, census.ATTRIBUTES, h) for h in headers]
@@ -72,7 +73,7 @@ def rank_weights_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     Raw weights underrate numbers with a wide range; these effects can be compared.
     """
     model = census.newest_model(spark, data_dir)
-    records = spread(census.read_records(spark, data_dir))
+    records = spread(census.read_records(spark, data_dir), "record_id")
     usable = encode_usable(records, model.layout, F.lit(0).alias("label"))
     effects = (
         weight_table(spark, model)
@@ -94,5 +95,5 @@ def explain_predictions(spark: SparkSession, data_dir: str, reasons: int = 3) ->
 def attribute_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much the newest model relies on each attribute, by silencing it on test."""
     model = census.newest_model(spark, data_dir)
-    test = spread(census.complete(census.in_subset(census.read_records(spark, data_dir), "test")))
+    test = census.workload(census.read_records(spark, data_dir), "test")
     return ablate_attributes(encode_usable(test, model.layout, census.income_label()), model)

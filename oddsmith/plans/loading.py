@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.frames import spread
 from oddsmith.functions.literals import column
 from oddsmith.functions.text import raw_fields, trimmed, without_terminator
 from oddsmith.operators.ordering import number_rows
@@ -12,7 +13,7 @@ from oddsmith.sources.delimited import check_lines, load_lines, rejected_lines,
 from oddsmith.sources.descriptor import number_names, read_descriptor
 from oddsmith.sources.folders import output_folder, store
 from oddsmith.sources.lines import read_lines, read_subsets, union_subsets
-from oddsmith.sources.tables import line_tables, read_table, spread
+from oddsmith.sources.tables import line_tables, read_table
 
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the continuous fields of the valid lines as doubles, however they are spelt."""
     fields = read_descriptor(spark, line_tables(data_dir).descriptor)
-    valid = valid_rows(check_lines(spread(scan_lines(spark, data_dir)), fields))
+    valid = valid_rows(check_lines(spread(scan_lines(spark, data_dir), "line_id"), fields))
     return valid.select("subset", "line_id", *map(column, number_names(fields)))
 
 
@@ -61,7 +62,7 @@ def load_files(
 
     Writes ``lines/shelf=typed``, and the invalid lines with a reason to ``lines/shelf=quarantine``.
     """
-    lines = spread(read_subsets(spark, train=train, test=test))
+    lines = spread(read_subsets(spark, train=train, test=test), "line_id")
     return load_lines(lines, read_descriptor(spark, descriptor), f"{output}/lines")
 
 
@@ -74,7 +75,7 @@ def validate_files(
     spark: SparkSession, descriptor: str, train: str, test: str, output: str
 ) -> DataFrame:
     """Say why each invalid line would not load, and write it unchanged to ``quarantine``."""
-    lines = spread(read_subsets(spark, train=train, test=test))
+    lines = spread(read_subsets(spark, train=train, test=test), "line_id")
     checked = check_lines(lines, read_descriptor(spark, descriptor))
     return store(rejected_lines(checked, "subset", "line_id"), f"{output}/quarantine").drop("line")
 

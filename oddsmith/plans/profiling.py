@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith import census
+from oddsmith.frames import frame_of_rows
 from oddsmith.operators.layout import all_pairs, arrange_blocks, attribute_width
 from oddsmith.operators.level_counts import coverage_by_level, log_odds_by_level
 from oddsmith.operators.levels import (
@@ -16,7 +17,6 @@ from oddsmith.operators.levels import (
 )
 from oddsmith.operators.sampling import count_classes
 from oddsmith.operators.sketches import estimate_level_counts
-from oddsmith.session import frame_of_rows
 from oddsmith.sources.descriptor import category_names
 from oddsmith.sources.folders import stage
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith import census
+from oddsmith.frames import spread
 from oddsmith.functions.draws import SAMPLE_SEED, SPLIT_SEED, TRAIN_SHARE, side
 from oddsmith.operators.sampling import (
     balance,
@@ -18,7 +19,6 @@ from oddsmith.operators.sampling import (
 )
 from oddsmith.session import concurrently
 from oddsmith.sources.folders import output_folder, store, store_report
-from oddsmith.sources.tables import spread
 
 
 def sample_exact(
@@ -47,7 +47,7 @@ def oversample(spark: SparkSession, data_dir: str, output: str | None = None) ->
     output = output_folder(spark, output, "oversample")
     records = census.with_income(census.read_records(spark, data_dir))
     balanced, counts = balance(records.select("*", census.income_label()), "record_id", by="subset")
-    repeated = repeat_rows(spread(balanced, like=records), is_lopsided(counts))
+    repeated = repeat_rows(spread(balanced, "record_id", like=records), is_lopsided(counts))
     writes = [
         partial(store, repeated, f"{output}/balanced"),
         partial(store_report, counts, f"{output}/class_counts"),
@@ -68,7 +68,7 @@ def split_and_balance(spark: SparkSession, data_dir: str, output: str | None = N
     if counts.isEmpty():
         require_both_classes(0, 0, "The side 'train'")
     holdout = sided.where("side = 'holdout'")
-    repeated = repeat_rows(spread(train, like=records), is_lopsided(counts))
+    repeated = repeat_rows(spread(train, "record_id", like=records), is_lopsided(counts))
     writes = [
         partial(store, repeated, f"{output}/train"),
         partial(store, holdout, f"{output}/holdout"),

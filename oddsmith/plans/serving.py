@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith import census
+from oddsmith.frames import spread
 from oddsmith.functions.dates import in_utc_month, utc_day
 from oddsmith.functions.literals import constant
 from oddsmith.model import Model
@@ -20,12 +21,12 @@ from oddsmith.sources.keyed_table import KeyedTable
 from oddsmith.sources.lines import read_lines
 from oddsmith.sources.models import load_model, model_headers
 from oddsmith.sources.steps import StepLog
-from oddsmith.sources.tables import line_tables, read_table, spread
+from oddsmith.sources.tables import line_tables, read_table
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every census record with the newest saved model, or say why it cannot be scored."""
-    records = spread(census.read_records(spark, data_dir))
+    records = spread(census.read_records(spark, data_dir), "record_id")
     return score(records, census.newest_model(spark, data_dir), "record_id", census.income_label())
 
 
@@ -42,7 +43,7 @@ def score_text(
     loaded = load_model(spark, model, fields[:-1])
     if lacking := set(loaded.layout.attributes).difference(fields):
         raise ValueError(f"The descriptor lacks attributes of the model: {sorted(lacking)}")
-    lines = spread(read_lines(spark, data)).withColumn("_text", F.col("line"))
+    lines = spread(read_lines(spark, data), "line_id").withColumn("_text", F.col("line"))
     scored = score(check_lines(lines, fields), loaded, "line_id", "_text", f"{REJECTION}.reason")
     verdicts = scored.selectExpr(
         "line_id",
@@ -89,7 +90,7 @@ def merge_submissions(name: str, batch: DataFrame, model: Model, output: str) ->
 
     def merge() -> None:
         if name not in table.batches():
-            forms = spread(batch.where("form_id IS NOT NULL"))
+            forms = spread(batch.where("form_id IS NOT NULL"), "submission_id")
             table.merge(name, score(forms, model, "form_id", "submission_id", "submitted_at"))
 
     concurrently(spark, [set_aside, merge])

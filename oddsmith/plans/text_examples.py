@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from oddsmith.frames import spread
 from oddsmith.operators.catalog import feature_catalog, look_up_feature_names
 from oddsmith.operators.encoding import encode, nonzero_entries, with_sparse_features
 from oddsmith.operators.layout import Layout
@@ -18,7 +19,7 @@ from oddsmith.sources.delimited import load_lines
 from oddsmith.sources.descriptor import category_names, read_descriptor
 from oddsmith.sources.folders import scratch_folder, stage, store
 from oddsmith.sources.lines import read_subsets
-from oddsmith.sources.tables import line_tables, spread
+from oddsmith.sources.tables import line_tables
 
 
 def load_examples(
@@ -34,7 +35,8 @@ def load_examples(
     *attributes, outcome = fields
     if outcome.continuous:
         raise ValueError(f"The last field is the outcome and must be categorical: {outcome.name}")
-    typed = load_lines(spread(read_subsets(spark, **paths)), fields, f"{output}/lines")
+    lines = spread(read_subsets(spark, **paths), "line_id")
+    typed = load_lines(lines, fields, f"{output}/lines")
     layout = Layout(tuple(attributes), LevelDictionary.discover(typed, category_names(fields)))
     if positive is None:
         positive = layout.dictionary.level_at(outcome.name, 1)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith import census
+from oddsmith.frames import frame_of_rows
 from oddsmith.functions.draws import fold
 from oddsmith.model import Model
 from oddsmith.operators.catalog import with_feature_names
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.sampling import exact_draws
-from oddsmith.session import concurrently, frame_of_rows
+from oddsmith.session import concurrently
 from oddsmith.sources.folders import output_folder, store_report
 from oddsmith.sources.models import save_model
 from oddsmith.sources.steps import StepLog

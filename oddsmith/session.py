@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, GroupedData, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
@@ -45,32 +41,5 @@ def concurrently(
         return [future.result() for future in futures]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Lost partitions are rebuilt from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def in_groups(rows: DataFrame, by: str) -> GroupedData:
-    """Group rows for work that costs far more than their size suggests, which is why adaptive
-    execution must not merge their partitions."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), by).groupBy(by)
-
-
-def frame_of_columns(spark: SparkSession, columns: Sequence[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of model-sized lists or arrays, sent through Arrow so that no job is needed."""
-    fields = StructType.fromDDL(schema)
-    arrays = list(columns) or [[] for _ in fields]
-    return spark.createDataFrame(pa.table(arrays, schema=to_arrow_schema(fields)), fields)
-
-
-def frame_of_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    return frame_of_columns(spark, list(zip(*rows)), schema)

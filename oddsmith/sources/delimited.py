@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddsmith.frames import where_computed
 from oddsmith.functions.text import decimal_value, raw_fields, trimmed
 from oddsmith.sources.descriptor import Field
 from oddsmith.sources.folders import store
@@ -37,10 +37,7 @@ def check_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
         return trimmed(F.get("_fields", position))
 
     numbers = {at: f"_number{at}" for at, field in enumerate(fields) if field.continuous}
-    flaws = [
-        F.expr(f"IF(abs({name}) < double('{math.inf}'), NULL, {at})")
-        for at, name in numbers.items()
-    ]
+    flaws = [F.expr(f"IF(abs({name}) < double('inf'), NULL, {at})") for at, name in numbers.items()]
     whole = F.size("_fields") == len(fields)
     examined = (
         lines.withColumn("_fields", raw_fields(F.col("line")))
@@ -74,21 +71,16 @@ def typed_rows(shelved: DataFrame) -> DataFrame:
     return shelved.where(F.col(SHELF) == "typed").drop(SHELF, REJECTION)
 
 
-def _keep(checked: DataFrame, condition: str) -> DataFrame:
-    # A filter would be pushed below the parsing and repeat it for every field; a generator is not.
-    once_or_never = f"explode(IF({condition}, array(1), NULL)) AS _kept"
-    return checked.selectExpr("*", once_or_never).drop("_kept")
-
-
 def valid_rows(checked: DataFrame, strict: bool = False) -> DataFrame:
     """The typed rows of the valid lines. With ``strict``, an invalid line fails the job."""
     invalid = f"raise_error('Invalid line: ' || to_json({REJECTION}))" if strict else "FALSE"
-    return _keep(checked, f"IF({REJECTION} IS NULL, TRUE, {invalid})").drop(REJECTION)
+    is_valid = F.expr(f"IF({REJECTION} IS NULL, TRUE, {invalid})")
+    return where_computed(checked, is_valid).drop(REJECTION)
 
 
 def rejected_lines(checked: DataFrame, *keys: str) -> DataFrame:
     """The invalid lines: their ``keys`` and the parts of their rejection."""
-    return _keep(checked, f"{REJECTION} IS NOT NULL").select(*keys, f"{REJECTION}.*")
+    return where_computed(checked, F.col(REJECTION).isNotNull()).select(*keys, f"{REJECTION}.*")
 
 
 def load_lines(lines: DataFrame, fields: Sequence[Field], path: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.session import frame_of_rows
+from oddsmith.frames import frame_of_rows
 from oddsmith.sources.steps import StepLog
 
 SNAPSHOT_EVERY = 16
@@ -37,23 +37,29 @@ class KeyedTable:
         """The names of the merged batches, oldest first."""
         return [step.split("-", 2)[2] for step in self.log.finished()]
 
-    def merge(self, batch: str, rows: DataFrame) -> None:
+    def merge(self, batch: str, rows: DataFrame, keys_repeat: bool = True) -> None:
         """Merge a batch of rows, all or nothing. Merging the same rows again changes nothing."""
         number = len(self.log.finished()) + 1
-        kind = "changes"
         if number % self.snapshot_every == 0:
-            kind, rows = "snapshot", self._candidates().unionByName(rows)
+            kind, rows = "snapshot", self._winners(self._scan(self._live()).unionByName(rows))
+        else:
+            kind, rows = "changes", self._winners(rows) if keys_repeat else rows
         with self.log.attempt(f"{number:010d}-{kind}-{batch}") as path:
-            self._winners(rows).write.parquet(path)
+            rows.write.parquet(path)
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
-        return self._winners(self._candidates())
+        paths = self._live()
+        return self._winners(self._scan(paths)) if len(paths) > 1 else self._scan(paths)
 
-    def _candidates(self) -> DataFrame:
+    def _live(self) -> list[str]:
+        """The folders of the newest snapshot and of the changes since."""
         paths: list[str] = []
         for step, path in self.log.finished().items():
             paths = [path] if step.split("-")[1] == "snapshot" else [*paths, path]
+        return paths
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return frame_of_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -11,13 +11,14 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.frames import frame_of_rows
 from oddsmith.model import Model, require_model_width, weight_table
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.levels import LevelDictionary
-from oddsmith.session import concurrently, frame_of_rows
+from oddsmith.session import concurrently
 from oddsmith.sources.descriptor import Field, category_names
 from oddsmith.sources.folders import store_report
 from oddsmith.sources.tables import SCHEMAS, read_table, table_path

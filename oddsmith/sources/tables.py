@@ -66,16 +66,3 @@ def stream_table(
     path = table_path(data_dir, "{" + name + "}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
-
-
-def spread(
-    rows: DataFrame, splits_per_core: float = 0.5, like: DataFrame | None = None
-) -> DataFrame:
-    """Deal a scan with at most ``splits_per_core`` out to all cores, ahead of heavy work on rows.
-
-    A large table has splits enough, and is returned as it is. A stream is judged by the batch scan
-    that it is ``like``.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if like is None else like).rdd.getNumPartitions()
-    return rows.repartition(cores) if splits <= splits_per_core * cores else rows

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith import census
+from oddsmith.frames import spread
 from oddsmith.functions.dates import utc_day
 from oddsmith.operators.encoding import encode, encode_usable
 from oddsmith.operators.layout import Layout
@@ -24,7 +25,7 @@ from oddsmith.sources.descriptor import read_descriptor
 from oddsmith.sources.folders import output_folder, settle
 from oddsmith.sources.lines import non_blank
 from oddsmith.sources.steps import StepLog
-from oddsmith.sources.tables import line_tables, read_table, spread, stream_table
+from oddsmith.sources.tables import line_tables, read_table, stream_table
 from oddsmith.streaming.redelivery import once_each
 from oddsmith.streaming.sinks import append_to_table, keep_current, run
 from oddsmith.training.online import Belief, learn_batch
@@ -36,7 +37,8 @@ def stream_load_lines(
     """Load train lines into ``lines/shelf=typed``, and invalid ones into ``shelf=quarantine``."""
     fields = read_descriptor(spark, line_tables(data_dir).descriptor)
     lines = non_blank(stream_table(spark, data_dir, "train_lines"))
-    shelved = shelve(spread(lines, like=read_table(spark, data_dir, "train_lines")), fields)
+    present = read_table(spark, data_dir, "train_lines")
+    shelved = shelve(spread(lines, "line_id", like=present), fields)
     output = output_folder(spark, output, "stream-lines")
     return typed_rows(append_to_table(shelved, output, "lines", every, SHELF))
 
@@ -94,8 +96,9 @@ def stream_word_count(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the word ``counts`` of the documents current."""
+    documents = stream_table(spark, data_dir, "documents")
     present = read_table(spark, data_dir, "documents")
-    texts = spread(stream_table(spark, data_dir, "documents"), TEXT_SPLITS_PER_CORE, like=present)
+    texts = spread(documents, "doc_id", splits_per_core=TEXT_SPLITS_PER_CORE, like=present)
     counts = count_words(texts)
     output = output_folder(spark, output, "stream-words")
     return keep_current(counts, ["word"], output, "counts", every)

@@ -2,14 +2,7 @@
 
 from oddsmith.census import CATEGORIES
 from oddsmith.plans.loading_sql import TYPED_ROWS
-from oddsmith.plans.shared_sql import (
-    CONFUSION,
-    DECIDED,
-    LABEL,
-    SUBMISSIONS,
-    scored,
-    stacked_levels,
-)
+from oddsmith.plans.shared_sql import CONFUSION, DECIDED, LABEL, SUBMISSIONS, scored, stacked_levels
 
 TYPED_TRAIN_ROWS = f"SELECT * EXCLUDE (subset) FROM ({TYPED_ROWS}) WHERE subset = 'train'"
 

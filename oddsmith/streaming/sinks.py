@@ -40,7 +40,8 @@ def keep_current(
 
     # A batch that is run again brings the same totals under the same id, which changes nothing.
     def merge(changed: DataFrame, batch_id: int) -> None:
-        table.merge(str(batch_id), changed.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        stamped = changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        table.merge(str(batch_id), stamped, keys_repeat=False)
 
     run(totals.writeStream.outputMode("update").foreachBatch(merge), output, every)
     return table.read().drop("batch_id")

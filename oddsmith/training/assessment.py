@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 
 from oddsmith.model import Model
-from oddsmith.operators.metrics import assess
+from oddsmith.operators.metrics import assess, confusion_metrics
 from oddsmith.operators.scoring import score_variants
 
 CONFUSION_SCHEMA = (
@@ -41,14 +41,17 @@ class Assessment(NamedTuple):
 
 
 def assess_models(
-    examples: DataFrame, models: Sequence[Model], only: Column | None = None
+    examples: DataFrame, models: Sequence[Model], only: Column | None = None, areas: bool = True
 ) -> list[Assessment]:
     """Assess models of one layout in one scan, counting ``copies`` if the examples have them.
 
     ``only`` may limit, by the example's columns and the model's ``variant`` number, what counts.
+    Doing without the ROC ``areas`` saves sorting the scores.
     """
     scored = score_variants(examples, models).withColumnRenamed("probability", "score")
     copies = "copies" if "copies" in examples.columns else None
-    results = assess(scored if only is None else scored.where(only), ["variant"], copies)
-    found = {row[0]: row[1:] for row in results.select("variant", *Assessment._fields).collect()}
+    measure = assess if areas else confusion_metrics
+    results = measure(scored if only is None else scored.where(only), ["variant"], copies)
+    figures = [name for name in Assessment._fields if name in results.columns]
+    found = {row[0]: row[1:] for row in results.select("variant", *figures).collect()}
     return [Assessment(*found.get(variant, ())) for variant in range(len(models))]

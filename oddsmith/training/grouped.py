@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from oddsmith.frames import frame_of_rows, in_groups
 from oddsmith.kernels.expansion import as_arrays
 from oddsmith.kernels.groups import fit_group, sparse_fit
 from oddsmith.kernels.views import rows_of_group
@@ -18,7 +19,6 @@ from oddsmith.operators.joins import lookup
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.ordering import number_rows
 from oddsmith.operators.sampling import with_copies
-from oddsmith.session import frame_of_rows, in_groups
 from oddsmith.sources.folders import scratch_folder, settle, stage
 from oddsmith.training.newton import Task, models_per_pass, newton_trainer
 

@@ -16,6 +16,7 @@ from typing import Any, NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
+from oddsmith.frames import cached
 from oddsmith.kernels.expansion import Geometry
 from oddsmith.kernels.loss import (
     Batch,
@@ -30,7 +31,6 @@ from oddsmith.kernels.views import all_rows
 from oddsmith.model import MAX_WIDTH, Model, require_model_width
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.sampling import require_both_classes, with_copies
-from oddsmith.session import cached
 from oddsmith.training.passes import Passes, pack
 
 MODELS_PER_PASS = 32

@@ -19,6 +19,8 @@ from oddsmith.kernels.packing import packed, unpacked
 FAN_IN = 16
 # With more keys than this, each is added up and finished in a task instead of being collected.
 COLLECTED_KEYS = 4
+# Every pass pays for every task, so smaller partitions are merged while all cores stay busy.
+MIN_TASK_BYTES = 4 << 20
 
 Parts = Iterable[tuple[int, np.ndarray]]
 
@@ -40,6 +42,11 @@ class Passes:
     def __init__(self, batches: DataFrame):
         self.batches = batches.selectExpr("0L AS key", "packed", "0L AS sender")
         self.partitions = self.batches.rdd.getNumPartitions()
+        self.cores = batches.sparkSession.sparkContext.defaultParallelism
+        if self.partitions > self.cores:
+            size = batches.selectExpr("zeroifnull(sum(length(packed)))").first()[0]
+            self.partitions = min(max(size // MIN_TASK_BYTES, self.cores), self.partitions)
+            self.batches = self.batches.coalesce(self.partitions)
 
     def total(
         self,
@@ -76,6 +83,5 @@ class Passes:
             sums = summed(sums.repartition(partitions, "sender"))
         if keys <= COLLECTED_KEYS:
             return add_up(((key, unpacked(part)) for key, part, _ in sums.collect()), last=True)
-        tasks = min(keys, self.batches.sparkSession.sparkContext.defaultParallelism)
-        finished = summed(sums.repartition(tasks, "key"), last=True)
+        finished = summed(sums.repartition(min(keys, self.cores), "key"), last=True)
         return {key: unpacked(result) for key, result, _ in finished.collect()}

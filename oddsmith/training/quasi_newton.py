@@ -12,11 +12,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsmith.frames import cached
 from oddsmith.model import Model, require_model_width
 from oddsmith.operators.encoding import feature_vector
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.sampling import require_both_classes
-from oddsmith.session import cached, concurrently
+from oddsmith.session import concurrently
 
 MAX_ITERATIONS = 100
 MAX_CONCURRENT_FITS = 6

@@ -7,10 +7,10 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
+from oddsmith.frames import frame_of_columns
 from oddsmith.functions.draws import SAMPLE_SEED, ticket
 from oddsmith.kernels.views import random_half
 from oddsmith.operators.layout import Layout
-from oddsmith.session import frame_of_columns
 from oddsmith.training.newton import Task, newton_trainer
 
 # Two for each bit of a row's random ticket.

@@ -8,11 +8,11 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from oddsmith.frames import cached, frame_of_columns
 from oddsmith.kernels.loss import Batch, batch_moments, batch_support, deviations, merge_moments
 from oddsmith.model import Model, require_model_width
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.sampling import with_copies
-from oddsmith.session import frame_of_columns
 from oddsmith.training.passes import Passes, pack
 
 
@@ -70,7 +70,7 @@ def slot_statistics(examples: DataFrame, layout: Layout) -> SlotStatistics:
         return merge_moments(one[0], other[0]), one[1] + other[1]
 
     nothing = np.zeros((3, layout.width + 1)), np.zeros((2, layout.width))
-    totals = Passes(pack(with_copies(examples), geometry)).total(measure, 1, combine)
-    moments, support = totals.get(0, nothing)
+    with cached(pack(with_copies(examples), geometry)) as batches:
+        moments, support = Passes(batches).total(measure, 1, combine).get(0, nothing)
     rows, mean = int(moments[0, -1]), moments[1, :-1]
     return SlotStatistics(rows, *support.astype(np.int64), mean, _trim_noise(deviations(moments)))

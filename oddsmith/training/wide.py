@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddsmith.frames import cached, frame_of_rows, in_groups
 from oddsmith.functions.literals import column
 from oddsmith.functions.text import level_of
 from oddsmith.kernels.expansion import Geometry, as_arrays
@@ -27,7 +28,7 @@ from oddsmith.operators.joins import lookup
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.levels import LevelDictionary
 from oddsmith.operators.scoring import decide, margin
-from oddsmith.session import cached, concurrently, frame_of_rows, in_groups
+from oddsmith.session import concurrently
 from oddsmith.sources.descriptor import Field, category_names
 from oddsmith.sources.folders import stage
 from oddsmith.training.newton import Task, Trainer

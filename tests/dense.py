@@ -42,8 +42,12 @@ def design(
         else:
             levels = np.array(sorted(set(levels_from[name]))[1:], dtype=object)
             blocks.append((rows[[name]].to_numpy() == levels) * 1.0)
-    pairs = [(a, b) for at, b in enumerate(blocks) for a in blocks[:at]] if crossed else []
-    crosses = [(a[:, :, None] * b[:, None, :]).reshape(len(rows), -1) for a, b in pairs]
+    return with_crosses(blocks) if crossed else np.hstack(blocks)
+
+
+def with_crosses(blocks: list[np.ndarray]) -> np.ndarray:
+    pairs = [(a, b) for at, b in enumerate(blocks) for a in blocks[:at]]
+    crosses = [(a[:, :, None] * b[:, None, :]).reshape(len(a), -1) for a, b in pairs]
     return np.hstack(blocks + crosses)
 
 

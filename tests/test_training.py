@@ -17,6 +17,7 @@ from oddsmith.training import fits, passes
 from oddsmith.training import newton as newton_training
 from oddsmith.training.grouped import fit_per_group
 from oddsmith.training.multiclass import fit_one_vs_rest
+from oddsmith.training.newton import Task, newton_trainer
 from oddsmith.training.online import Belief, learn_batch
 from oddsmith.training.wide import fit_wide
 from tests import dense
@@ -74,6 +75,17 @@ def test_sums_over_many_partitions_are_added_in_a_tree(rows, monkeypatch):
         assert totals == {key: key * sum(range(4000)) for key in range(keys)}
 
 
+def test_a_fit_survives_the_loss_of_its_cache(spark, rows):
+    def lose_cached_blocks(_) -> None:
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+
+    with newton_trainer(encode(rows, LAYOUT, "label"), LAYOUT) as trainer:
+        undisturbed = trainer.fit(Task(0.01))
+        disturbed = trainer.fit(Task(0.01), on_pass=lose_cached_blocks)
+    assert disturbed.weights == pytest.approx(undisturbed.weights)
+
+
 def test_large_groups_get_the_same_fits_as_small_ones(rows, monkeypatch):
     group = F.expr("CASE WHEN label = 1 AND id < 20 THEN 'pure' ELSE string(least(id % 9, 3)) END")
     examples = encode(rows, LAYOUT, "label", group.alias("part"))
