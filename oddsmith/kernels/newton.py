@@ -24,7 +24,7 @@ def _shrunken_target(
     """Minimise a quadratic around ``start`` plus L1 penalties, by feature-sign search (Lee et al.,
     2007): guess the signs, solve for them, and go to the best point where a sign may change."""
     # A trace of ridge keeps the system solvable when features are copies of each other.
-    hessian = hessian + np.diag(1e-9 * hessian.diagonal() + 1e-14)
+    hessian = hessian + np.diag(1e-11 * hessian.diagonal() + 1e-14)
     point, settled = start.copy(), False
     for _ in range(4 * len(point)):
         slope = gradient + hessian @ (point - start)
@@ -58,6 +58,8 @@ class NewtonSearch:
     """
 
     def __init__(self, moments: np.ndarray, penalty: float, slots: np.ndarray | None = None):
+        if penalty < 0:
+            raise ValueError(f"A penalty cannot be negative: {penalty}")
         self.penalty = penalty
         self.count, share = moments[0, -1], moments[1, -1]
         self.mean = moments[1, :-1]

@@ -22,18 +22,23 @@ COLLECTED_LEVELS = 5_000
 INLINE_LEVELS = 128
 
 
+def _stack_by_position(rows: DataFrame, columns: Sequence[str], *keep: Column | str) -> DataFrame:
+    levels = F.array(*(level_of(column(name)) for name in columns)).cast("array<string>")
+    return rows.select(*keep, F.posexplode(levels).alias("col_name", "level"))
+
+
+def _name_positions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.withColumn("col_name", F.get(constant(list(columns), "array<string>"), "col_name"))
+
+
 def stack_levels(rows: DataFrame, columns: Sequence[str], *keep: Column | str) -> DataFrame:
     """One row for each row and column: ``keep``, ``col_name`` and ``level``."""
-    levels = F.array(*(level_of(column(name)) for name in columns)).cast("array<string>")
-    stacked = rows.select(*keep, F.posexplode(levels).alias("col_name", "level"))
-    return stacked.withColumn(
-        "col_name", F.get(constant(list(columns), "array<string>"), "col_name")
-    )
+    return _name_positions(_stack_by_position(rows, columns, *keep), columns)
 
 
 def distinct_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``col_name`` and ``level`` pairs of all columns, from a single scan."""
-    return stack_levels(rows, columns).distinct()
+    return _name_positions(_stack_by_position(rows, columns).distinct(), columns)
 
 
 def count_levels(pairs: DataFrame, columns: Sequence[str]) -> dict[str, int]:
@@ -102,12 +107,12 @@ class LevelDictionary:
         found = pairs.take(COLLECTED_LEVELS + 1)
         if len(found) <= COLLECTED_LEVELS:
             return cls.of(_sorted_by_column(found, columns))
-        return cls.from_many_pairs(pairs, columns)
+        return cls.from_many_pairs(pairs.distinct(), columns)
 
     @classmethod
     def from_many_pairs(cls, pairs: DataFrame, columns: Sequence[str]) -> LevelDictionary:
-        """Like ``from_pairs``, without first trying whether the pairs are few."""
-        pairs = stage(pairs.distinct(), "levels")
+        """Build from distinct pairs, without first trying whether they are few."""
+        pairs = stage(pairs, "levels")
         sizes = count_levels(pairs, columns)
         stored = stage(number_levels(pairs, sum(sizes.values())), "dictionary")
         leading = stored.where(F.col("level_idx") < INLINE_LEVELS).collect()

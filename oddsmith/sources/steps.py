@@ -42,6 +42,7 @@ class StepLog:
         with self.attempt(step) as path:
             write_bytes(self.spark, f"{path}/arrays.npz", content.getvalue())
 
-    def load_arrays(self, step: str) -> dict[str, np.ndarray]:
+    def load_arrays(self, step: str) -> dict[str, np.ndarray | float]:
         content = read_bytes(self.spark, f"{self.finished()[step]}/arrays.npz")
-        return dict(np.load(io.BytesIO(content)))
+        saved = np.load(io.BytesIO(content))
+        return {name: array if array.ndim else array.item() for name, array in saved.items()}

@@ -16,7 +16,7 @@ from oddsmith.kernels.newton import MAX_PASSES, MAX_WORKING
 from oddsmith.kernels.views import all_rows
 from oddsmith.model import Model
 from oddsmith.operators.layout import Layout
-from oddsmith.training.newton import newton_trainer
+from oddsmith.training.newton import Trainer, newton_trainer
 
 # A weak pull towards 0, which keeps weights finite while a level has shown only one class.
 PRIOR_PRECISION = 0.1
@@ -25,10 +25,15 @@ SETTLED_GAIN = 1.0
 
 
 class Belief(NamedTuple):
-    """The weights with the intercept last, the curvature of all loss so far, and its examples."""
+    """The weights with the intercept last, and the curvature of all loss seen so far.
+
+    Both are for features less their ``centres``, the first batch's means, so that numbers far from
+    0 do not drown the intercept.
+    """
 
     coefficients: np.ndarray
     precision: np.ndarray
+    centres: np.ndarray
     examples_seen: int
 
     @classmethod
@@ -36,10 +41,24 @@ class Belief(NamedTuple):
         if layout.width > MAX_WORKING:
             raise ValueError(f"Online learning takes at most {MAX_WORKING} slots: {layout.width}")
         size = layout.width + 1
-        return cls(np.zeros(size), PRIOR_PRECISION * np.eye(size), 0)
+        return cls(np.zeros(size), PRIOR_PRECISION * np.eye(size), np.zeros(layout.width), 0)
 
     def model(self, layout: Layout) -> Model:
-        return Model(layout, self.coefficients[:-1], float(self.coefficients[-1]))
+        weights = self.coefficients[:-1]
+        return Model(layout, weights, float(self.coefficients[-1] - weights @ self.centres))
+
+
+def _with_batch(
+    belief: Belief, trial: np.ndarray, trainer: Trainer
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The loss of the batch and of the past together at ``trial``, with gradient and Hessian."""
+    model = belief._replace(coefficients=trial).model(trainer.layout)
+    probe = Probe(model.weights, model.intercept, np.arange(len(model.weights)), belief.centres)
+    loss, gradient, hessian = split_terms(trainer.terms({0: (all_rows, probe)})[0], probe)
+    centred = gradient - np.append(belief.centres, 0) * gradient[-1]
+    moved = trial - belief.coefficients
+    pull = belief.precision @ moved
+    return loss + pull @ moved / 2, centred + pull, hessian + belief.precision
 
 
 def learn_batch(belief: Belief, examples: DataFrame, layout: Layout) -> Belief:
@@ -48,20 +67,18 @@ def learn_batch(belief: Belief, examples: DataFrame, layout: Layout) -> Belief:
         found = trainer.moments({0: all_rows})
         if not found:
             return belief
-        count = int(found[0][0, -1])
+        counts, means, _ = found[0]
+        if not belief.examples_seen:
+            belief = belief._replace(centres=means[:-1])
         point, lowest = belief.coefficients, np.inf
         step = np.zeros_like(point)
         for _ in range(MAX_PASSES):
-            trial = point + step
-            probe = Probe(trial[:-1], trial[-1], np.arange(layout.width), np.zeros(layout.width))
-            loss, gradient, hessian = split_terms(trainer.terms({0: (all_rows, probe)})[0], probe)
-            pull = belief.precision @ (trial - belief.coefficients)
-            objective = loss + pull @ (trial - belief.coefficients) / 2
-            if objective > lowest:
+            loss, gradient, hessian = _with_batch(belief, point + step, trainer)
+            if loss > lowest:
                 step /= 3
                 continue
-            point, lowest, precision = trial, objective, belief.precision + hessian
-            step = -np.linalg.solve(precision, gradient + pull)
-            if -step @ (gradient + pull) < SETTLED_GAIN:
+            point, lowest, precision = point + step, loss, hessian
+            step = -np.linalg.solve(hessian, gradient)
+            if -step @ gradient < SETTLED_GAIN:
                 break
-    return Belief(point + step, precision, int(belief.examples_seen) + count)
+    return Belief(point + step, precision, belief.centres, belief.examples_seen + int(counts[0]))

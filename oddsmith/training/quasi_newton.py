@@ -27,6 +27,8 @@ CACHED_ENTRIES = 50_000_000
 # second, a partition is awkward to cache.
 MIN_ENTRIES = 3_500_000
 MAX_ENTRIES = 30_000_000
+# Gradients are summed in a tree whose nodes have about this many children.
+FAN_IN = 100
 
 
 def _partitions(entries: int, cores: int) -> int:
@@ -57,7 +59,8 @@ def fit_flagged(
     entries, cores = totals.rows * len(layout.blocks), spark.sparkContext.defaultParallelism
     at_once = max(min(len(penalties), MAX_CONCURRENT_FITS, cores * CACHED_ENTRIES // entries), 1)
     # Vectors are far larger than their codes, so the codes are dealt out to suit the vectors.
-    dealt = examples.repartition(_partitions(entries, math.ceil(cores / at_once)))
+    partitions = _partitions(entries, math.ceil(cores / at_once))
+    dealt = examples.repartition(partitions)
     vectors = dealt.withColumn("features", feature_vector(layout)).drop("codes")
 
     def fit(flag: str) -> None:
@@ -70,6 +73,7 @@ def fit_flagged(
             elasticNetParam=1.0,
             maxIter=MAX_ITERATIONS,
             weightCol="copies",
+            aggregationDepth=max(math.ceil(math.log(partitions, FAN_IN)), 2),
         ).fit(vectors.where(F.col(flag)))
         weights, losses = np.array(fitted.coefficients.toArray()), fitted.summary.objectiveHistory
         on_fitted(flag, Model(layout, weights, fitted.intercept, penalties[flag], losses=losses))

@@ -21,7 +21,7 @@ def fit_resumably(examples: DataFrame, layout: Layout, penalty: float, folder: s
         saved = progress.load_arrays(passes[-1])
         if len(saved["weights"]) != layout.width:
             raise ValueError(f"The progress in {folder} belongs to another layout")
-        start = Model(layout, saved["weights"], float(saved["intercept"]))
+        start = Model(layout, **saved)
     numbers = count(len(passes))
 
     def save(model: Model) -> None:

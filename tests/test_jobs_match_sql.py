@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, on ordinary and on awkward data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from oddsmith.plans import (
@@ -81,14 +83,27 @@ SQL_OF_JOB = {
 }
 
 
-@pytest.fixture(params=["small_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected jobs are compared a few at a time, since each mostly waits for Spark."""
+
+    def compare(job) -> None:
+        assert_matches_sql(job(spark, data_dir), SQL_OF_JOB[job], data_dir)
+
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+        yield {job: pool.submit(compare, job) for job in jobs}
+
+
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), SQL_OF_JOB[job], data_dir)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
 
 
 def test_prepared_examples_match_their_sql(spark, data_dir, tmp_path):

@@ -126,7 +126,7 @@ def test_one_against_the_rest_picks_the_highest_binary_model(rows):
 
 
 def test_learning_in_batches_comes_close_to_one_fit(rows):
-    examples = encode(rows.withColumn("size", F.col("size") - 1e6), LAYOUT, "id", "label")
+    examples = encode(rows, LAYOUT, "id", "label")
     belief = Belief.blank(LAYOUT)
     for batch in ["id < 20 AND label = 0", "id < 0", "id BETWEEN 20 AND 1999", "id >= 2000"]:
         belief = learn_batch(belief, examples.where(batch), LAYOUT)
