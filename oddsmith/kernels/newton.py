@@ -102,8 +102,11 @@ class NewtonSearch:
         objective = loss + self.penalties @ np.abs(self.trial)
         self.passes += 1
         if self.losses and not objective <= self.losses[-1] - 1e-4 * self.promised + 1e-14:
-            self.trial = self.point + (self.trial - self.point) / 3
-            self.promised /= 3
+            # Step back to the lowest point of a parabola through what is known, within limits.
+            lowest = self.promised / (objective - self.losses[-1] + 2 * self.promised)
+            share = min(lowest, 0.5) if lowest > 0.1 else 0.1
+            self.trial = self.point + share * (self.trial - self.point)
+            self.promised *= share
             return
         if not np.isfinite(terms).all():
             raise ValueError("Feature values are too large to fit a model on")

@@ -21,6 +21,9 @@ from oddsmith.kernels.loss import (
     working_features,
 )
 
+# If every level has a weight, they cancel any move of the intercept and its step is unbounded.
+KEPT_CURVATURE = 0.01
+
 
 def solve_offsets(batch: Batch, margin: np.ndarray) -> np.ndarray:
     """The best weight for each level, given every row's ``member`` (its level's number) and each
@@ -66,6 +69,6 @@ def profiled_terms(batch: Batch, probe: Probe, geometry: Geometry) -> np.ndarray
     # A non-zero level weight follows the other weights, which takes away some of their curvature.
     active = (offsets != 0) & (coupling[-1] > 0)
     followed = coupling[:, active] / np.sqrt(coupling[-1, active])
-    terms[-(len(coupling) ** 2) :] -= (followed @ followed.T).ravel()
+    terms[-(len(coupling) ** 2) :] -= (1 - KEPT_CURVATURE) * (followed @ followed.T).ravel()
     terms[0] += np.abs(offsets[active]) @ batch["cost"][active]
     return terms

@@ -16,7 +16,9 @@ from pyspark.sql.types import ArrayType
 from oddsmith.functions.literals import count_at_most
 from oddsmith.session import shuffle_partitions
 
-ROWS_PER_RANGE = 10_000
+# Up to this many rows are a single range. More get several ranges for each task, to even them out.
+MIN_TASK_ROWS = 10_000
+RANGES_PER_TASK = 4
 MAX_RANGES = 50_000
 SAMPLES_PER_RANGE = 8
 
@@ -25,8 +27,8 @@ def range_of(rows: DataFrame, order: Column, size: int) -> Column:
     """The number of the range in which a row's sort key lies."""
     keys = rows.select(order.alias("key"))
     cuts, count = "[]", 0
-    if size > ROWS_PER_RANGE:
-        ranges = min(size / ROWS_PER_RANGE, MAX_RANGES)
+    if size > MIN_TASK_ROWS:
+        ranges = min(RANGES_PER_TASK * size / MIN_TASK_ROWS, MAX_RANGES)
         sample = keys.sample(min(1.0, SAMPLES_PER_RANGE * ranges / size), seed=0)
         spaced = F.filter(
             F.sort_array(F.collect_list("key")), lambda _, at: (at + 1) % SAMPLES_PER_RANGE == 0
@@ -58,10 +60,10 @@ def running_totals(
     whole = Window.partitionBy("_part")
     so_far = whole.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     # A fixed number keeps adaptive execution from merging ranges ahead of heavier work.
-    tasks = min(shuffle_partitions(rows.sparkSession), size // ROWS_PER_RANGE + 2)
+    tasks = min(shuffle_partitions(rows.sparkSession), size // MIN_TASK_ROWS + 2)
     ranged = parted.repartition(tasks, "_part")
     within = ranged.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
-    if size <= ROWS_PER_RANGE:
+    if size <= MIN_TASK_ROWS:
         totals = {f"{name}_total": F.sum(value).over(whole) for name, value in sums.items()}
         return within.withColumns(totals).drop("_part")
 

@@ -97,15 +97,15 @@ def estimate_frequent(rows: DataFrame, item: str, share: float) -> DataFrame:
     """
     # The sketch is off by at most 2.7 / tracked of the total: here, under a quarter of the share.
     tracked = math.ceil(12 / share)
-    # Spark cannot combine no sketches at all, so a null makes sure that there is one.
-    items = rows.select(column(item)).union(rows.sparkSession.sql("SELECT NULL"))
-    sketched = items.groupBy(_merge_group()).agg(
+    sketched = rows.groupBy(_merge_group()).agg(
         F.call_function("approx_top_k_accumulate", column(item), F.lit(tracked)).alias("sketch"),
         F.count(column(item)).alias("rows"),
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(2 / share)})"
+    # Without a grouping key, Spark would combine no sketches for an empty partition, and fail.
     return (
-        sketched.agg(F.expr(top).alias("top"), F.sum("rows").alias("total"))
+        sketched.groupBy(F.lit("all"))
+        .agg(F.expr(top).alias("top"), F.sum("rows").alias("total"))
         .select(F.inline("top").alias(item, "estimate"), "total")
         .where(column(item).isNotNull() & (F.col("estimate") >= 0.75 * share * F.col("total")))
     )

@@ -34,15 +34,11 @@ def test_ratios_of_known_confusion_matrices(spark):
         assert row[5:] == pytest.approx(KNOWN_RESULTS[row[1:5]], abs=5e-7)
 
 
-def test_exact_and_estimated_areas_of_tied_crowded_and_split_groups(spark):
-    scored = spark.range(60_000).selectExpr("id % 3 AS run", "int(rand(1) < 0.3) AS label")
+def test_exact_and_estimated_areas_of_tied_crowded_and_split_groups(unmerged):
+    scored = unmerged.range(60_000).selectExpr("id % 3 AS run", "int(rand(1) < 0.3) AS label")
     score = F.expr("array(signal, rint(signal), 0.5 + signal * 1e-12)[run]")
     scored = scored.selectExpr("*", "randn(2) + label AS signal").withColumn("score", score)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        exact = {row.run: row.auc for row in roc.roc_area(scored, ["run"]).collect()}
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    exact = {row.run: row.auc for row in roc.roc_area(scored, ["run"]).collect()}
     estimates = {row.run: row for row in sketches.estimate_roc_area(scored, ["run"]).collect()}
     for run, rows in scored.toPandas().groupby("run"):
         area = dense.roc_area(rows.score, rows.label)
@@ -96,7 +92,9 @@ def test_frequent_words(spark, data_dir):
     assert_frequent(corpus.approx_frequent_words(spark, data_dir).collect(), exact, 0.001)
 
 
-def test_frequent_items_among_far_more_than_the_sketch_holds(spark):
-    rows = spark.range(100_000).selectExpr("string(IF(id % 3 = 0, int(sqrt(id) / 6), -id)) AS item")
+def test_frequent_items_among_far_more_than_the_sketch_holds(unmerged):
+    item = "string(IF(id % 3 = 0, int(sqrt(id) / 6), -id)) AS item"
+    rows = unmerged.range(0, 100_000, 1, 3).selectExpr(item)
     exact = dict(rows.toPandas().item.value_counts())
     assert_frequent(sketches.estimate_frequent(rows, "item", 0.01).collect(), exact, 0.01)
+    assert sketches.estimate_frequent(rows.where("item = ''"), "item", 0.01).isEmpty()

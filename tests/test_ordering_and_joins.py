@@ -11,9 +11,9 @@ from tests.compare import assert_matches_sql
 
 
 @pytest.fixture
-def skewed(spark):
+def skewed(unmerged):
     """A third of the rows share the key 7, and a sixth have none."""
-    return spark.range(90_000).selectExpr(
+    return unmerged.range(90_000).selectExpr(
         "id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 6 != 1 THEN id % 1000 END AS key"
     )
 
@@ -44,17 +44,12 @@ def test_numbering_no_rows(skewed):
     assert ordering.number_rows(skewed.limit(0), F.col("id"), "n").collect() == []
 
 
-def test_a_salted_lookup_equals_a_plain_join_and_spreads_hot_keys(spark, skewed):
-    table = spark.range(5, 900).selectExpr("id AS key", "id * 2 AS twice").hint("shuffle_merge")
+def test_a_salted_lookup_equals_a_plain_join_and_spreads_hot_keys(unmerged, skewed):
+    table = unmerged.range(5, 900).selectExpr("id AS key", "id * 2 AS twice")
     assert len(joins.hot_key_hashes(skewed, ["key"])) == 2
     found = joins.lookup(skewed, table, ["key"])
     assert same_rows(found, skewed.join(table, "key", "left"))
-
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("twice")).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("twice")).collect()
     assert max(task[1] for task in tasks) < 90_000 / 4
 
 
@@ -69,11 +64,11 @@ def test_a_salted_lookup_equals_a_plain_join_and_spreads_hot_keys(spark, skewed)
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_results_hold_when_nothing_is_small(spark, awkward_dir, monkeypatch, job, sql):
+def test_results_hold_when_nothing_is_small(unmerged, awkward_dir, monkeypatch, job, sql):
     monkeypatch.setattr(levels, "COLLECTED_LEVELS", 3)
     monkeypatch.setattr(levels, "INLINE_LEVELS", 3)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 50)
-    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 10)
+    monkeypatch.setattr(ordering, "MIN_TASK_ROWS", 10)
     monkeypatch.setattr(folders, "SETTLED_ROWS", 1)
-    assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
+    assert_matches_sql(job(unmerged, awkward_dir), sql, awkward_dir)

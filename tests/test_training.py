@@ -1,5 +1,7 @@
 """The ways of fitting agree with each other, whichever path the size of the input selects."""
 
+import warnings
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +117,14 @@ def test_level_weights_solved_in_tasks_equal_an_ordinary_fit(rows):
     assert np.allclose(found, expected, atol=5e-3)
 
 
+def test_a_wide_fit_with_tiny_levels_wastes_no_passes(rows, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 15)
+    pairs = rows.withColumn("shop", F.expr("id DIV 2"))
+    with warnings.catch_warnings():
+        warnings.filterwarnings("error", "A fit did not converge")
+        assert fit_wide(pairs, pairs, LAYOUT, "shop", "id", 1e-3).offsets.count() > 1500
+
+
 def test_one_against_the_rest_picks_the_highest_binary_model(rows):
     layout = Layout((Field("label", True), FIELDS[2]), LAYOUT.dictionary)
     predicted = fit_one_vs_rest(rows, layout, "colour", 1e-7).predict(rows, "id")
