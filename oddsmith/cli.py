@@ -69,6 +69,8 @@ def build_parser() -> argparse.ArgumentParser:
             option, default = "--" + parameter.name.replace("_", "-"), parameter.default
             if default is parameter.empty or default is None:
                 command.add_argument(option, required=default is not None)
+            elif default is False:
+                command.add_argument(option, action="store_true")
             else:
                 help_text = f"default: {default}"
                 command.add_argument(option, type=type(default), default=default, help=help_text)

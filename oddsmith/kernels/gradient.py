@@ -1,0 +1,47 @@
+"""Steps from gradients alone, for models with too many non-zero weights for a Hessian."""
+
+from __future__ import annotations
+
+from itertools import pairwise
+
+import numpy as np
+
+from oddsmith.kernels.search import Search
+
+REMEMBERED_STEPS = 15
+
+
+class GradientSearch(Search):
+    """Curvature is estimated from the last few gradients, and a weight that would change its sign
+    stops at 0 (Andrew and Gao, 2007)."""
+
+    visited: tuple[tuple[np.ndarray, np.ndarray], ...] = ()
+
+    def _propose(self, gradient: np.ndarray, hessian: np.ndarray) -> tuple[np.ndarray, float]:
+        self.visited = (*self.visited[-REMEMBERED_STEPS:], (self.point, gradient))
+        leaving_zero = -np.sign(gradient) * (np.abs(gradient) > self.penalties)
+        signs = np.where(self.point == 0, leaving_zero, np.sign(self.point))
+        slope = np.where(signs == 0, 0.0, gradient + self.penalties * signs)
+        changes = [(b - a, at_b - at_a) for (a, at_a), (b, at_b) in pairwise(self.visited)]
+        target = self.point - _over_curvature(slope, [(s, y) for s, y in changes if s @ y > 0])
+        trial = np.where((self.penalties > 0) & (target * signs <= 0), 0.0, target)
+        if slope @ (self.point - trial) <= 0 and changes:
+            # Stopping weights at 0 has turned the step uphill, so the estimate starts afresh.
+            self.visited = ()
+            return self._propose(gradient, hessian)
+        return trial, slope @ (self.point - trial) / 2
+
+
+def _over_curvature(slope: np.ndarray, changes: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Divide a slope by the curvature that pairs of a move and its change in gradient imply."""
+    if not changes:
+        return 0.1 * slope
+    shares = []
+    for move, turn in reversed(changes):
+        shares.append(move @ slope / (move @ turn))
+        slope = slope - shares[-1] * turn
+    move, turn = changes[-1]
+    step = slope * (move @ turn) / (turn @ turn)
+    for (move, turn), share in zip(changes, reversed(shares)):
+        step += move * (share - turn @ step / (move @ turn))
+    return step

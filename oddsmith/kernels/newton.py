@@ -1,21 +1,13 @@
-"""The step between two passes of a fit: from the summed loss terms to the next weights to try.
-
-This is a proximal Newton method on a working set of features (Friedman, Hastie and Tibshirani,
-2010). It never sees an example, and its memory depends only on the width of the layout.
-"""
+"""Proximal Newton steps on a working set of features (Friedman, Hastie and Tibshirani, 2010)."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from oddsmith.kernels.loss import Probe, deviations, split_terms
+from oddsmith.kernels.search import Search
 
 MIN_WORKING = 160
 MAX_WORKING = 1024
-MAX_PASSES = 100
-# A fit ends when a further step promises less gain than this, and no weight has a steeper slope.
-GAIN_TOLERANCE = 1e-7
-SLOPE_TOLERANCE = 1e-5
 
 
 def _shrunken_target(
@@ -50,96 +42,26 @@ def _shrunken_target(
     return point
 
 
-class NewtonSearch:
-    """One fit in progress. Measure ``probe()`` on the examples and ``advance`` until ``done``.
-
-    The search runs on centred and scaled features, with the intercept as its last coordinate.
-    Constant features, and those outside the mask ``slots``, keep the weight 0.
-    """
-
-    def __init__(self, moments: np.ndarray, penalty: float, slots: np.ndarray | None = None):
-        if penalty < 0:
-            raise ValueError(f"A penalty cannot be negative: {penalty}")
-        self.penalty = penalty
-        self.count, share = moments[0, -1], moments[1, -1]
-        self.mean = moments[1, :-1]
-        deviation = deviations(moments)
-        self.varying = (deviation > 0) & (True if slots is None else slots)
-        self.scale = np.append(np.where(self.varying, deviation, np.inf), 1.0)
-        self.penalties = np.append(np.full(len(self.mean), float(penalty)), 0.0)
-
-        self.point = np.append(np.zeros(len(self.mean)), np.log(share / (1 - share)))
-        self.trial, self.promised = self.point, 0.0
-        self.working = np.flatnonzero(self.varying)[:MIN_WORKING]
-        self.losses: list[float] = []
-        self.passes, self.converged = 0, False
-
-    @property
-    def done(self) -> bool:
-        return self.converged or self.passes >= MAX_PASSES
-
-    def start_from(self, weights: np.ndarray, intercept: float) -> None:
-        """Begin at raw-scale weights, and not at the model without features."""
-        weights = np.where(self.varying, weights, 0.0)
-        scaled = weights * np.where(self.varying, self.scale[:-1], 0.0)
-        self.point = self.trial = np.append(scaled, intercept + weights @ self.mean)
-        self._choose_working(np.zeros(len(weights)))
+class NewtonSearch(Search):
+    """Reaches the minimum in five to ten passes, so that zeros are exact and weights can be
+    ranked. A pass costs the square of the number of non-zero weights for each example."""
 
-    def _unscaled(self, point: np.ndarray) -> tuple[np.ndarray, float]:
-        weights = (point / self.scale)[:-1]
-        return weights, float(point[-1] - weights @ self.mean)
-
-    def best(self) -> tuple[np.ndarray, float]:
-        """The raw-scale weights and the intercept with the lowest objective so far."""
-        return self._unscaled(self.point)
-
-    def probe(self) -> Probe:
-        return Probe(*self._unscaled(self.trial), self.working, self.mean[self.working])
-
-    def advance(self, terms: np.ndarray) -> None:
-        """Take the loss terms of the last probe, summed over all examples."""
-        loss, gradient, hessian = split_terms(terms / self.count, self.probe())
-        objective = loss + self.penalties @ np.abs(self.trial)
-        self.passes += 1
-        if self.losses and not objective <= self.losses[-1] - 1e-4 * self.promised + 1e-14:
-            # Step back to the lowest point of a parabola through what is known, within limits.
-            lowest = self.promised / (objective - self.losses[-1] + 2 * self.promised)
-            share = min(lowest, 0.5) if lowest > 0.1 else 0.1
-            self.trial = self.point + share * (self.trial - self.point)
-            self.promised *= share
-            return
-        if not np.isfinite(terms).all():
-            raise ValueError("Feature values are too large to fit a model on")
-        self.point = self.trial
-        self.losses.append(min([float(objective), *self.losses[-1:]]))
-        self._plan_step((gradient - np.append(self.mean, 0) * gradient[-1]) / self.scale, hessian)
-
-    def _plan_step(self, gradient: np.ndarray, hessian: np.ndarray) -> None:
+    def _propose(self, gradient: np.ndarray, hessian: np.ndarray) -> tuple[np.ndarray, float]:
         moving = np.append(self.working, len(self.mean))
         hessian = hessian / np.outer(self.scale[moving], self.scale[moving])
         start, penalties = self.point[moving], self.penalties[moving]
-        target = _shrunken_target(hessian, gradient[moving], start, penalties)
-        step = target - start
-        saved = penalties @ (np.abs(start) - np.abs(target))
-        self.promised = saved - gradient[moving] @ step - step @ hessian @ step / 2
-        self.trial = self.point.copy()
-        self.trial[moving] = target
-
-        # How far each weight is from its optimality condition; below 0 if it is content at zero.
-        unrest = np.where(
-            self.point == 0,
-            np.abs(gradient) - self.penalties,
-            np.abs(gradient + self.penalties * np.sign(self.point)),
-        )
-        self.converged = self.promised < GAIN_TOLERANCE and unrest.max() < SLOPE_TOLERANCE
-        self._choose_working(unrest[:-1])
-
-    def _choose_working(self, unrest: np.ndarray) -> None:
-        """Take the non-zero weights and the most restless others, or, if the non-zero ones are
-        too many for one Hessian, only the most restless, so that all get their turn."""
+        trial = self.point.copy()
+        trial[moving] = _shrunken_target(hessian, gradient[moving], start, penalties)
+        step = trial[moving] - start
+        saved = penalties @ (np.abs(start) - np.abs(trial[moving]))
+        return trial, saved - gradient[moving] @ step - step @ hessian @ step / 2
+
+    def _choose_working(self, unrest: np.ndarray) -> np.ndarray:
+        """The non-zero weights and the most restless others, or, if the non-zero ones are too
+        many for one Hessian, only the most restless, so that all get their turn."""
         nonzero = self.trial[:-1] != 0
         size = min(max(MIN_WORKING, 2 * nonzero.sum()), MAX_WORKING)
         if nonzero.sum() < 0.9 * size:
             unrest = np.where(nonzero, np.inf, unrest)
         candidates = np.flatnonzero(self.varying)
-        self.working = np.sort(candidates[np.argsort(-unrest[candidates], kind="stable")[:size]])
+        return np.sort(candidates[np.argsort(-unrest[candidates], kind="stable")[:size]])

@@ -50,14 +50,19 @@ def classify_files(
     output: str,
     penalty: float = LIGHT_PENALTY,
     positive: str | None = None,
+    oversample: bool = False,
 ) -> DataFrame:
     """Fit a crossed classifier on the train text, and return its prediction for each test example.
 
     Writes the ``model`` with its levels, the ``predictions``, the test ``metrics``, the named
-    ``weights`` from largest to smallest, and the ``losses`` of all iterations.
+    ``weights`` from largest to smallest, and the ``losses`` of all iterations. The ``positive``
+    outcome is by default the second in sorted order. ``oversample`` balances the train classes.
     """
     examples, plain = load_examples(spark, descriptor, output, positive, train=train, test=test)
-    model = fit_model(examples.where(_TRAIN), plain.crossed(), penalty)
+    training = examples.where(_TRAIN)
+    if oversample:
+        training, _ = balance(with_lasting_ids(training), "line_id", by="subset")
+    model = fit_model(training, plain.crossed(), penalty)
 
     def predict_and_assess() -> DataFrame:
         scored = score_encoded(numbered(examples.where(_HELD_OUT)), model).drop("status")

@@ -24,8 +24,8 @@ from oddsmith.sources.steps import StepLog
 from oddsmith.training.fits import LIGHT_PENALTY, SPARSE_PENALTY, fit_model
 from oddsmith.training.grouped import fit_per_group
 from oddsmith.training.multiclass import fit_one_vs_rest
-from oddsmith.training.newton import Task, newton_trainer
 from oddsmith.training.resumable import fit_resumably
+from oddsmith.training.trainer import Task, trainer_for
 from oddsmith.training.wide import fit_wide
 
 WIDE_PENALTY = 1e-4
@@ -81,7 +81,7 @@ def select_and_refit(
     """Let the penalty pick a few crossed features, then refit only those without shrinkage."""
     records = census.read_records(spark, data_dir)
     layout = census.plain_layout(records).crossed()
-    with newton_trainer(census.examples(records, layout, "train"), layout) as trainer:
+    with trainer_for(census.examples(records, layout, "train"), layout) as trainer:
         picked = trainer.fit(Task(penalty))
         refitted = trainer.fit(Task(0.0, start=picked, slots=picked.weights != 0))
     weights = coefficient_table(spark, l1_weight=picked, refit_weight=refitted).selectExpr(

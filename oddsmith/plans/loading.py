@@ -48,10 +48,13 @@ def row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("subset", "line_id", "row_id", "line")
 
 
-def cast_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the continuous fields of the valid lines as doubles, however they are spelt."""
+def cast_continuous(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Read the continuous fields of the valid lines as doubles, however they are spelt.
+
+    With ``strict``, an invalid line fails the job instead of being skipped.
+    """
     fields = read_descriptor(spark, line_tables(data_dir).descriptor)
-    valid = valid_rows(check_lines(spread(scan_lines(spark, data_dir), "line_id"), fields))
+    valid = valid_rows(check_lines(spread(scan_lines(spark, data_dir), "line_id"), fields), strict)
     return valid.select("subset", "line_id", *map(column, number_names(fields)))
 
 

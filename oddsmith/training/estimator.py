@@ -1,4 +1,4 @@
-"""Fits by Spark's own ``LogisticRegression``, whose memory is linear in the layout's width."""
+"""Fits by Spark's own ``LogisticRegression``, which iterates over cached sparse vectors."""
 
 from __future__ import annotations
 
@@ -21,19 +21,10 @@ from oddsmith.session import concurrently
 
 MAX_ITERATIONS = 100
 MAX_CONCURRENT_FITS = 6
-# The vector entries, of 12 bytes each, that concurrent fits may cache for each core.
+# The vector entries, of 12 bytes each, that the cluster is expected to cache for each core.
 CACHED_ENTRIES = 50_000_000
-# The vector entries of a partition. Below the first, an iteration is mostly scheduling; above the
-# second, a partition is awkward to cache.
+# With fewer entries in a partition than this, an iteration is mostly scheduling.
 MIN_ENTRIES = 3_500_000
-MAX_ENTRIES = 30_000_000
-# Gradients are summed in a tree whose nodes have about this many children.
-FAN_IN = 100
-
-
-def _partitions(entries: int, cores: int) -> int:
-    busy = min(math.ceil(entries / MIN_ENTRIES), cores)
-    return max(math.ceil(entries / MAX_ENTRIES), busy, 1)
 
 
 def _totals(flag: str) -> str:
@@ -42,13 +33,16 @@ def _totals(flag: str) -> str:
     return f"struct({', '.join(sums)}) AS {flag}"
 
 
-def fit_flagged(
+def fit_if_cacheable(
     examples: DataFrame,
     layout: Layout,
     penalties: Mapping[str, float],
     on_fitted: Callable[[str, Model], None],
-) -> None:
-    """Fit a model for each boolean column in ``penalties``, on the examples where it is true."""
+) -> bool:
+    """Fit a model for each boolean column in ``penalties``, on the examples where it is true.
+
+    Fits nothing and returns false if the vectors are too large to cache.
+    """
     require_model_width(layout)
     spark = examples.sparkSession
     totals = examples.selectExpr("count(*) AS rows", *map(_totals, penalties)).first()
@@ -57,10 +51,11 @@ def fit_flagged(
 
     # Every running fit caches its own scaled vectors, so fits share the cluster only while small.
     entries, cores = totals.rows * len(layout.blocks), spark.sparkContext.defaultParallelism
-    at_once = max(min(len(penalties), MAX_CONCURRENT_FITS, cores * CACHED_ENTRIES // entries), 1)
+    at_once = min(len(penalties), MAX_CONCURRENT_FITS, cores * CACHED_ENTRIES // entries)
+    if not at_once:
+        return False
     # Vectors are far larger than their codes, so the codes are dealt out to suit the vectors.
-    partitions = _partitions(entries, math.ceil(cores / at_once))
-    dealt = examples.repartition(partitions)
+    dealt = examples.repartition(math.ceil(min(entries / MIN_ENTRIES, cores / at_once)))
     vectors = dealt.withColumn("features", feature_vector(layout)).drop("codes")
 
     def fit(flag: str) -> None:
@@ -73,10 +68,10 @@ def fit_flagged(
             elasticNetParam=1.0,
             maxIter=MAX_ITERATIONS,
             weightCol="copies",
-            aggregationDepth=max(math.ceil(math.log(partitions, FAN_IN)), 2),
         ).fit(vectors.where(F.col(flag)))
         weights, losses = np.array(fitted.coefficients.toArray()), fitted.summary.objectiveHistory
         on_fitted(flag, Model(layout, weights, fitted.intercept, penalties[flag], losses=losses))
 
     with cached(vectors) if at_once > 1 else nullcontext():
         concurrently(spark, [partial(fit, flag) for flag in penalties], at_once)
+    return True

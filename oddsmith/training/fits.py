@@ -1,21 +1,28 @@
-"""Fit one model, or several on the same examples, each by the method that suits it."""
+"""Fit one model, or several on the same examples, each by the method that suits it.
+
+Few non-zero weights take five to ten Newton passes. Many are left to Spark's own estimator, unless
+its vectors outgrow the cluster's memory; then gradient passes over the far smaller codes take over.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddsmith.kernels.gradient import GradientSearch
+from oddsmith.kernels.newton import NewtonSearch
+from oddsmith.kernels.search import Search
 from oddsmith.kernels.views import rows_flagged
 from oddsmith.model import Model
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.sampling import with_copies
 from oddsmith.session import concurrently
-from oddsmith.training.newton import Task, newton_trainer
-from oddsmith.training.quasi_newton import fit_flagged
+from oddsmith.training.estimator import fit_if_cacheable
+from oddsmith.training.trainer import Task, trainer_for
 
 # Barely any shrinkage, for prediction; and enough of it to leave a model that can be read.
 LIGHT_PENALTY = 1e-7
@@ -32,8 +39,7 @@ class Fit(NamedTuple):
 
 
 def suits_newton(layout: Layout, penalty: float) -> bool:
-    """Whether few weights will be non-zero. Then Newton passes cost little, and a tenth as many
-    of them are needed."""
+    """Whether few weights will be non-zero."""
     return layout.width <= NARROW_WIDTH or penalty >= SPARSE_PENALTY / 2
 
 
@@ -47,35 +53,39 @@ def fit_models(
 
     ``on_fitted`` is called with each model as soon as it is ready, on any thread.
     """
-    flags = {f"in{at}": at for at in range(len(fits))}
+    # Each fit is known by a boolean column that flags its examples.
+    flags = [f"in{at}" for at in range(len(fits))]
     conditions = [F.lit(True) if fit.rows is None else fit.rows.eqNullSafe(True) for fit in fits]
     flagged = with_copies(examples).withColumns(dict(zip(flags, conditions)))
     flagged = flagged.select("codes", "label", "copies", *flags)
-    models: dict[int, Model] = {}
+    sparse, dense, models = {}, {}, {}
+    for flag, fit in zip(flags, fits):
+        (sparse if suits_newton(layout, fit.penalty) else dense)[flag] = fit.penalty
 
-    def keep(at: int, model: Model) -> None:
-        models[at] = model
+    def keep(flag: str, model: Model) -> None:
+        models[flag] = model
         if on_fitted is not None:
             on_fitted(model)
 
-    tasks, dense = {}, {}
-    for (flag, at), fit in zip(flags.items(), fits):
-        if suits_newton(layout, fit.penalty):
-            tasks[at] = Task(fit.penalty, partial(rows_flagged, flag))
-        else:
-            dense[flag] = fit.penalty
+    def fit_in_passes(penalties: Mapping[str, float], method: type[Search]) -> None:
+        tasks = {
+            flags.index(flag): Task(penalty, partial(rows_flagged, flag), method=method)
+            for flag, penalty in penalties.items()
+        }
+        with trainer_for(flagged, layout) as trainer:
+            for at, model in trainer.fit_all(tasks):
+                keep(flags[at], model)
 
     def fit_sparse() -> None:
-        with newton_trainer(flagged, layout) as trainer:
-            for at, model in trainer.fit_all(tasks):
-                keep(at, model)
+        if sparse:
+            fit_in_passes(sparse, NewtonSearch)
 
     def fit_dense() -> None:
-        fit_flagged(flagged, layout, dense, lambda flag, model: keep(flags[flag], model))
+        if dense and not fit_if_cacheable(flagged, layout, dense, keep):
+            fit_in_passes(dense, GradientSearch)
 
-    needed = [action for action, work in ((fit_sparse, tasks), (fit_dense, dense)) if work]
-    concurrently(examples.sparkSession, needed)
-    return [models[at] for at in range(len(fits))]
+    concurrently(examples.sparkSession, [fit_sparse, fit_dense])
+    return [models[flag] for flag in flags]
 
 
 def fit_model(examples: DataFrame, layout: Layout, penalty: float = LIGHT_PENALTY) -> Model:

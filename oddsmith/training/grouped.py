@@ -20,7 +20,7 @@ from oddsmith.operators.layout import Layout
 from oddsmith.operators.ordering import number_rows
 from oddsmith.operators.sampling import with_copies
 from oddsmith.sources.folders import scratch_folder, settle, stage
-from oddsmith.training.newton import Task, models_per_pass, newton_trainer
+from oddsmith.training.trainer import Task, models_per_pass, trainer_for
 
 # A group of up to this many rows is fitted by a single task.
 TASK_ROWS = 100_000
@@ -56,7 +56,7 @@ def _fit_in_passes(
         numbers = range(first, min(first + at_once, count))
         tasks = {number: Task(penalty, partial(rows_of_group, number)) for number in numbers}
         rows = members.where(F.col("wave") == wave).drop("wave").sortWithinPartitions("group")
-        with newton_trainer(rows, layout) as trainer:
+        with trainer_for(rows, layout) as trainer:
             fits = [
                 (number, *sparse_fit(model.losses[-1], model.weights, model.intercept))
                 for number, model in trainer.fit_all(tasks)

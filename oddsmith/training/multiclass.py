@@ -19,7 +19,7 @@ from oddsmith.model import MAX_WIDTH, Model
 from oddsmith.operators.encoding import encode, from_expansion
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.levels import LevelDictionary
-from oddsmith.training.newton import Task, newton_trainer
+from oddsmith.training.trainer import Task, trainer_for
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ def fit_one_vs_rest(train: DataFrame, layout: Layout, outcome: str, penalty: flo
         raise ValueError(f"{outcome} has too few or too many classes to fit: {count}")
     train, class_idx = dictionary.index(train, outcome)
     tasks = {at: Task(penalty, partial(against_rest, at)) for at in range(count)}
-    with newton_trainer(encode(train, layout, class_idx.alias("label")), layout) as trainer:
+    with trainer_for(encode(train, layout, class_idx.alias("label")), layout) as trainer:
         models = dict(trainer.fit_all(tasks))
     classes = sorted(row.level for row in dictionary.table(train.sparkSession).collect())
     return OneVsRest(classes, [models[at] for at in range(count)])

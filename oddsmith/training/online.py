@@ -12,11 +12,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from oddsmith.kernels.loss import Probe, split_terms
-from oddsmith.kernels.newton import MAX_PASSES, MAX_WORKING
+from oddsmith.kernels.newton import MAX_WORKING
+from oddsmith.kernels.search import MAX_PASSES
 from oddsmith.kernels.views import all_rows
 from oddsmith.model import Model
 from oddsmith.operators.layout import Layout
-from oddsmith.training.newton import Trainer, newton_trainer
+from oddsmith.training.trainer import Trainer, trainer_for
 
 # A weak pull towards 0, which keeps weights finite while a level has shown only one class.
 PRIOR_PRECISION = 0.1
@@ -63,7 +64,7 @@ def _with_batch(
 
 def learn_batch(belief: Belief, examples: DataFrame, layout: Layout) -> Belief:
     """The belief after one more batch of ``codes`` and ``label``, which may lack a class."""
-    with newton_trainer(examples, layout) as trainer:
+    with trainer_for(examples, layout) as trainer:
         found = trainer.moments({0: all_rows})
         if not found:
             return belief

@@ -23,6 +23,8 @@ COLLECTED_KEYS = 4
 MIN_TASK_BYTES = 4 << 20
 
 Parts = Iterable[tuple[int, np.ndarray]]
+Measure = Callable[[Batch], Parts]
+Finish = Callable[[int, np.ndarray], Any]
 
 
 def pack(examples: DataFrame, geometry: Geometry) -> DataFrame:
@@ -50,38 +52,38 @@ class Passes:
 
     def total(
         self,
-        measure: Callable[[Batch], Parts],
+        measure: Measure,
         keys: int,
         combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
-        finish: Callable[[int, np.ndarray], Any] | None = None,
+        finish: Finish | None = None,
     ) -> dict[int, Any]:
         """Combine, key by key, what ``measure`` yields for all batches, and ``finish`` each sum."""
 
-        def add_up(parts: Parts, last: bool) -> dict[int, Any]:
+        def add_up(parts: Parts, then: Finish | None) -> dict[int, Any]:
             sums = {}
             for key, part in parts:
                 sums[key] = combine(sums[key], part) if key in sums else part
-            return {key: finish(key, sums[key]) for key in sums} if last and finish else sums
+            return {key: then(key, sums[key]) for key in sums} if then else sums
 
-        def summed(rows: DataFrame, first: bool = False, last: bool = False) -> DataFrame:
+        def summed(rows: DataFrame, first: Measure | None = None, then: Finish | None = None):
             def parts(batches: Iterator[pa.RecordBatch]) -> Parts:
                 for row in (row for batch in batches for row in batch.to_pylist()):
                     content = unpacked(row["packed"])
-                    yield from measure(content) if first else [(row["key"], content)]
+                    yield from first(content) if first else [(row["key"], content)]
 
             def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for key, total in add_up(parts(batches), last).items():
+                for key, total in add_up(parts(batches), then).items():
                     row = [[key], [packed(total)], [TaskContext.get().partitionId()]]
                     yield pa.record_batch(row, names=["key", "packed", "sender"])
 
             return rows.mapInArrow(sum_partition, self.batches.schema)
 
-        sums, partitions = summed(self.batches, first=True), self.partitions
+        sums, partitions = summed(self.batches, first=measure), self.partitions
         while partitions > FAN_IN:
             partitions = math.ceil(partitions / FAN_IN)
             # A sum's last bits may differ when its task is run again, so they must not route it.
             sums = summed(sums.repartition(partitions, "sender"))
         if keys <= COLLECTED_KEYS:
-            return add_up(((key, unpacked(part)) for key, part, _ in sums.collect()), last=True)
-        finished = summed(sums.repartition(min(keys, self.cores), "key"), last=True)
+            return add_up(((key, unpacked(part)) for key, part, _ in sums.collect()), finish)
+        finished = summed(sums.repartition(min(keys, self.cores), "key"), then=finish)
         return {key: unpacked(result) for key, result, _ in finished.collect()}

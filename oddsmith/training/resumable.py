@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from oddsmith.model import Model
 from oddsmith.operators.layout import Layout
 from oddsmith.sources.steps import StepLog
-from oddsmith.training.newton import Task, newton_trainer
+from oddsmith.training.trainer import Task, trainer_for
 
 
 def fit_resumably(examples: DataFrame, layout: Layout, penalty: float, folder: str) -> Model:
@@ -28,5 +28,5 @@ def fit_resumably(examples: DataFrame, layout: Layout, penalty: float, folder: s
         step = f"pass-{next(numbers):06d}"
         progress.save_arrays(step, weights=model.weights, intercept=model.intercept)
 
-    with newton_trainer(examples, layout) as trainer:
+    with trainer_for(examples, layout) as trainer:
         return trainer.fit(Task(penalty, start=start), on_pass=save)

@@ -11,7 +11,7 @@ from oddsmith.frames import frame_of_columns
 from oddsmith.functions.draws import SAMPLE_SEED, ticket
 from oddsmith.kernels.views import random_half
 from oddsmith.operators.layout import Layout
-from oddsmith.training.newton import Task, newton_trainer
+from oddsmith.training.trainer import Task, trainer_for
 
 # Two for each bit of a row's random ticket.
 MAX_HALVES = 128
@@ -34,7 +34,7 @@ def selection_stability(
     if not 2 <= halves <= MAX_HALVES:
         raise ValueError(f"The number of halves must be from 2 to {MAX_HALVES}: {halves}")
     drawn = examples.select("codes", "label", ticket(key, seed).alias("ticket"))
-    with newton_trainer(drawn, layout) as trainer:
+    with trainer_for(drawn, layout) as trainer:
         whole = trainer.fit(Task(penalty))
         tasks = {half: Task(penalty, partial(random_half, half), whole) for half in range(halves)}
         fitted = (model.weights for _, model in trainer.fit_all(tasks))

@@ -1,8 +1,7 @@
-"""Newton fits in shared passes over the examples.
+"""Fits in shared passes over compressed codes.
 
 Unlike with Spark's own estimator, many models learn from the same scan, a fit can start from given
-weights, and five to ten passes reach the minimum, so that zeros are exact and weights can be
-ranked. A pass costs the square of the number of non-zero weights for each example.
+weights, and expanded features are never stored.
 """
 
 from __future__ import annotations
@@ -27,11 +26,12 @@ from oddsmith.kernels.loss import (
     merge_moments,
 )
 from oddsmith.kernels.newton import NewtonSearch
+from oddsmith.kernels.search import Search
 from oddsmith.kernels.views import all_rows
 from oddsmith.model import MAX_WIDTH, Model, require_model_width
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.sampling import require_both_classes, with_copies
-from oddsmith.training.passes import Passes, pack
+from oddsmith.training.passes import Finish, Passes, pack
 
 MODELS_PER_PASS = 32
 
@@ -39,13 +39,14 @@ View = Callable[[Batch], Batch]
 
 
 class Task(NamedTuple):
-    """A model to fit: its penalty, its view of the examples, a model to start from, and a mask of
-    the only slots that may get a weight."""
+    """A model to fit: its penalty, its view of the examples, a model to start from, a mask of the
+    only slots that may get a weight, and the method of search."""
 
     penalty: float
     view: View = all_rows
     start: Model | None = None
     slots: np.ndarray | None = None
+    method: type[Search] = NewtonSearch
 
 
 def models_per_pass(layout: Layout) -> int:
@@ -79,7 +80,7 @@ class Trainer:
     def terms(
         self,
         probes: Mapping[int, tuple[View, Probe]],
-        finish: Callable[[int, np.ndarray], Any] | None = None,
+        finish: Finish | None = None,
     ) -> dict[int, Any]:
         """One pass for the loss terms of each probe on its view of the examples."""
         geometry, terms_of = self.layout.geometry, self.terms_of
@@ -100,7 +101,8 @@ class Trainer:
             while searches:
                 self._advance(searches, wave)
                 for key, search in list(searches.items()):
-                    model = Model(self.layout, *search.best(), search.penalty, losses=search.losses)
+                    penalty = wave[key].penalty
+                    model = Model(self.layout, *search.best(), penalty, losses=search.losses)
                     if on_pass is not None:
                         on_pass(model)
                     if search.done:
@@ -111,16 +113,15 @@ class Trainer:
     def fit(self, task: Task, on_pass: Callable[[Model], None] | None = None) -> Model:
         return dict(self.fit_all({0: task}, on_pass))[0]
 
-    def _begin(self, tasks: Mapping[int, Task]) -> dict[int, NewtonSearch]:
+    def _begin(self, tasks: Mapping[int, Task]) -> dict[int, Search]:
         found, searches = self.moments({key: task.view for key, task in tasks.items()}), {}
         for key, task in tasks.items():
             require_both_classes(*class_sizes(found.get(key)), "The training set")
-            searches[key] = NewtonSearch(found[key], task.penalty, task.slots)
-            if task.start is not None:
-                searches[key].start_from(task.start.weights, task.start.intercept)
+            start = task.start and (task.start.weights, task.start.intercept)
+            searches[key] = task.method(found[key], task.penalty, task.slots, start)
         return searches
 
-    def _advance(self, searches: Mapping[int, NewtonSearch], tasks: Mapping[int, Task]) -> None:
+    def _advance(self, searches: Mapping[int, Search], tasks: Mapping[int, Task]) -> None:
         """One pass and one step for each search. A task may take the step, on a copy."""
 
         def step(key: int, terms: np.ndarray) -> dict:
@@ -133,7 +134,7 @@ class Trainer:
 
 
 @contextmanager
-def newton_trainer(examples: DataFrame, layout: Layout) -> Iterator[Trainer]:
+def trainer_for(examples: DataFrame, layout: Layout) -> Iterator[Trainer]:
     """Cache examples of ``codes``, ``label``, maybe ``copies``, and any numbers that views need."""
     with cached(pack(with_copies(examples), layout.geometry)) as batches:
         yield Trainer(batches, layout)

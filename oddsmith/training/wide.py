@@ -31,7 +31,7 @@ from oddsmith.operators.scoring import decide, margin
 from oddsmith.session import concurrently
 from oddsmith.sources.descriptor import Field, category_names
 from oddsmith.sources.folders import stage
-from oddsmith.training.newton import Task, Trainer
+from oddsmith.training.trainer import Task, Trainer
 
 BATCH_ROWS = 100_000
 

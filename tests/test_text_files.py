@@ -155,6 +155,14 @@ def test_any_field_names_survive_fitting_saving_and_scoring(spark, tmp_path):
     assert list(aside.line) == ["1, Pilot, W"]
 
 
+def test_oversampling_moves_a_featureless_model_to_even_odds(spark, files, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    paths = dict(zip(("descriptor", "train", "test", "output"), [*files, tmp_path]))
+    options = [f"--{name}={path}" for name, path in paths.items()]
+    cli.main(["classify-files", *options, "--penalty", "10", "--oversample"])
+    assert list(pd.read_parquet(tmp_path / "predictions").probability) == pytest.approx([0.5, 0.5])
+
+
 def test_word_counts_are_written_unquoted(spark, tmp_path):
     text = write(tmp_path, "corpus", 'say "hi",\tsay\n\nSay \\')
     corpus.count_file_words(spark, text, str(tmp_path / "out"))

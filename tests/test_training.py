@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddsmith import census
-from oddsmith.kernels import newton
+from oddsmith.kernels import newton, search
 from oddsmith.kernels.groups import fit_group
 from oddsmith.operators.encoding import encode
 from oddsmith.operators.layout import Layout
@@ -15,12 +15,12 @@ from oddsmith.operators.levels import LevelDictionary
 from oddsmith.operators.sampling import repeat_rows
 from oddsmith.operators.scoring import score
 from oddsmith.sources.descriptor import Field
-from oddsmith.training import fits, passes
-from oddsmith.training import newton as newton_training
+from oddsmith.training import estimator, fits, passes
+from oddsmith.training import trainer as training
 from oddsmith.training.grouped import fit_per_group
 from oddsmith.training.multiclass import fit_one_vs_rest
-from oddsmith.training.newton import Task, newton_trainer
 from oddsmith.training.online import Belief, learn_batch
+from oddsmith.training.trainer import Task, trainer_for
 from oddsmith.training.wide import fit_wide
 from tests import dense
 
@@ -53,6 +53,19 @@ def test_both_solvers_find_the_same_planted_cross(rows, monkeypatch):
     assert by_newton.losses[-1] == pytest.approx(by_spark.losses[-1], abs=3e-7)
 
 
+@pytest.mark.parametrize("penalty", [0, 0.003])
+def test_gradient_passes_take_over_when_vectors_cannot_be_cached(rows, monkeypatch, penalty):
+    layout = LAYOUT.crossed([("colour", "shape")])
+    examples = encode(rows, layout, "label")
+    expected = fits.fit_model(examples, layout, penalty)
+    monkeypatch.setattr(fits, "suits_newton", lambda *_: False)
+    monkeypatch.setattr(estimator, "CACHED_ENTRIES", 0)
+    monkeypatch.delattr(estimator, "LogisticRegression")
+    found = fits.fit_model(examples, layout, penalty)
+    assert found.losses[-1] == pytest.approx(expected.losses[-1], abs=1e-7)
+    assert list(found.weights != 0) == list(expected.weights != 0)
+
+
 @pytest.mark.parametrize("use_newton", [True, False])
 @pytest.mark.parametrize("kept", ["label = 1", "FALSE"])
 def test_a_missing_class_is_a_clear_error(rows, monkeypatch, use_newton, kept):
@@ -82,7 +95,7 @@ def test_a_fit_survives_the_loss_of_its_cache(spark, rows):
         for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
             blocks.unpersist(True)
 
-    with newton_trainer(encode(rows, LAYOUT, "label"), LAYOUT) as trainer:
+    with trainer_for(encode(rows, LAYOUT, "label"), LAYOUT) as trainer:
         undisturbed = trainer.fit(Task(0.01))
         disturbed = trainer.fit(Task(0.01), on_pass=lose_cached_blocks)
     assert disturbed.weights == pytest.approx(undisturbed.weights)
@@ -92,7 +105,7 @@ def test_large_groups_get_the_same_fits_as_small_ones(rows, monkeypatch):
     group = F.expr("CASE WHEN label = 1 AND id < 20 THEN 'pure' ELSE string(least(id % 9, 3)) END")
     examples = encode(rows, LAYOUT, "label", group.alias("part"))
     in_tasks = sorted(fit_per_group(examples, LAYOUT, "part", 0.01).collect())
-    monkeypatch.setattr(newton_training, "MODELS_PER_PASS", 3)
+    monkeypatch.setattr(training, "MODELS_PER_PASS", 3)
     in_passes = sorted(fit_per_group(examples, LAYOUT, "part", 0.01, task_rows=5).collect())
     assert [row.part for row in in_tasks] == ["0", "1", "2", "3", "pure"]
     assert in_tasks[-1].objective is None and in_passes[-1] == in_tasks[-1]
@@ -118,7 +131,7 @@ def test_level_weights_solved_in_tasks_equal_an_ordinary_fit(rows):
 
 
 def test_a_wide_fit_with_tiny_levels_wastes_no_passes(rows, monkeypatch):
-    monkeypatch.setattr(newton, "MAX_PASSES", 15)
+    monkeypatch.setattr(search, "MAX_PASSES", 15)
     pairs = rows.withColumn("shop", F.expr("id DIV 2"))
     with warnings.catch_warnings():
         warnings.filterwarnings("error", "A fit did not converge")
