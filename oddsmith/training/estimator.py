@@ -10,7 +10,6 @@ from functools import partial
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from oddsmith.frames import cached
 from oddsmith.model import Model, require_model_width
@@ -33,45 +32,47 @@ def _totals(flag: str) -> str:
     return f"struct({', '.join(sums)}) AS {flag}"
 
 
-def fit_if_cacheable(
-    examples: DataFrame,
-    layout: Layout,
-    penalties: Mapping[str, float],
-    on_fitted: Callable[[str, Model], None],
-) -> bool:
-    """Fit a model for each boolean column in ``penalties``, on the examples where it is true.
+class EstimatorFits:
+    """One fit for each boolean column in ``penalties``, on the examples where it is true."""
 
-    Fits nothing and returns false if the vectors are too large to cache.
-    """
-    require_model_width(layout)
-    spark = examples.sparkSession
-    totals = examples.selectExpr("count(*) AS rows", *map(_totals, penalties)).first()
-    for count, positives, _ in totals[1:]:
-        require_both_classes(positives, count - positives, "The training set")
+    def __init__(self, examples: DataFrame, layout: Layout, penalties: Mapping[str, float]):
+        require_model_width(layout)
+        self.examples, self.layout, self.penalties = examples, layout, penalties
+        self.totals = examples.selectExpr("count(*) AS rows", *map(_totals, penalties)).first()
+        for count, positives, _ in self.totals[1:]:
+            require_both_classes(positives, count - positives, "The training set")
+        self.entries = self.totals.rows * len(layout.blocks)
+        self.cores = examples.sparkSession.sparkContext.defaultParallelism
 
-    # Every running fit caches its own scaled vectors, so fits share the cluster only while small.
-    entries, cores = totals.rows * len(layout.blocks), spark.sparkContext.defaultParallelism
-    at_once = min(len(penalties), MAX_CONCURRENT_FITS, cores * CACHED_ENTRIES // entries)
-    if not at_once:
-        return False
-    # Vectors are far larger than their codes, so the codes are dealt out to suit the vectors.
-    dealt = examples.repartition(math.ceil(min(entries / MIN_ENTRIES, cores / at_once)))
-    vectors = dealt.withColumn("features", feature_vector(layout)).drop("codes")
+    @property
+    def at_once(self) -> int:
+        """How many fits there is room for, as each caches its own scaled vectors. May be 0."""
+        room = self.cores * CACHED_ENTRIES // self.entries
+        return min(len(self.penalties), MAX_CONCURRENT_FITS, room)
 
-    def fit(flag: str) -> None:
-        count, _, squares = totals[flag]
+    def run(self, on_fitted: Callable[[str, Model], None]) -> None:
+        # Vectors are far larger than their codes, so the codes are dealt out to suit the vectors.
+        partitions = math.ceil(min(self.entries / MIN_ENTRIES, self.cores / self.at_once))
+        dealt = self.examples.repartition(partitions)
+        vectors = dealt.withColumn("features", feature_vector(self.layout)).drop("codes")
+
+        def fit(flag: str) -> None:
+            on_fitted(flag, self._fit(vectors, flag))
+
+        with cached(vectors) if self.at_once > 1 else nullcontext():
+            fits = [partial(fit, flag) for flag in self.penalties]
+            concurrently(vectors.sparkSession, fits, self.at_once)
+
+    def _fit(self, vectors: DataFrame, flag: str) -> Model:
+        penalty, (count, _, squares) = self.penalties[flag], self.totals[flag]
         # Spark's weighted variance divides by count - squares / count; that of copies by count - 1.
         correction = math.sqrt((count - squares / count) / (count - 1))
         fitted = LogisticRegression(
             family="binomial",
-            regParam=penalties[flag] * correction,
+            regParam=penalty * correction,
             elasticNetParam=1.0,
             maxIter=MAX_ITERATIONS,
             weightCol="copies",
-        ).fit(vectors.where(F.col(flag)))
+        ).fit(vectors.where(flag))
         weights, losses = np.array(fitted.coefficients.toArray()), fitted.summary.objectiveHistory
-        on_fitted(flag, Model(layout, weights, fitted.intercept, penalties[flag], losses=losses))
-
-    with cached(vectors) if at_once > 1 else nullcontext():
-        concurrently(spark, [partial(fit, flag) for flag in penalties], at_once)
-    return True
+        return Model(self.layout, weights, fitted.intercept, penalty, losses=losses)

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 
 from oddsmith.kernels.gradient import GradientSearch
 from oddsmith.kernels.newton import NewtonSearch
-from oddsmith.kernels.search import Search
 from oddsmith.kernels.views import rows_flagged
 from oddsmith.model import Model
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.sampling import with_copies
 from oddsmith.session import concurrently
-from oddsmith.training.estimator import fit_if_cacheable
+from oddsmith.training.estimator import EstimatorFits
 from oddsmith.training.trainer import Task, trainer_for
 
 # Barely any shrinkage, for prediction; and enough of it to leave a model that can be read.
@@ -58,33 +57,30 @@ def fit_models(
     conditions = [F.lit(True) if fit.rows is None else fit.rows.eqNullSafe(True) for fit in fits]
     flagged = with_copies(examples).withColumns(dict(zip(flags, conditions)))
     flagged = flagged.select("codes", "label", "copies", *flags)
-    sparse, dense, models = {}, {}, {}
-    for flag, fit in zip(flags, fits):
-        (sparse if suits_newton(layout, fit.penalty) else dense)[flag] = fit.penalty
+    models: dict[str, Model] = {}
 
     def keep(flag: str, model: Model) -> None:
         models[flag] = model
         if on_fitted is not None:
             on_fitted(model)
 
-    def fit_in_passes(penalties: Mapping[str, float], method: type[Search]) -> None:
-        tasks = {
-            flags.index(flag): Task(penalty, partial(rows_flagged, flag), method=method)
-            for flag, penalty in penalties.items()
-        }
+    def fit_in_passes(tasks: Mapping[int, Task]) -> None:
         with trainer_for(flagged, layout) as trainer:
             for at, model in trainer.fit_all(tasks):
                 keep(flags[at], model)
 
-    def fit_sparse() -> None:
-        if sparse:
-            fit_in_passes(sparse, NewtonSearch)
-
-    def fit_dense() -> None:
-        if dense and not fit_if_cacheable(flagged, layout, dense, keep):
-            fit_in_passes(dense, GradientSearch)
-
-    concurrently(examples.sparkSession, [fit_sparse, fit_dense])
+    tasks, dense, actions = {}, {}, []
+    for at, (flag, fit) in enumerate(zip(flags, fits)):
+        method = NewtonSearch if suits_newton(layout, fit.penalty) else GradientSearch
+        tasks[at] = Task(fit.penalty, partial(rows_flagged, flag), method=method)
+        if method is GradientSearch:
+            dense[flag] = fit.penalty
+    if dense and (estimator := EstimatorFits(flagged, layout, dense)).at_once:
+        actions.append(partial(estimator.run, keep))
+        tasks = {at: task for at, task in tasks.items() if flags[at] not in dense}
+    if tasks:
+        actions.append(partial(fit_in_passes, tasks))
+    concurrently(examples.sparkSession, actions)
     return [models[flag] for flag in flags]
 
 

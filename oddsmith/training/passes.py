@@ -17,8 +17,9 @@ from oddsmith.kernels.packing import packed, unpacked
 
 # Nothing adds up the sums of more than about this many partitions.
 FAN_IN = 16
-# With more keys than this, each is added up and finished in a task instead of being collected.
+# With more keys or wider sums than these, each is added up and finished in a task of its own.
 COLLECTED_KEYS = 4
+COLLECTED_WIDTH = 100_000
 # Every pass pays for every task, so smaller partitions are merged while all cores stay busy.
 MIN_TASK_BYTES = 4 << 20
 
@@ -39,9 +40,10 @@ def pack(examples: DataFrame, geometry: Geometry) -> DataFrame:
 
 
 class Passes:
-    """Sums over ``packed`` batches, which the caller keeps cached."""
+    """Sums about ``width`` numbers long over ``packed`` batches, which the caller keeps cached."""
 
-    def __init__(self, batches: DataFrame):
+    def __init__(self, batches: DataFrame, width: int):
+        self.width = width
         self.batches = batches.selectExpr("0L AS key", "packed", "0L AS sender")
         self.partitions = self.batches.rdd.getNumPartitions()
         self.cores = batches.sparkSession.sparkContext.defaultParallelism
@@ -83,7 +85,7 @@ class Passes:
             partitions = math.ceil(partitions / FAN_IN)
             # A sum's last bits may differ when its task is run again, so they must not route it.
             sums = summed(sums.repartition(partitions, "sender"))
-        if keys <= COLLECTED_KEYS:
+        if keys <= COLLECTED_KEYS and self.width <= COLLECTED_WIDTH:
             return add_up(((key, unpacked(part)) for key, part, _ in sums.collect()), finish)
         finished = summed(sums.repartition(min(keys, self.cores), "key"), then=finish)
         return {key: unpacked(result) for key, result, _ in finished.collect()}

@@ -71,6 +71,6 @@ def slot_statistics(examples: DataFrame, layout: Layout) -> SlotStatistics:
 
     nothing = np.zeros((3, layout.width + 1)), np.zeros((2, layout.width))
     with cached(pack(with_copies(examples), geometry)) as batches:
-        moments, support = Passes(batches).total(measure, 1, combine).get(0, nothing)
+        moments, support = Passes(batches, layout.width).total(measure, 1, combine).get(0, nothing)
     rows, mean = int(moments[0, -1]), moments[1, :-1]
     return SlotStatistics(rows, *support.astype(np.int64), mean, _trim_noise(deviations(moments)))

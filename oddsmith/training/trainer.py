@@ -64,7 +64,7 @@ class Trainer:
         terms_of: Callable[[Batch, Probe, Geometry], np.ndarray] = batch_terms,
     ):
         require_model_width(layout)
-        self.passes, self.layout, self.terms_of = Passes(batches), layout, terms_of
+        self.passes, self.layout, self.terms_of = Passes(batches, layout.width), layout, terms_of
 
     def moments(self, views: Mapping[int, View]) -> dict[int, np.ndarray]:
         """One pass for the feature and label moments of each view that has any rows."""
@@ -122,15 +122,25 @@ class Trainer:
         return searches
 
     def _advance(self, searches: Mapping[int, Search], tasks: Mapping[int, Task]) -> None:
-        """One pass and one step for each search. A task may take the step, on a copy."""
+        """One pass and one step for each search.
 
-        def step(key: int, terms: np.ndarray) -> dict:
-            searches[key].advance(terms)
-            return vars(searches[key])
+        A Newton step is costly and its state is small, so a task may take it on a copy. With other
+        methods it is the reverse, and only their terms travel.
+        """
+        portable = {key: each for key, each in searches.items() if isinstance(each, NewtonSearch)}
+
+        def step(key: int, terms: np.ndarray) -> dict | np.ndarray:
+            if key not in portable:
+                return terms
+            portable[key].advance(terms)
+            return vars(portable[key])
 
         probes = {key: (tasks[key].view, search.probe()) for key, search in searches.items()}
-        for key, state in self.terms(probes, step).items():
-            vars(searches[key]).update(state)
+        for key, outcome in self.terms(probes, step).items():
+            if key in portable:
+                vars(searches[key]).update(outcome)
+            else:
+                searches[key].advance(outcome)
 
 
 @contextmanager

@@ -53,17 +53,27 @@ def test_both_solvers_find_the_same_planted_cross(rows, monkeypatch):
     assert by_newton.losses[-1] == pytest.approx(by_spark.losses[-1], abs=3e-7)
 
 
-@pytest.mark.parametrize("penalty", [0, 0.003])
-def test_gradient_passes_take_over_when_vectors_cannot_be_cached(rows, monkeypatch, penalty):
+def test_gradient_passes_take_over_when_vectors_cannot_be_cached(spark, rows, monkeypatch):
     layout = LAYOUT.crossed([("colour", "shape")])
     examples = encode(rows, layout, "label")
-    expected = fits.fit_model(examples, layout, penalty)
-    monkeypatch.setattr(fits, "suits_newton", lambda *_: False)
+    wanted = [fits.Fit(penalty) for penalty in (0.02, 0, 1e-5, 1e-4, 3e-3)]
+    expected = fits.fit_models(examples, layout, wanted)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(fits, "NARROW_WIDTH", 0)
     monkeypatch.setattr(estimator, "CACHED_ENTRIES", 0)
     monkeypatch.delattr(estimator, "LogisticRegression")
-    found = fits.fit_model(examples, layout, penalty)
-    assert found.losses[-1] == pytest.approx(expected.losses[-1], abs=1e-7)
-    assert list(found.weights != 0) == list(expected.weights != 0)
+    found = fits.fit_models(examples.mapInArrow(count_rows, examples.schema), layout, wanted)
+    # Once to size the fits, and once to fill the cache that all of them share.
+    assert rows_read.value == 2 * 4000
+    for one, other in zip(found, expected):
+        assert one.losses[-1] == pytest.approx(other.losses[-1], abs=1e-7)
+        assert list(one.weights != 0) == list(other.weights != 0)
 
 
 @pytest.mark.parametrize("use_newton", [True, False])
@@ -84,7 +94,7 @@ def test_sums_over_many_partitions_are_added_in_a_tree(rows, monkeypatch):
     monkeypatch.setattr(passes, "FAN_IN", 3)
     batches = passes.pack(encode(rows, LAYOUT, "id").repartition(20), LAYOUT.geometry)
     for keys in (2, 9):
-        totals = passes.Passes(batches).total(
+        totals = passes.Passes(batches, 1).total(
             lambda batch: [(key, key * batch["id"].sum()) for key in range(keys)], keys
         )
         assert totals == {key: key * sum(range(4000)) for key in range(keys)}
