@@ -76,7 +76,13 @@ def map_expanded(
 
 
 def weighted_sum(slots: np.ndarray, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return np.einsum("be,be->e", weights.take(slots), values)
+    taken = weights.take(slots)
+    sums = np.einsum("be,be->e", taken, values)
+    if (spoilt := np.isnan(sums)).any():
+        # A cross that overflows counts for nothing if its weight is 0.
+        taken, values = taken[:, spoilt], values[:, spoilt]
+        sums[spoilt] = np.einsum("be,be->e", taken, np.where(taken == 0, 0, values))
+    return sums
 
 
 def as_rows(matrix: np.ndarray) -> pa.ListArray:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.operators.sketches import estimate_frequent
@@ -16,7 +16,7 @@ HOT_SHARE = 0.001
 MIN_HOT_ROWS = 10_000
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_key_hashes(rows: DataFrame, keys: Sequence[Column | str]) -> list[int]:
     """The hashes of the keys that hold too many rows for one task, from a fixed-size sketch."""
     frequent = estimate_frequent(rows.select(F.xxhash64(*keys).alias("hash")), "hash", HOT_SHARE)
     return [row.hash for row in frequent.collect() if row.estimate >= MIN_HOT_ROWS]
@@ -32,18 +32,23 @@ def lookup(
     """Left-join a narrow table onto rows. The result is that of a plain left join.
 
     A table that is known to be small, by ``table_rows``, is broadcast. Otherwise both sides are
-    shuffled, and the distinct rows of each hot key, null included, are dealt out over all
+    shuffled, and the rows of each hot key, null included, are dealt out over all
     partitions. Hot keys are looked for in the rows, or in cheaper ones that they are ``like``.
     """
     keys = list(keys)
     if table_rows is not None and table_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), keys, "left")
-    hot = [] if rows.isStreaming else hot_key_hashes(rows if like is None else like, keys)
+    if rows.isStreaming:
+        return rows.join(table, keys, "left")
+    # Both sides must hash a key in the type in which the join compares it.
+    compared = rows.select(keys).union(table.select(keys)).schema
+    typed_keys = [F.col(key.name).cast(key.dataType) for key in compared]
+    hot = hot_key_hashes(rows if like is None else like, typed_keys)
     if not hot:
         return rows.join(table, keys, "left")
     salts = 4 * shuffle_partitions(rows.sparkSession)
-    spread = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
-    # The salt comes from the row's content, so a task that is run again deals the same way.
-    salted = rows.withColumn("_salt", F.pmod(F.hash("*"), spread))
+    spread = F.when(F.xxhash64(*typed_keys).isin(hot), salts).otherwise(1)
+    # The partition tells copies apart. Unlike a random number, it stays when a task is run again.
+    salted = rows.withColumn("_salt", F.pmod(F.hash("*", F.spark_partition_id()), spread))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")

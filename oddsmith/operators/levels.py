@@ -122,6 +122,12 @@ class LevelDictionary:
         """One of a column's first levels, or ``None`` if it has no such level."""
         return self.leading[name][level_idx] if level_idx < self.sizes[name] else None
 
+    def has(self, name: str, level: str) -> bool:
+        if self.stored is None:
+            return level in self.leading[name]
+        is_entry = (F.col("col_name") == name) & (F.col("level") == level)
+        return not self.stored.where(is_entry).isEmpty()
+
     def table(self, spark: SparkSession) -> DataFrame:
         """All levels, as ``col_name``, ``level`` and ``level_idx``."""
         if self.stored is not None:

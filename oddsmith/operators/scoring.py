@@ -28,7 +28,9 @@ def margin(model: Model, codes: str = "codes") -> Column:
 def decide(rows: DataFrame, threshold: Column | float) -> DataFrame:
     """Add the ``probability`` of each ``margin``, and the ``prediction``: 1 above the threshold."""
     with_probability = rows.withColumn("probability", sigmoid(F.col("margin")))
-    return with_probability.withColumn("prediction", (F.col("probability") > threshold).cast("int"))
+    # Crosses that overflow in both directions give NaN, which Spark takes to exceed everything.
+    above = F.nanvl("probability", F.lit(0.0)) > threshold
+    return with_probability.withColumn("prediction", above.cast("int"))
 
 
 def score_encoded(encoded: DataFrame, model: Model) -> DataFrame:

@@ -161,11 +161,13 @@ def refit_saved_model(
 ) -> DataFrame:
     """Refit the newest model's layout on the labelled submissions, and compare the weights.
 
-    Started again with the same ``output``, the fit goes on from its ``progress``. The result is
-    saved there under the next model id, as the step ``model``; the old model is only read.
+    Each old model and penalty has its own folder under ``output``. Started again, the fit goes on
+    from the ``progress`` there. The result is saved there under the next model id, as the step
+    ``model``; the old model is only read.
     """
-    steps = StepLog(spark, output_folder(spark, output, "refit"))
     header = newest_header(spark, data_dir)
+    refit = f"from-model-{header.model_id}-penalty-{penalty:g}"
+    steps = StepLog(spark, f"{output_folder(spark, output, 'refit')}/{refit}")
     old = load_model(spark, data_dir, census.ATTRIBUTES, header)
     if saved := steps.finished().get("model"):
         new = load_model(spark, saved)

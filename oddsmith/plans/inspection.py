@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith import census
-from oddsmith.frames import spread
+from oddsmith.frames import frame_of_rows, spread
 from oddsmith.functions.confusion import CELLS, confusion_counts, ratios
 from oddsmith.functions.numbers import log_loss
 from oddsmith.model import weight_table
@@ -29,23 +29,22 @@ MODELS_PER_SCAN = 8
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare all saved models on the test records, each with its own layout and threshold."""
     test = census.workload(census.read_records(spark, data_dir), "test")
-    scans = []
+    figures = [
+        F.expr("count_if(margin IS NULL)"),
+        *confusion_counts(),
+        F.avg(log_loss(F.col("margin"), F.col("label"))),
+    ]
+    totals = []
+    # Each few models are done with before the next are loaded.
     for headers in batched(model_headers(spark, data_dir), MODELS_PER_SCAN):
         loads = [partial(load_model, spark, data_dir, census.ATTRIBUTES, h) for h in headers]
         models = dict(zip((header.model_id for header in headers), concurrently(spark, loads)))
-        scans.append(score_with_each(test, models, census.income_label()))
-    totals = (
-        reduce(DataFrame.union, scans)
-        .groupBy("model_id")
-        .agg(
-            F.expr("count_if(margin IS NULL) AS skipped"),
-            *confusion_counts(),
-            F.avg(log_loss(F.col("margin"), F.col("label"))).alias("log_loss"),
-        )
-    )
-    every_model = read_table(spark, data_dir, "saved_models").select("model_id")
-    counted = every_model.join(totals, "model_id", "left").fillna(0, ["skipped", *CELLS])
-    return counted.select("model_id", "skipped", *CELLS, *ratios(), "log_loss")
+        scored = score_with_each(test, models, census.income_label())
+        found = {row.model_id: row for row in scored.groupBy("model_id").agg(*figures).collect()}
+        totals += [found.get(model_id, (model_id, 0, 0, 0, 0, 0, None)) for model_id in models]
+    counts = ["model_id", "skipped", *CELLS]
+    schema = "".join(f"{name} bigint, " for name in counts) + "log_loss double"
+    return frame_of_rows(spark, totals, schema).select(*counts, *ratios(), "log_loss")
 
 
 def rank_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,8 @@ from oddsmith.sources.descriptor import read_descriptor
 from oddsmith.sources.folders import output_folder, store
 from oddsmith.sources.keyed_table import KeyedTable
 from oddsmith.sources.lines import read_lines
-from oddsmith.sources.models import load_model, model_headers
-from oddsmith.sources.steps import StepLog
-from oddsmith.sources.tables import line_tables, read_table
+from oddsmith.sources.models import load_model, model_headers, newest_header
+from oddsmith.sources.tables import SCHEMAS, line_tables, read_table
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,34 +63,42 @@ def score_files(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def latest_scores(spark: SparkSession, output: str) -> KeyedTable:
-    """The stored table of each form's current prediction."""
+    """The stored table of each form's current prediction, and of the model that made it."""
     return KeyedTable(
         spark,
         f"{output}/latest_scores",
-        "form_id bigint, submission_id bigint, submitted_at timestamp, status string, "
-        "probability double, prediction int",
+        "form_id bigint, submission_id bigint, submitted_at timestamp, model_id bigint, "
+        "status string, probability double, prediction int",
         key=["form_id"],
-        recency=["submitted_at", "submission_id"],
+        recency=["submitted_at", "submission_id", "model_id"],
     )
 
 
-def merge_submissions(name: str, batch: DataFrame, model: Model, output: str) -> None:
+def without_form(spark: SparkSession, output: str) -> KeyedTable:
+    """The stored table of the submissions that were set aside because they name no form."""
+    schema = SCHEMAS["intake_records"]
+    return KeyedTable(spark, f"{output}/without_form", schema, ["submission_id"], ["received_at"])
+
+
+def merge_submissions(
+    name: str, batch: DataFrame, model: Model, model_id: int, output: str
+) -> None:
     """Score one named batch into ``latest_scores``, and set aside its rows ``without_form``.
 
-    Whatever part of this an earlier run has finished is skipped.
+    Whatever part of this an earlier run has finished, with the same model, is skipped.
     """
-    spark = batch.sparkSession
-    table, aside = latest_scores(spark, output), StepLog(spark, f"{output}/without_form")
+    spark, scored_name = batch.sparkSession, f"{name}-model{model_id}"
+    table, aside = latest_scores(spark, output), without_form(spark, output)
 
     def set_aside() -> None:
-        if name not in aside.finished():
-            with aside.attempt(name) as path:
-                batch.where("form_id IS NULL").write.parquet(path)
+        if name not in aside.batches():
+            aside.merge(name, batch.where("form_id IS NULL"))
 
     def merge() -> None:
-        if name not in table.batches():
+        if scored_name not in table.batches():
             forms = spread(batch.where("form_id IS NOT NULL"), "submission_id")
-            table.merge(name, score(forms, model, "form_id", "submission_id", "submitted_at"))
+            keep = ["form_id", "submission_id", "submitted_at", F.expr(f"{model_id}L AS model_id")]
+            table.merge(scored_name, score(forms, model, *keep))
 
     concurrently(spark, [set_aside, merge])
 
@@ -102,17 +109,19 @@ def upsert_latest_scores(
     """Keep each form's prediction current, taking the submissions one UTC month at a time.
 
     The latest ``submitted_at`` wins, and then the highest ``submission_id``, whenever it arrives.
-    Started again with the same ``output``, the job goes on with the first unfinished month.
+    Started again with the same ``output``, the job goes on with the first unfinished month, or
+    scores all months again if there is a newer model.
     """
     output = output_folder(spark, output, "latest-scores")
     intake = read_table(spark, data_dir, "intake_records")
     months = intake.groupBy(F.trunc(utc_day("received_at"), "month")).count()
-    model = census.newest_model(spark, data_dir)
+    header = newest_header(spark, data_dir)
+    model = load_model(spark, data_dir, census.ATTRIBUTES, header)
     for month, rows in sorted(months.collect()):
         # With its size in its name, a month that has grown since the last run is merged again.
         batch = intake.where(in_utc_month("received_at", month))
-        merge_submissions(f"{month:%Y-%m}-{rows}", batch, model, output)
-    return latest_scores(spark, output).read()
+        merge_submissions(f"{month:%Y-%m}-{rows}", batch, model, header.model_id, output)
+    return latest_scores(spark, output).read().drop("model_id")
 
 
 def unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,8 @@ def load_examples(
     layout = Layout(tuple(attributes), LevelDictionary.discover(typed, category_names(fields)))
     if positive is None:
         positive = layout.dictionary.level_at(outcome.name, 1)
+    elif not layout.dictionary.has(outcome.name, positive):
+        raise ValueError(f"No valid line has the {outcome.name} {positive!r}")
     return encode(typed, layout, "subset", "line_id", binary_label(outcome.name, positive)), layout
 
 

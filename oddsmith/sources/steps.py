@@ -35,14 +35,14 @@ class StepLog:
         yield f"{self.folder}/{name}"
         write_bytes(self.spark, f"{self.folder}/_finished/{name}", b"")
 
-    def save_arrays(self, step: str, **arrays: np.ndarray | float) -> None:
-        """Finish a step whose whole output is a few model-sized arrays."""
+    def save_arrays(self, step: str, **arrays: np.ndarray | float | str) -> None:
+        """Finish a step whose whole output is a few model-sized arrays or single values."""
         content = io.BytesIO()
         np.savez_compressed(content, **arrays)
         with self.attempt(step) as path:
             write_bytes(self.spark, f"{path}/arrays.npz", content.getvalue())
 
-    def load_arrays(self, step: str) -> dict[str, np.ndarray | float]:
+    def load_arrays(self, step: str) -> dict[str, np.ndarray | float | str]:
         content = read_bytes(self.spark, f"{self.finished()[step]}/arrays.npz")
         saved = np.load(io.BytesIO(content))
         return {name: array if array.ndim else array.item() for name, array in saved.items()}

@@ -8,6 +8,8 @@ distinct keys, and belongs in RocksDB, which ``session.build_session`` selects.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from oddsmith.frames import spread
 from oddsmith.functions.dates import utc_day
 from oddsmith.operators.encoding import encode, encode_usable
 from oddsmith.operators.layout import Layout
-from oddsmith.operators.levels import number_levels, stack_levels
+from oddsmith.operators.levels import LevelDictionary, number_levels, stack_levels
 from oddsmith.operators.metrics import confusion_metrics, decided
 from oddsmith.operators.scoring import score_encoded
 from oddsmith.operators.words import TEXT_SPLITS_PER_CORE, count_words
@@ -28,7 +30,7 @@ from oddsmith.sources.steps import StepLog
 from oddsmith.sources.tables import line_tables, read_table, stream_table
 from oddsmith.streaming.redelivery import once_each
 from oddsmith.streaming.sinks import append_to_table, keep_current, run
-from oddsmith.training.online import Belief, learn_batch
+from oddsmith.training.online import Belief, learn_batch, require_online_width
 
 
 def stream_load_lines(
@@ -126,6 +128,17 @@ def learn_from_stream(
     return latest()
 
 
+def _first_layout(records: DataFrame, output: str) -> Layout:
+    """The plain layout as of the stream's first start, to which all its saved weights belong."""
+    pinned = StepLog(records.sparkSession, output)
+    if "layout" not in pinned.finished():
+        layout = census.plain_layout(records)
+        require_online_width(layout)
+        pinned.save_arrays("layout", levels=json.dumps(layout.dictionary.leading))
+    levels = json.loads(pinned.load_arrays("layout")["levels"])
+    return Layout(census.ATTRIBUTES, LevelDictionary.of(levels))
+
+
 def learn_and_score(
     submissions: DataFrame, records: DataFrame, output: str, every: str | None = None
 ) -> DataFrame:
@@ -133,7 +146,7 @@ def learn_and_score(
 
     The census supplies the levels of the layout; its incomes are never learned from.
     """
-    layout = census.plain_layout(records)
+    layout = _first_layout(records, output)
     labelled = census.with_income(submissions)
     usable = encode_usable(labelled, layout, "submission_id", census.income_label())
     examples = once_each(usable, "submission_id").drop("submission_id")

@@ -25,6 +25,11 @@ PRIOR_PRECISION = 0.1
 SETTLED_GAIN = 1.0
 
 
+def require_online_width(layout: Layout) -> None:
+    if layout.width > MAX_WORKING:
+        raise ValueError(f"Online learning takes at most {MAX_WORKING} slots: {layout.width}")
+
+
 class Belief(NamedTuple):
     """The weights with the intercept last, and the curvature of all loss seen so far.
 
@@ -39,8 +44,7 @@ class Belief(NamedTuple):
 
     @classmethod
     def blank(cls, layout: Layout) -> Belief:
-        if layout.width > MAX_WORKING:
-            raise ValueError(f"Online learning takes at most {MAX_WORKING} slots: {layout.width}")
+        require_online_width(layout)
         size = layout.width + 1
         return cls(np.zeros(size), PRIOR_PRECISION * np.eye(size), np.zeros(layout.width), 0)
 

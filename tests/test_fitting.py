@@ -125,12 +125,13 @@ def test_a_stopped_refit_goes_on_and_saves_a_new_model(spark, small_dir, tmp_pat
         fitting.refit_saved_model(spark, small_dir, output)
     result = by_slot(fitting.refit_saved_model(spark, small_dir, output))
 
-    progress = StepLog(spark, f"{output}/progress")
+    (folder,) = map(str, tmp_path.glob("from-model-*-penalty-0.01"))
+    progress = StepLog(spark, f"{folder}/progress")
     before, after = (progress.load_arrays(f"pass-00000{at}")["weights"] for at in (2, 3))
     assert before.any() and after == pytest.approx(before)
 
     old = census.newest_model(spark, small_dir)
-    saved = StepLog(spark, output).finished()["model"]
+    saved = StepLog(spark, folder).finished()["model"]
     assert newest_header(spark, saved).model_id == newest_header(spark, small_dir).model_id + 1
     assert list(result.old_weight) == [old.intercept, *old.weights]
     assert list(result.new_weight.loc[0:]) == list(load_model(spark, saved).weights)

@@ -45,7 +45,7 @@ def test_numbering_no_rows(skewed):
 
 
 def test_a_salted_lookup_equals_a_plain_join_and_spreads_hot_keys(unmerged, skewed):
-    table = unmerged.range(5, 900).selectExpr("id AS key", "id * 2 AS twice")
+    table = unmerged.range(5, 900).selectExpr("int(id) AS key", "id * 2 AS twice")
     assert len(joins.hot_key_hashes(skewed, ["key"])) == 2
     found = joins.lookup(skewed, table, ["key"])
     assert same_rows(found, skewed.join(table, "key", "left"))
@@ -53,6 +53,13 @@ def test_a_salted_lookup_equals_a_plain_join_and_spreads_hot_keys(unmerged, skew
     assert max(task[1] for task in tasks) < 90_000 / 4
 
 
+def test_a_salted_lookup_spreads_copies_of_one_row(unmerged):
+    copies = unmerged.range(0, 40_000, 1, 40).selectExpr("id DIV 40000 AS key")
+    found = joins.lookup(copies, unmerged.range(9).selectExpr("id AS key", "id AS value"), ["key"])
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.count("value")).collect()
+    assert sum(task[1] for task in tasks) == 40_000 and max(task[1] for task in tasks) < 15_000
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [

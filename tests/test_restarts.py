@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -71,6 +72,11 @@ def test_a_learning_stream_applies_each_submission_once(spark, medium_dir, tmp_p
         result = jobs.stream_fit_logistic(spark, str(tmp_path / "data"), str(tmp_path / "out"))
         if piece == 1:
             forget_last_commit(tmp_path / "out")
+            # A level that the census gains later must not move the slots of the saved weights.
+            records = pq.read_table(census_path := tmp_path / "data/census_records.parquet")
+            newcomer = {"record_id": -1, "subset": "train", "workclass": "A new one"}
+            added = pa.Table.from_pylist([newcomer], records.schema)
+            pq.write_table(pa.concat_tables([records, added]), census_path)
     people, rows = dense.read_people(medium_dir), dense.read_people(medium_dir, "intake_records")
     scored = result.toPandas()
     assert set(scored.examples_seen) == {len(dense.usable_submissions(rows, people))}
@@ -96,8 +102,21 @@ def test_a_stopped_upsert_stays_readable_and_goes_on(spark, awkward_dir, tmp_pat
     result = serving.upsert_latest_scores(spark, awkward_dir, output)
     assert_matches_sql(result, serving_sql.LATEST_SCORES, awkward_dir)
     assert [batch[:7] for batch in table.batches()] == ["2025-01", "2025-02", "2025-03"]
-    aside = StepLog(spark, f"{output}/without_form").finished().values()
-    assert spark.read.parquet(*aside).count() == intake.form_id.isna().sum()
+
+
+def test_an_upsert_follows_growing_months_and_a_newer_model(spark, awkward_dir, tmp_path):
+    data_dir, output = str(tmp_path / "data"), str(tmp_path / "out")
+    for piece in deliver_in_pieces(awkward_dir, "intake_records", tmp_path / "data"):
+        if piece == 1:
+            models = pq.read_table(table_path(data_dir, "saved_models")).sort_by("model_id")
+            pq.write_table(models[:1], table_path(data_dir, "saved_models"))
+            serving.upsert_latest_scores(spark, data_dir, output)
+            pq.write_table(models, table_path(data_dir, "saved_models"))
+    result = serving.upsert_latest_scores(spark, data_dir, output)
+    assert_matches_sql(result, serving_sql.LATEST_SCORES, awkward_dir)
+    intake = pd.read_parquet(table_path(awkward_dir, "intake_records"))
+    aside = serving.without_form(spark, output).read().toPandas()
+    assert sorted(aside.submission_id) == sorted(set(intake[intake.form_id.isna()].submission_id))
 
 
 def test_the_most_recent_row_wins_across_snapshots(spark, tmp_path):

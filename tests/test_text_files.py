@@ -114,6 +114,11 @@ def test_unusable_descriptors(spark, files, tmp_path, descriptor, message):
         text_examples.prepare_examples(spark, path, *files[1:], str(tmp_path / "out"))
 
 
+def test_a_positive_outcome_that_no_line_has(spark, files, tmp_path):
+    with pytest.raises(ValueError, match="No valid line has the income '>50K.'"):
+        text_examples.prepare_examples(spark, *files, str(tmp_path), positive=">50K.")
+
+
 def test_rows_are_numbered_in_file_order_across_files_and_splits(spark, tmp_path):
     (tmp_path / "data").mkdir()
     write(tmp_path / "data", "a.csv", "".join(f"{at}, x\n" for at in range(50)))

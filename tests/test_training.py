@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from oddsmith import census
 from oddsmith.kernels import newton, search
 from oddsmith.kernels.groups import fit_group
+from oddsmith.model import Model
 from oddsmith.operators.encoding import encode
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.levels import LevelDictionary
@@ -90,6 +91,15 @@ def test_a_layout_too_wide_for_a_model_is_refused(rows):
         fits.fit_model(encode(rows, LAYOUT, "label"), huge)
 
 
+def test_a_cross_that_overflows_counts_only_if_it_has_a_weight(spark):
+    layout = Layout([Field(name, True) for name in "abc"], LevelDictionary.of({})).crossed()
+    huge = spark.sql("SELECT -1e200 AS a, -1e200 AS b, 1e200 AS c")
+    unweighted = Model(layout, np.array([1.0, 0, 0, 0, 0, 0]), 0.0)
+    opposed = Model(layout, np.array([0.0, 0, 0, 1, 1, 0]), 0.0)
+    assert score(huge, unweighted).first() == ("scored", 0.0, 0)
+    assert score(huge, opposed).first().prediction == 0
+
+
 def test_sums_over_many_partitions_are_added_in_a_tree(rows, monkeypatch):
     monkeypatch.setattr(passes, "FAN_IN", 3)
     batches = passes.pack(encode(rows, LAYOUT, "id").repartition(20), LAYOUT.geometry)
