@@ -40,6 +40,11 @@ def as_arrays(batch: pa.RecordBatch, geometry: Geometry) -> dict[str, np.ndarray
     return others | {"codes": code_matrix(batch["codes"], geometry)}
 
 
+def are_usable(codes: np.ndarray, geometry: Geometry) -> np.ndarray:
+    """Which examples have neither a null number nor an unknown level."""
+    return (codes >= np.where(geometry.continuous, -np.inf, 0)).all(axis=1)
+
+
 def expand(codes: np.ndarray, geometry: Geometry) -> tuple[np.ndarray, np.ndarray]:
     """Slots and values, each shaped (blocks, examples).
 
@@ -71,7 +76,7 @@ def map_expanded(
     matrix = code_matrix(codes, geometry)
     chunks = geometry.chunks(len(matrix))
     results = pa.concat_arrays([convert(*expand(matrix[chunk], geometry)) for chunk in chunks])
-    usable = (matrix >= np.where(geometry.continuous, -np.inf, 0)).all(axis=1)
+    usable = are_usable(matrix, geometry)
     return results if usable.all() else results.take(pa.array(np.arange(len(usable)), mask=~usable))
 
 

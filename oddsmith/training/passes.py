@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from oddsmith.kernels.expansion import Geometry, as_arrays
+from oddsmith.kernels.expansion import Geometry, are_usable, as_arrays
 from oddsmith.kernels.loss import Batch
 from oddsmith.kernels.packing import packed, unpacked
 
@@ -34,7 +34,11 @@ def pack(examples: DataFrame, geometry: Geometry) -> DataFrame:
 
     def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"packed": [packed(as_arrays(batch, geometry))]})
+            arrays = as_arrays(batch, geometry)
+            has_null = any(values.null_count for values in batch.columns)
+            if has_null or not are_usable(arrays["codes"], geometry).all():
+                raise ValueError("An example has a null label, a null number or an unknown level")
+            yield pa.record_batch({"packed": [packed(arrays)]})
 
     return examples.mapInArrow(pack_batches, "packed binary")
 

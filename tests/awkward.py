@@ -20,15 +20,15 @@ LEVELS = {
     "workclass": ["?", None, "Office", "office"],
     "education": ["10", "9", "B", "b"],
     "marital_status": ["Wed", "Wed ", ""],
-    "occupation": ["?", 'it\'s "odd" \\ ${x} %s', "～", "\U0001f600"],
+    "occupation": ["?", 'it\'s "odd" \\ ${x} %s', "\uff5e", "\U0001f600"],
     "relationship": ["Alone"],
-    "race": ["Café", "Café"],
+    "race": ["Caf\u00e9", "Cafe\u0301"],
     "sex": ["F", "M", None],
-    "native_country": ["a--b:c___d", "x" * 700, " Isle"],
+    "native_country": ["a--b:c___d", "x" * 700, "\u00a0Isle"],
 }
 NUMBERS = [0, 0, 1, -3, 17, 40, 40, 99, 2_000_000_000]
 SPELLINGS = ["0", "-0", "0040", "37.5", ".5", "5.", "4.0E+01", "+7", "-1", "1e-3"]
-BAD_NUMBERS = ["?", "", "NaN", "Infinity", "1e999", "４０", "1d", "0x10", "1 2", ".", "1e"]
+BAD_NUMBERS = ["?", "", "NaN", "Infinity", "1e999", "\uff14\uff10", "1d", "0x10", "1 2", ".", "1e"]
 PADDINGS = ["", "", " ", "\t", " \x1f", "\x00\x0c"]
 START = datetime(2025, 1, 30, 23, 30, tzinfo=UTC)
 
@@ -61,7 +61,7 @@ def _line(draw: random.Random) -> str:
     fields = [person[name] or "" for name in (*census.ATTRIBUTE_NAMES, "income")]
     line = ",".join(draw.choice(PADDINGS) + field + draw.choice(PADDINGS) for field in fields)
     line += draw.choice(["", "", ".", "..", ". "])
-    return draw.choice([line] * 20 + ["", " \t", ".", "a..", ",,", " ", line + ",", line * 40])
+    return draw.choice([line] * 20 + ["", " \t", ".", "a..", ",,", "\u00a0", line + ",", line * 40])
 
 
 def _lines(draw: random.Random, count: int) -> list[dict]:
@@ -147,7 +147,7 @@ def _saved_tables(draw: random.Random) -> dict[str, list[dict]]:
 def write_awkward_tables(folder: str) -> None:
     draw = random.Random(5)
     classes = ["Cook", "cook", "Smith", "", None]
-    texts = [None, "", " \n", "a b\tb\r\nB\fa b\x0bc", '"q", \\ ﻿x', "a " * 3000]
+    texts = [None, "", " \n", "a b\tb\r\nB\fa\u00a0b\x0bc", '"q", \\ \ufeffx', "a " * 3000]
     vectors = [None, [], [1.0], [2.0, 0.1, None], [math.nan, 0.1, 3.0, 5.0], [4.0, 0.1, math.inf]]
     tables = {
         "census_records": _records(draw),

@@ -9,11 +9,17 @@ from oddsmith.sources.tables import table_path
 from tests import dense
 from tests.compare import run_sql
 
-# (tp, fn, fp, tn) and the recall, accuracy and precision of four classifiers of census incomes.
+# (tp, fn, fp, tn) and the recall, accuracy and precision of ten classifiers of census incomes.
 KNOWN_RESULTS = {
     (936, 622, 340, 4691): (0.600770, 0.853999, 0.733542),
     (3953, 787, 934, 4097): (0.833966, 0.823867, 0.808881),
+    (4057, 683, 1194, 3837): (0.855907, 0.807901, 0.772615),
+    (3958, 782, 939, 4092): (0.835021, 0.823867, 0.808250),
+    (3955, 785, 938, 4093): (0.834388, 0.823662, 0.808298),
+    (4205, 780, 968, 4063): (0.843531, 0.825479, 0.812875),
     (2310, 1536, 860, 11575): (0.600624, 0.852835, 0.728707),
+    (10846, 1589, 3170, 9265): (0.872216, 0.808645, 0.773830),
+    (10443, 1992, 2499, 9936): (0.839807, 0.819421, 0.806908),
     (10453, 1982, 2493, 9942): (0.840611, 0.820064, 0.807431),
 }
 

@@ -4,6 +4,7 @@ import warnings
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from oddsmith import census
@@ -85,6 +86,13 @@ def test_a_missing_class_is_a_clear_error(rows, monkeypatch, use_newton, kept):
         fits.fit_model(encode(rows.where(kept), LAYOUT, "label"), LAYOUT)
 
 
+@pytest.mark.parametrize("name", ["label", "size", "colour"])
+def test_an_unusable_example_is_a_clear_error(rows, name):
+    spoilt = rows.withColumn(name, F.when(F.col("id") != 5, F.col(name)))
+    with pytest.raises(PythonException, match="null label, a null number or an unknown level"):
+        fits.fit_model(encode(spoilt, LAYOUT, "label"), LAYOUT)
+
+
 def test_a_layout_too_wide_for_a_model_is_refused(rows):
     huge = Layout(FIELDS, LevelDictionary({"colour": 10**5, "shape": 10**5}, {})).crossed()
     with pytest.raises(ValueError, match="a model holds at most"):
