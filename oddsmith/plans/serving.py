@@ -39,7 +39,9 @@ def score_text(
     the model names its own attributes.
     """
     fields = read_descriptor(spark, descriptor)
-    loaded = load_model(spark, model, fields[:-1])
+    # A census model that names no attributes has them in census order, whatever the file's is.
+    is_census = set(fields).issuperset(census.ATTRIBUTES)
+    loaded = load_model(spark, model, census.ATTRIBUTES if is_census else fields[:-1])
     if lacking := set(loaded.layout.attributes).difference(fields):
         raise ValueError(f"The descriptor lacks attributes of the model: {sorted(lacking)}")
     lines = spread(read_lines(spark, data), "line_id").withColumn("_text", F.col("line"))

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from oddsmith import cli
+from oddsmith import census, cli
 from oddsmith.plans import classification, corpus, loading, serving, text_examples
 from oddsmith.sources.delimited import check_lines, valid_rows
 from oddsmith.sources.descriptor import Field, read_descriptor
@@ -114,6 +114,39 @@ def test_unusable_descriptors(spark, files, tmp_path, descriptor, message):
         text_examples.prepare_examples(spark, path, *files[1:], str(tmp_path / "out"))
 
 
+@pytest.mark.parametrize(
+    ("roles", "width"),
+    [([], 0), (["continuous"], 1), (["x", "x"], 8), (["continuous", "x"] * 30, 4065)],
+    ids=["outcome only", "one number", "no number", "sixty fields"],
+)
+def test_descriptors_of_any_shape(spark, tmp_path, roles, width):
+    fields = [f"f{at}: {role}" for at, role in enumerate([*roles, "x"])]
+    descriptor = write(tmp_path, "d", "\n".join(fields))
+    data = write(tmp_path, "data", "\n".join(",".join([value] * len(fields)) for value in "0112"))
+    prepared = text_examples.prepare_examples(spark, descriptor, data, data, str(tmp_path / "a"))
+    entries = len(roles) * (len(roles) + 1) // 2
+    assert {(row.width, len(row.feature_idxs)) for row in prepared.collect()} == {
+        (width, 0),
+        (width, entries),
+    }
+    scored = classification.classify_files(spark, descriptor, data, data, str(tmp_path / "b"), 0.01)
+    assert all(0 < row.probability < 1 for row in scored.collect())
+
+
+def test_a_census_file_scores_alike_in_any_field_order(spark, small_dir, tmp_path):
+    dictionary = census.newest_model(spark, small_dir).layout.dictionary
+    fields = {
+        f"{name}: {'continuous' * number}": str(at + 3) if number else dictionary.level_at(name, 1)
+        for at, (name, number) in enumerate(census.ATTRIBUTES)
+    }
+    results = []
+    for name, order in {"forwards": list(fields), "backwards": list(fields)[::-1]}.items():
+        descriptor = write(tmp_path, f"{name}.desc", "\n".join(order))
+        data = write(tmp_path, f"{name}.csv", ",".join(map(fields.get, order)))
+        results += serving.score_text(spark, small_dir, descriptor, data, f"{data}.out").collect()
+    assert results[0].status == "scored" and results[0][1:] == results[1][1:]
+
+
 def test_a_positive_outcome_that_no_line_has(spark, files, tmp_path):
     with pytest.raises(ValueError, match="No valid line has the income '>50K.'"):
         text_examples.prepare_examples(spark, *files, str(tmp_path), positive=">50K.")
