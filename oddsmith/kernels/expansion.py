@@ -81,6 +81,10 @@ def map_expanded(
 
 
 def weighted_sum(slots: np.ndarray, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each example's sum of weight times value. Equal examples get sums equal to the last bit."""
+    if slots.shape[1] == 1:
+        # NumPy would add up a lone example in another order than it does several.
+        return weighted_sum(slots.repeat(2, axis=1), values.repeat(2, axis=1), weights)[:1]
     taken = weights.take(slots)
     sums = np.einsum("be,be->e", taken, values)
     if (spoilt := np.isnan(sums)).any():

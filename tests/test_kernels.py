@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from oddsmith.kernels.expansion import expand
+from oddsmith.kernels.expansion import expand, weighted_sum
 from oddsmith.kernels.gradient import GradientSearch
 from oddsmith.kernels.loss import batch_moments, batch_terms, deviations, merge_moments
 from oddsmith.kernels.newton import NewtonSearch
@@ -55,6 +55,16 @@ def test_expansion_equals_outer_products(level_counts, seed):
     assert (found == expected).all() and (np.diff(slots, axis=0) > 0).all()
 
 
+@repeatably
+@given(LEVEL_COUNTS, SEEDS, st.integers(1, 9))
+def test_a_margin_does_not_depend_on_the_other_rows_of_its_batch(level_counts, seed, rows):
+    layout, batch, _ = crossed_examples(level_counts, seed, 40)
+    weights = np.random.default_rng(seed).normal(size=layout.width)
+    among_many = weighted_sum(*expand(batch["codes"], layout.geometry), weights)
+    among_few = weighted_sum(*expand(batch["codes"][:rows], layout.geometry), weights)
+    assert list(among_few) == list(among_many[:rows])
+
+
 @repeatably
 @given(LEVEL_COUNTS, SEEDS, st.integers(1, 29))
 def test_moments_do_not_depend_on_how_rows_are_divided(level_counts, seed, cut):
