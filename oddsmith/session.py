@@ -43,3 +43,9 @@ def concurrently(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def storage_memory(spark: SparkSession) -> int:
+    """The bytes that all present executors together can cache."""
+    executors = spark._jsc.sc().statusTracker().getExecutorInfos()
+    return sum(executor.totalOnHeapStorageMemory() for executor in executors)

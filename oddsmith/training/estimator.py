@@ -16,12 +16,13 @@ from oddsmith.model import Model, require_model_width
 from oddsmith.operators.encoding import feature_vector
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.sampling import require_both_classes
-from oddsmith.session import concurrently
+from oddsmith.session import concurrently, storage_memory
 
 MAX_ITERATIONS = 100
 MAX_CONCURRENT_FITS = 6
-# The vector entries, of 12 bytes each, that the cluster is expected to cache for each core.
-CACHED_ENTRIES = 50_000_000
+# Cached vectors may fill this share of the cluster's storage memory, at this many bytes an entry.
+MEMORY_SHARE = 0.5
+ENTRY_BYTES = 12
 # With fewer entries in a partition than this, an iteration is mostly scheduling.
 MIN_ENTRIES = 3_500_000
 
@@ -43,11 +44,12 @@ class EstimatorFits:
             require_both_classes(positives, count - positives, "The training set")
         self.entries = self.totals.rows * len(layout.blocks)
         self.cores = examples.sparkSession.sparkContext.defaultParallelism
+        self.budget = int(MEMORY_SHARE * storage_memory(examples.sparkSession))
 
     @property
     def at_once(self) -> int:
         """How many fits there is room for, as each caches its own scaled vectors. May be 0."""
-        room = self.cores * CACHED_ENTRIES // self.entries
+        room = self.budget // (self.entries * ENTRY_BYTES)
         return min(len(self.penalties), MAX_CONCURRENT_FITS, room)
 
     def run(self, on_fitted: Callable[[str, Model], None]) -> None:

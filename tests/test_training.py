@@ -49,6 +49,7 @@ def test_both_solvers_find_the_same_planted_cross(rows, monkeypatch):
     examples = encode(rows, layout, "label", F.expr("1 + 3 * label * (id % 2) AS copies"))
     by_newton = fits.fit_model(repeat_rows(examples), layout, 0.02)
     monkeypatch.setattr(fits, "suits_newton", lambda *_: False)
+    monkeypatch.delattr(fits, "trainer_for")
     by_spark = fits.fit_model(examples, layout, 0.02)
     assert by_newton.weights.argmax() == layout.cross_blocks[0].first_slot + 1
     assert by_newton.weights == pytest.approx(by_spark.weights, abs=5e-3)
@@ -68,7 +69,7 @@ def test_gradient_passes_take_over_when_vectors_cannot_be_cached(spark, rows, mo
             yield batch
 
     monkeypatch.setattr(fits, "NARROW_WIDTH", 0)
-    monkeypatch.setattr(estimator, "CACHED_ENTRIES", 0)
+    monkeypatch.setattr(estimator, "MEMORY_SHARE", 0)
     monkeypatch.delattr(estimator, "LogisticRegression")
     found = fits.fit_models(examples.mapInArrow(count_rows, examples.schema), layout, wanted)
     # Once to size the fits, and once to fill the cache that all of them share.
