@@ -24,6 +24,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def byte_size(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file. An existing file is an error."""
     system, location = _locate(spark, path)
