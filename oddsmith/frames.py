@@ -54,7 +54,7 @@ def spread(
     return rows.repartition(cores, *key) if splits <= splits_per_core * cores else rows
 
 
-def in_groups(rows: DataFrame, by: str) -> GroupedData:
+def in_groups(rows: DataFrame, *by: str) -> GroupedData:
     """Group rows for work that costs far more than their size suggests, which is why adaptive
     execution must not merge their partitions."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), by).groupBy(by)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by).groupBy(*by)
