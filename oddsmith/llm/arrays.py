@@ -11,6 +11,11 @@ import pyarrow.compute as pc
 
 # Tasks work on this many bytes of text at a time, which bounds their temporary arrays.
 SLICE_BYTES = 1 << 20
+CODE_POINTS = 0x110000
+
+# Tables that give 1 for the bytes that separate words, and 0 for all others.
+ASCII_WHITE_SPACE = bytes(bytes([value]).isspace() for value in range(256))
+ASCII_NON_ALPHANUMERIC = bytes(value < 128 and not chr(value).isalnum() for value in range(256))
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -114,15 +119,23 @@ class Ragged:
         np.cumsum(self.values, out=totals[1:])
         return np.diff(totals[self.bounds])
 
-    def distinct(self) -> Ragged:
-        """Each row's distinct values, ascending."""
+    def sorted(self) -> Ragged:
         ordered = Ragged(self.values.copy(), self.bounds)
         for row in ordered:
             row.sort()
+        return ordered
+
+    def is_first(self) -> np.ndarray:
+        """Whether each value differs from the one before it in its row."""
         fresh = np.ones(len(self.values) + 1, bool)
-        fresh[1:-1] = ordered.values[1:] != ordered.values[:-1]
+        fresh[1:-1] = self.values[1:] != self.values[:-1]
         fresh[self.bounds] = True
-        return ordered.keep(np.flatnonzero(fresh[:-1]))
+        return fresh[:-1]
+
+    def distinct(self) -> Ragged:
+        """Each row's distinct values, ascending."""
+        ordered = self.sorted()
+        return ordered.keep(np.flatnonzero(ordered.is_first()))
 
 
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -134,18 +147,13 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy(), limit)
 
 
-def byte_table(members: bytes) -> bytes:
-    """A table for ``translated`` that gives 1 for ``members`` and 0 for other bytes."""
-    return bytes(value in members for value in range(256))
-
-
 def translated(values: np.ndarray, table: bytes) -> np.ndarray:
     """Look bytes up in a table of 256, without widening them to indexes first."""
     return np.frombuffer(values.tobytes().translate(table), np.uint8)
 
 
 def word_spans(texts: Ragged, separators: bytes) -> tuple[Ragged, np.ndarray]:
-    """The starts, by text, and the ends of the runs between a ``byte_table``'s members."""
+    """The starts, by text, and the ends of the words between ``separators``."""
     outside = translated(texts.values, separators).view(bool)
     edges = np.zeros(len(outside) + 1, bool)
     edges[1:-1] = outside[1:] != outside[:-1]
@@ -155,10 +163,22 @@ def word_spans(texts: Ragged, separators: bytes) -> tuple[Ragged, np.ndarray]:
     return Ragged(starts, np.searchsorted(starts, texts.bounds)), ends
 
 
+def _character_bounds(utf8: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(utf8 & 0xC0 != 0x80, True))
+
+
+def code_points_where(test: Callable[[pa.Array], pa.Array]) -> np.ndarray:
+    """The code points that pass an Arrow test, whose Unicode tables are newer than Python's."""
+    points = np.r_[0:0xD800, 0xE000:CODE_POINTS].astype("<u4")
+    utf8 = np.frombuffer(str(points.data, "utf-32-le").encode(), np.uint8)
+    characters = Ragged(utf8, _character_bounds(utf8)).as_binary().view(pa.large_string())
+    return points[test(characters).to_numpy(zero_copy_only=False)]
+
+
 def code_points(texts: Ragged) -> tuple[Ragged, np.ndarray]:
     """The code points of UTF-8 texts, and the bounds of each among the bytes."""
     points = np.frombuffer(str(texts.values.data, "utf-8").encode("utf-32-le"), "<u4")
-    byte_bounds = np.flatnonzero(np.append(texts.values & 0xC0 != 0x80, True))
+    byte_bounds = _character_bounds(texts.values)
     return Ragged(points, np.searchsorted(byte_bounds, texts.bounds)), byte_bounds
 
 

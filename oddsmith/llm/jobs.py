@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.llm import byte_bpe, licenses, quality, secret_scan
+from oddsmith.llm import byte_bpe, licenses, mixing, quality, secret_scan, token_files
 from oddsmith.llm.columns import text_of
+from oddsmith.llm.jaccard_join import SIMILARITY, jaccard_join
 from oddsmith.llm.token_counts import count_tokens
-from oddsmith.sources.folders import byte_size, output_folder, store
+from oddsmith.llm.toxicity import score_toxicity, train_toxicity
+from oddsmith.sources.folders import byte_size, output_folder, stage, store
 from oddsmith.sources.tables import table_path
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -116,3 +118,60 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("license_score").alias("score"),
         F.to_json("notices").alias("spans"),
     )
+
+
+def token_file_round_trip(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    tokenizer_dir: str | None = None,
+    end_id: int = 1,
+) -> DataFrame:
+    """Write the documents' ids to ``tokens``, and report each as it is read back from there."""
+    folder = f"{output_folder(spark, output, 'token-files')}/tokens"
+    encoder = token_files.LibraryEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+    token_files.write_token_files(read_documents(spark, data_dir), folder, encoder, end_id)
+    return token_files.read_token_files(spark, folder, packed=True).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, similarity: float = SIMILARITY
+) -> DataFrame:
+    """Give each document its group of near duplicates and its number of links."""
+    return jaccard_join(read_documents(spark, data_dir), similarity)
+
+
+def toxicity_scores(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = 0.3,
+    folds: int = 4,
+    held_out_fold: int = 2,
+) -> DataFrame:
+    """Score every document, after learning from the table ``labels`` without one fold of it."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % folds == held_out_fold
+    docs, labels = read_documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "labels"))
+    return score_toxicity(docs, train_toxicity(docs, labels.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+        "n_cues",
+    )
+
+
+def temperature_mix(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_dir: str | None = None,
+    target_entropy: float | None = None,
+    max_epochs: float = mixing.MAX_EPOCHS,
+) -> DataFrame:
+    """List the draws of a mix that has as many tokens as the corpus, from more even sources."""
+    tokenizer = tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir)
+    counted = count_tokens(read_documents(spark, data_dir), tokenizer)
+    sizes = stage(counted.select("doc_id", "source", "n_tokens"), "token-counts")
+    plan = mixing.plan_mix(sizes, target_entropy, max_epochs)
+    return mixing.mix_sources(sizes, plan).withColumn("exponent", F.lit(plan.exponent))

@@ -8,7 +8,6 @@ their surroundings go to the regex library's bounded-error matching.
 
 from __future__ import annotations
 
-import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from oddsmith.llm.arrays import Ragged, bounds_of, byte_table, translated, word_spans
+from oddsmith.llm.arrays import ASCII_NON_ALPHANUMERIC, Ragged, bounds_of, translated, word_spans
 from oddsmith.llm.columns import map_texts, struct_array, with_fields
 
 CHARACTERS_PER_EDIT = 10
@@ -33,9 +32,6 @@ SPAN_TYPE = (
     "array<struct<label:string,phrase:string,start:bigint,end:bigint,word:bigint,edits:int>>"
 )
 
-_ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
-_SEPARATORS = byte_table(bytes(set(range(128)) - set(_ALPHANUMERIC)))
-
 
 class Notice(NamedTuple):
     """A ``phrase`` that names a license. By default it allows one edit for ten characters."""
@@ -87,12 +83,13 @@ class _Words:
 
     def __init__(self, texts: pa.Array):
         self.source = Ragged.of_bytes(pc.ascii_lower(texts))
-        self.starts, self.ends = word_spans(self.source, _SEPARATORS)
+        self.starts, self.ends = word_spans(self.source, ASCII_NON_ALPHANUMERIC)
         self.places = bounds_of(self.ends - self.starts.values + 1) + 1
         in_word = np.ones(self.places[-1], bool)
         in_word[self.places - 1] = False
         line = np.full(len(in_word), ord(" "), np.uint8)
-        line[in_word] = self.source.values[translated(self.source.values, _SEPARATORS) == 0]
+        separators = translated(self.source.values, ASCII_NON_ALPHANUMERIC)
+        line[in_word] = self.source.values[separators == 0]
         # Latin-1 keeps one character for each byte.
         self.line = str(line.data, "latin-1")
         self.text_places = self.places[self.starts.bounds]

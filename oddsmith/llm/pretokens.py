@@ -14,10 +14,9 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 
-from oddsmith.llm.arrays import Ragged, code_points
+from oddsmith.llm.arrays import CODE_POINTS, Ragged, code_points, code_points_where
 
 # Classes of code points. The last five are those that spell contractions.
 MARK, LETTER, NUMBER, BLANK, OTHER_WHITE, APOSTROPHE, STMD, RV, E, L = CLASSES = range(10)
@@ -64,12 +63,9 @@ def _starts_piece(before: int, state: int, after: int) -> bool:
 
 
 def _classes() -> np.ndarray:
-    """The class of every code point. Arrow's Unicode tables are newer than Python's."""
-    points = np.r_[0:0xD800, 0xE000:0x110000]
-    characters = pa.array(map(chr, points.tolist()), pa.string(), size=len(points))
-    classes = np.full(0x110000, MARK, np.uint8)
-    for kind, test in ((LETTER, pc.utf8_is_alpha), (NUMBER, pc.utf8_is_numeric)):
-        classes[points[test(characters).to_numpy(zero_copy_only=False)]] = kind
+    classes = np.full(CODE_POINTS, MARK, np.uint8)
+    classes[code_points_where(pc.utf8_is_alpha)] = LETTER
+    classes[code_points_where(pc.utf8_is_numeric)] = NUMBER
     classes[list(WHITE_SPACE)] = OTHER_WHITE
     for kind, spelled in _SPELLED.items():
         classes[list(spelled.encode())] = kind
