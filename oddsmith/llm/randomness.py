@@ -22,6 +22,8 @@ ALPHABET = string.ascii_letters + string.digits + "+/_-"
 CHARACTERS = "[A-Za-z0-9+/_-]"
 # A character's own frequency counts as this many observations after any other.
 SMOOTHING = 8.0
+# No single step counts for more than this many nats, however rare it was among the samples.
+STRONGEST_STEP = 4.5
 GENERATED_SAMPLES = 4000
 WORDS_PER_SAMPLED_DOCUMENT = 40
 
@@ -90,9 +92,12 @@ def train_randomness(samples: DataFrame) -> RandomnessModel:
     if not all(counts.values()):
         raise ValueError("Training needs both random and ordinary samples")
     random, ordinary = _log_chances(counts[True]), _log_chances(counts[False])
-    return RandomnessModel(
-        [round(random.get(step, 0.0) - ordinary.get(step, 0.0), 3) for step in range(128 * 128)]
-    )
+    ratios = [0.0] * (128 * 128)
+    for step in random:
+        # A repeated character is the mark of a filler, so it never speaks for randomness.
+        highest = 0.0 if step // 128 == step % 128 else STRONGEST_STEP
+        ratios[step] = round(min(max(random[step] - ordinary[step], -STRONGEST_STEP), highest), 3)
+    return RandomnessModel(ratios)
 
 
 def _identifiers(first: Column, second: Column) -> Column:
