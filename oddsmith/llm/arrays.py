@@ -229,7 +229,7 @@ class Memo:
 
     _ENTRY_BYTES = 130
 
-    def __init__(self, compute: Callable[[pa.Array], Ragged], dtype: type, capacity: int = 1 << 27):
+    def __init__(self, compute: Callable[[pa.Array], Ragged], dtype: type, capacity: int = 1 << 26):
         self._compute, self._dtype, self._room = compute, dtype, capacity
         self._known: dict[bytes, bytes] = {}
 

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from oddsmith.functions.literals import column
 from oddsmith.llm.arrays import text_slices
 
+# Spark's own limit of 64 MB is held several times over, by the JVM and by each worker of a task.
+_BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def text_of(name: str) -> Column:
     """A text column with null read as empty, and any broken UTF-8 as U+FFFD."""
@@ -57,7 +60,11 @@ class _Unpacked:
 
 
 def share(spark: SparkSession, value: Any) -> Broadcast:
-    """Send an object of bounded size to each Python worker once. Its caches outlive a task."""
+    """Send an object of bounded size to each Python worker once. Its caches outlive a task.
+
+    To leave room for them, the session's Arrow batches get a limit, unless it has chosen one.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, None) or BATCH_BYTES)
     return spark.sparkContext.broadcast(_Unpacked(value))
 
 
