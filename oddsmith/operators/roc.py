@@ -5,13 +5,15 @@ Equal scores are counted together before anything is sorted, and no group is sor
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmith.functions.confusion import balanced_accuracy, tally
 from oddsmith.functions.numbers import is_finite
+from oddsmith.kernels.ranking import pairs_within_runs
 from oddsmith.operators.ordering import running_totals
 from oddsmith.sources.folders import stage
 
@@ -41,26 +43,23 @@ def roc_area(
     counting half; null without both classes. ``more`` are counts to take in the same scan.
     """
     counts = _score_counts(scored, by, copies, more)
-    totals = [F.sum(name).alias(name) for name in counts.columns if name not in (*by, "score")]
+    summed = [name for name in counts.columns if name not in (*by, "score")]
 
-    def negatives_below(order: str, *within: str) -> Column:
-        rising = Window.partitionBy(*within).orderBy(order)
-        lower = rising.rowsBetween(Window.unboundedPreceding, -1)
-        return F.zeroifnull(F.sum("negatives").over(lower)).cast("double")
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pairs_within_runs(batch, by, summed) for batch in batches)
 
-    # Pairs are counted inside each range of scores first, and then between whole ranges.
-    ranges = (
+    # Pairs are counted inside each sorted run of scores where it lies, and then between whole runs.
+    runs = (
         counts.repartitionByRange(*by, "score")
-        .withColumn("_range", F.spark_partition_id())
-        .withColumn("_below", negatives_below("score", *by, "_range"))
-        .groupBy(*by, "_range")
-        .agg(F.expr("sum(positives * (_below + negatives / 2)) AS _wins"), *totals)
+        .sortWithinPartitions(*by, "score")
+        .mapInArrow(count_pairs, f"{counts.schema.toNullable().toDDL()}, _wins double")
     )
+    lower = Window.partitionBy(*by).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     auc = "try_divide(sum(_wins + positives * _below), double(sum(positives)) * sum(negatives))"
     return (
-        ranges.withColumn("_below", negatives_below("_range", *by))
+        runs.withColumn("_below", F.zeroifnull(F.sum("negatives").over(lower)).cast("double"))
         .groupBy(*by)
-        .agg(*totals, F.expr(auc).alias("auc"))
+        .agg(*(F.sum(name).alias(name) for name in summed), F.expr(auc).alias("auc"))
     )
 
 

@@ -40,6 +40,12 @@ def test_ranking_needs_no_single_task_and_no_product(spark, medium_dir, plan_of,
     assert not any(step in plan for step in ("SinglePartition", "NestedLoop", "Cartesian"))
 
 
+def test_the_exact_area_moves_the_scores_twice(spark, small_dir, plan_of):
+    tree = plan_of(evaluation.area_under_roc(spark, small_dir)).split("\n\n")[0]
+    of_runs, of_scores = tree.split("MapInArrow")
+    assert (of_scores.count("Exchange"), of_runs.count("Exchange")) == (2, 1)
+
+
 def test_a_line_is_split_once_even_when_filtered(spark, small_dir, plan_of):
     assert plan_of(loading.cast_continuous(spark, small_dir)).count("split(") == 1
 
