@@ -42,6 +42,13 @@ def _plain_names(spark: SparkSession, layout: Layout) -> DataFrame:
     return indicators.unionByName(frame_of_rows(spark, numbers, "slot bigint, name string"))
 
 
+def _longest_name(layout: Layout) -> int | None:
+    """A bound on a feature name's bytes: a cross has two columns, four levels and some marks."""
+    level = layout.dictionary.longest
+    column = max((len(field.name.encode()) for field in layout.attributes), default=0)
+    return None if level is None else 2 * column + 4 * level + 16
+
+
 def with_feature_names(rows: DataFrame, layout: Layout) -> DataFrame:
     """Put ``feature`` after each ``feature_idx``, by tracing it back to one or two plain slots."""
     plain = layout.plain_blocks
@@ -68,7 +75,8 @@ def with_feature_names(rows: DataFrame, layout: Layout) -> DataFrame:
     names = _plain_names(rows.sparkSession, layout)
     plain_width = sum(block.width for block in plain)
     for side in ("_left", "_right"):
-        traced = lookup(traced, names.toDF(side, f"{side}_name"), [side], plain_width)
+        named = names.toDF(side, f"{side}_name")
+        traced = lookup(traced, named, [side], plain_width, text_bytes=_longest_name(layout))
     spelt = F.concat_ws(CROSS_SEPARATOR, "_left_name", "_right_name")
     feature = F.when(F.col("feature_idx") == INTERCEPT_IDX, INTERCEPT_NAME).otherwise(spelt)
     return _select_named(traced, rows.columns, feature)
@@ -83,5 +91,5 @@ def feature_catalog(spark: SparkSession, layout: Layout) -> DataFrame:
 def look_up_feature_names(rows: DataFrame, layout: Layout) -> DataFrame:
     """Like ``with_feature_names`` for rows that far outnumber the slots: each is spelt once."""
     catalog = feature_catalog(rows.sparkSession, layout)
-    joined = lookup(rows, catalog, ["feature_idx"], layout.width)
+    joined = lookup(rows, catalog, ["feature_idx"], layout.width, text_bytes=_longest_name(layout))
     return _select_named(joined, rows.columns, F.col("feature"))

@@ -2,24 +2,59 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
+from oddsmith.functions.literals import column
 from oddsmith.operators.sketches import estimate_frequent
 from oddsmith.session import shuffle_partitions
 
 BROADCAST_ROWS = 200_000
-# A key is hot with this share of all rows, which bounds the number of hot keys, and this many.
-HOT_SHARE = 0.001
+BROADCAST_BYTES = 32 << 20
+# A key is hot with this part of an average partition's rows, and at least this many. The sketch
+# cannot find smaller shares than the last figure, which is reached at 16,000 partitions.
+HOT_PARTITION_SHARE = 0.25
 MIN_HOT_ROWS = 10_000
+FINEST_SHARE = 1.5e-5
+# A stream's hot keys cannot be known ahead, so all its keys are dealt out this many ways.
+STREAM_SALTS = 32
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[Column | str]) -> list[int]:
-    """The hashes of the keys that hold too many rows for one task, from a fixed-size sketch."""
-    frequent = estimate_frequent(rows.select(F.xxhash64(*keys).alias("hash")), "hash", HOT_SHARE)
-    return [row.hash for row in frequent.collect() if row.estimate >= MIN_HOT_ROWS]
+def hot_key_salts(rows: DataFrame, keys: Sequence[Column | str]) -> dict[int, int]:
+    """For the hash of each key that is too much for one task, a power of two to divide it by."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    share = max(HOT_PARTITION_SHARE / partitions, FINEST_SHARE)
+    frequent = estimate_frequent(rows.select(F.xxhash64(*keys).alias("hash")), "hash", share)
+    return {
+        row.hash: 1 << math.ceil(8 * partitions * row.estimate / row.total).bit_length()
+        for row in frequent.collect()
+        if row.estimate >= MIN_HOT_ROWS
+    }
+
+
+def _salts(rows: DataFrame, keys: Sequence[Column]) -> Column | None:
+    """Into how many parts each key is divided, unless that is one for all of them."""
+    if rows.isStreaming:
+        return F.lit(min(STREAM_SALTS, 4 * shuffle_partitions(rows.sparkSession)))
+    alike = defaultdict(list)
+    for key_hash, salts in hot_key_salts(rows, keys).items():
+        alike[salts].append(key_hash)
+    cases = [F.when(F.xxhash64(*keys).isin(hashes), salts) for salts, hashes in alike.items()]
+    return F.coalesce(*cases, F.lit(1)) if cases else None
+
+
+def _byte_size(table: DataFrame, rows: int, text_bytes: int | None) -> int:
+    fixed = (BooleanType, NumericType)
+    texts = [column(field.name) for field in table.schema if not isinstance(field.dataType, fixed)]
+    size = rows * (8 * len(table.columns) + (text_bytes or 0))
+    if rows and texts and text_bytes is None:
+        size += table.agg(F.sum(F.octet_length(F.struct(*texts).cast("string")))).first()[0] or 0
+    return size
 
 
 def lookup(
@@ -28,27 +63,27 @@ def lookup(
     keys: Sequence[str],
     table_rows: int | None = None,
     like: DataFrame | None = None,
+    text_bytes: int | None = None,
 ) -> DataFrame:
     """Left-join a narrow table onto rows. The result is that of a plain left join.
 
-    A table that is known to be small, by ``table_rows``, is broadcast. Otherwise both sides are
-    shuffled, and the rows of each hot key, null included, are dealt out over all
-    partitions. Hot keys are looked for in the rows, or in cheaper ones that they are ``like``.
+    A table of few ``table_rows`` and few bytes is broadcast; its texts are measured unless a row is
+    known to have at most ``text_bytes``. Otherwise both sides are shuffled, and the rows of each hot
+    key, null included, are dealt out. Hot keys are looked for in the rows, or in cheaper ones that
+    they are ``like``.
     """
     keys = list(keys)
-    if table_rows is not None and table_rows <= BROADCAST_ROWS:
+    is_short = table_rows is not None and table_rows <= BROADCAST_ROWS
+    if is_short and _byte_size(table, table_rows, text_bytes) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), keys, "left")
-    if rows.isStreaming:
-        return rows.join(table, keys, "left")
     # Both sides must hash a key in the type in which the join compares it.
-    compared = rows.select(keys).union(table.select(keys)).schema
+    own_types = [F.lit(None).cast(field.dataType) for field in rows.select(keys).schema]
+    compared = table.select(keys).union(table.select(own_types)).schema
     typed_keys = [F.col(key.name).cast(key.dataType) for key in compared]
-    hot = hot_key_hashes(rows if like is None else like, typed_keys)
-    if not hot:
+    salts = _salts(rows if like is None else like, typed_keys)
+    if salts is None:
         return rows.join(table, keys, "left")
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    spread = F.when(F.xxhash64(*typed_keys).isin(hot), salts).otherwise(1)
     # The partition tells copies apart. Unlike a random number, it stays when a task is run again.
-    salted = rows.withColumn("_salt", F.pmod(F.hash("*", F.spark_partition_id()), spread))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash("*", F.spark_partition_id()), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")

@@ -118,6 +118,13 @@ class LevelDictionary:
         leading = stored.where(F.col("level_idx") < INLINE_LEVELS).collect()
         return cls(sizes, _sorted_by_column(leading, columns), stored)
 
+    @property
+    def longest(self) -> int | None:
+        """The bytes of the longest level, if all levels are at hand."""
+        if self.stored is not None:
+            return None
+        return max((len(each.encode()) for own in self.leading.values() for each in own), default=0)
+
     def level_at(self, name: str, level_idx: int) -> str | None:
         """One of a column's first levels, or ``None`` if it has no such level."""
         return self.leading[name][level_idx] if level_idx < self.sizes[name] else None
@@ -148,5 +155,6 @@ class LevelDictionary:
         found = f"_level_idx{list(self.sizes).index(name)}"
         entries = self.table(rows.sparkSession).where(F.col("col_name") == name)
         entries = entries.select(F.col("level").alias("_level"), F.col("level_idx").alias(found))
-        joined = lookup(rows.withColumn("_level", level), entries, ["_level"], self.sizes[name])
+        rows = rows.withColumn("_level", level)
+        joined = lookup(rows, entries, ["_level"], self.sizes[name], text_bytes=self.longest)
         return joined.drop("_level"), F.coalesce(found, F.lit(-1))

@@ -28,7 +28,8 @@ def range_of(rows: DataFrame, order: Column, size: int) -> Column:
     keys = rows.select(order.alias("key"))
     cuts, count = "[]", 0
     if size > MIN_TASK_ROWS:
-        ranges = min(RANGES_PER_TASK * size / MIN_TASK_ROWS, MAX_RANGES)
+        tasks = min(size / MIN_TASK_ROWS, shuffle_partitions(rows.sparkSession))
+        ranges = min(RANGES_PER_TASK * tasks, MAX_RANGES)
         sample = keys.sample(min(1.0, SAMPLES_PER_RANGE * ranges / size), seed=0)
         spaced = F.filter(
             F.sort_array(F.collect_list("key")), lambda _, at: (at + 1) % SAMPLES_PER_RANGE == 0

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from oddsmith.operators import joins, levels, ordering
 from oddsmith.plans import features, features_sql, inspection, inspection_sql, serving, serving_sql
 from oddsmith.sources import folders
+from oddsmith.streaming.sinks import append_to_table
 from tests.compare import assert_matches_sql
 
 
@@ -46,7 +47,7 @@ def test_numbering_no_rows(skewed):
 
 def test_a_salted_lookup_equals_a_plain_join_and_spreads_hot_keys(unmerged, skewed):
     table = unmerged.range(5, 900).selectExpr("int(id) AS key", "id * 2 AS twice")
-    assert len(joins.hot_key_hashes(skewed, ["key"])) == 2
+    assert len(joins.hot_key_salts(skewed, ["key"])) == 2
     found = joins.lookup(skewed, table, ["key"])
     assert same_rows(found, skewed.join(table, "key", "left"))
     tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("twice")).collect()
@@ -60,6 +61,33 @@ def test_a_salted_lookup_spreads_copies_of_one_row(unmerged):
     assert sum(task[1] for task in tasks) == 40_000 and max(task[1] for task in tasks) < 15_000
 
 
+def test_more_partitions_make_smaller_keys_hot(unmerged, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 10)
+    session = unmerged.newSession()
+    rows = session.range(100_000).selectExpr("IF(id < 50, 0, id) AS key")
+    assert joins.hot_key_salts(rows, ["key"]) == {}
+    session.conf.set("spark.sql.shuffle.partitions", 600)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 8)
+    assert list(joins.hot_key_salts(rows, ["key"]).values()) == [4]
+
+
+@pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (1000, False)])
+def test_few_rows_of_long_texts_are_not_broadcast(unmerged, monkeypatch, capsys, length, is_broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 50_000)
+    table = unmerged.range(100).selectExpr("id", f"repeat('x', {length}) AS name")
+    joins.lookup(unmerged.range(5), table, ["id"], 100).explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+
+
+def test_a_stream_spreads_its_hot_key_too(unmerged, tmp_path):
+    unmerged.range(4000).selectExpr("id", "0L AS key").write.parquet(f"{tmp_path}/in")
+    stream = unmerged.readStream.schema("id long, key long").parquet(f"{tmp_path}/in")
+    found = joins.lookup(stream, unmerged.range(9).selectExpr("id AS key", "id AS value"), ["key"])
+    stored = append_to_table(found.withColumn("task", F.spark_partition_id()), str(tmp_path), "out", None)
+    tasks = [count for _, count in stored.groupBy("task").agg(F.count("value")).collect()]
+    assert sum(tasks) == 4000 and max(tasks) < 1500
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
