@@ -14,7 +14,7 @@ from oddsmith.operators.joins import lookup
 from oddsmith.operators.levels import stack_levels
 from oddsmith.operators.scoring import score
 from oddsmith.session import concurrently
-from oddsmith.sources.delimited import REJECTION, check_lines
+from oddsmith.sources.delimited import check_lines, rejection_of
 from oddsmith.sources.descriptor import read_descriptor
 from oddsmith.sources.folders import output_folder, store
 from oddsmith.sources.keyed_table import KeyedTable
@@ -45,7 +45,8 @@ def score_text(
     if lacking := set(loaded.layout.attributes).difference(fields):
         raise ValueError(f"The descriptor lacks attributes of the model: {sorted(lacking)}")
     lines = spread(read_lines(spark, data), "line_id").withColumn("_text", F.col("line"))
-    scored = score(check_lines(lines, fields), loaded, "line_id", "_text", f"{REJECTION}.reason")
+    checked = check_lines(lines, fields)
+    scored = score(checked, loaded, "line_id", "_text", rejection_of(checked).reason.alias("reason"))
     verdicts = scored.selectExpr(
         "line_id",
         "IF(reason IS NULL, status, 'invalid_line') AS status",

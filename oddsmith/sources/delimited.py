@@ -13,8 +13,16 @@ from oddsmith.functions.text import decimal_value, raw_fields, trimmed
 from oddsmith.sources.descriptor import Field
 from oddsmith.sources.folders import store
 
-SHELF = "shelf"
-REJECTION = "rejection"
+
+def _free_name(name: str, fields: Sequence[Field]) -> str:
+    """A name for a column of ours, with underscores added until no field has it."""
+    while name in (field.name.lower() for field in fields):
+        name += "_"
+    return name
+
+
+def rejection_of(checked: DataFrame) -> Column:
+    return F.col(checked.columns[-1])
 
 
 def _require_distinct(names: Sequence[str]) -> None:
@@ -24,14 +32,14 @@ def _require_distinct(names: Sequence[str]) -> None:
 
 
 def check_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Replace ``line`` by one typed column for each field, and a ``rejection``.
+    """Replace ``line`` by one typed column for each field, and lastly a ``rejection``.
 
     The rejection is null for a valid line. Otherwise it holds the unchanged ``line``, its
     ``field_count`` and a ``reason``: ``field_count``, or ``bad_number`` together with the first
     ``bad_column`` and its ``bad_value``. The typed columns of a rejected line mean nothing.
     """
     kept = [name for name in lines.columns if name != "line"]
-    _require_distinct([*kept, SHELF, REJECTION, *(field.name for field in fields)])
+    _require_distinct([*kept, *(field.name for field in fields)])
 
     def text_at(position: int | Column) -> Column:
         return trimmed(F.get("_fields", position))
@@ -56,33 +64,37 @@ def check_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
         (F.col(numbers[at]) if field.continuous else text_at(at)).alias(field.name)
         for at, field in enumerate(fields)
     ]
-    return examined.select(
-        *kept, *typed, F.when(~whole | flaw.isNotNull(), rejection).alias(REJECTION)
-    )
+    rejected = F.when(~whole | flaw.isNotNull(), rejection)
+    return examined.select(*kept, *typed, rejected.alias(_free_name("rejection", fields)))
 
 
 def shelve(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Checked lines with the ``shelf`` they belong on: ``typed`` or ``quarantine``."""
-    shelf = F.when(F.col(REJECTION).isNull(), "typed").otherwise("quarantine")
-    return check_lines(lines, fields).withColumn(SHELF, shelf)
+    """Checked lines and lastly the ``shelf`` they belong on: ``typed`` or ``quarantine``."""
+    checked = check_lines(lines, fields)
+    shelf = F.when(rejection_of(checked).isNull(), "typed").otherwise("quarantine")
+    return checked.withColumn(_free_name("shelf", fields), shelf)
 
 
 def typed_rows(shelved: DataFrame) -> DataFrame:
-    return shelved.where(F.col(SHELF) == "typed").drop(SHELF, REJECTION)
+    *_, rejection, shelf = shelved.columns
+    return shelved.where(F.col(shelf) == "typed").drop(shelf, rejection)
 
 
 def valid_rows(checked: DataFrame, strict: bool = False) -> DataFrame:
     """The typed rows of the valid lines. With ``strict``, an invalid line fails the job."""
-    invalid = f"raise_error('Invalid line: ' || to_json({REJECTION}))" if strict else "FALSE"
-    is_valid = F.expr(f"IF({REJECTION} IS NULL, TRUE, {invalid})")
-    return where_computed(checked, is_valid).drop(REJECTION)
+    rejection = checked.columns[-1]
+    invalid = f"raise_error('Invalid line: ' || to_json({rejection}))" if strict else "FALSE"
+    is_valid = F.expr(f"IF({rejection} IS NULL, TRUE, {invalid})")
+    return where_computed(checked, is_valid).drop(rejection)
 
 
 def rejected_lines(checked: DataFrame, *keys: str) -> DataFrame:
     """The invalid lines: their ``keys`` and the parts of their rejection."""
-    return where_computed(checked, F.col(REJECTION).isNotNull()).select(*keys, f"{REJECTION}.*")
+    rejected = where_computed(checked, rejection_of(checked).isNotNull())
+    return rejected.select(*keys, f"{checked.columns[-1]}.*")
 
 
 def load_lines(lines: DataFrame, fields: Sequence[Field], path: str) -> DataFrame:
     """Parse lines once into ``shelf=typed`` and ``shelf=quarantine``, and return the typed rows."""
-    return typed_rows(store(shelve(lines, fields), path, SHELF))
+    shelved = shelve(lines, fields)
+    return typed_rows(store(shelved, path, shelved.columns[-1]))

@@ -3,7 +3,7 @@
 Each job processes the files that its table has gained since the last run with the same ``output``,
 and returns the stored result. With ``every``, such as ``1 minute``, it keeps running instead.
 There are no watermarks, because a row counts however late it comes; state therefore grows with the
-distinct keys, and belongs in RocksDB, which ``session.build_session`` selects.
+distinct keys, and is kept in RocksDB unless the session has chosen another store.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from oddsmith.operators.levels import LevelDictionary, number_levels, stack_leve
 from oddsmith.operators.metrics import confusion_metrics, decided
 from oddsmith.operators.scoring import score_encoded
 from oddsmith.operators.words import TEXT_SPLITS_PER_CORE, count_words
-from oddsmith.sources.delimited import SHELF, shelve, typed_rows
+from oddsmith.sources.delimited import shelve, typed_rows
 from oddsmith.sources.descriptor import read_descriptor
 from oddsmith.sources.folders import output_folder, settle
 from oddsmith.sources.lines import non_blank
@@ -42,7 +42,7 @@ def stream_load_lines(
     present = read_table(spark, data_dir, "train_lines")
     shelved = shelve(spread(lines, "line_id", like=present), fields)
     output = output_folder(spark, output, "stream-lines")
-    return typed_rows(append_to_table(shelved, output, "lines", every, SHELF))
+    return typed_rows(append_to_table(shelved, output, "lines", every, shelved.columns[-1]))
 
 
 def stream_predict(
@@ -124,7 +124,7 @@ def learn_from_stream(
         else:
             models.save_arrays(step, **learn_batch(latest(), batch, layout)._asdict())
 
-    run(examples.writeStream.foreachBatch(learn), output, every)
+    run(examples.sparkSession, examples.writeStream.foreachBatch(learn), output, every)
     return latest()
 
 

@@ -4,17 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from oddsmith.session import defaults
 from oddsmith.sources.keyed_table import KeyedTable
 
+# Streams remember every key they have seen, so their state must be able to leave the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def run(writer: DataStreamWriter, output: str, every: str | None) -> None:
-    """Process what has arrived and return; or, given an interval such as ``1 minute``, run on."""
+
+def run(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> None:
+    """Process what has arrived and return; or, given an interval such as ``1 minute``, run on.
+
+    State is kept in RocksDB, unless the session has chosen a store.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
+    with defaults(spark, STATE_SETTINGS):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -27,7 +41,7 @@ def append_to_table(
     """Append a stream to a Parquet table, exactly once by the sink's own log, and return it."""
     path = f"{output}/{name}"
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-    run(writer, output, every)
+    run(rows.sparkSession, writer, output, every)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -43,5 +57,6 @@ def keep_current(
         stamped = changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
         table.merge(str(batch_id), stamped, keys_repeat=False)
 
-    run(totals.writeStream.outputMode("update").foreachBatch(merge), output, every)
+    writer = totals.writeStream.outputMode("update").foreachBatch(merge)
+    run(totals.sparkSession, writer, output, every)
     return table.read().drop("batch_id")

@@ -11,7 +11,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from oddsmith.plans import corpus_sql, serving, serving_sql
-from oddsmith.session import SETTINGS
 from oddsmith.sources.keyed_table import KeyedTable
 from oddsmith.sources.steps import StepLog
 from oddsmith.sources.tables import SCHEMAS, table_path
@@ -57,14 +56,16 @@ def test_restarts_neither_lose_nor_repeat_rows(spark, awkward_dir, tmp_path, job
         if piece == 1:
             forget_last_commit(tmp_path / "out")
     assert_matches_sql(result, sql, awkward_dir)
+    # Only RocksDB writes change logs.
+    assert any(tmp_path.rglob("*.changelog")) == (job is not jobs.stream_load_lines)
 
 
-def test_a_stream_runs_with_the_recommended_settings(spark, awkward_dir):
+def test_a_session_keeps_the_state_store_that_it_chose(spark, awkward_dir, tmp_path):
     session = spark.newSession()
-    for key, value in SETTINGS.items():
-        session.conf.set(key, value)
-    result = jobs.stream_levels(session, awkward_dir)
-    assert_matches_sql(result, jobs_sql.SUBMITTED_LEVELS, awkward_dir)
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", on_heap)
+    jobs.stream_daily_metrics(session, awkward_dir, str(tmp_path))
+    assert any(tmp_path.rglob("*.delta")) and not any(tmp_path.rglob("*.changelog"))
 
 
 def test_a_learning_stream_applies_each_submission_once(spark, medium_dir, tmp_path):
