@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -48,20 +49,20 @@ def _is_job(function: Callable) -> bool:
     return takes_session and signature.return_annotation == "DataFrame"
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``JOB_MODULES`` from a session to a DataFrame, by command name."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of some modules from a session to a DataFrame, by command name."""
     return {
         name.replace("_", "-"): function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and name[0] != "_" and _is_job(function)
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="oddsmith", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.split("\n")[0], description=about)
         command.set_defaults(job=job)
@@ -71,6 +72,9 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(option, required=default is not None)
             elif default is False:
                 command.add_argument(option, action="store_true")
+            elif isinstance(default, tuple):
+                help_text, kind = f"default: {' '.join(map(str, default))}", type(default[0])
+                command.add_argument(option, type=kind, nargs="*", default=default, help=help_text)
             else:
                 help_text = f"default: {default}"
                 command.add_argument(option, type=type(default), default=default, help=help_text)
@@ -78,8 +82,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
     result = job(build_session(f"oddsmith {job.__name__}"), **options)
     if result_path:

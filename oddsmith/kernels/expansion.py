@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +10,8 @@ import pyarrow as pa
 
 # Rows are expanded in chunks of about this many entries, which stay in the processor's cache.
 CHUNK_ENTRIES = 40_000
+# At this scale the product of any two finite doubles is finite, and that of two ones is not yet 0.
+SMALL_UNIT = 2.0**-520
 
 
 class Geometry(NamedTuple):
@@ -22,6 +24,10 @@ class Geometry(NamedTuple):
     first_slot: np.ndarray
     width: int
 
+    def only(self, blocks: np.ndarray) -> Geometry:
+        """The same slots, for a choice of the blocks."""
+        return Geometry(self.continuous, *(by_block[blocks] for by_block in self[1:5]), self.width)
+
     def chunks(self, rows: int) -> list[slice]:
         # Sums by slot cost the whole width for every chunk, so a wide layout takes larger ones.
         step = max(CHUNK_ENTRIES, self.width) // max(len(self.left), 1)
@@ -45,8 +51,8 @@ def are_usable(codes: np.ndarray, geometry: Geometry) -> np.ndarray:
     return (codes >= np.where(geometry.continuous, -np.inf, 0)).all(axis=1)
 
 
-def expand(codes: np.ndarray, geometry: Geometry) -> tuple[np.ndarray, np.ndarray]:
-    """Slots and values, each shaped (blocks, examples).
+def expand(codes: np.ndarray, geometry: Geometry, unit: float = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Slots and values, each shaped (blocks, examples). Both factors of a value are times ``unit``.
 
     A block that a baseline level or a zero silences has the value 0 and any slot of its own.
     """
@@ -55,7 +61,7 @@ def expand(codes: np.ndarray, geometry: Geometry) -> tuple[np.ndarray, np.ndarra
     positions = np.zeros(factors.shape, dtype=np.int64)
     positions[categories] = np.maximum(factors[categories] - 1, 0)
     factors[categories] = factors[categories] > 0
-    factors = np.ascontiguousarray(factors)
+    factors = np.multiply(factors, unit, order="C")
 
     slots = positions[geometry.left]
     slots *= geometry.stride[:, None]
@@ -66,16 +72,15 @@ def expand(codes: np.ndarray, geometry: Geometry) -> tuple[np.ndarray, np.ndarra
     return slots, values
 
 
-def map_expanded(
-    codes: pa.Array, geometry: Geometry, convert: Callable[[np.ndarray, np.ndarray], pa.Array]
+def map_codes(
+    codes: pa.Array, geometry: Geometry, convert: Callable[[np.ndarray], pa.Array]
 ) -> pa.Array:
-    """Apply ``convert(slots, values)`` to an Arrow column of codes, chunk by chunk.
+    """Apply ``convert`` to an Arrow column of codes, a few rows of its matrix at a time.
 
     The result is null for a row with a null number or an unknown level.
     """
     matrix = code_matrix(codes, geometry)
-    chunks = geometry.chunks(len(matrix))
-    results = pa.concat_arrays([convert(*expand(matrix[chunk], geometry)) for chunk in chunks])
+    results = pa.concat_arrays([convert(matrix[chunk]) for chunk in geometry.chunks(len(matrix))])
     usable = are_usable(matrix, geometry)
     return results if usable.all() else results.take(pa.array(np.arange(len(usable)), mask=~usable))
 
@@ -94,6 +99,25 @@ def weighted_sum(slots: np.ndarray, values: np.ndarray, weights: np.ndarray) ->
     return sums
 
 
+def margins_of(
+    codes: np.ndarray, geometry: Geometry, models: Sequence[tuple[np.ndarray, float]]
+) -> np.ndarray:
+    """The margins, shaped (models, examples), that pairs of weights and an intercept give.
+
+    An example whose crosses overflow is summed again at a smaller scale, where they keep their sizes.
+    """
+    margins = np.empty((len(models), len(codes)))
+    with np.errstate(over="ignore", invalid="ignore"):
+        expanded = expand(codes, geometry)
+        for margin, (weights, intercept) in zip(margins, models):
+            sums = weighted_sum(*expanded, weights)
+            if len(spoilt := np.flatnonzero(~np.isfinite(sums))):
+                small = weighted_sum(*expand(codes[spoilt], geometry, SMALL_UNIT), weights)
+                sums[spoilt] = np.nan_to_num(small / SMALL_UNIT / SMALL_UNIT)
+            margin[:] = sums + intercept
+    return margins
+
+
 def as_rows(matrix: np.ndarray) -> pa.ListArray:
     """One list for each row of a matrix."""
     offsets = pa.array(np.arange(len(matrix) + 1) * matrix.shape[1], pa.int32())

@@ -6,7 +6,7 @@ import numpy as np
 
 from oddsmith.kernels.expansion import Geometry
 from oddsmith.kernels.loss import Batch, batch_moments, batch_terms
-from oddsmith.kernels.newton import NewtonSearch
+from oddsmith.kernels.search import TO_MINIMUM, Search, Stop
 
 
 def sparse_fit(objective: float, weights: np.ndarray, intercept: float) -> tuple:
@@ -15,8 +15,8 @@ def sparse_fit(objective: float, weights: np.ndarray, intercept: float) -> tuple
     return objective, intercept, slots.tolist(), weights[slots].tolist()
 
 
-def fit_group(batch: Batch, geometry: Geometry, penalty: float) -> tuple:
-    search = NewtonSearch(batch_moments(batch, geometry), penalty)
-    while not search.done:
+def fit_group(batch: Batch, geometry: Geometry, penalty: float, stop: Stop = TO_MINIMUM) -> tuple:
+    search = Search(batch_moments(batch, geometry), penalty, stop=stop)
+    while not search.finished():
         search.advance(batch_terms(batch, search.probe(), geometry))
     return sparse_fit(search.losses[-1], *search.best())

@@ -77,16 +77,6 @@ def batch_moments(batch: Batch, geometry: Geometry) -> np.ndarray:
     return reduce(merge_moments, (_moments(chunk, geometry.width) for chunk in chunks))
 
 
-def batch_support(batch: Batch, geometry: Geometry) -> np.ndarray:
-    """Two rows: how many examples set each slot, and how many positive ones do."""
-    support = np.zeros((2, geometry.width))
-    for chunk in examples_of(batch, geometry):
-        setting = (chunk.values != 0) * chunk.copies
-        support[0] += chunk.sum_by_slot(setting, geometry.width)
-        support[1] += chunk.sum_by_slot(setting * chunk.label, geometry.width)
-    return support
-
-
 def deviations(moments: np.ndarray) -> np.ndarray:
     return np.sqrt(moments[2, :-1] / max(moments[0, -1] - 1, 1))
 

@@ -1,16 +1,11 @@
-"""Proximal Newton steps on a working set of features (Friedman, Hastie and Tibshirani, 2010)."""
+"""The target of a proximal Newton step."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from oddsmith.kernels.search import Search
 
-MIN_WORKING = 160
-MAX_WORKING = 1024
-
-
-def _shrunken_target(
+def shrunken_target(
     hessian: np.ndarray, gradient: np.ndarray, start: np.ndarray, penalties: np.ndarray
 ) -> np.ndarray:
     """Minimise a quadratic around ``start`` plus L1 penalties, by feature-sign search (Lee et al.,
@@ -40,28 +35,3 @@ def _shrunken_target(
         smooth = lengths * (slope @ step) + lengths**2 * (step @ hessian @ step) / 2
         point, settled = stops[np.argmin(smooth + np.abs(stops) @ penalties)], not len(flipping)
     return point
-
-
-class NewtonSearch(Search):
-    """Reaches the minimum in five to ten passes, so that zeros are exact and weights can be
-    ranked. A pass costs the square of the number of non-zero weights for each example."""
-
-    def _propose(self, gradient: np.ndarray, hessian: np.ndarray) -> tuple[np.ndarray, float]:
-        moving = np.append(self.working, len(self.mean))
-        hessian = hessian / np.outer(self.scale[moving], self.scale[moving])
-        start, penalties = self.point[moving], self.penalties[moving]
-        trial = self.point.copy()
-        trial[moving] = _shrunken_target(hessian, gradient[moving], start, penalties)
-        step = trial[moving] - start
-        saved = penalties @ (np.abs(start) - np.abs(trial[moving]))
-        return trial, saved - gradient[moving] @ step - step @ hessian @ step / 2
-
-    def _choose_working(self, unrest: np.ndarray) -> np.ndarray:
-        """The non-zero weights and the most restless others, or, if the non-zero ones are too
-        many for one Hessian, only the most restless, so that all get their turn."""
-        nonzero = self.trial[:-1] != 0
-        size = min(max(MIN_WORKING, 2 * nonzero.sum()), MAX_WORKING)
-        if nonzero.sum() < 0.9 * size:
-            unrest = np.where(nonzero, np.inf, unrest)
-        candidates = np.flatnonzero(self.varying)
-        return np.sort(candidates[np.argsort(-unrest[candidates], kind="stable")[:size]])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from oddsmith.kernels.expansion import Geometry, weighted_sum
+from oddsmith.kernels.expansion import Geometry
 from oddsmith.kernels.loss import (
     Batch,
     Probe,
@@ -23,37 +23,57 @@ from oddsmith.kernels.loss import (
 
 # If every level has a weight, they cancel any move of the intercept and its step is unbounded.
 KEPT_CURVATURE = 0.01
+# Rows stand at the mean of their bin, which moves a weight by about 1e-6 and the loss by its square.
+BIN_WIDTH, LAST_BIN = 1 / 128, 50.0
+
+
+def offset_costs(rows: np.ndarray, total: int, penalty: float, fixed: np.ndarray) -> np.ndarray:
+    """The summed penalty on one unit of each level's weight. A ``fixed`` level can have none."""
+    deviation = np.sqrt(rows / total * (total - rows) / max(total - 1, 1))
+    return np.where(fixed, np.inf, penalty * total * deviation)
 
 
 def solve_offsets(batch: Batch, margin: np.ndarray) -> np.ndarray:
     """The best weight for each level, given every row's ``member`` (its level's number) and each
-    level's ``cost`` (the penalty on one unit of its weight)."""
-    member, cost = batch["member"], batch["cost"]
-    pull = np.bincount(member, batch["label"] - sigmoid(margin))
+    level's ``cost``."""
+    member, cost, copies = batch["member"], batch["cost"], batch["copies"]
+    pull = np.bincount(member, copies * (batch["label"] - sigmoid(margin)))
     active = np.abs(pull) > cost
     allowed = np.copysign(np.where(active, cost, 0), pull)
-    offsets = np.zeros(len(cost))
+    offsets, tolerance = np.zeros(len(cost)), 1e-11 * np.bincount(member, copies)
     for _ in range(100):
         chance = sigmoid(margin + offsets[member])
-        excess = (np.bincount(member, batch["label"] - chance) - allowed) * active
-        if np.abs(excess).max() < 1e-9:
+        excess = (np.bincount(member, copies * (batch["label"] - chance)) - allowed) * active
+        if (np.abs(excess) < tolerance).all():
             break
-        step = excess / np.maximum(np.bincount(member, chance * (1 - chance)), 1e-300)
+        step = excess / np.maximum(np.bincount(member, copies * chance * (1 - chance)), 1e-200)
         # Damped in this way, a Newton step on the log loss cannot overshoot.
         offsets += np.copysign(np.log1p(np.abs(step)), step)
     return offsets
 
 
-def batch_offsets(
-    batch: Batch, weights: np.ndarray, intercept: float, geometry: Geometry
-) -> np.ndarray:
-    sums = [weighted_sum(each.slots, each.values, weights) for each in examples_of(batch, geometry)]
-    return solve_offsets(batch, np.concatenate(sums) + intercept)
+def batch_margins(batch: Batch, probe: Probe, geometry: Geometry) -> np.ndarray:
+    return np.concatenate([margins(chunk, probe) for chunk in examples_of(batch, geometry)])
+
+
+def margin_bins(batch: Batch, margin: np.ndarray) -> dict[str, np.ndarray]:
+    """Sums by bin of margins, from which a level that spans many batches finds its weight."""
+    places = np.rint(np.clip(margin, -LAST_BIN, LAST_BIN) / BIN_WIDTH).astype(np.int64)
+    bins, member, rows = np.unique(places, return_inverse=True, return_counts=True)
+    sums = {"labels": np.bincount(member, batch["label"]), "margins": np.bincount(member, margin)}
+    return {"bin": bins, "rows": rows} | sums
+
+
+def batch_offsets(batch: Batch, probe: Probe, geometry: Geometry) -> np.ndarray:
+    """The weights of a batch's levels. A piece of a large level is told its ``offset``."""
+    if batch.get("offset") is not None:
+        return np.array([batch["offset"]])
+    return solve_offsets(batch, batch_margins(batch, probe, geometry))
 
 
 def profiled_terms(batch: Batch, probe: Probe, geometry: Geometry) -> np.ndarray:
-    """The loss terms of a batch of whole levels, sorted by level, at its best level weights."""
-    offsets = batch_offsets(batch, probe.weights, probe.intercept, geometry)
+    """The loss terms of a batch that is sorted by level, at its best level weights."""
+    offsets = batch_offsets(batch, probe, geometry)
     coupling = np.zeros((len(probe.working) + 1, len(offsets)))
     terms, done = 0.0, 0
     for chunk in examples_of(batch, geometry):

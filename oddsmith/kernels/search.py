@@ -1,22 +1,42 @@
 """A fit between two passes: from the summed loss terms to the next weights to try.
 
-A search never sees an example, and its memory depends only on the width of the layout.
+It takes proximal Newton steps on a working set of features (Friedman, Hastie and Tibshirani, 2010),
+and mostly reaches the minimum in five to ten passes, so that zeros are exact and weights can be
+ranked. A search never sees an example, and its memory depends only on the width of the layout.
 """
 
 from __future__ import annotations
 
+import warnings
+from typing import NamedTuple
+
 import numpy as np
 
 from oddsmith.kernels.loss import Probe, deviations, split_terms
+from oddsmith.kernels.newton import shrunken_target
 
-MAX_PASSES = 100
-# A fit ends when a further step promises less gain than this, and no weight has a steeper slope.
+MIN_WORKING = 160
+MAX_WORKING = 1024
 GAIN_TOLERANCE = 1e-7
-SLOPE_TOLERANCE = 1e-5
+# The length of a fit in experiments that compare models at equal effort.
+MAX_ITERATIONS = 100
+
+
+class Stop(NamedTuple):
+    """A fit has converged when a step promises less than ``GAIN_TOLERANCE`` and no weight has a
+    steeper ``slope`` than this. If it has not after ``passes``, it raises or else warns."""
+
+    passes: int = 2000
+    must_converge: bool = True
+    slope: float = 1e-5
+
+
+TO_MINIMUM = Stop()
+BOUNDED = Stop(MAX_ITERATIONS, must_converge=False)
 
 
 class Search:
-    """Measure ``probe()`` on the examples and ``advance`` with the result, until ``done``.
+    """Measure ``probe()`` on the examples and ``advance`` with the result, until ``finished``.
 
     The search runs on centred and scaled features, with the intercept as its last coordinate.
     Constant features, and those outside the mask ``slots``, keep the weight 0. It begins without
@@ -29,6 +49,7 @@ class Search:
         penalty: float,
         slots: np.ndarray | None = None,
         start: tuple[np.ndarray, float] | None = None,
+        stop: Stop = TO_MINIMUM,
     ):
         if penalty < 0:
             raise ValueError(f"A penalty cannot be negative: {penalty}")
@@ -44,10 +65,16 @@ class Search:
         self.working = self._choose_working(np.zeros(len(weights)))
         self.losses: list[float] = []
         self.promised, self.passes, self.converged = 0.0, 0, False
+        self.max_passes, self.must_converge, self.max_slope = stop
 
-    @property
-    def done(self) -> bool:
-        return self.converged or self.passes >= MAX_PASSES
+    def finished(self) -> bool:
+        if self.converged or self.passes < self.max_passes:
+            return self.converged
+        message = f"A fit did not converge in {self.passes} passes"
+        if self.must_converge:
+            raise RuntimeError(message)
+        warnings.warn(message)
+        return True
 
     def best(self) -> tuple[np.ndarray, float]:
         """The raw-scale weights and the intercept with the lowest objective so far."""
@@ -66,7 +93,7 @@ class Search:
             self.promised /= 3
             return
         if not np.isfinite(terms).all():
-            raise ValueError("Feature values are too large to fit a model on")
+            raise OverflowError("Feature values are too large to fit a model on")
         self.point = self.trial
         self.losses.append(min([float(objective), *self.losses[-1:]]))
 
@@ -78,7 +105,7 @@ class Search:
             np.abs(gradient) - self.penalties,
             np.abs(gradient + self.penalties * np.sign(self.point)),
         )
-        self.converged = self.promised < GAIN_TOLERANCE and unrest.max() < SLOPE_TOLERANCE
+        self.converged = self.promised < GAIN_TOLERANCE and unrest.max() < self.max_slope
         self.working = self._choose_working(unrest[:-1])
 
     def _unscaled(self, point: np.ndarray) -> tuple[np.ndarray, float]:
@@ -87,8 +114,21 @@ class Search:
 
     def _propose(self, gradient: np.ndarray, hessian: np.ndarray) -> tuple[np.ndarray, float]:
         """The next point to try, and by how much it promises to lower the objective."""
-        raise NotImplementedError
+        moving = np.append(self.working, len(self.mean))
+        hessian = hessian / np.outer(self.scale[moving], self.scale[moving])
+        start, penalties = self.point[moving], self.penalties[moving]
+        trial = self.point.copy()
+        trial[moving] = shrunken_target(hessian, gradient[moving], start, penalties)
+        step = trial[moving] - start
+        saved = penalties @ (np.abs(start) - np.abs(trial[moving]))
+        return trial, saved - gradient[moving] @ step - step @ hessian @ step / 2
 
     def _choose_working(self, unrest: np.ndarray) -> np.ndarray:
-        """The slots whose Hessian the next pass is to sum."""
-        return np.empty(0, dtype=np.int64)
+        """The non-zero weights and the most restless others, or, if the non-zero ones are too
+        many for one Hessian, only the most restless, so that all get their turn."""
+        nonzero = self.trial[:-1] != 0
+        size = min(max(MIN_WORKING, 2 * nonzero.sum()), MAX_WORKING)
+        if nonzero.sum() < 0.9 * size:
+            unrest = np.where(nonzero, np.inf, unrest)
+        candidates = np.flatnonzero(self.varying)
+        return np.sort(candidates[np.argsort(-unrest[candidates], kind="stable")[:size]])

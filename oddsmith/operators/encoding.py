@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType
 
 from oddsmith.frames import where_computed
 from oddsmith.functions.literals import column, constant
-from oddsmith.kernels.expansion import as_lists, as_rows, map_expanded
+from oddsmith.kernels.expansion import as_lists, as_rows, expand, map_codes
 from oddsmith.operators.layout import Block, Layout
 
 
@@ -107,26 +107,25 @@ def nonzero_entries(encoded: DataFrame, layout: Layout) -> DataFrame:
 
 
 def with_scalar_crosses(encoded: DataFrame, layout: Layout) -> DataFrame:
-    """Replace the ``codes`` of usable rows by one number for each crossed pair.
+    """Replace ``codes`` by one number for each crossed pair.
 
-    It is the product of the two, where a category counts 0 at its baseline and 1 otherwise.
+    It is the product of the two, where a category counts 0 at its baseline and 1 otherwise. A null
+    number makes its own products null.
     """
     kept = [name for name in encoded.columns if name != "codes"]
-    # Factors that cannot be null keep the generated code small enough for the JVM to compile.
-    attributes = range(len(layout.attributes))
-    factors = [f"coalesce({_factor(layout, at)}, 0D) AS _factor{at}" for at in attributes]
+    factors = [f"{_factor(layout, at)} AS _factor{at}" for at in range(len(layout.attributes))]
     products = [f"_factor{left} * _factor{right}" for left, right in layout.pairs]
     crossed = encoded.selectExpr(*kept, *factors).selectExpr(*kept, *products)
     return crossed.toDF(*kept, *map(layout.block_name, layout.cross_blocks))
 
 
-def from_expansion(
+def from_codes(
     layout: Layout,
-    convert: Callable[[np.ndarray, np.ndarray], pa.Array],
+    convert: Callable[[np.ndarray], pa.Array],
     data_type: DataType | str,
     codes: str = "codes",
 ) -> Column:
-    """A column that ``convert(slots, values)`` works out for a batch of rows at a time.
+    """A column that ``convert`` works out from a matrix of codes, for a batch of rows at a time.
 
     It is null for a row whose ``status`` is not ``scored``.
 
@@ -137,11 +136,19 @@ def from_expansion(
 
     @F.arrow_udf(data_type)
     def expand_codes(batch: pa.Array) -> pa.Array:
-        return map_expanded(batch, geometry, convert)
+        return map_codes(batch, geometry, convert)
 
     return expand_codes(codes)
 
 
+def from_expansion(
+    layout: Layout, convert: Callable[[np.ndarray, np.ndarray], pa.Array], data_type: DataType | str
+) -> Column:
+    """Like ``from_codes``, for a ``convert`` that takes the rows' slots and values."""
+    geometry = layout.geometry
+    return from_codes(layout, lambda codes: convert(*expand(codes, geometry)), data_type)
+
+
 def with_sparse_features(encoded: DataFrame, layout: Layout) -> DataFrame:
     """Replace ``codes`` by ``width``, the ascending ``feature_idxs`` that are not 0, and their
     ``feature_values``."""

@@ -1,8 +1,8 @@
-"""What a model's weights say: overall, for one prediction, and for one attribute."""
+"""What a model's weights say: overall, for one prediction, and for one attribute or level."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from oddsmith.frames import frame_of_rows
 from oddsmith.functions.numbers import log_loss, sigmoid
-from oddsmith.kernels.expansion import as_lists, as_rows
+from oddsmith.kernels import loss
+from oddsmith.kernels.expansion import as_lists, as_rows, code_matrix, margins_of
 from oddsmith.model import Model, weight_table
 from oddsmith.operators.catalog import look_up_feature_names, with_feature_names
 from oddsmith.operators.encoding import from_expansion
+from oddsmith.operators.levels import with_baseline
 from oddsmith.operators.ordering import number_rows
+from oddsmith.sources.folders import settle
 
 
 def rank_features(features: DataFrame, value: str, size: int, by: Sequence[str] = ()) -> DataFrame:
@@ -106,3 +109,46 @@ def ablate_attributes(examples: DataFrame, model: Model) -> DataFrame:
     )
     every = attributes.join(effects, "position", "left").drop("position")
     return every.fillna(0, ["records", "flipped"])
+
+
+def level_effects(examples: DataFrame, model: Model) -> DataFrame:
+    """Give all usable examples each level of each category in turn, and score them.
+
+    For each ``col_name`` and ``level``: the ``level_records`` that really hold it, the
+    ``mean_probability``, and the ``effect``, which is that mean less the baseline's. Only the
+    blocks in which the category takes part are worked out again.
+    """
+    geometry, weights, intercept = model.layout.geometry, model.weights, model.intercept
+    sizes = model.layout.dictionary.sizes
+    categories = {at: f.name for at, f in enumerate(model.layout.attributes) if not f.continuous}
+
+    def try_levels(codes: np.ndarray, at: int, name: str) -> pa.RecordBatch:
+        own = (geometry.left == at) | (geometry.right == at)
+        held, rows = np.bincount(codes[:, at].astype(int), minlength=sizes[name]), []
+        (rest,) = margins_of(codes, geometry.only(~own), [(weights, intercept)])
+        for level_idx in range(sizes[name]):
+            codes[:, at] = level_idx
+            chances = loss.sigmoid(margins_of(codes, geometry.only(own), [(weights, rest)]))
+            rows.append((name, level_idx, held[level_idx], chances.sum(), len(codes)))
+        return pa.record_batch(list(zip(*rows)), ["col_name", "level_idx", "held", "chances", "rows"])
+
+    def try_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = code_matrix(batch["codes"], geometry)
+            yield from (try_levels(codes.copy(), *category) for category in categories.items())
+
+    keys = ["col_name", "level_idx"]
+    means = (
+        examples.select("codes")
+        .mapInArrow(try_all, "col_name string, level_idx long, held long, chances double, rows long")
+        .groupBy(keys)
+        .agg(F.sum("held").alias("held"), F.expr("sum(chances) / sum(rows) AS mean_probability"))
+    )
+    levels = model.layout.dictionary.table(examples.sparkSession).join(means, keys, "left")
+    return with_baseline(settle(levels, "level-means")[0]).selectExpr(
+        "col_name",
+        "level",
+        "zeroifnull(held) AS level_records",
+        "mean_probability",
+        "mean_probability - baseline.mean_probability AS effect",
+    )

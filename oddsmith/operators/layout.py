@@ -68,11 +68,14 @@ class Layout:
         """The plain layout over the levels that the rows hold."""
         return cls(attributes, LevelDictionary.discover(rows, category_names(attributes)))
 
-    def crossed(self, named_pairs: Iterable[tuple[str, str]] | None = None) -> Layout:
+    def crossed(self, named_pairs: Sequence[Sequence[str]] | None = None) -> Layout:
         """This layout with the named pairs of attributes crossed; by default, all pairs."""
         if named_pairs is None:
             return replace(self, pairs=all_pairs(len(self.attributes)))
         at = {attribute.name: at for at, attribute in enumerate(self.attributes)}
+        for pair in named_pairs:
+            if len(pair) != 2 or not set(pair) <= set(at):
+                raise ValueError(f"A pair must name two of the attributes {list(at)}: {pair}")
         return replace(self, pairs=tuple((at[left], at[right]) for left, right in named_pairs))
 
     @cached_property

@@ -10,27 +10,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.numbers import sigmoid
-from oddsmith.kernels.expansion import as_rows, weighted_sum
+from oddsmith.kernels.expansion import as_rows, margins_of
 from oddsmith.model import Model
-from oddsmith.operators.encoding import codes_of, encode, from_expansion, status
+from oddsmith.operators.encoding import codes_of, encode, from_codes, status
 
 
 def margin(model: Model, codes: str = "codes") -> Column:
     """The intercept plus the sum of weight times value. Null for a row that cannot be scored."""
-    weights, intercept = model.weights, model.intercept
+    geometry, lines = model.layout.geometry, [(model.weights, model.intercept)]
 
-    def convert(slots: np.ndarray, values: np.ndarray) -> pa.Array:
-        return pa.array(weighted_sum(slots, values, weights) + intercept)
+    def convert(matrix: np.ndarray) -> pa.Array:
+        return pa.array(margins_of(matrix, geometry, lines)[0])
 
-    return from_expansion(model.layout, convert, "double", codes)
+    return from_codes(model.layout, convert, "double", codes)
 
 
 def decide(rows: DataFrame, threshold: Column | float) -> DataFrame:
     """Add the ``probability`` of each ``margin``, and the ``prediction``: 1 above the threshold."""
     with_probability = rows.withColumn("probability", sigmoid(F.col("margin")))
-    # Crosses that overflow in both directions give NaN, which Spark takes to exceed everything.
-    above = F.nanvl("probability", F.lit(0.0)) > threshold
-    return with_probability.withColumn("prediction", above.cast("int"))
+    return with_probability.withColumn("prediction", (F.col("probability") > threshold).cast("int"))
 
 
 def score_encoded(encoded: DataFrame, model: Model) -> DataFrame:
@@ -52,12 +50,13 @@ def score_variants(examples: DataFrame, models: Sequence[Model]) -> DataFrame:
 
     Replaces ``codes`` by ``variant``, the model's position, ``probability`` and ``prediction``.
     """
+    geometry = models[0].layout.geometry
     lines = [(model.weights, model.intercept) for model in models]
 
-    def convert(slots: np.ndarray, values: np.ndarray) -> pa.Array:
-        return as_rows(np.array([weighted_sum(slots, values, w) + b for w, b in lines]).T)
+    def convert(matrix: np.ndarray) -> pa.Array:
+        return as_rows(margins_of(matrix, geometry, lines).T)
 
-    margins = from_expansion(models[0].layout, convert, "array<double>")
+    margins = from_codes(models[0].layout, convert, "array<double>")
     each = examples.withColumn("codes", margins).select(
         "*", F.posexplode_outer("codes").alias("variant", "margin")
     )

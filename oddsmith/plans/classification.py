@@ -10,19 +10,28 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddsmith.frames import frame_of_columns, frame_of_rows
 from oddsmith.functions.draws import side
-from oddsmith.model import loss_table
-from oddsmith.operators.catalog import INTERCEPT_IDX, with_feature_names
+from oddsmith.functions.literals import constant
+from oddsmith.model import Model, loss_table
+from oddsmith.operators.catalog import INTERCEPT_IDX, INTERCEPT_NAME, with_feature_names
 from oddsmith.operators.explanation import ranked_weights
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.metrics import assess
-from oddsmith.operators.sampling import balance, require_both_classes
-from oddsmith.operators.scoring import score_encoded
-from oddsmith.plans.text_examples import load_examples, numbered, with_lasting_ids
+from oddsmith.operators.sampling import balance, count_classes, require_both_classes
+from oddsmith.operators.scoring import score_encoded, score_variants
+from oddsmith.plans.text_examples import (
+    ALL_PAIRS,
+    cross,
+    load_examples,
+    numbered,
+    one_example,
+    with_lasting_ids,
+)
 from oddsmith.session import concurrently
-from oddsmith.sources.folders import output_folder, store, store_report
+from oddsmith.sources.folders import output_folder, stage, store, store_report
 from oddsmith.sources.models import save_model
 from oddsmith.sources.tables import line_tables
 from oddsmith.training.assessment import (
@@ -31,17 +40,45 @@ from oddsmith.training.assessment import (
     Assessment,
     assess_models,
 )
-from oddsmith.training.fits import LIGHT_PENALTY, Fit, fit_model, fit_models
+from oddsmith.training.estimator import spark_estimator
+from oddsmith.training.fits import LIGHT_PENALTY, Fit, Solver, bounded_newton, fit_model, fit_models
 from oddsmith.training.statistics import slot_statistics
 
-# The penalties that each balanced experiment compares.
+# The penalties that each experiment compares by default.
+TUNED_PENALTIES = (0.0, 1e-2, 1e-4, 1e-6)
 BALANCED_FILE_PENALTIES = (1e-2, 1e-5, 1e-7)
 BALANCED_HOLDOUT_PENALTIES = (1e-2, 1e-4, 1e-6)
+# The crosses that ``fit_chosen_pairs`` makes by default.
+CENSUS_PAIRS = (
+    "workclass:occupation",
+    "occupation:marital_status",
+    "age:occupation",
+    "workclass:hours_per_week",
+)
 
 _TRAIN = "subset = 'train'"
 _HELD_OUT = "subset != 'train'"
 
 
+def _save_and_test(examples: DataFrame, model: Model, output: str) -> DataFrame:
+    """Write the ``model``, its named ``weights`` and its ``losses``, and the ``predictions`` and
+    ``metrics`` of some test examples. Returns the predictions."""
+    spark = examples.sparkSession
+
+    def predict_and_assess() -> DataFrame:
+        predictions = store(score_encoded(examples, model).drop("status"), f"{output}/predictions")
+        metrics = assess(predictions.withColumnRenamed("probability", "score"), ["subset"])
+        store_report(metrics.select(*Assessment._fields), f"{output}/metrics")
+        return predictions.drop("subset")
+
+    reports = [
+        lambda: save_model(spark, model, f"{output}/model"),
+        lambda: store(ranked_weights(spark, model).orderBy("weight_rank"), f"{output}/weights"),
+        lambda: store_report(loss_table(spark, model), f"{output}/losses"),
+    ]
+    return concurrently(spark, [predict_and_assess, *reports])[0]
+
+
 def classify_files(
     spark: SparkSession,
     descriptor: str,
@@ -51,44 +88,112 @@ def classify_files(
     penalty: float = LIGHT_PENALTY,
     positive: str | None = None,
     oversample: bool = False,
+    pairs: Sequence[str] = ALL_PAIRS,
 ) -> DataFrame:
     """Fit a crossed classifier on the train text, and return its prediction for each test example.
 
     Writes the ``model`` with its levels, the ``predictions``, the test ``metrics``, the named
     ``weights`` from largest to smallest, and the ``losses`` of all iterations. The ``positive``
     outcome is by default the second in sorted order. ``oversample`` balances the train classes.
+    ``pairs``, each written ``first:second``, limits what is crossed.
     """
     examples, plain = load_examples(spark, descriptor, output, positive, train=train, test=test)
-    training = examples.where(_TRAIN)
+    layout, training = cross(plain, pairs), examples.where(_TRAIN)
     if oversample:
         training, _ = balance(with_lasting_ids(training), "line_id", by="subset")
-    model = fit_model(training, plain.crossed(), penalty)
+    fit = partial(fit_model, training, layout, penalty, spark_estimator)
+    model, testing = concurrently(spark, [fit, partial(numbered, examples.where(_HELD_OUT))])
+    return _save_and_test(testing, model, output)
 
-    def predict_and_assess() -> DataFrame:
-        scored = score_encoded(numbered(examples.where(_HELD_OUT)), model).drop("status")
-        predictions = store(scored, f"{output}/predictions")
-        metrics = assess(predictions.withColumnRenamed("probability", "score"), ["subset"])
-        store_report(metrics.select(*Assessment._fields), f"{output}/metrics")
-        return predictions.drop("subset")
 
-    reports = [
-        lambda: save_model(spark, model, f"{output}/model"),
-        lambda: store(ranked_weights(spark, model).orderBy("weight_rank"), f"{output}/weights"),
-        lambda: store_report(loss_table(spark, model), f"{output}/losses"),
-    ]
-    return concurrently(spark, [predict_and_assess, *reports])[0]
+def fit_chosen_pairs(
+    spark: SparkSession,
+    descriptor: str,
+    train: str,
+    test: str,
+    output: str,
+    pairs: Sequence[str] = CENSUS_PAIRS,
+    penalty: float = LIGHT_PENALTY,
+    positive: str | None = None,
+    subset: str = "train",
+    row_id: int = 1,
+) -> DataFrame:
+    """Cross only some ``pairs``, fit to the minimum, and rank the named weights.
+
+    Each weight comes with the number of train lines that set its feature. Writes what
+    ``classify_files`` does, and the non-zero features of one ``example`` by name.
+    """
+    examples, plain = load_examples(spark, descriptor, output, positive, train=train, test=test)
+    layout, training = cross(plain, pairs), examples.where(_TRAIN)
+    model, statistics, _ = concurrently(
+        spark,
+        [
+            partial(fit_model, training, layout, penalty),
+            partial(slot_statistics, training, layout),
+            lambda: store_report(one_example(examples, layout, subset, row_id), f"{output}/example"),
+        ],
+    )
+    _save_and_test(numbered(examples.where(_HELD_OUT)), model, output)
+    slots = spark.read.parquet(f"{output}/weights").join(statistics.table(spark), "feature_idx")
+    intercept = frame_of_rows(
+        spark,
+        [(INTERCEPT_IDX, INTERCEPT_NAME, None, model.intercept, None)],
+        "feature_idx bigint, feature string, nonzero_rows bigint, weight double, weight_rank bigint",
+    )
+    return slots.select(intercept.columns).union(intercept)
+
+
+def tune_files(
+    spark: SparkSession,
+    descriptor: str,
+    train: str,
+    test: str,
+    output: str,
+    penalties: Sequence[float] = TUNED_PENALTIES,
+    positive: str | None = None,
+    pairs: Sequence[str] = ALL_PAIRS,
+) -> DataFrame:
+    """Compare penalties on a fifth of the train text, refit the best on all of it, and score test.
+
+    The best has the highest ROC area, and on a tie the larger penalty. Returns the predictions of
+    both stages; for a text file, ``line_id`` counts its valid lines from 0. Writes each penalty's
+    ``holdout_metrics``, and for the refitted model what ``classify_files`` does.
+    """
+    examples, plain = load_examples(spark, descriptor, output, positive, train=train, test=test)
+    layout, examples = cross(plain, pairs), with_lasting_ids(examples)
+    training = examples.where(_TRAIN).withColumn("subset", side("line_id"))
+    holdout = training.where(_HELD_OUT)
+    require_both_classes(*count_classes(holdout, []).first(), "The holdout")
+
+    fits = [Fit(float(penalty)) for penalty in dict.fromkeys(penalties)]
+    models = fit_models(training.where(_TRAIN), layout, fits, spark_estimator)
+    tried = F.get(constant([fit.penalty for fit in fits], "array<double>"), "variant")
+    trials = stage(score_variants(holdout, models).withColumn("penalty", tried), "trials")
+    metrics = assess(trials.withColumnRenamed("probability", "score"), ["penalty"])
+    metrics = store(metrics.select("penalty", *Assessment._fields), f"{output}/holdout_metrics")
+    _, best = max(metrics.select("auc", "penalty").collect())
+
+    model = fit_model(training, layout, best, spark_estimator)
+    tested = _save_and_test(examples.where(_HELD_OUT), model, output).withColumn("penalty", F.lit(best))
+    columns = ("penalty", "line_id", "label", "probability", "prediction")
+    return trials.selectExpr("'holdout' AS stage", *columns).union(tested.selectExpr("'test'", *columns))
 
 
 def _split(
-    spark: SparkSession, descriptor: str, data: str, output: str
+    spark: SparkSession, descriptor: str, data: str, output: str, positive: str | None
 ) -> tuple[DataFrame, Layout]:
     """The examples of one file, with ``train`` or ``holdout`` drawn as their subset."""
-    examples, layout = load_examples(spark, descriptor, output, data=data)
+    examples, layout = load_examples(spark, descriptor, output, positive, data=data)
     return with_lasting_ids(examples).withColumn("subset", side("line_id")), layout
 
 
 def _compare_balanced(
-    examples: DataFrame, layout: Layout, held_out: str, penalties: Sequence[float], output: str
+    examples: DataFrame,
+    layout: Layout,
+    held_out: str,
+    penalties: Sequence[float],
+    solver: Solver,
+    output: str,
 ) -> DataFrame:
     """Balance each subset on its own, then fit and assess each penalty.
 
@@ -101,7 +206,7 @@ def _compare_balanced(
         require_both_classes(0, 0, f"The subset {subset!r}")
     total = sum(row.positives + row.negatives for row in sizes.values())
 
-    models = fit_models(balanced.where(_TRAIN), layout, [Fit(penalty) for penalty in penalties])
+    models = fit_models(balanced.where(_TRAIN), layout, list(map(Fit, penalties)), solver)
     results = assess_models(balanced.where(_HELD_OUT), models, areas=False)
     train_rows = 2 * sizes["train"].balanced_class_rows
     return frame_of_rows(
@@ -113,23 +218,37 @@ def _compare_balanced(
 
 
 def balanced_experiment(
-    spark: SparkSession, descriptor: str, train: str, test: str, output: str
+    spark: SparkSession,
+    descriptor: str,
+    train: str,
+    test: str,
+    output: str,
+    penalties: Sequence[float] = BALANCED_FILE_PENALTIES,
+    positive: str | None = None,
+    pairs: Sequence[str] = ALL_PAIRS,
 ) -> DataFrame:
-    """Oversample train and test, and compare the crossed classifier at three penalties.
+    """Oversample train and test, and compare the crossed classifier at several penalties.
 
     Writes the ``class_counts`` before and after balancing.
     """
-    examples, plain = load_examples(spark, descriptor, output, train=train, test=test)
+    examples, plain = load_examples(spark, descriptor, output, positive, train=train, test=test)
     results = _compare_balanced(
-        with_lasting_ids(examples), plain.crossed(), "test", BALANCED_FILE_PENALTIES, output
+        with_lasting_ids(examples), cross(plain, pairs), "test", penalties, spark_estimator, output
     )
     return results.drop("total_rows")
 
 
-def holdout_experiment(spark: SparkSession, descriptor: str, data: str, output: str) -> DataFrame:
-    """Split one file 80/20, fit an unpenalised plain classifier, and assess it on the holdout."""
-    examples, layout = _split(spark, descriptor, data, output)
-    model = fit_model(examples.where(_TRAIN), layout, penalty=0.0)
+def holdout_experiment(
+    spark: SparkSession,
+    descriptor: str,
+    data: str,
+    output: str,
+    penalty: float = 0.0,
+    positive: str | None = None,
+) -> DataFrame:
+    """Split one file 80/20, fit a plain classifier, and assess it on the holdout."""
+    examples, layout = _split(spark, descriptor, data, output, positive)
+    model = fit_model(examples.where(_TRAIN), layout, penalty, bounded_newton)
     assess_holdout = partial(assess_models, examples.where(_HELD_OUT), [model])
     total, (result,) = concurrently(spark, [examples.count, assess_holdout])
     return frame_of_rows(
@@ -140,26 +259,36 @@ def holdout_experiment(spark: SparkSession, descriptor: str, data: str, output:
 
 
 def balanced_holdout_experiment(
-    spark: SparkSession, descriptor: str, data: str, output: str
+    spark: SparkSession,
+    descriptor: str,
+    data: str,
+    output: str,
+    penalties: Sequence[float] = BALANCED_HOLDOUT_PENALTIES,
+    positive: str | None = None,
 ) -> DataFrame:
-    """Split one file 80/20, then oversample each side, and compare three penalties."""
-    examples, layout = _split(spark, descriptor, data, output)
-    return _compare_balanced(examples, layout, "holdout", BALANCED_HOLDOUT_PENALTIES, output)
+    """Split one file 80/20, then oversample each side, and compare several penalties."""
+    examples, layout = _split(spark, descriptor, data, output, positive)
+    return _compare_balanced(examples, layout, "holdout", penalties, bounded_newton, output)
 
 
 def standardized_experiment(
-    spark: SparkSession, descriptor: str, train: str, test: str, output: str
+    spark: SparkSession,
+    descriptor: str,
+    train: str,
+    test: str,
+    output: str,
+    penalty: float = LIGHT_PENALTY,
+    positive: str | None = None,
 ) -> DataFrame:
     """Fit on centred and scaled crossed features, and return the scaler with comparable weights.
 
     The test examples are scaled with the train figures, and their ``metrics`` are written.
     """
-    examples, plain = load_examples(spark, descriptor, output, train=train, test=test)
+    examples, plain = load_examples(spark, descriptor, output, positive, train=train, test=test)
     layout, training = plain.crossed(), examples.where(_TRAIN)
     # The solver works on scaled features itself, and only reports its weights on the raw scale.
-    scaler, raw = concurrently(
-        spark, [partial(slot_statistics, training, layout), partial(fit_model, training, layout)]
-    )
+    fit = partial(fit_model, training, layout, penalty, spark_estimator)
+    raw, scaler = concurrently(spark, [fit, partial(slot_statistics, training, layout)])
     model = scaler.for_scaled_values(raw)
     results = assess_models(examples.where(_HELD_OUT), [scaler.for_raw_values(model)])
     store_report(frame_of_rows(spark, results, ASSESSMENT_SCHEMA), f"{output}/metrics")

@@ -10,7 +10,9 @@ from oddsmith.functions.confusion import CELLS, confusion_counts, ratios
 from oddsmith.operators import metrics, roc, sketches
 from oddsmith.operators.joins import lookup
 from oddsmith.operators.levels import stack_levels
+from oddsmith.sources.folders import stage
 from oddsmith.sources.tables import read_table
+from oddsmith.training.calibration import recalibrate
 
 TOP_PERCENTS = (1, 5, 10, 25, 50)
 _RUN = ["run_name"]
@@ -76,6 +78,15 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.calibration_bands(_score_log(spark, data_dir), _RUN)
 
 
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit each run's scores against its labels, to undo the shift that oversampling gives them.
+
+    Repeated rows count once, so that oversampled copies do not bias the fit.
+    """
+    scored = _score_log(spark, data_dir).select("score_id", *_RUN, "score", "label").distinct()
+    return recalibrate(stage(scored, "scores"), *_RUN).drop("score", "label")
+
+
 def metrics_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each run's metrics down by the levels of all categories, to find ill-served groups."""
     # Counted first, a record joins with at most one row for each run, however often it was scored.

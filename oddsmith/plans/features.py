@@ -25,6 +25,7 @@ from oddsmith.operators.scaling import standardize_columns, standardize_position
 from oddsmith.session import concurrently
 from oddsmith.sources.descriptor import Field
 from oddsmith.sources.tables import read_table
+from oddsmith.training.correlation import correlated_slots
 from oddsmith.training.statistics import slot_statistics
 
 # One pair of each kind: two categories, a number and a category, and two numbers.
@@ -75,11 +76,12 @@ def cross_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def scalar_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each record one number for each pair of attributes: a narrow stand-in for all crosses.
 
-    It is their product, where a category counts 0 at its baseline and 1 at any other level.
+    It is their product, where a category counts 0 at its baseline and 1 at any other level. A
+    record with a null number stays, with null in the products of that number.
     """
     records = census.read_records(spark, data_dir)
     layout = census.plain_layout(records).crossed()
-    return with_scalar_crosses(_encoded(records, layout), layout)
+    return with_scalar_crosses(encode(spread(records, "record_id"), layout, "record_id"), layout)
 
 
 def cross_wide_pair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +125,13 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.with_feature_names(statistics.table(spark), layout)
 
 
+def correlated_features(spark: SparkSession, data_dir: str, limit: float = 0.95) -> DataFrame:
+    """Find the crossed features so alike in train that their weights cannot be read one by one."""
+    records = census.read_records(spark, data_dir)
+    layout = census.plain_layout(records).crossed()
+    return correlated_slots(census.examples(records, layout, "train"), layout, limit)
+
+
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre and scale the numbers of all records with figures taken from train alone."""
     records = census.read_records(spark, data_dir).select("record_id", "subset", *census.NUMBERS)

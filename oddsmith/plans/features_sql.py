@@ -43,15 +43,16 @@ WITH {_ENCODED_RECORDS}
 SELECT record_id, {SPARSE_LISTS} FROM people LEFT JOIN entries USING (id) GROUP BY record_id"""
 
 _FACTORS = ", ".join(
-    f"coalesce(max(amount) FILTER (col_name = '{name}'), 0) AS {name}" for name in ATTRIBUTE_NAMES
+    f"{name}::DOUBLE AS {name}"
+    if name in NUMBERS
+    else f"(coalesce({name}, '?') > min(coalesce({name}, '?')) OVER ())::DOUBLE AS {name}"
+    for name in ATTRIBUTE_NAMES
 )
 _PRODUCTS = ", ".join(
     f"{a} * {b} AS {a}___{b}" for at, b in enumerate(ATTRIBUTE_NAMES) for a in ATTRIBUTE_NAMES[:at]
 )
 SCALAR_CROSSES = f"""
-WITH {_ENCODED_RECORDS}
-SELECT record_id, {_PRODUCTS}
-FROM (SELECT record_id, {_FACTORS} FROM people LEFT JOIN active USING (id) GROUP BY record_id)"""
+SELECT record_id, {_PRODUCTS} FROM (SELECT record_id, {_FACTORS} FROM census_records)"""
 
 EMPLOYER_OCCUPATION_SLOTS = """
 WITH ranked AS (

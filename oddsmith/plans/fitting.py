@@ -21,7 +21,8 @@ from oddsmith.operators.scoring import margin, score
 from oddsmith.sources.folders import output_folder, stage, store, store_report
 from oddsmith.sources.models import load_model, newest_header, save_model
 from oddsmith.sources.steps import StepLog
-from oddsmith.training.fits import LIGHT_PENALTY, SPARSE_PENALTY, fit_model
+from oddsmith.training.estimator import spark_estimator
+from oddsmith.training.fits import LIGHT_PENALTY, SPARSE_PENALTY, Solver, fit_model, newton
 from oddsmith.training.grouped import fit_per_group
 from oddsmith.training.multiclass import fit_one_vs_rest
 from oddsmith.training.resumable import fit_resumably
@@ -31,10 +32,12 @@ from oddsmith.training.wide import fit_wide
 WIDE_PENALTY = 1e-4
 
 
-def _fit_on_train(records: DataFrame, crossed: bool, penalty: float) -> Model:
+def _fit_on_train(
+    records: DataFrame, crossed: bool, penalty: float, solver: Solver = newton
+) -> Model:
     plain = census.plain_layout(records)
     layout = plain.crossed() if crossed else plain
-    return fit_model(census.examples(records, layout, "train"), layout, penalty)
+    return fit_model(census.examples(records, layout, "train"), layout, penalty, solver)
 
 
 def fit_logistic(spark: SparkSession, data_dir: str, penalty: float = LIGHT_PENALTY) -> DataFrame:
@@ -64,7 +67,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     folder = f"{output_folder(spark, output, 'saved')}/model"
     records = census.read_records(spark, data_dir)
-    fitted = _fit_on_train(records, crossed=True, penalty=LIGHT_PENALTY)
+    fitted = _fit_on_train(records, crossed=True, penalty=LIGHT_PENALTY, solver=spark_estimator)
     save_model(spark, fitted, folder)
 
     test = census.workload(records, "test")

@@ -15,7 +15,12 @@ from oddsmith.functions.numbers import log_loss
 from oddsmith.model import weight_table
 from oddsmith.operators.catalog import feature_catalog, with_feature_names
 from oddsmith.operators.encoding import encode_usable
-from oddsmith.operators.explanation import ablate_attributes, rank_features, top_reasons
+from oddsmith.operators.explanation import (
+    ablate_attributes,
+    level_effects,
+    rank_features,
+    top_reasons,
+)
 from oddsmith.operators.scoring import score_with_each
 from oddsmith.session import concurrently
 from oddsmith.sources.folders import stage
@@ -96,3 +101,10 @@ def attribute_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     model = census.newest_model(spark, data_dir)
     test = census.workload(census.read_records(spark, data_dir), "test")
     return ablate_attributes(encode_usable(test, model.layout, census.income_label()), model)
+
+
+def marginal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each level moves the newest model's mean probability, crosses included."""
+    model = census.newest_model(spark, data_dir)
+    records = spread(census.read_records(spark, data_dir), "record_id")
+    return level_effects(encode_usable(records, model.layout), model)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,13 @@ from oddsmith.sources.folders import scratch_folder, stage, store
 from oddsmith.sources.lines import read_subsets
 from oddsmith.sources.tables import line_tables
 
+ALL_PAIRS = ("all",)
+
+
+def cross(plain: Layout, pairs: Sequence[str]) -> Layout:
+    """Cross ``all`` pairs of attributes, or those written as ``first:second``."""
+    return plain.crossed(None if tuple(pairs) == ALL_PAIRS else [pair.split(":") for pair in pairs])
+
 
 def load_examples(
     spark: SparkSession, descriptor: str, output: str, positive: str | None = None, **paths: str
@@ -69,14 +77,15 @@ def prepare_examples(
     test: str,
     output: str,
     positive: str | None = None,
+    pairs: Sequence[str] = ALL_PAIRS,
 ) -> DataFrame:
-    """Turn train and test text into numbered, labelled, sparse examples with all pairwise crosses.
+    """Turn train and test text into numbered, labelled, sparse examples with the ``pairs`` crossed.
 
     Writes ``examples/subset=train`` and ``examples/subset=test``, and beside them the ``levels``,
     the names of the ``features``, and the typed and the quarantined ``lines``.
     """
     examples, plain = load_examples(spark, descriptor, output, positive, train=train, test=test)
-    layout = plain.crossed()
+    layout = cross(plain, pairs)
 
     def store_examples() -> DataFrame:
         sparse = with_sparse_features(numbered(examples), layout)
@@ -87,11 +96,35 @@ def prepare_examples(
     return concurrently(spark, [store_examples, *beside])[0]
 
 
+def named_entries(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The non-zero features of some ``numbered`` examples, by name."""
+    entries = nonzero_entries(rows, layout).select("row_id", "feature_idx", "feature_value")
+    return look_up_feature_names(entries, layout)
+
+
+def one_example(examples: DataFrame, layout: Layout, subset: str, row_id: int) -> DataFrame:
+    rows = numbered(examples.where(F.col("subset") == subset))
+    return named_entries(rows.where(F.col("row_id") == row_id), layout)
+
+
+def inspect_example(
+    spark: SparkSession,
+    descriptor: str,
+    train: str,
+    test: str,
+    subset: str = "train",
+    row_id: int = 1,
+    pairs: Sequence[str] = ALL_PAIRS,
+) -> DataFrame:
+    """Name the non-zero features of one example; ``row_id`` counts a file's valid lines from 0."""
+    scratch = scratch_folder(spark, "example")
+    examples, plain = load_examples(spark, descriptor, scratch, train=train, test=test)
+    return one_example(examples, cross(plain, pairs), subset, row_id)
+
+
 def active_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the non-zero features of each test example, to check what the encoding made of it."""
     descriptor, train, test = line_tables(data_dir)
     scratch = scratch_folder(spark, "active-features")
     examples, plain = load_examples(spark, descriptor, scratch, train=train, test=test)
-    layout = plain.crossed()
-    entries = nonzero_entries(numbered(examples.where("subset = 'test'")), layout)
-    return look_up_feature_names(entries.select("row_id", "feature_idx", "feature_value"), layout)
+    return named_entries(numbered(examples.where("subset = 'test'")), plain.crossed())

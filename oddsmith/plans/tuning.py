@@ -19,7 +19,15 @@ from oddsmith.sources.folders import output_folder, store_report
 from oddsmith.sources.models import save_model
 from oddsmith.sources.steps import StepLog
 from oddsmith.training.assessment import CONFUSION_SCHEMA, assess_models
-from oddsmith.training.fits import LIGHT_PENALTY, SPARSE_PENALTY, Fit, fit_model, fit_models
+from oddsmith.training.estimator import spark_estimator
+from oddsmith.training.fits import (
+    LIGHT_PENALTY,
+    SPARSE_PENALTY,
+    Fit,
+    bounded_newton,
+    fit_model,
+    fit_models,
+)
 from oddsmith.training.screening import cross_gains
 from oddsmith.training.stability import selection_stability
 
@@ -42,13 +50,14 @@ def reg_sweep(spark: SparkSession, data_dir: str, output: str | None = None) ->
     """Fit the crossed classifier at six penalties and compare their test metrics.
 
     Each penalty's ``model`` and ``metrics`` are written when it is done. Started again with the
-    same ``output``, the sweep fits only what is missing.
+    same ``output``, the sweep fits only what is missing, and refuses records that have changed.
     """
     steps = StepLog(spark, output_folder(spark, output, "sweep"))
+    records = census.read_records(spark, data_dir)
+    steps.require_same_input(records)
     done = steps.finished()
     missing = [Fit(penalty) for penalty in SWEEP_PENALTIES if _sweep_step(penalty) not in done]
     if missing:
-        records = census.read_records(spark, data_dir)
         layout = census.plain_layout(records).crossed()
         train_rows = census.complete(census.in_subset(records, "train")).count()
         test = census.examples(records, layout, "test")
@@ -61,7 +70,8 @@ def reg_sweep(spark: SparkSession, data_dir: str, output: str | None = None) ->
                 save_model(spark, model, f"{folder}/model")
                 store_report(frame_of_rows(spark, metrics, _SWEEP_SCHEMA), f"{folder}/metrics")
 
-        fit_models(census.examples(records, layout, "train"), layout, missing, on_fitted=finish)
+        train = census.examples(records, layout, "train")
+        fit_models(train, layout, missing, spark_estimator, on_fitted=finish)
     done = steps.finished()
     paths = [f"{done[_sweep_step(penalty)]}/metrics" for penalty in SWEEP_PENALTIES]
     return spark.read.schema(_SWEEP_SCHEMA).parquet(*paths)
@@ -75,7 +85,8 @@ def cross_validate_penalty(spark: SparkSession, data_dir: str, folds: int = 3) -
     trials = list(product(VALIDATED_PENALTIES, range(folds)))
     fits = [Fit(penalty, F.col("fold") != held_out) for penalty, held_out in trials]
     own_fold = F.col("variant") % folds == F.col("fold")
-    results = dict(zip(trials, assess_models(train, fit_models(train, layout, fits), own_fold)))
+    models = fit_models(train, layout, fits, spark_estimator)
+    results = dict(zip(trials, assess_models(train, models, own_fold)))
 
     mean_auc = {}
     for penalty in VALIDATED_PENALTIES:
@@ -138,7 +149,8 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     areas = {}
     if mixed:
         fits = [Fit(LIGHT_PENALTY, draws[percent]) for percent in mixed]
-        models = fit_models(census.examples(records, layout, "train", "record_id"), layout, fits)
+        examples = census.examples(records, layout, "train", "record_id")
+        models = fit_models(examples, layout, fits, bounded_newton)
         results = assess_models(census.examples(records, layout, "test"), models)
         areas = {percent: result.auc for percent, result in zip(mixed, results)}
     return frame_of_rows(

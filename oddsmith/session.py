@@ -15,11 +15,6 @@ T = TypeVar("T")
 SETTINGS = {
     # The JVM only interprets generated methods above this size, which wide tables can reach.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Streams remember every key they have seen, so their state must be able to leave the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -57,9 +52,3 @@ def concurrently(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def storage_memory(spark: SparkSession) -> int:
-    """The bytes that all present executors together can cache."""
-    executors = spark._jsc.sc().statusTracker().getExecutorInfos()
-    return sum(executor.totalOnHeapStorageMemory() for executor in executors)

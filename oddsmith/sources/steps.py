@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.sources.folders import list_names, read_bytes, write_bytes
 
@@ -46,3 +46,11 @@ class StepLog:
         content = read_bytes(self.spark, f"{self.finished()[step]}/arrays.npz")
         saved = np.load(io.BytesIO(content))
         return {name: array if array.ndim else array.item() for name, array in saved.items()}
+
+    def require_same_input(self, rows: DataFrame) -> None:
+        """Note a digest of the job's input on its first start, and refuse any other later on."""
+        digest = str(rows.selectExpr("sum(CAST(xxhash64(*) AS decimal(38)))").first()[0])
+        if "input" not in self.finished():
+            self.save_arrays("input", digest=digest)
+        if self.load_arrays("input")["digest"] != digest:
+            raise ValueError(f"The steps in {self.folder} belong to other input; use a new output")

@@ -1,4 +1,4 @@
-"""Fits by Spark's own ``LogisticRegression``, which iterates over cached sparse vectors."""
+"""Fits by Spark's own ``LogisticRegression``, over sparse vectors that it caches and may spill."""
 
 from __future__ import annotations
 
@@ -9,22 +9,22 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from oddsmith.frames import cached
+from oddsmith.kernels.search import MAX_ITERATIONS
 from oddsmith.model import Model, require_model_width
 from oddsmith.operators.encoding import feature_vector
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.sampling import require_both_classes
-from oddsmith.session import concurrently, storage_memory
+from oddsmith.session import concurrently
 
-MAX_ITERATIONS = 100
 MAX_CONCURRENT_FITS = 6
-# Cached vectors may fill this share of the cluster's storage memory, at this many bytes an entry.
-MEMORY_SHARE = 0.5
-ENTRY_BYTES = 12
-# With fewer entries in a partition than this, an iteration is mostly scheduling.
-MIN_ENTRIES = 3_500_000
+# About 40 MB of vectors. With much less in a partition, an iteration is mostly scheduling.
+PARTITION_ENTRIES = 3_500_000
+# The variance of a cross adds up fourth powers of numbers.
+LARGEST_NUMBER = 1e70
+LARGEST_CODE = "greatest(array_max(codes), -array_min(codes), 0D)"
 
 
 def _totals(flag: str) -> str:
@@ -33,48 +33,53 @@ def _totals(flag: str) -> str:
     return f"struct({', '.join(sums)}) AS {flag}"
 
 
-class EstimatorFits:
-    """One fit for each boolean column in ``penalties``, on the examples where it is true."""
+def _fit(vectors: DataFrame, layout: Layout, penalty: float, totals: Row) -> Model:
+    count, positives, squares = totals
+    if not layout.width:
+        intercept = math.log(positives / (count - positives))
+        loss = math.log1p(math.exp(intercept)) - intercept * positives / count
+        return Model(layout, np.zeros(0), intercept, penalty, losses=[loss])
+    # Spark's weighted variance divides by count - squares / count; that of copies by count - 1.
+    correction = math.sqrt((count - squares / count) / (count - 1))
+    fitted = LogisticRegression(
+        family="binomial",
+        regParam=penalty * correction,
+        elasticNetParam=1.0,
+        maxIter=MAX_ITERATIONS,
+        weightCol="copies",
+    ).fit(vectors)
+    weights, losses = np.array(fitted.coefficients.toArray()), fitted.summary.objectiveHistory
+    return Model(layout, weights, fitted.intercept, penalty, losses=losses)
 
-    def __init__(self, examples: DataFrame, layout: Layout, penalties: Mapping[str, float]):
-        require_model_width(layout)
-        self.examples, self.layout, self.penalties = examples, layout, penalties
-        self.totals = examples.selectExpr("count(*) AS rows", *map(_totals, penalties)).first()
-        for count, positives, _ in self.totals[1:]:
-            require_both_classes(positives, count - positives, "The training set")
-        self.entries = self.totals.rows * len(layout.blocks)
-        self.cores = examples.sparkSession.sparkContext.defaultParallelism
-        self.budget = int(MEMORY_SHARE * storage_memory(examples.sparkSession))
 
-    @property
-    def at_once(self) -> int:
-        """How many fits there is room for, as each caches its own scaled vectors. May be 0."""
-        room = self.budget // (self.entries * ENTRY_BYTES)
-        return min(len(self.penalties), MAX_CONCURRENT_FITS, room)
+def spark_estimator(
+    examples: DataFrame,
+    layout: Layout,
+    penalties: Mapping[str, float],
+    on_fitted: Callable[[str, Model], None],
+) -> None:
+    """One fit for each boolean column in ``penalties``, on the examples where it is true.
 
-    def run(self, on_fitted: Callable[[str, Model], None]) -> None:
-        # Vectors are far larger than their codes, so the codes are dealt out to suit the vectors.
-        partitions = math.ceil(min(self.entries / MIN_ENTRIES, self.cores / self.at_once))
-        dealt = self.examples.repartition(partitions)
-        vectors = dealt.withColumn("features", feature_vector(self.layout)).drop("codes")
+    Fits run side by side only while one alone leaves cores idle, so large ones never share memory.
+    """
+    require_model_width(layout)
+    spark = examples.sparkSession
+    sizes = ["count(*) AS rows", f"max({LARGEST_CODE}) AS largest"]
+    totals = examples.selectExpr(*sizes, *map(_totals, penalties)).first()
+    for count, positives, _ in totals[len(sizes) :]:
+        require_both_classes(positives, count - positives, "The training set")
+    if totals.largest > LARGEST_NUMBER:
+        raise OverflowError(f"Numbers must not exceed {LARGEST_NUMBER}")
 
-        def fit(flag: str) -> None:
-            on_fitted(flag, self._fit(vectors, flag))
+    # Vectors are far larger than their codes, so the codes are dealt out to suit the vectors.
+    partitions = totals.rows * len(layout.blocks) // PARTITION_ENTRIES + 1
+    dealt = examples.repartition(partitions)
+    vectors = dealt.withColumn("features", feature_vector(layout)).drop("codes")
+    room = math.ceil(2 * spark.sparkContext.defaultParallelism / partitions)
+    at_once = min(len(penalties), MAX_CONCURRENT_FITS, room)
 
-        with cached(vectors) if self.at_once > 1 else nullcontext():
-            fits = [partial(fit, flag) for flag in self.penalties]
-            concurrently(vectors.sparkSession, fits, self.at_once)
+    def fit(flag: str) -> None:
+        on_fitted(flag, _fit(vectors.where(flag), layout, penalties[flag], totals[flag]))
 
-    def _fit(self, vectors: DataFrame, flag: str) -> Model:
-        penalty, (count, _, squares) = self.penalties[flag], self.totals[flag]
-        # Spark's weighted variance divides by count - squares / count; that of copies by count - 1.
-        correction = math.sqrt((count - squares / count) / (count - 1))
-        fitted = LogisticRegression(
-            family="binomial",
-            regParam=penalty * correction,
-            elasticNetParam=1.0,
-            maxIter=MAX_ITERATIONS,
-            weightCol="copies",
-        ).fit(vectors.where(flag))
-        weights, losses = np.array(fitted.coefficients.toArray()), fitted.summary.objectiveHistory
-        return Model(self.layout, weights, fitted.intercept, penalty, losses=losses)
+    with cached(vectors) if at_once > 1 else nullcontext():
+        concurrently(spark, [partial(fit, flag) for flag in penalties], at_once)

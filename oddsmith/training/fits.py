@@ -1,7 +1,10 @@
-"""Fit one model, or several on the same examples, each by the method that suits it.
+"""Fit one model, or several on the same examples, by the solver that the job names.
 
-Few non-zero weights take five to ten Newton passes. Many are left to Spark's own estimator, unless
-its vectors outgrow the cluster's memory; then gradient passes over the far smaller codes take over.
+Nothing about the data or the cluster picks a solver, so a job gives the same model at any size.
+
+``newton``            reaches the minimum or raises. For plain layouts, few crosses, sparse models.
+``bounded_newton``    the same passes, for experiments that are defined to stop at 100 iterations.
+``spark_estimator``   up to 100 iterations of Spark's own. For all crosses under a light penalty.
 """
 
 from __future__ import annotations
@@ -13,21 +16,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.kernels.gradient import GradientSearch
-from oddsmith.kernels.newton import NewtonSearch
+from oddsmith.kernels.search import BOUNDED, TO_MINIMUM, Stop
 from oddsmith.kernels.views import rows_flagged
 from oddsmith.model import Model
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.sampling import with_copies
-from oddsmith.session import concurrently
-from oddsmith.training.estimator import EstimatorFits
+from oddsmith.training.estimator import LARGEST_CODE
 from oddsmith.training.trainer import Task, trainer_for
 
 # Barely any shrinkage, for prediction; and enough of it to leave a model that can be read.
 LIGHT_PENALTY = 1e-7
 SPARSE_PENALTY = 1e-2
 
-NARROW_WIDTH = 300
+# A solver fits, for each boolean column that it gets a penalty for, the examples where it is true.
+Solver = Callable[[DataFrame, Layout, Mapping[str, float], Callable[[str, Model], None]], None]
 
 
 class Fit(NamedTuple):
@@ -37,26 +39,38 @@ class Fit(NamedTuple):
     rows: Column | None = None
 
 
-def suits_newton(layout: Layout, penalty: float) -> bool:
-    """Whether few weights will be non-zero."""
-    return layout.width <= NARROW_WIDTH or penalty >= SPARSE_PENALTY / 2
+def newton(
+    examples: DataFrame,
+    layout: Layout,
+    penalties: Mapping[str, float],
+    on_fitted: Callable[[str, Model], None],
+    stop: Stop = TO_MINIMUM,
+) -> None:
+    flags = list(penalties)
+    tasks = [Task(penalties[flag], partial(rows_flagged, flag), stop=stop) for flag in flags]
+    with trainer_for(examples, layout) as trainer:
+        for at, model in trainer.fit_all(dict(enumerate(tasks))):
+            on_fitted(flags[at], model)
+
+
+bounded_newton = partial(newton, stop=BOUNDED)
 
 
 def fit_models(
     examples: DataFrame,
     layout: Layout,
     fits: Sequence[Fit],
+    solver: Solver = newton,
     on_fitted: Callable[[Model], None] | None = None,
 ) -> list[Model]:
     """Fit models on examples of ``codes``, ``label`` and maybe ``copies``.
 
-    ``on_fitted`` is called with each model as soon as it is ready, on any thread.
+    ``on_fitted`` is called with each model as soon as it is ready, on any thread. If a number is so
+    large that the arithmetic overflows, the error names its example.
     """
-    # Each fit is known by a boolean column that flags its examples.
     flags = [f"in{at}" for at in range(len(fits))]
     conditions = [F.lit(True) if fit.rows is None else fit.rows.eqNullSafe(True) for fit in fits]
     flagged = with_copies(examples).withColumns(dict(zip(flags, conditions)))
-    flagged = flagged.select("codes", "label", "copies", *flags)
     models: dict[str, Model] = {}
 
     def keep(flag: str, model: Model) -> None:
@@ -64,25 +78,16 @@ def fit_models(
         if on_fitted is not None:
             on_fitted(model)
 
-    def fit_in_passes(tasks: Mapping[int, Task]) -> None:
-        with trainer_for(flagged, layout) as trainer:
-            for at, model in trainer.fit_all(tasks):
-                keep(flags[at], model)
-
-    tasks, dense, actions = {}, {}, []
-    for at, (flag, fit) in enumerate(zip(flags, fits)):
-        method = NewtonSearch if suits_newton(layout, fit.penalty) else GradientSearch
-        tasks[at] = Task(fit.penalty, partial(rows_flagged, flag), method=method)
-        if method is GradientSearch:
-            dense[flag] = fit.penalty
-    if dense and (estimator := EstimatorFits(flagged, layout, dense)).at_once:
-        actions.append(partial(estimator.run, keep))
-        tasks = {at: task for at, task in tasks.items() if flags[at] not in dense}
-    if tasks:
-        actions.append(partial(fit_in_passes, tasks))
-    concurrently(examples.sparkSession, actions)
+    penalties = {flag: fit.penalty for flag, fit in zip(flags, fits)}
+    try:
+        solver(flagged.select("codes", "label", "copies", *flags), layout, penalties, keep)
+    except OverflowError as error:
+        culprit = examples.orderBy(F.expr(LARGEST_CODE).desc()).first().asDict(recursive=True)
+        raise ValueError(f"A number is too large to fit a model on, in {culprit}") from error
     return [models[flag] for flag in flags]
 
 
-def fit_model(examples: DataFrame, layout: Layout, penalty: float = LIGHT_PENALTY) -> Model:
-    return fit_models(examples, layout, [Fit(penalty)])[0]
+def fit_model(
+    examples: DataFrame, layout: Layout, penalty: float = LIGHT_PENALTY, solver: Solver = newton
+) -> Model:
+    return fit_models(examples, layout, [Fit(penalty)], solver)[0]

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from oddsmith.frames import frame_of_rows, in_groups
 from oddsmith.kernels.expansion import as_arrays
 from oddsmith.kernels.groups import fit_group, sparse_fit
+from oddsmith.kernels.search import TO_MINIMUM, Stop
 from oddsmith.kernels.views import rows_of_group
 from oddsmith.model import require_model_width
 from oddsmith.operators.joins import lookup
@@ -27,21 +28,21 @@ TASK_ROWS = 100_000
 _FIT = "objective double, intercept double, feature_idxs array<bigint>, weights array<double>"
 
 
-def _fit_in_tasks(examples: DataFrame, layout: Layout, by: str, penalty: float) -> DataFrame:
-    geometry = layout.geometry
+def _fit_in_tasks(examples: DataFrame, layout: Layout, by: str, task: Task) -> DataFrame:
+    geometry, penalty, stop = layout.geometry, task.penalty, task.stop
     fields = StructType([examples.schema[by], *StructType.fromDDL(_FIT)])
     schema = to_arrow_schema(fields)
 
     def fit(key: tuple, rows: pa.Table) -> pa.Table:
         batch = as_arrays(rows.drop_columns(by).combine_chunks().to_batches()[0], geometry)
-        values = (key[0].as_py(), *fit_group(batch, geometry, penalty))
+        values = (key[0].as_py(), *fit_group(batch, geometry, penalty, stop))
         return pa.table([[value] for value in values], schema=schema)
 
     return in_groups(examples, by).applyInArrow(fit, fields)
 
 
 def _fit_in_passes(
-    examples: DataFrame, groups: DataFrame, count: int, layout: Layout, by: str, penalty: float
+    examples: DataFrame, groups: DataFrame, count: int, layout: Layout, by: str, task: Task
 ) -> DataFrame:
     """Fit ``groups`` a few at a time, each spread over all tasks just as its rows were read."""
     spark, at_once = examples.sparkSession, models_per_pass(layout)
@@ -54,7 +55,7 @@ def _fit_in_passes(
     folder = scratch_folder(spark, "group-fits")
     for wave, first in enumerate(range(0, count, at_once)):
         numbers = range(first, min(first + at_once, count))
-        tasks = {number: Task(penalty, partial(rows_of_group, number)) for number in numbers}
+        tasks = {number: task._replace(view=partial(rows_of_group, number)) for number in numbers}
         rows = members.where(F.col("wave") == wave).drop("wave").sortWithinPartitions("group")
         with trainer_for(rows, layout) as trainer:
             fits = [
@@ -66,13 +67,18 @@ def _fit_in_passes(
 
 
 def fit_per_group(
-    examples: DataFrame, layout: Layout, by: str, penalty: float, task_rows: int = TASK_ROWS
+    examples: DataFrame,
+    layout: Layout,
+    by: str,
+    penalty: float,
+    task_rows: int = TASK_ROWS,
+    stop: Stop = TO_MINIMUM,
 ) -> DataFrame:
     """Fit each value of the non-null column ``by`` on its own examples, with its own deviations.
 
     Returns, for each group: ``rows``; ``records`` and ``positives``, which count copies; and the
     ``objective``, the ``intercept`` and the non-zero ``feature_idxs`` and ``weights`` of its model.
-    A group with one class has no model, and nulls there.
+    A group with one class has no model, and nulls there. A fit that misses its minimum raises.
     """
     require_model_width(layout)
     examples = with_copies(examples).select(by, "codes", "label", "copies")
@@ -89,7 +95,8 @@ def fit_per_group(
     large = mixed.where(F.col("rows") > task_rows).select(by)
 
     in_small = lookup(examples, small, [by], groups).where("rows IS NOT NULL").drop("rows")
-    fits = _fit_in_tasks(in_small, layout, by, penalty)
+    task = Task(penalty, stop=stop)
+    fits = _fit_in_tasks(in_small, layout, by, task)
     if not large.isEmpty():
-        fits = fits.unionByName(_fit_in_passes(examples, large, large.count(), layout, by, penalty))
+        fits = fits.unionByName(_fit_in_passes(examples, large, large.count(), layout, by, task))
     return sizes.join(fits, by, "left")

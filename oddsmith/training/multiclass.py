@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from oddsmith.functions.literals import constant
 from oddsmith.functions.numbers import sigmoid
 from oddsmith.kernels.expansion import weighted_sum
+from oddsmith.kernels.search import BOUNDED
 from oddsmith.kernels.views import against_rest
 from oddsmith.model import MAX_WIDTH, Model
 from oddsmith.operators.encoding import encode, from_expansion
@@ -56,7 +57,7 @@ def fit_one_vs_rest(train: DataFrame, layout: Layout, outcome: str, penalty: flo
     if count < 2 or count * (layout.width + 1) > MAX_WIDTH:
         raise ValueError(f"{outcome} has too few or too many classes to fit: {count}")
     train, class_idx = dictionary.index(train, outcome)
-    tasks = {at: Task(penalty, partial(against_rest, at)) for at in range(count)}
+    tasks = {at: Task(penalty, partial(against_rest, at), stop=BOUNDED) for at in range(count)}
     with trainer_for(encode(train, layout, class_idx.alias("label")), layout) as trainer:
         models = dict(trainer.fit_all(tasks))
     classes = sorted(row.level for row in dictionary.table(train.sparkSession).collect())

@@ -12,8 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from oddsmith.kernels.loss import Probe, split_terms
-from oddsmith.kernels.newton import MAX_WORKING
-from oddsmith.kernels.search import MAX_PASSES
+from oddsmith.kernels.search import MAX_ITERATIONS, MAX_WORKING
 from oddsmith.kernels.views import all_rows
 from oddsmith.model import Model
 from oddsmith.operators.layout import Layout
@@ -77,7 +76,7 @@ def learn_batch(belief: Belief, examples: DataFrame, layout: Layout) -> Belief:
             belief = belief._replace(centres=means[:-1])
         point, lowest = belief.coefficients, np.inf
         step = np.zeros_like(point)
-        for _ in range(MAX_PASSES):
+        for _ in range(MAX_ITERATIONS):
             loss, gradient, hessian = _with_batch(belief, point + step, trainer)
             if loss > lowest:
                 step /= 3

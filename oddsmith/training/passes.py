@@ -17,9 +17,9 @@ from oddsmith.kernels.packing import packed, unpacked
 
 # Nothing adds up the sums of more than about this many partitions.
 FAN_IN = 16
-# With more keys or wider sums than these, each is added up and finished in a task of its own.
+# With more keys or more bytes of partial sums, each is added up and finished in a task of its own.
 COLLECTED_KEYS = 4
-COLLECTED_WIDTH = 100_000
+COLLECTED_BYTES = 32 << 20
 # Every pass pays for every task, so smaller partitions are merged while all cores stay busy.
 MIN_TASK_BYTES = 4 << 20
 
@@ -44,10 +44,9 @@ def pack(examples: DataFrame, geometry: Geometry) -> DataFrame:
 
 
 class Passes:
-    """Sums about ``width`` numbers long over ``packed`` batches, which the caller keeps cached."""
+    """Sums over ``packed`` batches, which the caller keeps cached."""
 
-    def __init__(self, batches: DataFrame, width: int):
-        self.width = width
+    def __init__(self, batches: DataFrame):
         self.batches = batches.selectExpr("0L AS key", "packed", "0L AS sender")
         self.partitions = self.batches.rdd.getNumPartitions()
         self.cores = batches.sparkSession.sparkContext.defaultParallelism
@@ -60,10 +59,14 @@ class Passes:
         self,
         measure: Measure,
         keys: int,
+        length: int,
         combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
         finish: Finish | None = None,
     ) -> dict[int, Any]:
-        """Combine, key by key, what ``measure`` yields for all batches, and ``finish`` each sum."""
+        """Combine, key by key, what ``measure`` yields for all batches, and ``finish`` each sum.
+
+        There are at most ``keys`` sums, each about ``length`` numbers long.
+        """
 
         def add_up(parts: Parts, then: Finish | None) -> dict[int, Any]:
             sums = {}
@@ -89,7 +92,7 @@ class Passes:
             partitions = math.ceil(partitions / FAN_IN)
             # A sum's last bits may differ when its task is run again, so they must not route it.
             sums = summed(sums.repartition(partitions, "sender"))
-        if keys <= COLLECTED_KEYS and self.width <= COLLECTED_WIDTH:
+        if keys <= COLLECTED_KEYS and 8 * length * keys * partitions <= COLLECTED_BYTES:
             return add_up(((key, unpacked(part)) for key, part, _ in sums.collect()), finish)
         finished = summed(sums.repartition(min(keys, self.cores), "key"), then=finish)
         return {key: unpacked(result) for key, result, _ in finished.collect()}

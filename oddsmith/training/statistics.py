@@ -7,13 +7,13 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from oddsmith.frames import cached, frame_of_columns
-from oddsmith.kernels.loss import Batch, batch_moments, batch_support, deviations, merge_moments
+from oddsmith.frames import frame_of_columns
 from oddsmith.model import Model, require_model_width
+from oddsmith.operators.encoding import nonzero_entries
 from oddsmith.operators.layout import Layout
-from oddsmith.operators.sampling import with_copies
-from oddsmith.training.passes import Passes, pack
+from oddsmith.session import concurrently
 
 
 class SlotStatistics(NamedTuple):
@@ -59,18 +59,19 @@ def _trim_noise(figures: np.ndarray) -> np.ndarray:
 
 
 def slot_statistics(examples: DataFrame, layout: Layout) -> SlotStatistics:
-    """Measure examples of ``codes`` and ``label`` in one pass."""
+    """Measure examples of ``codes`` and ``label`` by one aggregate of their non-zero entries."""
     require_model_width(layout)
-    geometry = layout.geometry
-
-    def measure(batch: Batch):
-        yield 0, (batch_moments(batch, geometry), batch_support(batch, geometry))
-
-    def combine(one: tuple, other: tuple) -> tuple:
-        return merge_moments(one[0], other[0]), one[1] + other[1]
-
-    nothing = np.zeros((3, layout.width + 1)), np.zeros((2, layout.width))
-    with cached(pack(with_copies(examples), geometry)) as batches:
-        moments, support = Passes(batches, layout.width).total(measure, 1, combine).get(0, nothing)
-    rows, mean = int(moments[0, -1]), moments[1, :-1]
-    return SlotStatistics(rows, *support.astype(np.int64), mean, _trim_noise(deviations(moments)))
+    varies = "min(feature_value) < max(feature_value)"
+    figures = ["count(*)", "sum(label)", "avg(feature_value)", f"IF({varies}, var_pop(feature_value), 0)"]
+    entries = nonzero_entries(examples.select("label", "codes"), layout)
+    by_slot = entries.groupBy("feature_idx").agg(*map(F.expr, figures))
+    rows, found = concurrently(examples.sparkSession, [examples.count, by_slot.toArrow])
+    slots, *columns = (values.to_numpy() for values in found.columns)
+    table = np.zeros((len(figures), layout.width))
+    table[:, slots] = columns
+    set_rows, positives, set_mean, set_variance = table
+    share = set_rows / max(rows, 1)
+    # The zeros are a second group, whose distance from the others adds to the squares.
+    squares = set_rows * set_variance + (rows - set_rows) * share * set_mean**2
+    deviation = _trim_noise(np.sqrt(squares / max(rows - 1, 1)))
+    return SlotStatistics(rows, set_rows.astype(int), positives.astype(int), share * set_mean, deviation)

@@ -6,7 +6,6 @@ weights, and expanded features are never stored.
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import batched
@@ -25,8 +24,7 @@ from oddsmith.kernels.loss import (
     class_sizes,
     merge_moments,
 )
-from oddsmith.kernels.newton import NewtonSearch
-from oddsmith.kernels.search import Search
+from oddsmith.kernels.search import TO_MINIMUM, Search, Stop
 from oddsmith.kernels.views import all_rows
 from oddsmith.model import MAX_WIDTH, Model, require_model_width
 from oddsmith.operators.layout import Layout
@@ -40,13 +38,13 @@ View = Callable[[Batch], Batch]
 
 class Task(NamedTuple):
     """A model to fit: its penalty, its view of the examples, a model to start from, a mask of the
-    only slots that may get a weight, and the method of search."""
+    only slots that may get a weight, and when to stop."""
 
     penalty: float
     view: View = all_rows
     start: Model | None = None
     slots: np.ndarray | None = None
-    method: type[Search] = NewtonSearch
+    stop: Stop = TO_MINIMUM
 
 
 def models_per_pass(layout: Layout) -> int:
@@ -57,14 +55,9 @@ def models_per_pass(layout: Layout) -> int:
 class Trainer:
     """Runs passes over one set of packed, cached examples."""
 
-    def __init__(
-        self,
-        batches: DataFrame,
-        layout: Layout,
-        terms_of: Callable[[Batch, Probe, Geometry], np.ndarray] = batch_terms,
-    ):
+    def __init__(self, batches: DataFrame, layout: Layout):
         require_model_width(layout)
-        self.passes, self.layout, self.terms_of = Passes(batches, layout.width), layout, terms_of
+        self.passes, self.layout = Passes(batches), layout
 
     def moments(self, views: Mapping[int, View]) -> dict[int, np.ndarray]:
         """One pass for the feature and label moments of each view that has any rows."""
@@ -75,7 +68,7 @@ class Trainer:
                 if (seen := view(batch))["copies"].any():
                     yield key, batch_moments(seen, geometry)
 
-        return self.passes.total(measure, len(views), merge_moments)
+        return self.passes.total(measure, len(views), 3 * geometry.width, merge_moments)
 
     def terms(
         self,
@@ -83,21 +76,22 @@ class Trainer:
         finish: Finish | None = None,
     ) -> dict[int, Any]:
         """One pass for the loss terms of each probe on its view of the examples."""
-        geometry, terms_of = self.layout.geometry, self.terms_of
+        geometry = self.layout.geometry
 
         def measure(batch: Batch):
             for key, (view, probe) in probes.items():
                 if (seen := view(batch))["copies"].any():
-                    yield key, terms_of(seen, probe, geometry)
+                    yield key, batch_terms(seen, probe, geometry)
 
-        return self.passes.total(measure, len(probes), finish=finish)
+        hessian = max(len(probe.working) + 1 for _, probe in probes.values()) ** 2
+        return self.passes.total(measure, len(probes), geometry.width + hessian, finish=finish)
 
     def fit_all(
         self, tasks: Mapping[int, Task], on_pass: Callable[[Model], None] | None = None
     ) -> Iterator[tuple[int, Model]]:
         """Fit a model for each task. ``on_pass`` sees each one's best model after every pass."""
         for wave in map(dict, batched(tasks.items(), models_per_pass(self.layout))):
-            searches = self._begin(wave)
+            searches = self.begin(wave)
             while searches:
                 self._advance(searches, wave)
                 for key, search in list(searches.items()):
@@ -105,42 +99,34 @@ class Trainer:
                     model = Model(self.layout, *search.best(), penalty, losses=search.losses)
                     if on_pass is not None:
                         on_pass(model)
-                    if search.done:
-                        if not searches.pop(key).converged:
-                            warnings.warn(f"A fit did not converge in {search.passes} passes")
+                    if search.finished():
+                        del searches[key]
                         yield key, model
 
     def fit(self, task: Task, on_pass: Callable[[Model], None] | None = None) -> Model:
         return dict(self.fit_all({0: task}, on_pass))[0]
 
-    def _begin(self, tasks: Mapping[int, Task]) -> dict[int, Search]:
+    def begin(self, tasks: Mapping[int, Task]) -> dict[int, Search]:
         found, searches = self.moments({key: task.view for key, task in tasks.items()}), {}
         for key, task in tasks.items():
             require_both_classes(*class_sizes(found.get(key)), "The training set")
             start = task.start and (task.start.weights, task.start.intercept)
-            searches[key] = task.method(found[key], task.penalty, task.slots, start)
+            searches[key] = Search(found[key], task.penalty, task.slots, start, task.stop)
         return searches
 
     def _advance(self, searches: Mapping[int, Search], tasks: Mapping[int, Task]) -> None:
         """One pass and one step for each search.
 
-        A Newton step is costly and its state is small, so a task may take it on a copy. With other
-        methods it is the reverse, and only their terms travel.
+        A step is costly and a search's state is small, so a task may take it on a copy.
         """
-        portable = {key: each for key, each in searches.items() if isinstance(each, NewtonSearch)}
 
-        def step(key: int, terms: np.ndarray) -> dict | np.ndarray:
-            if key not in portable:
-                return terms
-            portable[key].advance(terms)
-            return vars(portable[key])
+        def step(key: int, terms: np.ndarray) -> dict:
+            searches[key].advance(terms)
+            return vars(searches[key])
 
         probes = {key: (tasks[key].view, search.probe()) for key, search in searches.items()}
-        for key, outcome in self.terms(probes, step).items():
-            if key in portable:
-                vars(searches[key]).update(outcome)
-            else:
-                searches[key].advance(outcome)
+        for key, state in self.terms(probes, step).items():
+            vars(searches[key]).update(state)
 
 
 @contextmanager

@@ -1,14 +1,14 @@
 """A model with an indicator for every level of a category whose levels grow with the data.
 
-The weights of such a category are never collected or broadcast. The rows of each ordinary level
-are shuffled into one batch, whose task solves for the level's weight on every pass. The few levels
-too large for a batch become features like any other, and their rows are dealt out evenly.
+The weights of such a category never reach the search, which sees only the other features. On every
+pass each level gets its best weight for those: a small level in the task that holds all its rows,
+and a large one, which is cut into pieces, from an aggregate of its margins by level.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,21 +16,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.frames import cached, frame_of_rows, in_groups
+from oddsmith.frames import cached, in_groups
 from oddsmith.functions.literals import column
 from oddsmith.functions.text import level_of
 from oddsmith.kernels.expansion import Geometry, as_arrays
-from oddsmith.kernels.offsets import batch_offsets, profiled_terms
+from oddsmith.kernels.loss import Probe
+from oddsmith.kernels.offsets import (
+    batch_margins,
+    batch_offsets,
+    margin_bins,
+    offset_costs,
+    profiled_terms,
+    solve_offsets,
+)
 from oddsmith.kernels.packing import packed, unpacked
+from oddsmith.kernels.search import MAX_ITERATIONS, Stop
 from oddsmith.model import Model
 from oddsmith.operators.encoding import encode
 from oddsmith.operators.joins import lookup
 from oddsmith.operators.layout import Layout
-from oddsmith.operators.levels import LevelDictionary
 from oddsmith.operators.scoring import decide, margin
-from oddsmith.session import concurrently
-from oddsmith.sources.descriptor import Field, category_names
-from oddsmith.sources.folders import stage
+from oddsmith.session import concurrently, shuffle_partitions
+from oddsmith.sources.folders import settle, stage
 from oddsmith.training.trainer import Task, Trainer
 
 BATCH_ROWS = 100_000
@@ -38,76 +45,111 @@ BATCH_ROWS = 100_000
 
 @dataclass(frozen=True)
 class WideModel:
-    """``shared`` has the large levels of the wide category as its last attribute. ``offsets`` has
-    the ``level`` and ``offset`` of all others that weigh anything."""
+    """``offsets`` has the ``level`` and ``offset`` of the levels of ``wide`` that weigh anything."""
 
     shared: Model
+    wide: str
     offsets: DataFrame
     width: int
 
     def score(self, rows: DataFrame, *keep: Column | str) -> DataFrame:
         """``keep``, ``probability`` and ``prediction`` of rows that the shared layout can code."""
-        layout = self.shared.layout
-        level = level_of(column(layout.attributes[-1].name)).alias("level")
-        # To the shared model, an ordinary level looks like the baseline.
-        others = len(layout.attributes) - 1
-        codes = F.expr(f"array_append(slice(codes, 1, {others}), greatest(codes[{others}], 0D))")
-        encoded = encode(rows, layout, *keep, level).withColumn("codes", codes)
+        encoded = encode(rows, self.shared.layout, *keep, level_of(column(self.wide)).alias("level"))
         partial = encoded.withColumn("margin", margin(self.shared)).drop("codes")
         joined = lookup(partial, self.offsets, ["level"])
         whole = joined.withColumn("margin", F.col("margin") + F.zeroifnull("offset"))
         return decide(whole, self.shared.threshold).drop("level", "offset", "margin")
 
 
-def _shared_layout(
-    train: DataFrame, layout: Layout, wide: str, baseline: str, batch_rows: int
-) -> Layout:
-    """The layout and one more category: the wide one's baseline and its levels above batch size."""
-    spark, columns = train.sparkSession, category_names(layout.attributes)
-    sizes = train.groupBy(level_of(column(wide)).alias("level")).count()
-    large = sizes.where((F.col("count") > batch_rows) & (F.col("level") != baseline))
-    pairs = (
-        layout.dictionary.table(spark)
-        .where(F.col("col_name").isin(columns))
-        .select("col_name", "level")
-        .union(large.select(F.lit(wide), "level"))
-        .union(frame_of_rows(spark, [(wide, baseline)], "col_name string, level string"))
-    )
-    dictionary = LevelDictionary.from_pairs(pairs, [*columns, wide])
-    return Layout((*layout.attributes, Field(wide, continuous=False)), dictionary, layout.pairs)
-
-
-def _pack_by_level(
-    examples: DataFrame, geometry: Geometry, penalty: float, total: int
-) -> DataFrame:
-    """One row for each ``batch``: its examples sorted by ``level``, and the list of those levels.
-    The level is null for examples whose indicator is among the shared features."""
-
-    def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("level").combine_chunks().to_batches()[0]
-        levels = rows["level"].dictionary_encode(null_encoding="encode")
-        member = np.asarray(levels.indices)
-        sizes = np.bincount(member).astype(float)
-        cost = penalty * total * np.sqrt(sizes * (total - sizes) / total / max(total - 1, 1))
-        cost[np.asarray(levels.dictionary.is_null())] = np.inf
-        batch = as_arrays(rows.select(["codes", "label"]), geometry)
-        batch |= {"copies": np.ones(len(member)), "member": member, "cost": cost}
-        names = pa.ListArray.from_arrays([0, len(sizes)], levels.dictionary)
-        return pa.table({"packed": [packed(batch)], "levels": names})
-
-    return in_groups(examples, "batch").applyInArrow(pack, "packed binary, levels array<string>")
-
-
-def _level_offsets(batches: DataFrame, model: Model) -> DataFrame:
-    geometry, weights, intercept = model.layout.geometry, model.weights, model.intercept
-
-    def solve(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            for batch, levels in zip(chunk["packed"], chunk["levels"]):
-                offsets = batch_offsets(unpacked(batch.as_py()), weights, intercept, geometry)
-                yield pa.record_batch({"level": levels.values, "offset": offsets})
-
-    return batches.mapInArrow(solve, "level string, offset double").where(F.col("offset") != 0)
+def _map_batches(batches: DataFrame, work: Callable[[Iterable], Iterable], schema: str) -> DataFrame:
+    """Give ``work`` a partition's unpacked batches, each with its row's other columns."""
+
+    def apply(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for chunk in chunks for row in chunk.to_pylist())
+        return map(pa.record_batch, work(row | unpacked(row["packed"]) for row in rows))
+
+    return batches.mapInArrow(apply, schema)
+
+
+class _LevelBatches:
+    """Examples packed by ``level``: a batch is whole small levels, or one piece of a ``large`` one."""
+
+    def __init__(
+        self,
+        examples: DataFrame,
+        geometry: Geometry,
+        costs: Callable[[pa.Array, np.ndarray], np.ndarray],
+        partitions: int,
+        any_large: bool,
+    ):
+        def pack(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by("level").combine_chunks().to_batches()[0]
+            levels = rows["level"].dictionary_encode()
+            member = np.asarray(levels.indices)
+            batch = as_arrays(rows.select(["codes", "label"]), geometry)
+            batch |= {"copies": np.ones(len(member)), "member": member, "levels": levels.dictionary}
+            # A piece bears its share of what its level's weight costs.
+            sizes = np.bincount(member)
+            whole = np.maximum(sizes, rows["level_rows"][0].as_py() or 0)
+            batch["cost"] = costs(levels.dictionary, whole) * sizes / whole
+            place = rows.select(["large", "batch", "pieces"])[:1]
+            return pa.table(place.append_column("packed", [packed(batch)]))
+
+        schema = "large string, batch bigint, pieces bigint, packed binary"
+        rows = in_groups(examples, "large", "batch").applyInArrow(pack, schema)
+        # Partitioned like this, the cached batches stay in place when offsets are joined to them.
+        self.rows = rows.repartition(partitions, "large", "batch")
+        self._geometry, self._costs, self._any_large = geometry, costs, any_large
+
+    def _with_large_offsets(self, probe: Probe) -> DataFrame:
+        """The batches, where each piece has the best ``offset`` of its whole level."""
+        geometry, costs = self._geometry, self._costs
+
+        def count(batches: Iterable[dict]) -> Iterator[dict]:
+            for batch in batches:
+                bins = margin_bins(batch, batch_margins(batch, probe, geometry))
+                yield {name: [batch[name]] * len(bins["bin"]) for name in ("large", "pieces")} | bins
+
+        def solve(bins: pa.Table) -> pa.Table:
+            rows, labels, margins = (bins[name].to_numpy() for name in ("rows", "labels", "margins"))
+            level = {"member": np.zeros(len(rows), int), "copies": rows, "label": labels / rows}
+            level["cost"] = costs(bins["large"][:1], rows.sum(keepdims=True))
+            offsets = solve_offsets(level, margins / rows)
+            return bins.select(["large", "pieces"])[:1].append_column("offset", [offsets])
+
+        if not self._any_large:
+            return self.rows
+        schema = "large string, pieces long, bin long, rows long, labels double, margins double"
+        offsets = (
+            _map_batches(self.rows.where("large IS NOT NULL"), count, schema)
+            .groupBy("large", "pieces", "bin")
+            .agg(*(F.sum(name).alias(name) for name in ("rows", "labels", "margins")))
+            .groupBy("large")
+            .applyInArrow(solve, "large string, pieces bigint, offset double")
+            .selectExpr("large", "explode(sequence(0, pieces - 1)) AS batch", "offset")
+        )
+        return self.rows.join(offsets.hint("shuffle_hash"), ["large", "batch"], "left")
+
+    def terms(self, probe: Probe) -> np.ndarray:
+        """The loss terms of all examples, with every level at its best weight."""
+        geometry = self._geometry
+
+        def add_up(batches: Iterable[dict]) -> Iterator[dict]:
+            terms = np.atleast_1d(sum((profiled_terms(each, probe, geometry) for each in batches), 0.0))
+            yield {"term": np.arange(len(terms)), "amount": terms}
+
+        parts = _map_batches(self._with_large_offsets(probe), add_up, "term long, amount double")
+        return parts.groupBy("term").sum("amount").toArrow().sort_by("term")[1].to_numpy()
+
+    def offsets(self, probe: Probe) -> DataFrame:
+        geometry = self._geometry
+
+        def solve(batches: Iterable[dict]) -> Iterator[dict]:
+            for batch in batches:
+                yield {"level": batch["levels"], "offset": batch_offsets(batch, probe, geometry)}
+
+        found = _map_batches(self._with_large_offsets(probe), solve, "level string, offset double")
+        return found.where("offset != 0").dropDuplicates(["level"])
 
 
 def fit_wide(
@@ -117,30 +159,36 @@ def fit_wide(
     wide: str,
     key: str,
     penalty: float,
-    max_batch_rows: int = BATCH_ROWS,
+    batch_rows: int = BATCH_ROWS,
+    max_passes: int = MAX_ITERATIONS,
 ) -> WideModel:
     """Fit on ``layout`` and the category ``wide``, whose levels are those of ``all_rows``.
 
-    ``train`` holds the raw attributes, ``label`` and a unique ``key``.
+    ``train`` holds the raw attributes, ``label`` and a unique ``key``. A fit that has not reached
+    its minimum after ``max_passes`` raises.
     """
-    spark = train.sparkSession
-    levels = all_rows.select(level_of(column(wide)).alias("level")).distinct()
-    total, (level_count, baseline) = concurrently(
-        spark, [train.count, levels.agg(F.count("*"), F.min("level")).first]
-    )
-    fair_share = total // (4 * spark.sparkContext.defaultParallelism)
-    batch_rows = min(max(fair_share, 100), max_batch_rows)
-    shared = _shared_layout(train, layout, wide, baseline, batch_rows)
-
-    ordinary = F.element_at("codes", -1) < 0
-    dealt = F.when(ordinary, F.xxhash64("level")).otherwise(F.xxhash64(key))
-    examples = encode(train, shared, key, "label", level_of(column(wide)).alias("level")).select(
-        F.pmod(dealt, max(math.ceil(total / batch_rows), 1)).alias("batch"),
-        F.when(ordinary, F.col("level")).alias("level"),
-        "codes",
-        "label",
-    )
-    with cached(_pack_by_level(examples, shared.geometry, penalty, total)) as batches:
-        model = Trainer(batches, shared, profiled_terms).fit(Task(penalty))
-        offsets = stage(_level_offsets(batches, model), "level-weights")
-    return WideModel(model, offsets, layout.width + level_count - 1)
+    spark, level = train.sparkSession, level_of(column(wide)).alias("level")
+    known = all_rows.select(level).distinct().agg(F.count("*"), F.min("level"))
+    total, (level_count, baseline) = concurrently(spark, [train.count, known.first])
+    sizes = train.groupBy(level).agg(F.count("*").alias("level_rows"))
+    sizes = sizes.withColumn("pieces", F.ceil(F.col("level_rows") / batch_rows))
+    large, large_count = settle(sizes.where("pieces > 1"), "large-levels")
+
+    shared_batches = max(math.ceil(total / batch_rows), spark.sparkContext.defaultParallelism)
+    batch = F.coalesce(F.pmod(F.xxhash64(key), "pieces"), F.pmod(F.xxhash64("level"), shared_batches))
+    examples = lookup(encode(train, layout, key, "label", level), large, ["level"], large_count)
+    examples = examples.withColumns({"batch": batch, "large": F.expr("IF(pieces > 1, level, NULL)")})
+
+    def costs(levels: pa.Array, rows: np.ndarray) -> np.ndarray:
+        return offset_costs(rows, total, penalty, np.asarray(levels) == baseline)
+
+    partitions = min(shared_batches, shuffle_partitions(spark))
+    batches = _LevelBatches(examples.drop(key), layout.geometry, costs, partitions, large_count > 0)
+    with cached(batches.rows):
+        (search,) = Trainer(batches.rows, layout).begin({0: Task(penalty, stop=Stop(max_passes))}).values()
+        while not search.finished():
+            search.advance(batches.terms(search.probe()))
+        shared = Model(layout, *search.best(), penalty, losses=search.losses)
+        best = search.probe()._replace(weights=shared.weights, intercept=shared.intercept)
+        offsets = stage(batches.offsets(best), "level-weights")
+    return WideModel(shared, wide, offsets, layout.width + level_count - 1)

@@ -7,6 +7,7 @@ import pytest
 from oddsmith.plans import classification, loading_sql
 from oddsmith.sources.models import load_model
 from oddsmith.sources.tables import line_tables
+from oddsmith.training import estimator
 from tests import dense
 from tests.compare import run_sql
 
@@ -17,25 +18,48 @@ def lines(medium_dir) -> pd.DataFrame:
     return typed.assign(label=(typed.income == sorted(set(typed.income))[1]) * 1)
 
 
-def test_classify_files_reports_what_its_saved_model_does(spark, medium_dir, lines, tmp_path):
-    result = classification.classify_files(spark, *line_tables(medium_dir), str(tmp_path))
-    scored, test = result.toPandas().sort_values("row_id"), lines[lines.subset == "test"]
+def classify(spark, data_dir: str, output) -> pd.DataFrame:
+    result = classification.classify_files(spark, *line_tables(data_dir), str(output))
+    return result.toPandas().sort_values("row_id", ignore_index=True)
+
+
+@pytest.fixture(scope="module")
+def classified(spark, medium_dir, tmp_path_factory):
+    output = tmp_path_factory.mktemp("classified")
+    return classify(spark, medium_dir, output), output
+
+
+def test_the_model_is_the_same_when_the_data_counts_as_large(
+    spark, medium_dir, classified, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(estimator, "PARTITION_ENTRIES", 200_000)
+    divided, (whole, _) = classify(spark, medium_dir, tmp_path), classified
+    assert divided.prediction.equals(whole.prediction)
+    assert np.allclose(divided.probability, whole.probability, rtol=0, atol=1e-6)
+
+
+def test_classify_files_reports_what_its_saved_model_does(spark, medium_dir, lines, classified):
+    (scored, output), test = classified, lines[lines.subset == "test"]
     assert list(scored.row_id) == list(range(len(test)))
     assert list(scored.label) == list(test.label)
 
-    model = load_model(spark, str(tmp_path / "model"))
+    model = load_model(spark, str(output / "model"))
     margin = dense.design(test, lines, crossed=True) @ model.weights + model.intercept
     assert np.allclose(scored.probability, dense.sigmoid(margin))
 
-    metrics = pd.read_parquet(tmp_path / "metrics").iloc[0]
+    metrics = pd.read_parquet(output / "metrics").iloc[0]
     assert metrics.auc == pytest.approx(dense.roc_area(scored.probability, scored.label))
     assert metrics.auc_prediction == pytest.approx(dense.roc_area(scored.prediction, scored.label))
     assert metrics.accuracy == pytest.approx((scored.prediction == scored.label).mean())
     assert metrics.auc > 0.7
-    assert list(pd.read_parquet(tmp_path / "weights").weight) == sorted(model.weights, reverse=True)
-    losses = pd.read_parquet(tmp_path / "losses").sort_values("iteration").loss
+    assert list(pd.read_parquet(output / "weights").weight) == sorted(model.weights, reverse=True)
+    losses = pd.read_parquet(output / "losses").sort_values("iteration").loss
     assert losses.is_monotonic_decreasing and len(losses) <= 101
-    quarantined = pd.read_parquet(tmp_path / "lines" / "shelf=quarantine")
+    train = lines[lines.subset == "train"]
+    x = dense.design(train, lines, crossed=True)
+    reached = dense.objective(x, train.label, model.weights, model.intercept, 1e-7)
+    assert reached == pytest.approx(losses.iloc[-1], abs=1e-9)
+    quarantined = pd.read_parquet(output / "lines" / "shelf=quarantine")
     assert len(quarantined) == run_sql(loading_sql.INVALID_LINES, medium_dir).num_rows
 
 
@@ -82,3 +106,31 @@ def test_the_scaler_and_scaled_weights_classify_test(spark, medium_dir, lines, t
     metrics = pd.read_parquet(tmp_path / "metrics").iloc[0]
     assert metrics.accuracy == pytest.approx(((margin > 0) == test.label).mean())
     assert dense.roc_area(margin, test.label) > 0.7
+
+
+def test_tuning_refits_the_penalty_with_the_best_holdout_area(spark, medium_dir, lines, tmp_path):
+    paths = line_tables(medium_dir)
+    result = classification.tune_files(spark, *paths, str(tmp_path), (1.0, 0.02, 0.1)).toPandas()
+    holdout, test = (result[result.stage == stage] for stage in ("holdout", "test"))
+    areas = {p: dense.roc_area(own.probability, own.label) for p, own in holdout.groupby("penalty")}
+    assert set(test.penalty) == {max(areas, key=areas.get)} == {0.02}
+    assert dict(pd.read_parquet(tmp_path / "holdout_metrics").set_index("penalty").auc) == pytest.approx(areas)
+    assert holdout.line_id.nunique() == pytest.approx((lines.subset == "train").sum() / 5, rel=0.1)
+    assert sorted(test.line_id) == list(lines[lines.subset == "test"].line_id)
+    assert dense.roc_area(test.probability, test.label) > 0.8
+    assert load_model(spark, str(tmp_path / "model")).penalty == 0.02
+
+
+def test_chosen_pairs_are_fitted_to_their_minimum(spark, medium_dir, lines, tmp_path):
+    result = classification.fit_chosen_pairs(spark, *line_tables(medium_dir), str(tmp_path))
+    table, train = result.toPandas().set_index("feature_idx").sort_index(), lines[lines.subset == "train"]
+    blocks = [dense.design(train, lines)]
+    for pair in classification.CENSUS_PAIRS:
+        first, second = (dense.design(train, lines, columns=[name]) for name in pair.split(":"))
+        blocks.append((first[:, :, None] * second[:, None, :]).reshape(len(train), -1))
+    x, slots = np.hstack(blocks), table.loc[0:]
+    assert list(slots.nonzero_rows) == list((x != 0).sum(axis=0))
+    assert list(slots.weight_rank) == list(slots.weight.rank(method="first", ascending=False))
+    reached = dense.objective(x, train.label, slots.weight, table.weight[-1], 1e-7)
+    assert reached < dense.lowest_loss(x, train.label) + 1e-4
+    assert sorted(pd.read_parquet(tmp_path / "example").feature_idx) == list(np.flatnonzero(x[1]))

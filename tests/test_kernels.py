@@ -6,9 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from oddsmith.kernels.expansion import expand, weighted_sum
-from oddsmith.kernels.gradient import GradientSearch
+from oddsmith.kernels.groups import fit_group
 from oddsmith.kernels.loss import batch_moments, batch_terms, deviations, merge_moments
-from oddsmith.kernels.newton import NewtonSearch
+from oddsmith.kernels.search import Search, Stop
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.levels import LevelDictionary
 from oddsmith.sources.descriptor import Field
@@ -38,9 +38,9 @@ def crossed_examples(level_counts: list[int], seed: int, rows: int):
     return Layout(fields, LevelDictionary.of(levels)).crossed(), batch, dense.with_crosses(blocks)
 
 
-def searched(method, batch, layout, penalty):
-    search = method(batch_moments(batch, layout.geometry), penalty)
-    while not search.done:
+def searched(batch, layout, penalty):
+    search = Search(batch_moments(batch, layout.geometry), penalty)
+    while not search.finished():
         search.advance(batch_terms(batch, search.probe(), layout.geometry))
     return search
 
@@ -89,7 +89,7 @@ def test_a_constant_has_a_deviation_of_exactly_zero(value, rows):
 @given(LEVEL_COUNTS, SEEDS, st.integers(3, 200), st.sampled_from([0, 1e-7, 1e-3, 1e-2, 1]))
 def test_a_fit_meets_the_conditions_of_a_minimum(level_counts, seed, rows, penalty):
     layout, batch, x = crossed_examples(level_counts, seed, rows)
-    weights, intercept = searched(NewtonSearch, batch, layout, penalty).best()
+    weights, intercept = searched(batch, layout, penalty).best()
     slots, spread = np.flatnonzero(weights), x.std(axis=0, ddof=1)
     error = dense.sigmoid(x @ weights + intercept) - batch["label"]
     slope = (x - x.mean(axis=0)).T @ error / rows / np.where(spread > 0, spread, np.inf)
@@ -97,10 +97,9 @@ def test_a_fit_meets_the_conditions_of_a_minimum(level_counts, seed, rows, penal
     assert slope[slots] == pytest.approx(-penalty * np.sign(weights[slots]), abs=1e-5)
 
 
-@repeatably
-@given(LEVEL_COUNTS, SEEDS, st.sampled_from([0, 1e-7, 1e-4, 1e-2]))
-def test_gradients_alone_reach_the_same_objective(level_counts, seed, penalty):
-    layout, batch, _ = crossed_examples(level_counts, seed, 600)
-    found = searched(GradientSearch, batch, layout, penalty)
-    best = searched(NewtonSearch, batch, layout, penalty)
-    assert found.losses[-1] == pytest.approx(best.losses[-1], abs=1e-5)
+def test_a_fit_that_is_cut_short_never_passes_silently():
+    layout, batch, _ = crossed_examples([0, 3, 4], 1, 200)
+    with pytest.raises(RuntimeError, match="did not converge in 2 passes"):
+        fit_group(batch, layout.geometry, 1e-3, Stop(2))
+    with pytest.warns(UserWarning, match="did not converge in 2 passes"):
+        fit_group(batch, layout.geometry, 1e-3, Stop(2, must_converge=False))

@@ -1,6 +1,7 @@
 """Small text files whose every slot is worked out by hand. All lines are made up for the tests."""
 
 import gzip
+import inspect
 
 import pandas as pd
 import pytest
@@ -171,8 +172,11 @@ def test_rows_are_numbered_in_file_order_across_files_and_splits(spark, tmp_path
     assert [row.label for row in rows] == [0] * 50 + [1] * 1950 + [0]
 
 
-def test_any_field_names_survive_fitting_saving_and_scoring(spark, tmp_path):
-    fields = "a.b-c: continuous\nstatus: x\n`codes` ${y}: x\n"
+@pytest.mark.parametrize(
+    "names", [("a.b-c", "status", "`codes` ${y}"), ("shelf", "Rejection", "shelf_")]
+)
+def test_any_field_names_survive_fitting_saving_and_scoring(spark, tmp_path, names):
+    fields = "{}: continuous\n{}: x\n{}: x\n".format(*names)
     descriptor = write(tmp_path, "d", fields + "label: x")
     train, test = write(tmp_path, "train", TRAIN), write(tmp_path, "test", TEST)
     output = str(tmp_path / "out")
@@ -193,12 +197,64 @@ def test_any_field_names_survive_fitting_saving_and_scoring(spark, tmp_path):
     assert list(aside.line) == ["1, Pilot, W"]
 
 
-def test_oversampling_moves_a_featureless_model_to_even_odds(spark, files, tmp_path, monkeypatch):
+@pytest.fixture
+def command(spark, files, tmp_path, monkeypatch):
+    """Runs a job on the three files from the command line, and gives its result."""
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    paths = dict(zip(("descriptor", "train", "test", "output"), [*files, tmp_path]))
-    options = [f"--{name}={path}" for name, path in paths.items()]
-    cli.main(["classify-files", *options, "--penalty", "10", "--oversample"])
-    assert list(pd.read_parquet(tmp_path / "predictions").probability) == pytest.approx([0.5, 0.5])
+    paths = dict(zip(("descriptor", "train", "test", "data", "output"), [*files, files[1], tmp_path]))
+
+    def run(job: str, *options: str) -> pd.DataFrame:
+        taken = inspect.signature(cli.jobs()[job]).parameters
+        given = [f"--{name}={path}" for name, path in paths.items() if name in taken]
+        cli.main([job, *given, f"--result={tmp_path}/result", *options])
+        return pd.read_parquet(tmp_path / "result")
+
+    return run
+
+
+def test_oversampling_moves_a_featureless_model_to_even_odds(command):
+    scored = command("classify-files", "--penalty", "10", "--oversample", "--pairs", "age:zone")
+    assert list(scored.probability) == pytest.approx([0.5, 0.5])
+
+
+def test_only_the_chosen_pairs_are_crossed(command, tmp_path):
+    assert set(command("prepare-examples", "--pairs", "zone:age").width) == {8}
+    assert "zone--E:W___age" in set(pd.read_parquet(tmp_path / "features").feature)
+
+
+@pytest.mark.parametrize("pair", ["age:income", "age:height", "age"])
+def test_a_pair_must_name_two_attributes(command, pair):
+    with pytest.raises(ValueError, match="must name two of the attributes"):
+        command("fit-chosen-pairs", "--pairs", pair)
+
+
+def test_one_row_is_shown_by_name(command):
+    shown = command("inspect-example", "--subset", "test", "--row-id", "1")
+    expected = {"age": 22, "zone--E:W": 1, "age___zone--E:W": 22}
+    assert dict(zip(shown.feature, shown.feature_value)) == expected
+
+
+def test_an_experiment_compares_the_penalties_it_is_given(command):
+    compared = command("balanced-experiment", "--penalties", "10", "0.2")
+    assert sorted(compared.penalty) == [0.2, 10]
+
+
+def test_the_positive_outcome_can_be_chosen(command, tmp_path):
+    write(tmp_path, "train.csv", TRAIN * 10)
+    # Most lines are <=50K, so a model without features calls every line that.
+    (row,) = command("holdout-experiment", "--penalty", "10", "--positive", "<=50K").itertuples()
+    assert row.tp + row.fp == row.test_rows > 0
+
+
+def test_huge_numbers_get_a_probability_in_test_and_are_named_in_train(spark, tmp_path):
+    descriptor = write(tmp_path, "d", "a: continuous\nb: continuous\nc: continuous\nclass: x")
+    usual = write(tmp_path, "usual", "1,2,3,n\n3,1,2,y\n2,3,1,n\n3,3,2,y\n1,1,2,y\n2,1,1,n\n")
+    huge = write(tmp_path, "huge", "1e200,1e200,-1e200,y\n1,1,1,n\n-1e200,1e200,1e200,n\n")
+    fitted = classification.classify_files(spark, descriptor, usual, huge, f"{tmp_path}/a", 0.02)
+    scored = serving.score_text(spark, f"{tmp_path}/a/model", descriptor, huge, f"{tmp_path}/b")
+    assert all(0 <= row.probability <= 1 for row in fitted.collect() + scored.collect())
+    with pytest.raises(ValueError, match="too large.*huge.*'position': [02]"):
+        classification.classify_files(spark, descriptor, huge, usual, f"{tmp_path}/c")
 
 
 def test_word_counts_are_written_unquoted(spark, tmp_path):

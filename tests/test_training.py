@@ -1,14 +1,13 @@
-"""The ways of fitting agree with each other, whichever path the size of the input selects."""
-
-import warnings
+"""The ways of fitting agree with each other and with brute force."""
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from oddsmith import census
-from oddsmith.kernels import newton, search
+from oddsmith.kernels import search
 from oddsmith.kernels.groups import fit_group
 from oddsmith.model import Model
 from oddsmith.operators.encoding import encode
@@ -17,8 +16,9 @@ from oddsmith.operators.levels import LevelDictionary
 from oddsmith.operators.sampling import repeat_rows
 from oddsmith.operators.scoring import score
 from oddsmith.sources.descriptor import Field
-from oddsmith.training import estimator, fits, passes
+from oddsmith.training import fits, passes
 from oddsmith.training import trainer as training
+from oddsmith.training.estimator import spark_estimator
 from oddsmith.training.grouped import fit_per_group
 from oddsmith.training.multiclass import fit_one_vs_rest
 from oddsmith.training.online import Belief, learn_batch
@@ -44,47 +44,40 @@ def rows(spark):
     return drawn.selectExpr("*", f"int(rand(400) < 1 / (1 + exp(-({margin})))) AS label").cache()
 
 
-def test_both_solvers_find_the_same_planted_cross(rows, monkeypatch):
+def test_both_solvers_find_the_same_planted_cross(rows):
     layout = LAYOUT.crossed([("colour", "shape")])
     examples = encode(rows, layout, "label", F.expr("1 + 3 * label * (id % 2) AS copies"))
     by_newton = fits.fit_model(repeat_rows(examples), layout, 0.02)
-    monkeypatch.setattr(fits, "suits_newton", lambda *_: False)
-    monkeypatch.delattr(fits, "trainer_for")
-    by_spark = fits.fit_model(examples, layout, 0.02)
+    by_spark = fits.fit_model(examples, layout, 0.02, spark_estimator)
     assert by_newton.weights.argmax() == layout.cross_blocks[0].first_slot + 1
     assert by_newton.weights == pytest.approx(by_spark.weights, abs=5e-3)
     assert by_newton.losses[-1] == pytest.approx(by_spark.losses[-1], abs=3e-7)
 
 
-def test_gradient_passes_take_over_when_vectors_cannot_be_cached(spark, rows, monkeypatch):
-    layout = LAYOUT.crossed([("colour", "shape")])
-    examples = encode(rows, layout, "label")
-    wanted = [fits.Fit(penalty) for penalty in (0.02, 0, 1e-5, 1e-4, 3e-3)]
-    expected = fits.fit_models(examples, layout, wanted)
-    rows_read = spark.sparkContext.accumulator(0)
-
-    def count_rows(batches):
-        for batch in batches:
-            rows_read.add(len(batch))
-            yield batch
-
-    monkeypatch.setattr(fits, "NARROW_WIDTH", 0)
-    monkeypatch.setattr(estimator, "MEMORY_SHARE", 0)
-    monkeypatch.delattr(estimator, "LogisticRegression")
-    found = fits.fit_models(examples.mapInArrow(count_rows, examples.schema), layout, wanted)
-    # Once to size the fits, and once to fill the cache that all of them share.
-    assert rows_read.value == 2 * 4000
-    for one, other in zip(found, expected):
-        assert one.losses[-1] == pytest.approx(other.losses[-1], abs=1e-7)
-        assert list(one.weights != 0) == list(other.weights != 0)
-
-
-@pytest.mark.parametrize("use_newton", [True, False])
+def test_a_plain_fit_of_many_slots_reaches_its_minimum(rows):
+    shops = rows.withColumn("shop", F.expr("string(id % 331)"))
+    layout = Layout.discover(shops, (*FIELDS, Field("shop", False)))
+    model = fits.fit_model(encode(shops, layout, "label"), layout)
+    table = shops.toPandas()
+    x = np.c_[table["size"], dense.design(table, table, columns=["colour", "shape", "shop"])]
+    assert layout.width > 330
+    reached = dense.objective(x, table.label, model.weights, model.intercept, model.penalty)
+    assert reached == pytest.approx(dense.lowest_loss(x, table.label), abs=1e-4)
+
+
+@pytest.mark.parametrize("solver", [fits.newton, spark_estimator])
 @pytest.mark.parametrize("kept", ["label = 1", "FALSE"])
-def test_a_missing_class_is_a_clear_error(rows, monkeypatch, use_newton, kept):
-    monkeypatch.setattr(fits, "suits_newton", lambda *_: use_newton)
+def test_a_missing_class_is_a_clear_error(rows, solver, kept):
     with pytest.raises(ValueError, match="lacks a class"):
-        fits.fit_model(encode(rows.where(kept), LAYOUT, "label"), LAYOUT)
+        fits.fit_model(encode(rows.where(kept), LAYOUT, "label"), LAYOUT, solver=solver)
+
+
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+@pytest.mark.parametrize("solver", [fits.newton, spark_estimator])
+def test_a_number_too_large_to_fit_on_is_named(rows, solver):
+    spoilt = rows.withColumn("size", F.expr("IF(id = 17, -1e200, size)"))
+    with pytest.raises(ValueError, match="too large.*'id': 17"):
+        fits.fit_model(encode(spoilt, LAYOUT, "id", "label"), LAYOUT, solver=solver)
 
 
 @pytest.mark.parametrize("name", ["label", "size", "colour"])
@@ -100,21 +93,30 @@ def test_a_layout_too_wide_for_a_model_is_refused(rows):
         fits.fit_model(encode(rows, LAYOUT, "label"), huge)
 
 
-def test_a_cross_that_overflows_counts_only_if_it_has_a_weight(spark):
+@pytest.mark.parametrize(
+    ("weights", "probability"),
+    [([1, 0, 0, 0, 0, 0], 0), ([0, 0, 0, 1, 1, 0], 0.5), ([0, 0, 0, 2, 1, 0], 1), ([0] * 6, 0.5)],
+)
+def test_crosses_that_overflow_still_weigh_against_each_other(spark, weights, probability):
     layout = Layout([Field(name, True) for name in "abc"], LevelDictionary.of({})).crossed()
     huge = spark.sql("SELECT -1e200 AS a, -1e200 AS b, 1e200 AS c")
-    unweighted = Model(layout, np.array([1.0, 0, 0, 0, 0, 0]), 0.0)
-    opposed = Model(layout, np.array([0.0, 0, 0, 1, 1, 0]), 0.0)
-    assert score(huge, unweighted).first() == ("scored", 0.0, 0)
-    assert score(huge, opposed).first().prediction == 0
+    model = Model(layout, np.array(weights, float), 0.0)
+    assert score(huge, model).first() == ("scored", probability, probability > 0.5)
+
+
+def test_large_partial_sums_are_added_up_on_the_cluster(rows):
+    summing = passes.Passes(passes.pack(encode(rows, LAYOUT, "id"), LAYOUT.geometry))
+    for length, in_a_task in {10: False, 1025**2: True}.items():
+        found = summing.total(lambda _: [(0, 1)], 1, length, finish=lambda *_: bool(TaskContext.get()))
+        assert found == {0: in_a_task}
 
 
 def test_sums_over_many_partitions_are_added_in_a_tree(rows, monkeypatch):
     monkeypatch.setattr(passes, "FAN_IN", 3)
     batches = passes.pack(encode(rows, LAYOUT, "id").repartition(20), LAYOUT.geometry)
     for keys in (2, 9):
-        totals = passes.Passes(batches, 1).total(
-            lambda batch: [(key, key * batch["id"].sum()) for key in range(keys)], keys
+        totals = passes.Passes(batches).total(
+            lambda batch: [(key, key * batch["id"].sum()) for key in range(keys)], keys, 1
         )
         assert totals == {key: key * sum(range(4000)) for key in range(keys)}
 
@@ -144,12 +146,13 @@ def test_large_groups_get_the_same_fits_as_small_ones(rows, monkeypatch):
         assert large.weights == pytest.approx(small.weights)
 
 
-def test_level_weights_solved_in_tasks_equal_an_ordinary_fit(rows):
+@pytest.mark.parametrize("batch_rows", [8, 500], ids=["all levels large", "one level large"])
+def test_level_weights_solved_on_the_cluster_equal_an_ordinary_fit(rows, monkeypatch, batch_rows):
     train = rows.where("id < 3000 AND shop != '99'")
-    wide = fit_wide(train, rows, Layout.discover(rows, FIELDS), "shop", "id", 0.005)
     layout = Layout.discover(rows, (*FIELDS, Field("shop", False)))
     ordinary = fits.fit_model(encode(train, layout, "label"), layout, 0.005)
-    assert wide.shared.layout.dictionary.leading["shop"] == ["0", "7"]
+    monkeypatch.setattr(search, "MAX_WORKING", 5)
+    wide = fit_wide(train, rows, Layout.discover(rows, FIELDS), "shop", "id", 0.005, batch_rows)
     assert wide.width == layout.width
     assert wide.shared.losses[-1] == pytest.approx(ordinary.losses[-1], abs=1e-6)
     found, expected = (
@@ -159,12 +162,11 @@ def test_level_weights_solved_in_tasks_equal_an_ordinary_fit(rows):
     assert np.allclose(found, expected, atol=5e-3)
 
 
-def test_a_wide_fit_with_tiny_levels_wastes_no_passes(rows, monkeypatch):
-    monkeypatch.setattr(search, "MAX_PASSES", 15)
+def test_a_wide_fit_with_tiny_levels_wastes_no_passes_and_hides_no_early_stop(rows):
     pairs = rows.withColumn("shop", F.expr("id DIV 2"))
-    with warnings.catch_warnings():
-        warnings.filterwarnings("error", "A fit did not converge")
-        assert fit_wide(pairs, pairs, LAYOUT, "shop", "id", 1e-3).offsets.count() > 1500
+    assert fit_wide(pairs, pairs, LAYOUT, "shop", "id", 1e-3, max_passes=15).offsets.count() > 1500
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_wide(pairs, pairs, LAYOUT, "shop", "id", 1e-3, max_passes=1)
 
 
 def test_one_against_the_rest_picks_the_highest_binary_model(rows):
@@ -195,7 +197,7 @@ def test_more_non_zero_weights_than_one_hessian_holds(small_dir, monkeypatch):
     layout = Layout([Field(str(at), True) for at in range(x.shape[1])], LevelDictionary.of({}))
     batch = {"codes": x, "label": y, "copies": np.ones(len(y))}
     expected = fit_group(batch, layout.geometry, 0.002)
-    monkeypatch.setattr(newton, "MIN_WORKING", 16)
-    monkeypatch.setattr(newton, "MAX_WORKING", 16)
+    monkeypatch.setattr(search, "MIN_WORKING", 16)
+    monkeypatch.setattr(search, "MAX_WORKING", 16)
     assert len(expected[2]) > 30
     assert fit_group(batch, layout.geometry, 0.002)[0] == pytest.approx(expected[0], abs=1e-6)
