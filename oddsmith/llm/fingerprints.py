@@ -36,9 +36,9 @@ from oddsmith.sources.folders import stage
 # From terms in one document of 10 to terms in one of 20,000. Such a lexicon has at most 20,000
 # times the distinct terms of an average document, however many documents there are.
 IDF_BAND = (math.log(10), math.log(20_000))
-SIGNATURES = 32
+SIGNATURES = 48
 # A subset has half the terms of the one this many places before it. The first is the whole lexicon.
-SIGNATURES_PER_HALVING = 3
+SIGNATURES_PER_HALVING = 5
 # A text with fewer lexicon terms than this would match too much, and is signed by all its terms.
 MIN_TERMS = 5
 BROADCAST_TERMS = 8_000_000
@@ -91,7 +91,9 @@ def _sign_texts(texts: pa.Array, lexicon: np.ndarray, seed: int) -> pa.Array:
     return _sign(terms, find_sorted(lexicon, terms.values)[0], seed)
 
 
-def _sign_by_join(docs: DataFrame, lexicon: DataFrame, text: str, output: str, seed: int):
+def _sign_by_join(
+    docs: DataFrame, lexicon: DataFrame, text: str, output: str, seed: int
+) -> DataFrame:
     """The same signatures for a lexicon that must stay a table, once for each distinct text."""
 
     @F.arrow_udf("array<bigint>")
@@ -136,7 +138,8 @@ def fingerprint(
 
 def likeness(first: Column | str, second: Column | str) -> Column:
     """The share of equal signatures among those that are not 0 in both; 1 if there are none."""
-    equal = F.array_compact(F.zip_with(first, second, lambda a, b: F.when((a != 0) | (b != 0), a == b)))
+    compared = F.zip_with(first, second, lambda a, b: F.when((a != 0) | (b != 0), a == b))
+    equal = F.array_compact(compared)
     return F.coalesce(F.try_divide(F.size(F.array_remove(equal, False)), F.size(equal)), F.lit(1.0))
 
 
