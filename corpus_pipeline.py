@@ -18,7 +18,7 @@ from oddsmith.sources.folders import output_folder, stage, store
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current quality policy rejects, null and empty ones among them."""
+    """Drop the documents that the current quality policy rejects, such as null and empty ones."""
     return quality.keep_good(docs)
 
 
@@ -36,7 +36,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Even the sources out within the corpus's own number of tokens.
 
-    Documents of large sources may go, and one of a small source has a row for each time it is drawn.
+    Documents of large sources may go, and one of a small source has a row for each of its draws.
     A null source is a source of its own, and a document without tokens goes.
     """
     whole = docs.select(F.struct("*").alias("document"), "doc_id", "source", "text")

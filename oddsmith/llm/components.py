@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> tuple[DataFrame, int]:
     """
     rounds, remaining = [], True
     while remaining:
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least("a", "b").alias("low"))
+        ends = edges.selectExpr("explode(array(a, b)) AS node", "least(a, b) AS low")
         rounds.append(staged(ends.groupBy("node").agg(F.min("low").alias("label")), "labels"))
         renamed = _relabel(_relabel(edges, "a", *rounds[-1]), "b", *rounds[-1])
         edges, remaining = staged(renamed.where("a != b").distinct(), "edges")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.llm import byte_bpe, licenses, mixing, quality, secret_scan, token_files
 from oddsmith.llm.columns import text_of
+from oddsmith.llm.fingerprints import build_lexicon, fingerprint
 from oddsmith.llm.jaccard_join import SIMILARITY, jaccard_join
 from oddsmith.llm.token_counts import count_tokens
 from oddsmith.llm.toxicity import score_toxicity, train_toxicity
@@ -38,6 +39,12 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.repartition(cores, "doc_id") if is_small else docs
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its I-Match signatures over the corpus's own lexicon."""
+    docs = read_documents(spark, data_dir)
+    return fingerprint(docs, build_lexicon(docs)).select("doc_id", "signatures")
+
+
 def token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 512
 ) -> DataFrame:
@@ -152,7 +159,8 @@ def toxicity_scores(
 ) -> DataFrame:
     """Score every document, after learning from the table ``labels`` without one fold of it."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % folds == held_out_fold
-    docs, labels = read_documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "labels"))
+    docs = read_documents(spark, data_dir)
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
     return score_toxicity(docs, train_toxicity(docs, labels.where(~held_out))).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -176,7 +176,8 @@ class NoticeFinder:
                 at = (words.source.bounds[text], words.starts.values[first], words.ends[last])
                 origin, start, end = (at - trailing.searchsorted(at)).tolist()
                 word = first - words.starts.bounds[text]
-                spans[text].append((search.label, phrase, start - origin, end - origin, word, edits))
+                span = (search.label, phrase, start - origin, end - origin, word, edits)
+                spans[text].append(span)
         in_order = [sorted(found, key=lambda span: (span[2:4], span)) for found in spans]
         return struct_array(n_words=words.starts.lengths, notices=pa.array(in_order, self._type))
 

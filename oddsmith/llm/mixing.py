@@ -151,5 +151,5 @@ def mix_sources(
         .where("source_offset + tokens <= source_quota")
         .withColumn("progress", F.try_divide("source_offset", "source_quota"))
     )
-    own = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in DRAW_COLUMNS)
-    return drawn.select(*own, *DRAW_COLUMNS)
+    own = [name for name in docs.columns if name.lower() not in DRAW_COLUMNS]
+    return drawn.select(*(F.col("row")[name].alias(name) for name in own), *DRAW_COLUMNS)

@@ -46,7 +46,7 @@ IDENTIFIER_WORDS = """
 
 
 class RandomnessModel(NamedTuple):
-    """``ratios[128 * a + b]``: how much likelier ``b`` follows ``a`` in a random string, in nats."""
+    """``ratios[128 * a + b]``: by how many nats ``b`` after ``a`` speaks for a random string."""
 
     ratios: list[float]
 

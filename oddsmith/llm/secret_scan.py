@@ -51,7 +51,8 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         )
 
     def scan(start: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int")), start, widen)
+        powers = F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int"))
+        return F.aggregate(powers, start, widen)
 
     return let(values, scan)
 

@@ -136,8 +136,9 @@ def write_token_files(
         .sortWithinPartitions(*order)
         .mapInArrow(write, schema)
     )
-    ends = running_totals(stage(written, "token-files"), F.col("file_id"), {"end": F.col("n_tokens")})
-    return store(ends.selectExpr(*written.columns, "end - n_tokens AS start"), f"{folder}/manifest")
+    files = stage(written, "token-files")
+    ends = running_totals(files, F.col("file_id"), {"end": F.col("n_tokens")})
+    return store(ends.selectExpr(*files.columns, "end - n_tokens AS start"), f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:

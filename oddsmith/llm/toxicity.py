@@ -1,7 +1,7 @@
 """Toxicity scores of texts whose disguises have been undone.
 
-A character language model, counted over the whole corpus, restores each text. Its distinct words and
-word beginnings are cues, and a sparse logistic model with no negative weight adds up the cues that
+A character language model, counted over the whole corpus, restores each text. Its distinct words
+and word beginnings are cues, and a sparse logistic model with no negative weight adds up those that
 point to toxicity, so that padding an insult with harmless text cannot lower its score.
 """
 
@@ -33,7 +33,7 @@ from oddsmith.sources.folders import stage
 
 STEM_BYTES = (5, 7)
 MAX_EXAMPLES = 50_000
-# A cue is considered if this many toxic examples have it, and this many deviations more than chance.
+# A cue needs this many toxic examples, and this many deviations more of them than chance gives.
 MIN_TOXIC_EXAMPLES, MIN_SURPLUS = 2, 2.5
 MAX_CUES = 2000
 LASSO, RIDGE = 0.1, 0.02
@@ -106,12 +106,24 @@ def _likely_cues(examples: DataFrame, rate: float) -> np.ndarray:
     )
 
 
+def _collect(examples: DataFrame, cues: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """The cue numbers and labels of the bounded sample, in an order that is always the same."""
+
+    def numbers(texts: pa.Array) -> pa.Array:
+        return _known(_cues(texts), cues).as_lists()
+
+    known = map_texts(examples, "restored", numbers, "array<smallint>").alias("known")
+    table = examples.select(F.xxhash64("restored").alias("order"), known, "toxic").toArrow()
+    table = table.sort_by([("order", "ascending"), ("toxic", "ascending")])
+    return Ragged.of_lists(table["known"]), table["toxic"].to_numpy()
+
+
 def _fit(known: Ragged, toxic: np.ndarray, turns: np.ndarray) -> tuple[np.ndarray, float]:
     """Penalised logistic weights of at least 0, by coordinate descent in the order of ``turns``."""
-    rows = known.each(np.arange(len(known), dtype=np.int32))[np.argsort(known.values, kind="stable")]
+    rows = known.each(np.arange(len(known), dtype=np.int32))[known.values.argsort(kind="stable")]
     holders = Ragged(rows, bounds_of(np.bincount(known.values, minlength=len(turns))))
-    weights, intercept = np.zeros(len(turns)), math.log((toxic.sum() + 0.5) / ((~toxic).sum() + 0.5))
-    margins = np.full(len(toxic), intercept)
+    intercept = math.log((toxic.sum() + 0.5) / ((~toxic).sum() + 0.5))
+    weights, margins = np.zeros(len(turns)), np.full(len(toxic), intercept)
 
     def step(among: np.ndarray | slice, pull: float) -> float:
         chances = _chance(margins[among])
@@ -158,11 +170,9 @@ def train_toxicity(
     )
     examples = stage(restore(labelled, restorer).drop("text"), "toxicity-examples")
     count, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    cues, turns = np.unique(_likely_cues(examples, (toxic + 0.5) / (count + 1)), return_inverse=True)
-    known = map_texts(examples, "restored", lambda texts: _known(_cues(texts), cues).as_lists(), "array<smallint>")
-    table = examples.select(F.xxhash64("restored").alias("order"), known.alias("known"), "toxic")
-    table = table.toArrow().sort_by([("order", "ascending"), ("toxic", "ascending")])
-    weights, intercept = _fit(Ragged.of_lists(table["known"]), table["toxic"].to_numpy(), turns)
+    ranked = _likely_cues(examples, (toxic + 0.5) / (count + 1))
+    cues, turns = np.unique(ranked, return_inverse=True)
+    weights, intercept = _fit(*_collect(examples, cues), turns)
     return ToxicityModel(restorer, cues[weights > 0], weights[weights > 0], intercept)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ ODD_TEXTS = [
     " \t\r\n\v\f ",
     "one",
     "It's 12 o'clock,  they'll've said:\n\n'ready'  ",
-    "naïve ÉCOLE İstanbul 漢字 😀😀 a b c ﻿\x00\x1c é",
+    "naïve ÉCOLE İstanbul 漢字 😀😀 a\u00a0b\u2028c \ufeff\x00\x1c e\u0301",
     "before <|endoftext|> after<|endoftext|>",
     "z" * 20_001,
     "again and again " * 40,
@@ -53,7 +54,7 @@ ODD_TEXTS = [
 
 def documents(spark: SparkSession, texts: list, ids: list | None = None) -> DataFrame:
     rows = [
-        (key, text, None if at % 5 == 0 else "en", [None, "a", "b"][at % 3], text and len(text) or 0)
+        (key, text, [None, "en"][at % 2], [None, "a", "b"][at % 3], len(text) if text else None)
         for at, (key, text) in enumerate(zip(ids or range(len(texts)), texts))
     ]
     return frame_of_rows(spark, rows, SCHEMA).coalesce(2)
@@ -73,9 +74,8 @@ def odd_documents(spark: SparkSession, *more: str) -> DataFrame:
 def assert_only_added(result: DataFrame, rows: list, docs: DataFrame, *added: str) -> None:
     """Every row is still there, and so is every column that is not a result."""
     assert sorted(result.columns) == sorted({*docs.columns, *added})
-    others = [name for name in docs.columns if name not in added]
-    before, after = (Counter(tuple(r[name] for name in others) for r in each) for each in (docs.collect(), rows))
-    assert before == after
+    others = itemgetter(*(name for name in docs.columns if name not in added))
+    assert Counter(map(others, rows)) == Counter(map(others, docs.collect()))
 
 
 def ascii_lower(text: str | None) -> str:

@@ -7,15 +7,17 @@ from tests.llm.corpus import SCHEMA, documents, edited, prose, with_clashes
 
 def run(docs, folder) -> list[list]:
     """The rows that each stage has written."""
+    spark = docs.sparkSession
     docs.write.parquet(table_path(str(folder), "documents"))
-    corpus_pipeline.run(docs.sparkSession, str(folder), str(folder / "out"))
-    tables = [docs.sparkSession.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES]
+    corpus_pipeline.run(spark, str(folder), str(folder / "out"))
+    tables = [spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES]
     assert all(table.dtypes == docs.dtypes for table in tables[:-1])
     return [table.collect() for table in tables]
 
 
 def test_every_stage_takes_effect(spark, tmp_path, library_bpe):
-    clean = {key: prose(key, 100) for key in range(40)} | {40: prose(40, 20_000), None: prose(41, 80)}
+    clean = {key: prose(key, 100) for key in range(40)}
+    clean |= {40: prose(40, 20_000), None: prose(41, 80)}
     # The password is made up for the test.
     leaking = {50: f"{prose(50, 70)} password=madeup1234"}
     copies = {60: clean[1], 61: edited(clean[2], 1, 0)}

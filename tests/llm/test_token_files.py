@@ -50,7 +50,7 @@ def test_any_token_is_read_without_decoding_others(vocabulary):
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, COUNTING_TOKENIZER])
 def test_remembering_words_changes_no_id(name):
-    texts = [text or "" for text in ODD_TEXTS[:-1]] + ["ΟΔΟΣ ́a<|startoftext|>b\x85c"]
+    texts = [text or "" for text in ODD_TEXTS[:-1]] + ["ΟΔΟΣ \u0301a<|startoftext|>b\x85c"]
     encoded = LibraryEncoder(tokenizer_file(name))(pa.array(["skipped", *texts])[1:])
     assert encoded.as_lists().to_pylist() == library_ids(texts, name)
 

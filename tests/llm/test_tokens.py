@@ -102,7 +102,7 @@ def test_broken_utf8_is_read_as_the_replacement_character(spark):
     # The bytes are corrupted on purpose.
     docs = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
     counted = count_tokens(docs, tokenizer_file(COUNTING_TOKENIZER)).select("n_tokens")
-    assert list(counted.first()) == library_counts(["a�b"])
+    assert list(counted.first()) == library_counts(["a\ufffdb"])
 
 
 def test_empty_tables(spark):
@@ -113,7 +113,8 @@ def test_empty_tables(spark):
 
 def test_the_count_report(spark, small_dir, small_texts):
     counts = library_counts(list(small_texts.values()))
-    expected = [(key, len(t.encode()), n, n > 512) for (key, t), n in zip(small_texts.items(), counts)]
+    sizes = [len(text.encode()) for text in small_texts.values()]
+    expected = list(zip(small_texts, sizes, counts, (count > 512 for count in counts)))
     assert sorted(jobs.token_counts(spark, small_dir).collect()) == expected
 
 

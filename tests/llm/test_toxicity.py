@@ -23,7 +23,7 @@ DISGUISES = {
     "S.T.U.P.1.D": "stupid",
     "stuuuuupiiid": "stupid",
     "st*pid": "stupid",
-    "l0​s3r": "loser",
+    "l0\u200bs3r": "loser",
     "worthle$$": "worthless",
     "worthlessss": "worthless",
 }
@@ -74,12 +74,14 @@ def test_disguised_insults_are_caught_among_odd_rows(spark, model):
 def test_without_both_kinds_of_label_all_get_one_score(spark, labels, share):
     docs = odd_documents(spark)
     trained = train_toxicity(docs, frame_of_rows(spark, labels, LABELS))
-    assert [row.score for row in score_toxicity(docs, trained).collect()] == [pytest.approx(share)] * 16
+    (score,) = {row.score for row in score_toxicity(docs, trained).collect()}
+    assert score == pytest.approx(share)
 
 
 def test_an_empty_table(spark):
     docs = documents(spark, [])
-    assert score_toxicity(docs, train_toxicity(docs, frame_of_rows(spark, [], LABELS))).collect() == []
+    trained = train_toxicity(docs, frame_of_rows(spark, [], LABELS))
+    assert score_toxicity(docs, trained).collect() == []
 
 
 def test_held_out_labels_are_predicted_but_never_learned(spark, medium_dir, tmp_path):
