@@ -104,7 +104,7 @@ def margins_of(
 ) -> np.ndarray:
     """The margins, shaped (models, examples), that pairs of weights and an intercept give.
 
-    An example whose crosses overflow is summed again at a smaller scale, where they keep their sizes.
+    An example whose crosses overflow is summed again at a scale where they keep their sizes.
     """
     margins = np.empty((len(models), len(codes)))
     with np.errstate(over="ignore", invalid="ignore"):

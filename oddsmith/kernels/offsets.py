@@ -23,7 +23,7 @@ from oddsmith.kernels.loss import (
 
 # If every level has a weight, they cancel any move of the intercept and its step is unbounded.
 KEPT_CURVATURE = 0.01
-# Rows stand at the mean of their bin, which moves a weight by about 1e-6 and the loss by its square.
+# Rows stand at their bin's mean, which moves a weight by about 1e-6 and the loss by its square.
 BIN_WIDTH, LAST_BIN = 1 / 128, 50.0
 
 

@@ -119,7 +119,7 @@ def level_effects(examples: DataFrame, model: Model) -> DataFrame:
     blocks in which the category takes part are worked out again.
     """
     geometry, weights, intercept = model.layout.geometry, model.weights, model.intercept
-    sizes = model.layout.dictionary.sizes
+    sizes, keys = model.layout.dictionary.sizes, ["col_name", "level_idx"]
     categories = {at: f.name for at, f in enumerate(model.layout.attributes) if not f.continuous}
 
     def try_levels(codes: np.ndarray, at: int, name: str) -> pa.RecordBatch:
@@ -130,17 +130,17 @@ def level_effects(examples: DataFrame, model: Model) -> DataFrame:
             codes[:, at] = level_idx
             chances = loss.sigmoid(margins_of(codes, geometry.only(own), [(weights, rest)]))
             rows.append((name, level_idx, held[level_idx], chances.sum(), len(codes)))
-        return pa.record_batch(list(zip(*rows)), ["col_name", "level_idx", "held", "chances", "rows"])
+        return pa.record_batch(list(zip(*rows)), [*keys, "held", "chances", "rows"])
 
     def try_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = code_matrix(batch["codes"], geometry)
             yield from (try_levels(codes.copy(), *category) for category in categories.items())
 
-    keys = ["col_name", "level_idx"]
+    schema = "col_name string, level_idx long, held long, chances double, rows long"
     means = (
         examples.select("codes")
-        .mapInArrow(try_all, "col_name string, level_idx long, held long, chances double, rows long")
+        .mapInArrow(try_all, schema)
         .groupBy(keys)
         .agg(F.sum("held").alias("held"), F.expr("sum(chances) / sum(rows) AS mean_probability"))
     )

@@ -68,9 +68,9 @@ def lookup(
     """Left-join a narrow table onto rows. The result is that of a plain left join.
 
     A table of few ``table_rows`` and few bytes is broadcast; its texts are measured unless a row is
-    known to have at most ``text_bytes``. Otherwise both sides are shuffled, and the rows of each hot
-    key, null included, are dealt out. Hot keys are looked for in the rows, or in cheaper ones that
-    they are ``like``.
+    known to have at most ``text_bytes``. Otherwise both sides are shuffled, and the rows of each
+    hot key, null included, are dealt out. Hot keys are looked for in the rows, or in cheaper ones
+    that they are ``like``.
     """
     keys = list(keys)
     is_short = table_rows is not None and table_rows <= BROADCAST_ROWS

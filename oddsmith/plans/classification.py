@@ -125,20 +125,18 @@ def fit_chosen_pairs(
     """
     examples, plain = load_examples(spark, descriptor, output, positive, train=train, test=test)
     layout, training = cross(plain, pairs), examples.where(_TRAIN)
-    model, statistics, _ = concurrently(
-        spark,
-        [
-            partial(fit_model, training, layout, penalty),
-            partial(slot_statistics, training, layout),
-            lambda: store_report(one_example(examples, layout, subset, row_id), f"{output}/example"),
-        ],
-    )
+    steps = [
+        lambda: fit_model(training, layout, penalty),
+        lambda: slot_statistics(training, layout),
+        lambda: store_report(one_example(examples, layout, subset, row_id), f"{output}/example"),
+    ]
+    model, statistics, _ = concurrently(spark, steps)
     _save_and_test(numbered(examples.where(_HELD_OUT)), model, output)
     slots = spark.read.parquet(f"{output}/weights").join(statistics.table(spark), "feature_idx")
     intercept = frame_of_rows(
         spark,
         [(INTERCEPT_IDX, INTERCEPT_NAME, None, model.intercept, None)],
-        "feature_idx bigint, feature string, nonzero_rows bigint, weight double, weight_rank bigint",
+        "feature_idx long, feature string, nonzero_rows long, weight double, weight_rank long",
     )
     return slots.select(intercept.columns).union(intercept)
 
@@ -174,9 +172,11 @@ def tune_files(
     _, best = max(metrics.select("auc", "penalty").collect())
 
     model = fit_model(training, layout, best, spark_estimator)
-    tested = _save_and_test(examples.where(_HELD_OUT), model, output).withColumn("penalty", F.lit(best))
-    columns = ("penalty", "line_id", "label", "probability", "prediction")
-    return trials.selectExpr("'holdout' AS stage", *columns).union(tested.selectExpr("'test'", *columns))
+    tested = _save_and_test(examples.where(_HELD_OUT), model, output)
+    columns = ("line_id", "label", "probability", "prediction")
+    return trials.select(F.lit("holdout").alias("stage"), "penalty", *columns).union(
+        tested.select(F.lit("test"), F.lit(best), *columns)
+    )
 
 
 def _split(

@@ -46,7 +46,8 @@ def score_text(
         raise ValueError(f"The descriptor lacks attributes of the model: {sorted(lacking)}")
     lines = spread(read_lines(spark, data), "line_id").withColumn("_text", F.col("line"))
     checked = check_lines(lines, fields)
-    scored = score(checked, loaded, "line_id", "_text", rejection_of(checked).reason.alias("reason"))
+    reason = rejection_of(checked).reason.alias("reason")
+    scored = score(checked, loaded, "line_id", "_text", reason)
     verdicts = scored.selectExpr(
         "line_id",
         "IF(reason IS NULL, status, 'invalid_line') AS status",

@@ -29,13 +29,14 @@ def recalibrate(scored: DataFrame, by: str) -> DataFrame:
     """
     clipped = F.least(F.greatest("score", F.lit(EDGE)), F.lit(1 - EDGE))
     log_odds = F.when(F.col("score").between(0, 1), F.log(clipped / (1 - clipped)))
-    labelled = scored.select(by, "label", log_odds.alias("x")).where("label IN (0, 1) AND x = x")
+    labelled = scored.select(by, "label", log_odds.alias("x")).where("label IN (0, 1)").dropna()
     above = "max(IF(label = {0}, x, NULL)) > min(IF(label != {0}, x, NULL))"
     overlap = F.expr(f"{above.format(0)} AND {above.format(1)} AS overlap")
-    groups, count = settle(labelled.groupBy(by).agg(F.expr("count(*) AS fitted_rows"), overlap), "runs")
+    summary = labelled.groupBy(by).agg(F.count("*").alias("fitted_rows"), overlap)
+    groups, count = settle(summary, "score-groups")
 
-    examples = lookup(labelled, groups, [by], count).where("overlap").withColumn("codes", F.array("x"))
-    fits = fit_per_group(examples, _LAYOUT, by, penalty=0.0, stop=Stop(slope=1e-11))
+    examples = lookup(labelled.withColumn("codes", F.array("x")), groups, [by], count)
+    fits = fit_per_group(examples.where("overlap"), _LAYOUT, by, 0.0, stop=Stop(slope=1e-11))
     lines = fits.selectExpr(by, "zeroifnull(get(weights, 0)) AS slope", "intercept")
     fitted, _ = settle(groups.join(lines, by, "left"), "calibrations")
     return lookup(scored, fitted, [by], count).select(

@@ -48,25 +48,26 @@ def correlated_slots(examples: DataFrame, layout: Layout, limit: float) -> DataF
     if not 0 < limit <= 1:
         raise ValueError("The limit must be above 0 and at most 1")
     found = slot_statistics(examples, layout)
-    slots = found.table(examples.sparkSession).where("deviation > 0")
+    varying = found.table(examples.sparkSession).where("deviation > 0")
+    slots = varying.selectExpr("feature_idx AS slot", "mean", "deviation")
     common = np.flatnonzero(found.nonzero_rows >= max(found.rows * limit / (1 + limit), 1))
-    apart = slots.withColumn("other", F.explode(constant(common.tolist(), "array<bigint>")))
+    with_common = slots.withColumn("other", F.explode(constant(common.tolist(), "array<bigint>")))
+    unmet = with_common.selectExpr("least(slot, other)", "greatest(slot, other)", "0", "0D")
     pairs = (
         _shared_products(examples, layout)
-        .union(apart.selectExpr("least(feature_idx, other)", "greatest(feature_idx, other)", "0", "0D"))
+        .union(unmet)
         .where("a < b")
         .groupBy("a", "b")
         .agg(F.sum("x_count").alias("shared_rows"), F.sum("x_sum").alias("products"))
     )
     for side in "ab":
-        own = slots.selectExpr(f"feature_idx AS {side}", f"mean AS mean_{side}", f"deviation AS spread_{side}")
-        pairs = lookup(pairs, own, [side], layout.width)
+        pairs = lookup(pairs, slots.toDF(side, f"mean_{side}", f"sd_{side}"), [side], layout.width)
     covariance = f"(products - {found.rows} * mean_a * mean_b) / {max(found.rows - 1, 1)}"
-    close = pairs.withColumn("r", F.expr(f"{covariance} / spread_a / spread_b")).where(F.abs("r") >= limit)
+    close = pairs.withColumn("r", F.expr(f"{covariance} / sd_a / sd_b")).where(F.abs("r") >= limit)
     for side in "ab":
-        named = with_feature_names(close.withColumnRenamed(side, "feature_idx"), layout)
-        close = named.withColumnsRenamed({name: f"{name}_{side}" for name in ("feature_idx", "feature")})
+        named = with_feature_names(close.withColumn("feature_idx", F.col(side)), layout)
+        close = named.withColumnRenamed("feature", f"feature_{side}")
     return close.selectExpr(
-        *("feature_idx_a", "feature_idx_b", "feature_a", "feature_b", "shared_rows"),
+        *("a AS feature_idx_a", "b AS feature_idx_b", "feature_a", "feature_b", "shared_rows"),
         "least(greatest(r, -1D), 1D) AS correlation",
     )

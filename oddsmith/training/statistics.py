@@ -61,17 +61,17 @@ def _trim_noise(figures: np.ndarray) -> np.ndarray:
 def slot_statistics(examples: DataFrame, layout: Layout) -> SlotStatistics:
     """Measure examples of ``codes`` and ``label`` by one aggregate of their non-zero entries."""
     require_model_width(layout)
-    varies = "min(feature_value) < max(feature_value)"
-    figures = ["count(*)", "sum(label)", "avg(feature_value)", f"IF({varies}, var_pop(feature_value), 0)"]
+    variance = "IF(min(feature_value) < max(feature_value), var_pop(feature_value), 0)"
+    figures = ["count(*)", "sum(label)", "avg(feature_value)", variance]
     entries = nonzero_entries(examples.select("label", "codes"), layout)
     by_slot = entries.groupBy("feature_idx").agg(*map(F.expr, figures))
     rows, found = concurrently(examples.sparkSession, [examples.count, by_slot.toArrow])
     slots, *columns = (values.to_numpy() for values in found.columns)
     table = np.zeros((len(figures), layout.width))
     table[:, slots] = columns
-    set_rows, positives, set_mean, set_variance = table
+    set_rows, _, set_mean, set_variance = table
     share = set_rows / max(rows, 1)
     # The zeros are a second group, whose distance from the others adds to the squares.
     squares = set_rows * set_variance + (rows - set_rows) * share * set_mean**2
     deviation = _trim_noise(np.sqrt(squares / max(rows - 1, 1)))
-    return SlotStatistics(rows, set_rows.astype(int), positives.astype(int), share * set_mean, deviation)
+    return SlotStatistics(rows, *table[:2].astype(np.int64), share * set_mean, deviation)

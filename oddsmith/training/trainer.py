@@ -15,7 +15,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from oddsmith.frames import cached
-from oddsmith.kernels.expansion import Geometry
 from oddsmith.kernels.loss import (
     Batch,
     Probe,

@@ -41,11 +41,12 @@ from oddsmith.sources.folders import settle, stage
 from oddsmith.training.trainer import Task, Trainer
 
 BATCH_ROWS = 100_000
+_BIN_SUMS = ("rows", "labels", "margins")
 
 
 @dataclass(frozen=True)
 class WideModel:
-    """``offsets`` has the ``level`` and ``offset`` of the levels of ``wide`` that weigh anything."""
+    """``offsets`` has the ``level`` and ``offset`` of each weighted level of ``wide``."""
 
     shared: Model
     wide: str
@@ -54,14 +55,15 @@ class WideModel:
 
     def score(self, rows: DataFrame, *keep: Column | str) -> DataFrame:
         """``keep``, ``probability`` and ``prediction`` of rows that the shared layout can code."""
-        encoded = encode(rows, self.shared.layout, *keep, level_of(column(self.wide)).alias("level"))
+        level = level_of(column(self.wide)).alias("level")
+        encoded = encode(rows, self.shared.layout, *keep, level)
         partial = encoded.withColumn("margin", margin(self.shared)).drop("codes")
         joined = lookup(partial, self.offsets, ["level"])
         whole = joined.withColumn("margin", F.col("margin") + F.zeroifnull("offset"))
         return decide(whole, self.shared.threshold).drop("level", "offset", "margin")
 
 
-def _map_batches(batches: DataFrame, work: Callable[[Iterable], Iterable], schema: str) -> DataFrame:
+def _map_batches(batches: DataFrame, work: Callable, schema: str) -> DataFrame:
     """Give ``work`` a partition's unpacked batches, each with its row's other columns."""
 
     def apply(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +74,7 @@ def _map_batches(batches: DataFrame, work: Callable[[Iterable], Iterable], schem
 
 
 class _LevelBatches:
-    """Examples packed by ``level``: a batch is whole small levels, or one piece of a ``large`` one."""
+    """Packed examples. A batch is whole small levels, or one piece of a ``large`` one."""
 
     def __init__(
         self,
@@ -108,10 +110,11 @@ class _LevelBatches:
         def count(batches: Iterable[dict]) -> Iterator[dict]:
             for batch in batches:
                 bins = margin_bins(batch, batch_margins(batch, probe, geometry))
-                yield {name: [batch[name]] * len(bins["bin"]) for name in ("large", "pieces")} | bins
+                place = {name: [batch[name]] * len(bins["bin"]) for name in ("large", "pieces")}
+                yield place | bins
 
         def solve(bins: pa.Table) -> pa.Table:
-            rows, labels, margins = (bins[name].to_numpy() for name in ("rows", "labels", "margins"))
+            rows, labels, margins = (bins[name].to_numpy() for name in _BIN_SUMS)
             level = {"member": np.zeros(len(rows), int), "copies": rows, "label": labels / rows}
             level["cost"] = costs(bins["large"][:1], rows.sum(keepdims=True))
             offsets = solve_offsets(level, margins / rows)
@@ -123,7 +126,7 @@ class _LevelBatches:
         offsets = (
             _map_batches(self.rows.where("large IS NOT NULL"), count, schema)
             .groupBy("large", "pieces", "bin")
-            .agg(*(F.sum(name).alias(name) for name in ("rows", "labels", "margins")))
+            .agg(*(F.sum(name).alias(name) for name in _BIN_SUMS))
             .groupBy("large")
             .applyInArrow(solve, "large string, pieces bigint, offset double")
             .selectExpr("large", "explode(sequence(0, pieces - 1)) AS batch", "offset")
@@ -135,8 +138,8 @@ class _LevelBatches:
         geometry = self._geometry
 
         def add_up(batches: Iterable[dict]) -> Iterator[dict]:
-            terms = np.atleast_1d(sum((profiled_terms(each, probe, geometry) for each in batches), 0.0))
-            yield {"term": np.arange(len(terms)), "amount": terms}
+            terms = np.atleast_1d(sum(profiled_terms(each, probe, geometry) for each in batches))
+            yield {"term": np.arange(len(terms)), "amount": terms.astype(float)}
 
         parts = _map_batches(self._with_large_offsets(probe), add_up, "term long, amount double")
         return parts.groupBy("term").sum("amount").toArrow().sort_by("term")[1].to_numpy()
@@ -175,17 +178,18 @@ def fit_wide(
     large, large_count = settle(sizes.where("pieces > 1"), "large-levels")
 
     shared_batches = max(math.ceil(total / batch_rows), spark.sparkContext.defaultParallelism)
-    batch = F.coalesce(F.pmod(F.xxhash64(key), "pieces"), F.pmod(F.xxhash64("level"), shared_batches))
+    piece, shared_batch = F.pmod(F.xxhash64(key), "pieces"), F.pmod(F.hash("level"), shared_batches)
+    place = {"batch": F.coalesce(piece, shared_batch), "large": F.expr("nvl2(pieces, level, NULL)")}
     examples = lookup(encode(train, layout, key, "label", level), large, ["level"], large_count)
-    examples = examples.withColumns({"batch": batch, "large": F.expr("IF(pieces > 1, level, NULL)")})
+    examples = examples.withColumns(place).drop(key)
 
     def costs(levels: pa.Array, rows: np.ndarray) -> np.ndarray:
         return offset_costs(rows, total, penalty, np.asarray(levels) == baseline)
 
     partitions = min(shared_batches, shuffle_partitions(spark))
-    batches = _LevelBatches(examples.drop(key), layout.geometry, costs, partitions, large_count > 0)
+    batches = _LevelBatches(examples, layout.geometry, costs, partitions, large_count > 0)
     with cached(batches.rows):
-        (search,) = Trainer(batches.rows, layout).begin({0: Task(penalty, stop=Stop(max_passes))}).values()
+        search = Trainer(batches.rows, layout).begin({0: Task(penalty, stop=Stop(max_passes))})[0]
         while not search.finished():
             search.advance(batches.terms(search.probe()))
         shared = Model(layout, *search.best(), penalty, losses=search.losses)

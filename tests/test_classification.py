@@ -114,7 +114,8 @@ def test_tuning_refits_the_penalty_with_the_best_holdout_area(spark, medium_dir,
     holdout, test = (result[result.stage == stage] for stage in ("holdout", "test"))
     areas = {p: dense.roc_area(own.probability, own.label) for p, own in holdout.groupby("penalty")}
     assert set(test.penalty) == {max(areas, key=areas.get)} == {0.02}
-    assert dict(pd.read_parquet(tmp_path / "holdout_metrics").set_index("penalty").auc) == pytest.approx(areas)
+    reported = pd.read_parquet(tmp_path / "holdout_metrics").set_index("penalty")
+    assert dict(reported.auc) == pytest.approx(areas)
     assert holdout.line_id.nunique() == pytest.approx((lines.subset == "train").sum() / 5, rel=0.1)
     assert sorted(test.line_id) == list(lines[lines.subset == "test"].line_id)
     assert dense.roc_area(test.probability, test.label) > 0.8
@@ -123,7 +124,8 @@ def test_tuning_refits_the_penalty_with_the_best_holdout_area(spark, medium_dir,
 
 def test_chosen_pairs_are_fitted_to_their_minimum(spark, medium_dir, lines, tmp_path):
     result = classification.fit_chosen_pairs(spark, *line_tables(medium_dir), str(tmp_path))
-    table, train = result.toPandas().set_index("feature_idx").sort_index(), lines[lines.subset == "train"]
+    table = result.toPandas().set_index("feature_idx").sort_index()
+    train = lines[lines.subset == "train"]
     blocks = [dense.design(train, lines)]
     for pair in classification.CENSUS_PAIRS:
         first, second = (dense.design(train, lines, columns=[name]) for name in pair.split(":"))

@@ -72,7 +72,7 @@ def test_more_partitions_make_smaller_keys_hot(unmerged, monkeypatch):
 
 
 @pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (1000, False)])
-def test_few_rows_of_long_texts_are_not_broadcast(unmerged, monkeypatch, capsys, length, is_broadcast):
+def test_long_texts_are_not_broadcast(unmerged, monkeypatch, capsys, length, is_broadcast):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 50_000)
     table = unmerged.range(100).selectExpr("id", f"repeat('x', {length}) AS name")
     joins.lookup(unmerged.range(5), table, ["id"], 100).explain()
@@ -83,7 +83,8 @@ def test_a_stream_spreads_its_hot_key_too(unmerged, tmp_path):
     unmerged.range(4000).selectExpr("id", "0L AS key").write.parquet(f"{tmp_path}/in")
     stream = unmerged.readStream.schema("id long, key long").parquet(f"{tmp_path}/in")
     found = joins.lookup(stream, unmerged.range(9).selectExpr("id AS key", "id AS value"), ["key"])
-    stored = append_to_table(found.withColumn("task", F.spark_partition_id()), str(tmp_path), "out", None)
+    placed = found.withColumn("task", F.spark_partition_id())
+    stored = append_to_table(placed, str(tmp_path), "out", None)
     tasks = [count for _, count in stored.groupBy("task").agg(F.count("value")).collect()]
     assert sum(tasks) == 4000 and max(tasks) < 1500
 

@@ -201,7 +201,7 @@ def test_any_field_names_survive_fitting_saving_and_scoring(spark, tmp_path, nam
 def command(spark, files, tmp_path, monkeypatch):
     """Runs a job on the three files from the command line, and gives its result."""
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    paths = dict(zip(("descriptor", "train", "test", "data", "output"), [*files, files[1], tmp_path]))
+    paths = dict(zip(("descriptor", "train", "test"), files), data=files[1], output=tmp_path)
 
     def run(job: str, *options: str) -> pd.DataFrame:
         taken = inspect.signature(cli.jobs()[job]).parameters

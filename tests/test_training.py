@@ -107,7 +107,9 @@ def test_crosses_that_overflow_still_weigh_against_each_other(spark, weights, pr
 def test_large_partial_sums_are_added_up_on_the_cluster(rows):
     summing = passes.Passes(passes.pack(encode(rows, LAYOUT, "id"), LAYOUT.geometry))
     for length, in_a_task in {10: False, 1025**2: True}.items():
-        found = summing.total(lambda _: [(0, 1)], 1, length, finish=lambda *_: bool(TaskContext.get()))
+        found = summing.total(
+            lambda _: [(0, 1)], 1, length, finish=lambda *_: TaskContext.get() is not None
+        )
         assert found == {0: in_a_task}
 
 

@@ -26,7 +26,7 @@ def test_a_sweep_fits_only_the_penalties_it_lacks(spark, medium_dir, tmp_path, m
     assert row.auc == pytest.approx(dense.roc_area(margin, test.label), abs=1e-6)
 
 
-def test_a_sweep_refuses_to_go_on_with_other_records(spark, small_dir, medium_dir, tmp_path, monkeypatch):
+def test_a_sweep_refuses_other_records(spark, small_dir, medium_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(tuning, "SWEEP_PENALTIES", (1.0,))
     tuning.reg_sweep(spark, small_dir, str(tmp_path))
     with pytest.raises(ValueError, match="other input"):

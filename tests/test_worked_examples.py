@@ -31,7 +31,8 @@ def test_scalar_crosses_keep_a_record_with_a_null_number(run_on):
     ]
     names = ("age___fnlwgt", "fnlwgt___capital_gain", "age___sex", "fnlwgt___sex", "race___sex")
     rows = run_on(features.scalar_cross, "census_records", people)
-    assert [[row[name] for name in names] for row in rows] == [[60, 0, 30, 2, 0], [None, 35, None, 0, 0]]
+    products = [[row[name] for name in names] for row in rows]
+    assert products == [[60, 0, 30, 2, 0], [None, 35, None, 0, 0]]
 
 
 def test_scaling_uses_the_figures_of_train_alone(run_on):
@@ -72,6 +73,7 @@ def test_calibration_meets_the_positive_share_of_each_score(run_on):
     runs = {"shifted": shares, "separable": [(0.2, 0), (1.0, 1)], "unlabelled": [(0.3, None)]}
     log = [{"run_name": run, "score": s, "label": y} for run, own in runs.items() for s, y in own]
     rows = run_on(evaluation.recalibrate_scores, "score_log", [*log, log[0] | {"score_id": 0}])
-    assert [row.calibrated_score for row in rows] == pytest.approx([0.25] * 4 + [0.5] * 3 + [None] * 4)
+    expected = [0.25] * 4 + [0.5] * 3 + [None] * 4
+    assert [row.calibrated_score for row in rows] == pytest.approx(expected)
     assert rows[0][2:5] == pytest.approx((6, 1.0, -1.0986123))
     assert [row[2:5] for row in rows[-2:]] == [(2, None, None), (0, None, None)]
