@@ -13,6 +13,9 @@ import numpy as np
 
 from oddsmith.llm.arrays import Ragged, bounds_of, mix, ranges, run_bounds
 
+# Marks the rank of a pair in which a symbol has changed.
+_STALE = -1
+
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
@@ -63,20 +66,22 @@ class Merger:
         alive = np.ones(len(symbols), bool)
         # A symbol stays at the place of its first byte; the batch holds the places still in play.
         batch = Ragged(np.arange(len(symbols)), self._sequences(pieces))
+        ranks, stale = np.empty(len(symbols), np.int32), np.arange(len(symbols) - 1)
         while len(batch):
-            current = symbols[batch.values]
-            ranks = np.append(self._ranks(current[:-1], current[1:]), np.int32(0))
+            ranks[stale] = self._ranks(*(symbols[batch.values[at]] for at in (stale, stale + 1)))
             ranks[batch.bounds[1:] - 1] = self._unranked
             lowest = np.minimum.reduceat(ranks, batch.bounds[:-1])
             unfinished = lowest != self._unranked
             places = np.flatnonzero(ranks == batch.each(np.where(unfinished, lowest, -1)))
             # Where a pair overlaps itself, as in "aaa", every other place merges, from the left.
             overlaps = np.diff(run_bounds(places - np.arange(len(places))))
-            places = places[ranges(np.zeros_like(overlaps), overlaps) & 1 == 0]
+            places = places[ranges(np.zeros_like(overlaps), overlaps) % 2 == 0]
             symbols[batch.values[places]] = self._merged[ranks[places]]
             alive[batch.values[places + 1]] = False
-            staying = batch.each(unfinished)
-            staying[places + 1] = False
-            batch = batch.keep(np.flatnonzero(staying))
+
+            ranks[places] = ranks[places - 1] = _STALE
+            staying = np.flatnonzero(batch.each(unfinished) & alive[batch.values])
+            batch, ranks = batch.keep(staying), ranks[staying]
             batch = Ragged(batch.values, bounds_of(batch.lengths[unfinished]))
+            stale = np.flatnonzero(ranks[:-1] == _STALE)
         return Ragged(symbols, pieces.bounds).keep(np.flatnonzero(alive))
