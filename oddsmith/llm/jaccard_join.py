@@ -1,132 +1,75 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-1. Copies become one set, and sets that share too few shingles with all others drop out.
-2. The rest are placed in cells of bounded size. Near copies go together, but a large family of them
-   is divided over as many cells as it needs.
-3. A family visits the cells that hold one of its prefix tokens at a position and size that fit.
-4. A task indexes one cell and searches it for a bounded party of visitors, by set-relation
-   skipping. It returns each set's number of links and one edge of a spanning forest, never pairs.
-5. The forests are contracted into components.
+1. ``shingles``: copies become one set, and sets that share too little with all others drop out.
+2. ``cells``: the rest meet their possible partners, in tasks of bounded size.
+3. ``set_skipping``: each task finds its links by set-relation skipping, and returns a forest.
+4. ``components``: the forests are contracted into components.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.frames import in_groups
 from oddsmith.functions.literals import column
-from oddsmith.llm.arrays import Ragged
+from oddsmith.llm.cells import NEGATIVE, Cells
 from oddsmith.llm.columns import spare_name, text_of
 from oddsmith.llm.components import connected_components, staged
-from oddsmith.llm.set_skipping import BlockIndex
 from oddsmith.llm.shingles import describe_sets, linkable_sets
 from oddsmith.operators.joins import lookup
-from oddsmith.session import defaults, shuffle_partitions
+from oddsmith.session import defaults
 from oddsmith.sources.folders import settle, stage
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
-CELL_TOKENS = 250_000
-PARTY_TOKENS = 500_000
+# From this many tokens, it pays to connect a family before searching for its other links.
+HEAVY_TOKENS = 250_000
 # Every step ends in a stored table, so its shuffle files can go as soon as it is done.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def _place(sets: DataFrame) -> DataFrame:
-    """Add each set's ``weight``, the number of its tokens, and its ``cell``."""
-    weighed = sets.withColumn("weight", F.size("tokens"))
-    total = weighed.agg(F.sum("weight")).first()[0] or 0
-    cells = max(shuffle_partitions(sets.sparkSession), total // CELL_TOKENS)
-    families = weighed.groupBy("family").agg(F.ceil(F.sum("weight") / CELL_TOKENS).alias("parts"))
-    large, count = settle(families.where("parts > 1"), "families")
-    part = F.zeroifnull(F.pmod("set_id", "parts"))
-    cell = F.pmod(F.pmod("family", F.lit(cells)) + part, cells)
-    return lookup(weighed, large, ["family"], count).withColumn("cell", cell).drop("parts")
+def _in_heavy_groups(sets: DataFrame, by: str) -> tuple[DataFrame, int]:
+    """The sets, with ``heavy`` true where their ``by`` group is, and the number of such groups."""
+    weights = sets.dropna(subset=by).groupBy(by).agg(F.sum("weight") > HEAVY_TOKENS)
+    heavy, count = settle(weights.toDF(by, "heavy").where("heavy"), "heavy-groups")
+    return lookup(sets, heavy, [by], count), count
 
 
-def _visits(placed: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``host`` cells in which the sets of a ``family`` and ``cell`` may have partners.
+def _labels(forests: DataFrame) -> tuple[DataFrame, int]:
+    labels, count = connected_components(forests.selectExpr("set_id AS a", "root AS b"))
+    return labels.toDF("set_id", "label"), count
 
-    Visits only go to cells of the same or a lower number, so that two sets meet once.
-    """
-    share, whole = threshold.numerator, threshold.numerator + threshold.denominator
-    # If a token is the first that two sets share, the tokens from it on limit the partner's size.
-    entries = placed.selectExpr(
-        "family", "cell", "size", "weight", "posexplode(slice(tokens, 1, INT(prefix))) AS (at, token)"
-    ).withColumn("largest_partner", F.expr(f"{whole}L * (weight - at) DIV {share} - size"))
-    limits = (F.min("size").alias("size"), F.max("largest_partner").alias("largest_partner"))
-    guests = entries.groupBy("token", "family", "cell").agg(*limits)
-    hosts = guests.groupBy("token", "cell").agg(*limits)
-    return (
-        guests.join(hosts.toDF("token", "host", "host_size", "largest_guest"), "token")
-        .where("host <= cell AND host_size <= largest_partner AND size <= largest_guest")
-        .select("family", "cell", "host")
-        .distinct()
-        .join(placed.groupBy("family", "cell").agg(F.sum("weight").alias("load")), ["family", "cell"])
-    )
 
+def _spanning_forests(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Forests with the components of all links, at a cost that is linear in a huge group of copies.
 
-def _meetings(placed: DataFrame, visits: DataFrame) -> DataFrame:
-    """For each ``host`` cell and ``party``, that party's guests and all sets of the cell."""
-    loads = visits.groupBy("host").agg(F.ceil(F.sum("load") / PARTY_TOKENS).alias("parties"))
-    hosts, count = settle(loads, "hosts")
-    invited = lookup(visits, hosts, ["host"], count).select(
-        "family", "cell", "host", F.pmod(F.xxhash64("family", "cell"), "parties").alias("party")
-    )
-    guests = placed.join(invited, ["family", "cell"])
-    residents = lookup(placed.withColumn("host", F.col("cell")), hosts, ["host"], count).withColumn(
-        "party", F.explode(F.expr("sequence(0L, parties - 1)"))
-    )
-    needed = ("host", "party", "cell", "family", "set_id", "size", "copies", "tokens")
-    return guests.selectExpr(*needed, "true AS is_guest").union(residents.selectExpr(*needed, "false"))
-
-
-def _roots(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    while not np.array_equal(higher := parents[nodes], nodes):
-        nodes = higher
-    return nodes
-
-
-def _link(meeting: pa.Table, threshold: Fraction) -> pa.Table:
-    """The linked sets of one meeting: how many documents each links to, and its tree's ``root``."""
-    meeting = meeting.sort_by([(name, "ascending") for name in ("is_guest", "family", "size")])
-    is_guest, copies, sizes = (meeting[name].to_numpy() for name in ("is_guest", "copies", "size"))
-    at_home = meeting["cell"].to_numpy() == meeting["host"].to_numpy()
-    ids, nodes = np.unique(meeting["set_id"].to_numpy(), return_inverse=True)
-    hosted = np.count_nonzero(~is_guest)
-    index = BlockIndex(Ragged.of_lists(meeting["tokens"][:hosted]), sizes[:hosted], threshold)
-    parents, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-    for row, partners in index.partners(Ragged.of_lists(meeting["tokens"][hosted:]), sizes[hosted:]):
-        guest = hosted + row
-        if at_home[guest]:
-            partners = partners[nodes[partners] < nodes[guest]]
-        if len(partners):
-            links[nodes[guest]] += copies[partners].sum()
-            links[nodes[partners]] += copies[guest]
-            joined = nodes[np.append(partners, guest)]
-            roots = _roots(parents, joined)
-            parents[roots] = parents[joined] = roots.min()
-    linked = np.flatnonzero(links)
-    return pa.table({"set_id": ids[linked], "root": ids[_roots(parents, linked)], "links": links[linked]})
+    One round against a cell of its own members connects most of such a group. Links among those
+    could change no component, so only their links to other sets are searched for after that.
+    """
+    marked, heavy_families = _in_heavy_groups(sets, "family")
+    if not heavy_families:
+        return Cells(sets, threshold).link_all()
+    first = Cells(marked.where("heavy"), threshold).link_to_first_cells()
+    labels, count = _labels(first)
+    marked, _ = _in_heavy_groups(lookup(sets, labels, ["set_id"], count), "label")
+    family = F.when(F.col("heavy"), F.col("label").bitwiseOR(NEGATIVE)).otherwise(F.col("family"))
+    regrouped = stage(marked.withColumn("family", family).select(sets.columns), "linkable-sets")
+    return first.union(Cells(regrouped, threshold).link_all())
 
 
 def _groups(sets: DataFrame, forests: DataFrame) -> tuple[DataFrame, int]:
-    """``component_id`` and ``n_links`` of the sets that have copies or links, and their number."""
-    labels, count = connected_components(forests.selectExpr("set_id AS a", "root AS b"))
-    links = forests.groupBy("set_id").agg(F.sum("links").alias("links"))
-    related = (
-        sets.join(labels.toDF("set_id", "label"), "set_id", "left")
-        .join(links, "set_id", "left")
+    """The ``least`` key and ``n_links`` of the sets that have copies or links, and their number."""
+    labels, count = _labels(forests)
+    related, related_count = staged(
+        sets.join(labels, "set_id", "left")
+        .join(forests.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
         .withColumn("n_links", F.zeroifnull("links") + F.col("copies") - 1)
-        .where("n_links > 0")
+        .where("n_links > 0"),
+        "related-sets",
     )
-    related, related_count = staged(related, "related-sets")
-    firsts = related.where("label IS NOT NULL").groupBy("label").agg(F.min("first").alias("least"))
+    firsts = related.dropna(subset="label").groupBy("label").agg(F.min("first").alias("least"))
     named = lookup(related, firsts, ["label"], count)
     return named.selectExpr("set_id", "coalesce(least, first) AS least", "n_links"), related_count
 
@@ -137,15 +80,18 @@ def jaccard_join(
     width: int = SHINGLE_WORDS,
     key: str = "doc_id",
     text: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
-    """For each row its key, ``n_shingles``, ``component_id`` and ``n_links``.
+    """For each row its key, ``n_shingles``, ``component_id`` and, if they are counted, ``n_links``.
 
     Words are separated by ASCII white space, with A to Z in lower case. A text of fewer than
     ``width`` words is one shingle. Rows link if intersection / union reaches ``similarity``, and a
     component is named by its smallest key. A null or wordless text links to nothing.
 
     Keys may be of any ordered type. Rows with the same key are different documents; a null key
-    links like any other, but names no component. Other columns are ignored.
+    links like any other, but names no component. Other columns are ignored, and an empty table
+    gives no rows. Counting links compares the different near copies of a text with each other,
+    spread over all tasks. Exact copies are never compared, and components alone need far less.
     """
     threshold = Fraction(similarity).limit_denominator(10_000)
     if not 0 < threshold <= 1 or width < 1:
@@ -153,23 +99,19 @@ def jaccard_join(
     texts = docs.select(column(key).alias("key"), text_of(text).alias("text"))
     with defaults(docs.sparkSession, _FREE_SHUFFLES):
         described = stage(describe_sets(texts, width), "shingle-sets")
-        sets = (
-            described.where("set_id IS NOT NULL")
-            .groupBy("set_id")
-            .agg(*map(F.expr, ("max(n_shingles) AS size", "count(*) AS copies", "min(key) AS first")))
-        )
+        by_set = described.dropna(subset="set_id").groupBy("set_id", F.expr("n_shingles AS size"))
+        sets = by_set.agg(F.count("*").alias("copies"), F.min("key").alias("first"))
         linkable = linkable_sets(texts, described, sets.drop("first"), width, threshold)
-        placed = _place(stage(linkable, "linkable-sets"))
-        meetings = _meetings(placed, stage(_visits(placed, threshold), "visits"))
-        forests = in_groups(meetings, "host", "party").applyInArrow(
-            lambda meeting: _link(meeting, threshold), "set_id long, root long, links long"
-        )
-        groups, count = _groups(sets, stage(forests, "forests"))
+        if count_links:
+            forests = Cells(linkable, threshold).link_all()
+        else:
+            forests = _spanning_forests(linkable, threshold)
+        groups, count = _groups(sets, forests)
     return lookup(described.drop("winners"), groups, ["set_id"], count).select(
         F.col("key").alias(key),
         "n_shingles",
         F.coalesce("least", "key").alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
+        *[F.zeroifnull("n_links").alias("n_links")] * count_links,
     )
 
 
@@ -187,6 +129,6 @@ def drop_near_duplicates(
     rank = spare_name()
     order = {"keyless": column(key).isNull(), "key": column(key), "hash": F.xxhash64(column(text))}
     ranked = docs.withColumn(rank, F.struct(*(part.alias(name) for name, part in order.items())))
-    joined = jaccard_join(ranked, similarity, width, rank, text)
-    staying = joined.where(F.col(rank) == F.col("component_id")).select(rank)
-    return ranked.dropDuplicates([rank]).join(staying, rank, "left_semi").drop(rank)
+    joined = jaccard_join(ranked, similarity, width, rank, text, count_links=False)
+    staying = joined.where(F.col(rank) == F.col("component_id")).select(rank).distinct()
+    return ranked.dropDuplicates([rank]).join(staying, rank).drop(rank)

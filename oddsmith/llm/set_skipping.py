@@ -67,7 +67,7 @@ class BlockIndex:
         self._tokens = tokens[self._lists.bounds[:-1]]
 
     def _search(self, tokens: np.ndarray, bar: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sets whose weighted overlap with ``tokens`` reaches ``bar`` plus their weighted size."""
+        """The sets whose weighted overlap reaches ``bar`` plus their weighted size."""
         places, lists = find_sorted(self._tokens, tokens)
         blocks = self._token_blocks.take(lists)
         needed = -((bar + self._per_size * self._block_sizes[blocks.values]) // -self._per_overlap)
@@ -84,8 +84,8 @@ class BlockIndex:
     def _holders(self, tokens: np.ndarray) -> np.ndarray:
         return self._lists.take(find_sorted(self._tokens, tokens)[1]).values
 
-    def partners(self, sets: Ragged, sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each of some sets with exactly the indexed sets it links to. Like ones should adjoin."""
+    def partners(self, sets: Ragged, sizes: np.ndarray) -> Iterator[np.ndarray]:
+        """For each of some sets, exactly the indexed sets it links to. Like ones should adjoin."""
         slots = np.zeros(len(self._sets), np.int64)
         for run in _relations(sets, sizes, self._threshold):
             bar = min(self._per_size * m.size - self._per_overlap * len(m.added) for m in run)
@@ -98,5 +98,5 @@ class BlockIndex:
                         hits = np.bincount(slots[self._holders(tokens)], minlength=len(answers) + 1)
                         overlaps += sign * hits[1:]
                 total = member.size + self._sizes[answers]
-                yield member.row, answers[self._per_overlap * overlaps >= self._per_size * total]
+                yield answers[self._per_overlap * overlaps >= self._per_size * total]
             slots[answers] = 0

@@ -34,11 +34,13 @@ from oddsmith.llm.arrays import (
     run_bounds,
     text_slices,
 )
-from oddsmith.llm.columns import map_texts, struct_array, with_fields
+from oddsmith.llm.columns import map_texts, share, struct_array, with_fields
 from oddsmith.session import shuffle_partitions
+from oddsmith.sources.folders import stage
 
 HASH_BITS = 58
 BUCKET_SHINGLES = 2_000_000
+# A set enters each of its shingles with a chance of one in this power of two.
 LOTTERY_ODDS = 256
 MIN_WINS = 4
 MAX_COMMON = 1_000_000
@@ -55,16 +57,18 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[Ragged, np.ndarray]:
     hashes = np.zeros(starts[-1], np.uint64)
     for at in range(width):
         hashes = mix(hashes + padded[at : at + len(hashes)])
-    sets = Ragged(hashes[ranges(starts[:-1], counts)] >> 64 - HASH_BITS, bounds_of(counts)).distinct()
+    shingles = hashes[ranges(starts[:-1], counts)] >> (64 - HASH_BITS)
+    sets = Ragged(shingles, bounds_of(counts)).distinct()
     return Ragged(sets.values.view(np.int64), sets.bounds), hash_rows(sets).view(np.int64)
 
 
 def describe_sets(texts: DataFrame, width: int) -> DataFrame:
-    """Replace ``text`` by ``n_shingles``, ``set_id`` (null if empty) and its lottery ``winners``."""
+    """Replace ``text`` by ``n_shingles``, ``set_id`` (null if empty) and lottery ``winners``."""
 
     def describe(batch: pa.Array) -> pa.Array:
         sets, ids = _shingle_sets(batch, width)
-        winners = sets.keep(np.flatnonzero((sets.values ^ sets.each(ids)) & LOTTERY_ODDS - 1 == 0))
+        tickets = (sets.values ^ sets.each(ids)) & (LOTTERY_ODDS - 1)
+        winners = sets.keep(np.flatnonzero(tickets == 0))
         return struct_array(
             set_id=pa.array(ids, mask=sets.lengths == 0),
             n_shingles=sets.lengths,
@@ -94,9 +98,13 @@ def _pack(shingles: np.ndarray, owners: np.ndarray, by: np.ndarray, buckets: int
     targets = (by % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(targets, kind="stable")
     bounds = run_bounds(targets[order])
-    packed = (Ragged(each[order], bounds).as_binary().cast(pa.binary()) for each in (shingles, owners))
-    columns = [targets[order[bounds[:-1]]].astype(np.int64), *packed]
-    return pa.record_batch(columns, ["bucket", "shingles", "owners"])
+    return pa.record_batch(
+        {
+            "bucket": targets[order[bounds[:-1]]].astype(np.int64),
+            "shingles": Ragged(shingles[order], bounds).as_binary().cast(pa.binary()),
+            "owners": Ragged(owners[order], bounds).as_binary().cast(pa.binary()),
+        }
+    )
 
 
 def _unpack(table: pa.Table) -> Iterator[np.ndarray]:
@@ -146,7 +154,8 @@ def _shared_tokens(table: pa.Table, common: _Common, buckets: int) -> pa.Table:
     rows = rows[run_bounds(shingles[rows], owners[rows])[:-1]]
     grades = np.minimum(np.log2(holders(shingles[rows])).astype(np.int64), 31)
     rows, grades = rows[grades > 0], grades[grades > 0]
-    return pa.table(_pack(grades << HASH_BITS | shingles[rows], owners[rows], owners[rows], buckets))
+    tokens = grades << HASH_BITS | shingles[rows]
+    return pa.table(_pack(tokens, owners[rows], owners[rows], buckets))
 
 
 def _linkable(returned: pa.Table, known: pa.Table, threshold: Fraction) -> pa.Table:
@@ -164,6 +173,7 @@ def _linkable(returned: pa.Table, known: pa.Table, threshold: Fraction) -> pa.Ta
         {
             **{name: known[name].take(rows) for name in ("set_id", "size", "copies")},
             "tokens": sets.as_lists(),
+            "weight": sets.lengths,
             "prefix": sets.lengths - needed + 1,
             "family": sets.values[sets.bounds[:-1] + rarer],
         }
@@ -175,23 +185,25 @@ def linkable_sets(
 ) -> DataFrame:
     """Those ``sets`` (``set_id``, ``size``, ``copies``) that share enough shingles to have a link.
 
-    Two linked sets have a token in common among the first ``prefix`` of their ascending ``tokens``.
+    A set has ``weight`` ascending ``tokens``, and linked sets share one of their first ``prefix``.
     The ``family`` is the first token of the grade in which that prefix ends: a min-hash of what a
     set shares with its near copies, which most of them therefore have in common.
     """
     spark = texts.sparkSession
     total, all_wins = described.agg(F.sum("n_shingles"), F.sum(F.size("winners"))).first()
     buckets = max(shuffle_partitions(spark), (total or 0) // BUCKET_SHINGLES)
-    common = spark.sparkContext.broadcast(tuple(_common_shingles(described, all_wins or 0)))
-    return (
+    common = share(spark, _common_shingles(described, all_wins or 0))
+    linkable = (
         texts.select("text")
-        .mapInArrow(lambda rows: _postings(rows, width, _Common(*common.value), buckets), _PACKED)
+        .mapInArrow(lambda rows: _postings(rows, width, common.value, buckets), _PACKED)
         .groupBy("bucket")
-        .applyInArrow(lambda rows: _shared_tokens(rows, _Common(*common.value), buckets), _PACKED)
+        .applyInArrow(lambda rows: _shared_tokens(rows, common.value, buckets), _PACKED)
         .groupBy("bucket")
         .cogroup(sets.withColumn("bucket", F.pmod("set_id", F.lit(buckets))).groupBy("bucket"))
         .applyInArrow(
             lambda returned, known: _linkable(returned, known, threshold),
-            "set_id long, size long, copies long, tokens array<long>, prefix long, family long",
+            "set_id long, size long, copies long, "
+            "tokens array<long>, weight long, prefix long, family long",
         )
     )
+    return stage(linkable, "linkable-sets")

@@ -8,7 +8,7 @@ import pytest
 
 from oddsmith.frames import frame_of_rows
 from oddsmith.llm import jaccard_join as join
-from oddsmith.llm import jobs, shingles
+from oddsmith.llm import cells, jobs, shingles
 from oddsmith.llm.arrays import Ragged
 from oddsmith.llm.components import connected_components
 from oddsmith.llm.set_skipping import BlockIndex
@@ -54,7 +54,7 @@ def test_skipping_loses_no_partner(threshold):
         sets += [origin ^ set(draw.sample(range(60), draw.randint(0, 8))) or {0} for _ in range(10)]
     listed = Ragged.of_lists(pa.array(map(sorted, sets)))
     sizes = listed.lengths + np.array([draw.choice([0, 0, 2]) for _ in sets])
-    found = dict(BlockIndex(listed, sizes, threshold).partners(listed, sizes))
+    found = list(BlockIndex(listed, sizes, threshold).partners(listed, sizes))
     for row, own in enumerate(sets):
         overlaps = np.array([len(own & other) for other in sets])
         expected = np.flatnonzero(overlaps >= threshold * (sizes[row] + sizes - overlaps))
@@ -66,13 +66,12 @@ def test_like_sets_are_answered_from_one_search(monkeypatch):
     index, searches = BlockIndex(sets, sets.lengths, Fraction(3, 4)), []
     search = index._search
     monkeypatch.setattr(index, "_search", lambda *probe: searches.append(probe) or search(*probe))
-    assert [len(found) for _, found in index.partners(sets, sets.lengths)] == [50] * 50
+    assert [len(found) for found in index.partners(sets, sets.lengths)] == [50] * 50
     assert len(searches) == 1
 
 
 def test_the_join_equals_brute_force_when_groups_must_be_divided(unmerged, monkeypatch):
-    monkeypatch.setattr(join, "CELL_TOKENS", 1500)
-    monkeypatch.setattr(join, "PARTY_TOKENS", 2500)
+    monkeypatch.setattr(cells, "MAX_CELL_TOKENS", 1500)
     monkeypatch.setattr(shingles, "LOTTERY_ODDS", 8)
     original, passage = prose(3, 150), prose(4, 80)
     texts = [
@@ -94,11 +93,13 @@ def test_the_join_equals_brute_force_when_groups_must_be_divided(unmerged, monke
 
 
 def test_one_row_of_each_group_stays(spark, monkeypatch):
-    monkeypatch.setattr(join, "CELL_TOKENS", 1000)
-    original, other = prose(5, 200), prose(6, 60)
-    near = [edited(original, seed % 9, seed) for seed in range(60)]
+    monkeypatch.setattr(cells, "MAX_CELL_TOKENS", 1000)
+    monkeypatch.setattr(join, "HEAVY_TOKENS", 1500)
+    # Only the first two of these three crowds are close enough for any link between them.
+    origins, other = [numbered_words(first, first + 200) for first in (0, 27, 60)], prose(6, 60)
+    near = [edited(origins[seed % 3], seed % 8, seed) for seed in range(150)]
     texts = [*near, other, other, other, "", None, "alone"]
-    ids = [*range(60, 0, -1), None, 70, 70, 71, 72, None]
+    ids = [*range(150, 0, -1), None, 170, 170, 171, 172, None]
     docs = with_clashes(documents(spark, texts, ids))
     kept = join.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -106,6 +107,22 @@ def test_one_row_of_each_group_stays(spark, monkeypatch):
     assert sorted((row.doc_id for row in kept.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_a_crowd_of_near_copies_is_connected_without_comparing_all_its_cells(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_CELL_TOKENS", 4000)
+    monkeypatch.setattr(join, "HEAVY_TOKENS", 4000)
+    meet, travelled = cells.Cells._meet, []
+
+    def counting(placement, visits):
+        travelled.append(sum(visit.load for visit in visits.collect()))
+        return meet(placement, visits)
+
+    monkeypatch.setattr(cells.Cells, "_meet", counting)
+    docs = documents(spark, [f"{numbered_words(0, 104)} own{number}" for number in range(3000)])
+    found = join.jaccard_join(docs, count_links=False).collect()
+    assert {row.component_id for row in found} == {0}
+    assert sum(travelled) < 2 * 3000 * 100
+
+
 def test_a_chain_is_one_component(spark):
     nodes = random.Random(2).sample(range(10**9), 24)
     edges = [*pairwise(nodes[:20]), *pairwise(nodes[20:])]
