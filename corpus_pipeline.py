@@ -2,7 +2,10 @@
 
 Every stage takes all that the one before it kept, and all but the last return the columns of the
 documents. A stage's result is written as Parquet and read again, so a lost executor costs no more
-than its own tasks. A table without rows passes through every stage.
+than its own tasks.
+
+Every stage takes texts of any length, nulls in any column, repeated rows and a table without rows.
+Further columns, whatever their names, pass unchanged through all but the last.
 """
 
 from __future__ import annotations

@@ -128,6 +128,8 @@ def fingerprint(
 
     Equal texts have equal signatures, and a null or empty one has only zeros. All rows stay. A
     lexicon of up to ``BROADCAST_TERMS`` is broadcast and a larger one joined, with the same result.
+
+    No text is too long. An empty table stays empty, and a column named like the output is replaced.
     """
     if lexicon.count() > BROADCAST_TERMS:
         return _sign_by_join(docs, lexicon, text, output, seed)

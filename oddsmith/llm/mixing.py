@@ -133,6 +133,9 @@ def mix_sources(
 
     Null is a source like any other. A row without tokens is never drawn, and repeated rows are
     drawn like different ones. The token counts are read several times, so they should be stored.
+
+    Sources of equal size get equal quotas, and a document longer than its quota is never drawn. An
+    empty table stays empty, and a column named like a result is replaced.
     """
     weighed = _weighed(docs, source, tokens)
     weight = F.pow("source_tokens", plan.exponent) / plan.normaliser

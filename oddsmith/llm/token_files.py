@@ -104,6 +104,9 @@ def write_token_files(
     Returns the manifest. The folder must be new or empty, and reachable by Arrow from executors.
     A null or empty text is only the end id. Rows without a key come first; rows with the same key
     are all written, in the order of their texts' hashes. An empty table gives an empty manifest.
+
+    A document is never divided, so a very long one makes its file longer than ``file_tokens``.
+    Columns other than the key and the text are ignored.
     """
     spark = docs.sparkSession
     if list_names(spark, folder):

@@ -2,7 +2,7 @@ from collections import Counter
 
 import corpus_pipeline
 from oddsmith.sources.tables import table_path
-from tests.llm.corpus import SCHEMA, documents, edited, prose, with_clashes
+from tests.llm.corpus import SCHEMA, documents, edited, odd_documents, prose, with_clashes
 
 
 def run(docs, folder) -> list[list]:
@@ -40,5 +40,18 @@ def test_every_stage_takes_effect(spark, tmp_path, library_bpe):
     assert all(row.ids == library_bpe.encode_ordinary(texts[row.doc_id]) for row in encoded)
 
 
+def test_each_stage_takes_odd_rows_on_its_own(spark):
+    docs = odd_documents(spark)
+    rows = docs.collect()
+    good, distinct, redacted, mixed, encoded = (
+        stage(spark, docs, "unused").collect() for _, stage in corpus_pipeline.STAGES
+    )
+    assert good == [row for row in rows if row.doc_id in (9, 10, 11)]
+    assert Counter(distinct) == Counter({row for row in rows if row.doc_id != 10})
+    assert [row.text for row in redacted] == [row.text for row in rows]
+    assert set() < set(mixed) <= {row for row in rows if row.text}
+    assert [bool(row.ids) for row in encoded] == [bool(row.text) for row in rows]
+
+
 def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
     assert run(documents(spark, []), tmp_path) == [[]] * 5
