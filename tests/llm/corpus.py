@@ -53,9 +53,10 @@ ODD_TEXTS = [
 
 
 def documents(spark: SparkSession, texts: list, ids: list | None = None) -> DataFrame:
+    origins = [(None, None), ("en", "a"), ("de", "b")]
     rows = [
-        (key, text, [None, "en"][at % 2], [None, "a", "b"][at % 3], len(text) if text else None)
-        for at, (key, text) in enumerate(zip(ids or range(len(texts)), texts))
+        (key, text, *origins[(key or 0) % 3], len(text) if text else None)
+        for key, text in zip(ids or range(len(texts)), texts)
     ]
     return frame_of_rows(spark, rows, SCHEMA).coalesce(2)
 
