@@ -16,6 +16,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.functions.draws import SAMPLE_SEED, uniform
 from oddsmith.functions.literals import column
 from oddsmith.llm.arrays import text_slices
 
@@ -49,6 +50,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` distinct rows, drawn by their content and so alike however they are stored.
+
+    About twice that many are drawn in the scan, so what has to be ranked does not grow.
+    """
+    ticket = uniform(F.struct(*map(column, rows.columns)), SAMPLE_SEED)
+    drawn = rows.where(ticket < 2 * limit / max(rows.count(), 1))
+    return drawn.distinct().orderBy(ticket).limit(limit)
+
+
 class _Unpacked:
     """Unpickles as its value. Broadcasts use plain pickle, which would leave the code behind."""
 

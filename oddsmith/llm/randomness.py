@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.functions.literals import constant
-from oddsmith.llm.columns import let, text_of
+from oddsmith.llm.columns import bounded_sample, let, text_of
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 CHARACTERS = "[A-Za-z0-9+/_-]"
@@ -134,12 +134,10 @@ def generated_samples(spark: SparkSession, count: int = GENERATED_SAMPLES) -> Da
 def corpus_samples(docs: DataFrame, max_documents: int = 2000, text: str = "text") -> DataFrame:
     """Ordinary samples in a corpus's own languages, from at most ``max_documents`` of it.
 
-    The documents with the smallest hashes each give ``WORDS_PER_SAMPLED_DOCUMENT`` evenly spaced
-    words, so the sample does not depend on how the corpus is stored.
+    Each gives ``WORDS_PER_SAMPLED_DOCUMENT`` words, evenly spaced over its whole text.
     """
     plain_word = F.lit(rf"(?<!{CHARACTERS})[A-Z]?[a-z]{{2,24}}+(?!{CHARACTERS})")
-    texts = docs.select(text_of(text).alias("text")).where("text != ''")
-    chosen = texts.orderBy(F.xxhash64("text")).limit(max_documents)
+    chosen = bounded_sample(docs.select(text_of(text).alias("text")), max_documents)
     worded = chosen.select(F.regexp_extract_all("text", plain_word, 0).alias("words"))
     words = F.col("words")
 

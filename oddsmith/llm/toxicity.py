@@ -27,7 +27,7 @@ from oddsmith.llm.arrays import (
     text_slices,
     word_spans,
 )
-from oddsmith.llm.columns import map_texts, struct_array, text_of, with_fields
+from oddsmith.llm.columns import bounded_sample, map_texts, struct_array, text_of, with_fields
 from oddsmith.llm.deobfuscation import Restorer, restore, train_character_model
 from oddsmith.sources.folders import stage
 
@@ -151,20 +151,16 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Count the character model over all ``docs``, and fit the weights to ``labels`` of 0 and 1.
 
-    The fit uses at most ``max_examples`` keys, those with the smallest hashes, and each distinct
-    text once: as toxic if any of its labels says so. Null keys and labels are left out. Without
+    The fit uses a repeatable sample of at most ``max_examples`` labels, and each distinct text
+    once: as toxic if any of its labels says so. Null keys and labels are left out. Without
     examples of both kinds there are no cues, and every text gets the smoothed share of toxic ones.
     """
     restorer = Restorer(train_character_model(docs, text))
-    sample = (
-        labels.select(column(key).alias("key"), (column(label).cast("int") == 1).alias("toxic"))
-        .dropna()
-        .orderBy(F.xxhash64("key"), "toxic")
-        .limit(max_examples)
-    )
+    is_toxic = (column(label).cast("int") == 1).alias("toxic")
+    usable = labels.select(column(key).alias("key"), is_toxic).dropna()
     labelled = (
         docs.select(column(key).alias("key"), text_of(text).alias("text"))
-        .join(F.broadcast(sample), "key")
+        .join(F.broadcast(bounded_sample(usable, max_examples)), "key")
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
     )
