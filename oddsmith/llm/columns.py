@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from oddsmith.functions.draws import SAMPLE_SEED, uniform
 from oddsmith.functions.literals import column
@@ -80,7 +81,7 @@ def share(spark: SparkSession, value: Any) -> Broadcast:
 
 
 def map_texts(
-    docs: DataFrame, text: str, work: Callable[[pa.Array], pa.Array], data_type: str
+    docs: DataFrame, text: str, work: Callable[[pa.Array], pa.Array], data_type: DataType | str
 ) -> Column:
     """The column that ``work`` makes of whole texts, given about a megabyte of them at a time."""
     shared = share(docs.sparkSession, work)

@@ -20,17 +20,22 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import from_arrow_type
 
 from oddsmith.llm.arrays import ASCII_NON_ALPHANUMERIC, Ragged, bounds_of, translated, word_spans
-from oddsmith.llm.columns import map_texts, struct_array, with_fields
+from oddsmith.llm.columns import map_texts, with_fields
 
 CHARACTERS_PER_EDIT = 10
 MOST_EDITS = 3
-SPAN_TYPE = (
-    "array<struct<label:string,phrase:string,start:bigint,end:bigint,word:bigint,edits:int>>"
-)
+_SPAN = {
+    "label": pa.string(),
+    "phrase": pa.string(),
+    "start": pa.int64(),
+    "end": pa.int64(),
+    "word": pa.int64(),
+    "edits": pa.int32(),
+}
+_FOUND = pa.struct({"n_words": pa.int64(), "notices": pa.list_(pa.struct(_SPAN))})
 
 
 class Notice(NamedTuple):
@@ -146,7 +151,6 @@ class NoticeFinder:
         if not notices:
             raise ValueError("Give at least one notice")
         self._searches = [_Search(notice) for notice in dict.fromkeys(notices)]
-        self._type = to_arrow_type(DataType.fromDDL(SPAN_TYPE))
         self._seeds = ahocorasick.Automaton()
         for number, search in enumerate(self._searches):
             for seed, end in search.seeds():
@@ -179,7 +183,7 @@ class NoticeFinder:
                 span = (search.label, phrase, start - origin, end - origin, word, edits)
                 spans[text].append(span)
         in_order = [sorted(found, key=lambda span: (span[2:4], span)) for found in spans]
-        return struct_array(n_words=words.starts.lengths, notices=pa.array(in_order, self._type))
+        return pa.array(zip(words.starts.lengths.tolist(), in_order), _FOUND)
 
 
 def labels_of(spans: Column) -> Column:
@@ -202,7 +206,7 @@ def scan_licenses(
     """
     spans = F.col("notices")
     likeness = F.transform(spans, lambda span: 1 - span.edits / F.octet_length(span.phrase))
-    found = map_texts(docs, text, NoticeFinder(notices), f"n_words bigint, notices {SPAN_TYPE}")
+    found = map_texts(docs, text, NoticeFinder(notices), from_arrow_type(_FOUND))
     return with_fields(docs, found).withColumns(
         {"licenses": labels_of(spans), "license_score": F.zeroifnull(F.array_max(likeness))}
     )
