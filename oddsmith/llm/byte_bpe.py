@@ -79,7 +79,8 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     Tokens ``i`` up to ``j`` decode to the bytes from ``offsets[i]`` up to ``offsets[j]``. No string
     is special. A null or empty text has no ids. Every row is encoded on its own, repeated or not.
 
-    No text is too long. An empty table stays empty, and a column named like a result is replaced.
+    A very long text is taken whole, an empty table stays empty, and a column that is named like a
+    result is replaced.
     """
     work = BytePairEncoder(ranks_path).ids_and_offsets
     return with_fields(docs, map_texts(docs, text, work, "ids array<int>, offsets array<int>"))

@@ -201,8 +201,9 @@ def scan_licenses(
     The score is the best span's share of unedited characters. A null or empty text has no span and
     the score 0. Every row is scanned on its own, repeated or not, and nothing is shuffled.
 
-    Of overlapping matches of a notice, that with the fewest edits stays, and on a tie the first. No
-    text is too long. An empty table stays empty, and a column named like a result is replaced.
+    Of overlapping matches of a notice, that with the fewest edits stays, and on a tie the first.
+    A very long text is taken whole, an empty table stays empty, and a column that is named like a
+    result is replaced.
     """
     spans = F.col("notices")
     likeness = F.transform(spans, lambda span: 1 - span.edits / F.octet_length(span.phrase))

@@ -143,7 +143,8 @@ def build_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     Words are separated by ASCII white space. A null or empty text measures 0 throughout and fails
     only ``few_words``. Every row is measured on its own, repeated or not, and nothing is shuffled.
 
-    No text is too long. An empty table stays empty, and a column named like a result is replaced.
+    A very long text is taken whole, an empty table stays empty, and a column that is named like a
+    result is replaced.
     """
     bits = [f"IF({fails}, {1 << bit}L, 0L)" for bit, fails in enumerate(RULES.values())]
     measured = with_fields(docs, let(text_of(text), _measurements))

@@ -123,7 +123,8 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text") ->
     assignment takes in the name; the value begins at ``secret_start``. Spans of different kinds may
     overlap. A null or empty text has none. Every row is scanned on its own, repeated or not.
 
-    No text is too long. An empty table stays empty, and a column named like the output is replaced.
+    A very long text is taken whole, an empty table stays empty, and a column that is named like the
+    result is replaced.
     """
     spans = let(text_of(text), lambda whole: _all_spans(whole, model))
     return with_fields(docs, F.struct(spans.alias("secrets")))

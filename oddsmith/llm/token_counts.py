@@ -81,6 +81,7 @@ def count_tokens(
     The string of a special token inside a text counts as one token. A null or empty text has none.
     Every row is counted on its own, repeated or not, and nothing is shuffled.
 
-    No text is too long. An empty table stays empty, and a column named like the output is replaced.
+    A very long text is taken whole, an empty table stays empty, and a column that is named like the
+    result is replaced.
     """
     return docs.withColumn(output, map_texts(docs, text, TokenCounter(tokenizer_path), "bigint"))

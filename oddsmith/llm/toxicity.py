@@ -177,6 +177,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
     A null or empty text has no cue, and so the lowest score. Every row is scored on its own.
 
-    No text is too long. An empty table stays empty, and a column named like a result is replaced.
+    A very long text is taken whole, an empty table stays empty, and a column that is named like a
+    result is replaced.
     """
     return with_fields(docs, map_texts(docs, text, model, "score double, n_cues bigint"))
