@@ -11,6 +11,7 @@ from oddsmith.llm import byte_bpe, licenses, mixing, quality, secret_scan, token
 from oddsmith.llm.columns import text_of
 from oddsmith.llm.fingerprints import build_lexicon, fingerprint
 from oddsmith.llm.jaccard_join import SIMILARITY, jaccard_join
+from oddsmith.llm.library_encoder import LibraryEncoder
 from oddsmith.llm.token_counts import count_tokens
 from oddsmith.llm.toxicity import score_toxicity, train_toxicity
 from oddsmith.sources.folders import byte_size, output_folder, stage, store
@@ -136,7 +137,7 @@ def token_file_round_trip(
 ) -> DataFrame:
     """Write the documents' ids to ``tokens``, and report each as it is read back from there."""
     folder = f"{output_folder(spark, output, 'token-files')}/tokens"
-    encoder = token_files.LibraryEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+    encoder = LibraryEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
     token_files.write_token_files(read_documents(spark, data_dir), folder, encoder, end_id)
     return token_files.read_token_files(spark, folder, packed=True).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")

@@ -7,23 +7,20 @@ a failed or repeated task leaves behind is never read.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable, Iterator
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from oddsmith.functions.literals import column
 from oddsmith.llm.addressable import TokenFile, write_token_file
-from oddsmith.llm.arrays import Memo, Ragged, bounds_of, run_bounds, slices, text_slices
+from oddsmith.llm.arrays import Ragged, bounds_of, run_bounds, slices, text_slices
 from oddsmith.llm.columns import share, text_of
 from oddsmith.operators.joins import lookup
 from oddsmith.operators.ordering import running_totals
@@ -34,36 +31,6 @@ FILE_TOKENS = 1 << 24
 # Requests for single tokens meet their files in stretches of the stream this long.
 STRETCH_TOKENS = 1 << 22
 
-_PROBE = "One two,  it's\tthree\nfour\vfive\fsix\r7 8 . !"
-
-
-class LibraryEncoder:
-    """Encodes texts with a file of the tokenizers library, adding no special tokens.
-
-    If the tokenizer drops white space and never looks across it, only new words are put to it.
-    """
-
-    def __init__(self, tokenizer_path: str):
-        self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        whole, apart = (self._encode(pa.array(texts)) for texts in ([_PROBE], _PROBE.split()))
-        by_words = np.array_equal(whole.values, apart.values)
-        self._words = Memo(self._encode, np.int32) if by_words else None
-
-    def _encode(self, texts: pa.Array) -> Ragged:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        strings = texts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encoded]
-        return Ragged(np.fromiter(chain(*ids), np.int32), bounds_of(list(map(len, ids))))
-
-    def __call__(self, texts: pa.Array) -> Ragged:
-        if self._words is None:
-            return self._encode(texts)
-        words = pc.ascii_split_whitespace(texts)
-        return self._words(words.flatten().cast(pa.binary())).joined(words.offsets.to_numpy())
-
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -1,4 +1,5 @@
 import io
+import random
 import zlib
 from itertools import accumulate
 
@@ -12,7 +13,8 @@ from oddsmith.llm import jobs
 from oddsmith.llm.addressable import TokenFile, write_token_file
 from oddsmith.llm.arrays import Ragged
 from oddsmith.llm.jobs import COUNTING_TOKENIZER, WORD_TOKENIZER, tokenizer_file
-from oddsmith.llm.token_files import LibraryEncoder, read_token_files, tokens_at, write_token_files
+from oddsmith.llm.library_encoder import LibraryEncoder
+from oddsmith.llm.token_files import read_token_files, tokens_at, write_token_files
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents
 
 
@@ -50,9 +52,15 @@ def test_any_token_is_read_without_decoding_others(vocabulary):
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, COUNTING_TOKENIZER])
 def test_remembering_words_changes_no_id(name):
-    texts = [text or "" for text in ODD_TEXTS[:-1]] + ["ΟΔΟΣ \u0301a<|startoftext|>b\x85c"]
-    encoded = LibraryEncoder(tokenizer_file(name))(pa.array(["skipped", *texts])[1:])
+    draw, parts = random.Random(0), [*"aabIJsß'..,, Σ漢😀\N{COMBINING CARON}", "<|endoftext|>"] * 9
+    parts += map(chr, range(256))
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(5000)]
+    texts += [text or "" for text in ODD_TEXTS[:-1]]
+    encoder = LibraryEncoder(tokenizer_file(name))
+    assert encoder.by_words == (name == WORD_TOKENIZER)
+    encoded = encoder(pa.array(["skipped", *texts])[1:])
     assert encoded.as_lists().to_pylist() == library_ids(texts, name)
+    assert encoder(pa.array([""])).as_lists().to_pylist() == [[]]
 
 
 def test_odd_rows_come_back_in_order_from_many_files(unmerged, tmp_path):
