@@ -31,6 +31,7 @@ from oddsmith.llm.arrays import (
 )
 from oddsmith.llm.columns import map_texts, spare_name, text_of
 from oddsmith.operators.joins import lookup
+from oddsmith.session import freeing_shuffles
 from oddsmith.sources.folders import stage
 
 # From terms in one document of 10 to terms in one of 20,000. Such a lexicon has at most 20,000
@@ -70,7 +71,8 @@ def build_lexicon(
         .agg(F.log(docs.count() / F.sum("documents")).alias("idf"))
         .where(F.col("idf").between(*idf_band))
     )
-    return stage(lexicon, "lexicon")
+    with freeing_shuffles(docs.sparkSession):
+        return stage(lexicon, "lexicon")
 
 
 def _sign(terms: Ragged, in_lexicon: np.ndarray, seed: int) -> pa.Array:
@@ -129,7 +131,8 @@ def fingerprint(
     Equal texts have equal signatures, and a null or empty one has only zeros. All rows stay. A
     lexicon of up to ``BROADCAST_TERMS`` is broadcast and a larger one joined, with the same result.
 
-    No text is too long. An empty table stays empty, and a column named like the output is replaced.
+    A very long text is taken whole, an empty table stays empty, and a column that is named like the
+    result is replaced.
     """
     if lexicon.count() > BROADCAST_TERMS:
         return _sign_by_join(docs, lexicon, text, output, seed)

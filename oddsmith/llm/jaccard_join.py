@@ -19,15 +19,13 @@ from oddsmith.llm.columns import spare_name, text_of
 from oddsmith.llm.components import connected_components, staged
 from oddsmith.llm.shingles import describe_sets, linkable_sets
 from oddsmith.operators.joins import lookup
-from oddsmith.session import defaults
+from oddsmith.session import freeing_shuffles
 from oddsmith.sources.folders import settle, stage
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 # From this many tokens, it pays to connect a family before searching for its other links.
 HEAVY_TOKENS = 250_000
-# Every step ends in a stored table, so its shuffle files can go as soon as it is done.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _in_heavy_groups(sets: DataFrame, by: str) -> tuple[DataFrame, int]:
@@ -97,7 +95,7 @@ def jaccard_join(
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The similarity must be above 0 and at most 1, and the width at least 1")
     texts = docs.select(column(key).alias("key"), text_of(text).alias("text"))
-    with defaults(docs.sparkSession, _FREE_SHUFFLES):
+    with freeing_shuffles(docs.sparkSession):
         described = stage(describe_sets(texts, width), "shingle-sets")
         by_set = described.dropna(subset="set_id").groupBy("set_id", F.expr("n_shingles AS size"))
         sets = by_set.agg(F.count("*").alias("copies"), F.min("key").alias("first"))
