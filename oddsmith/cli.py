@@ -69,7 +69,8 @@ def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.Argume
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             option, default = "--" + parameter.name.replace("_", "-"), parameter.default
             if default is parameter.empty or default is None:
-                command.add_argument(option, required=default is not None)
+                kind = float if parameter.annotation.startswith("float") else str
+                command.add_argument(option, type=kind, required=default is not None)
             elif default is False:
                 command.add_argument(option, action="store_true")
             elif isinstance(default, tuple):
