@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.llm import byte_bpe, mixing, quality, secret_scan
+from oddsmith.llm.inputs import BYTE_RANKS, COUNTING_TOKENIZER, read_documents, tokenizer_file
 from oddsmith.llm.jaccard_join import drop_near_duplicates
-from oddsmith.llm.jobs import BYTE_RANKS, COUNTING_TOKENIZER, read_documents, tokenizer_file
 from oddsmith.llm.token_counts import count_tokens
 from oddsmith.sources.folders import output_folder, stage, store
 

@@ -7,7 +7,7 @@ tells what each rule decides. A stored ledger is judged again without reading an
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -61,6 +61,20 @@ CURRENT_POLICY = Policy(
 POLICIES = (BASE_POLICY, CURRENT_POLICY)
 
 
+def _with_repeated_key(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key occurs more than once. Sorting must bring equal keys together."""
+
+    def like_a_neighbour(ordered: Column) -> Column:
+        def key_at(at: Column) -> Column:
+            return key(F.get(ordered, at))
+
+        return F.filter(
+            ordered, lambda item, at: (key(item) == key_at(at - 1)) | (key(item) == key_at(at + 1))
+        )
+
+    return let(F.sort_array(items), like_a_neighbour)
+
+
 def _repeated_starts(words: Column, starts: Column) -> Column:
     """Of the windows at ``starts``, the ascending starts of those whose words occur twice."""
     windows = F.transform(
@@ -70,33 +84,18 @@ def _repeated_starts(words: Column, starts: Column) -> Column:
             start.alias("start"),
         ),
     )
-    repeated = let(F.sort_array(windows), lambda ordered: _like_a_neighbour(ordered, _words_of))
-    return F.sort_array(repeated["start"])
-
-
-def _words_of(window: Column) -> Column:
-    return window["words"]
-
-
-def _like_a_neighbour(ordered: Column, key) -> Column:
-    return F.filter(
-        ordered,
-        lambda item, at: (key(item) == key(F.get(ordered, at - 1)))
-        | (key(item) == key(F.get(ordered, at + 1))),
-    )
+    return F.sort_array(_with_repeated_key(windows, lambda window: window["words"])["start"])
 
 
 def _suspect_starts(words: Column) -> Column:
     """The starts of windows whose hash occurs twice. Sorting numbers spares sorting most words."""
-    packed = F.transform(
-        F.sequence(F.lit(0), F.size(words) - WINDOW),
-        lambda start: F.shiftleft(F.xxhash64(*(words[start + at] for at in range(WINDOW))), 32)
-        .bitwiseOR(start),
-    )
-    suspects = let(
-        F.sort_array(packed),
-        lambda ordered: _like_a_neighbour(ordered, lambda item: F.shiftright(item, 32)),
-    )
+
+    def hash_and_start(start: Column) -> Column:
+        hashed = F.xxhash64(*(words[start + at] for at in range(WINDOW)))
+        return F.shiftleft(hashed, 32).bitwiseOR(start)
+
+    packed = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW), hash_and_start)
+    suspects = _with_repeated_key(packed, lambda item: F.shiftright(item, 32))
     return F.transform(suspects, lambda item: item.bitwiseAND(0xFFFFFFFF).cast("int"))
 
 

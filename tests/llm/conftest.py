@@ -5,7 +5,7 @@ import pytest
 import tiktoken
 
 from oddsmith.llm.byte_bpe import read_ranks
-from oddsmith.llm.jobs import BYTE_RANKS, tokenizer_file
+from oddsmith.llm.inputs import BYTE_RANKS, tokenizer_file
 from oddsmith.sources.tables import table_path
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -4,6 +4,7 @@ from itertools import accumulate
 
 import pytest
 
+from oddsmith import cli
 from oddsmith.frames import frame_of_rows
 from oddsmith.llm import jobs
 from oddsmith.llm.mixing import DRAW_COLUMNS, mix_sources, plan_mix
@@ -78,6 +79,11 @@ def test_an_empty_table(docs):
     assert mix_sources(empty, plan_mix(empty, tokens="length"), tokens="length").collect() == []
 
 
+def test_the_command_line_takes_a_target():
+    line = ["temperature-mix", "--data-dir", "here", "--target-entropy", "0.9"]
+    assert cli.build_parser([jobs]).parse_args(line).target_entropy == 0.9
+
+
 def test_the_mix_report_stays_within_its_quotas(spark, small_dir):
     draws = jobs.temperature_mix(spark, small_dir).toPandas()
     by_source = draws.groupby("source")

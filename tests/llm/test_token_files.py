@@ -12,7 +12,7 @@ from oddsmith.frames import frame_of_rows
 from oddsmith.llm import jobs
 from oddsmith.llm.addressable import TokenFile, write_token_file
 from oddsmith.llm.arrays import Ragged
-from oddsmith.llm.jobs import COUNTING_TOKENIZER, WORD_TOKENIZER, tokenizer_file
+from oddsmith.llm.inputs import COUNTING_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from oddsmith.llm.library_encoder import LibraryEncoder
 from oddsmith.llm.token_files import read_token_files, tokens_at, write_token_files
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents

@@ -18,7 +18,7 @@ from oddsmith.frames import frame_of_rows
 from oddsmith.llm import jobs
 from oddsmith.llm.arrays import Memo, Ragged
 from oddsmith.llm.byte_bpe import BytePairEncoder, decode, encode
-from oddsmith.llm.jobs import BYTE_RANKS, COUNTING_TOKENIZER, WORD_TOKENIZER, tokenizer_file
+from oddsmith.llm.inputs import BYTE_RANKS, COUNTING_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from oddsmith.llm.pretokens import Splitter
 from oddsmith.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.conftest import PATTERN, tiktoken_of
