@@ -1,9 +1,10 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. ``shingles``: copies become one set, and sets that share too little with all others drop out.
-2. ``cells``: the rest meet their possible partners, in tasks of bounded size.
-3. ``set_skipping``: each task finds its links by set-relation skipping, and returns a forest.
-4. ``components``: the forests are contracted into components.
+2. ``crowds``: in a huge group of near copies, links that are certain are settled without a search.
+3. ``cells``: the sets meet their other possible partners, in tasks of bounded size.
+4. ``set_skipping``: each task finds its links by set-relation skipping, and returns a forest.
+5. ``components``: the forests are contracted into components.
 """
 
 from __future__ import annotations
@@ -14,52 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.literals import column
-from oddsmith.llm.cells import NEGATIVE, Cells
 from oddsmith.llm.columns import spare_name, text_of
-from oddsmith.llm.components import connected_components, staged
+from oddsmith.llm.components import staged
+from oddsmith.llm.crowds import label_sets, link_sets
 from oddsmith.llm.shingles import describe_sets, linkable_sets
 from oddsmith.operators.joins import lookup
 from oddsmith.session import freeing_shuffles
-from oddsmith.sources.folders import settle, stage
+from oddsmith.sources.folders import stage
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
-# From this many tokens, it pays to connect a family before searching for its other links.
-HEAVY_TOKENS = 250_000
-
-
-def _in_heavy_groups(sets: DataFrame, by: str) -> tuple[DataFrame, int]:
-    """The sets, with ``heavy`` true where their ``by`` group is, and the number of such groups."""
-    weights = sets.dropna(subset=by).groupBy(by).agg(F.sum("weight") > HEAVY_TOKENS)
-    heavy, count = settle(weights.toDF(by, "heavy").where("heavy"), "heavy-groups")
-    return lookup(sets, heavy, [by], count), count
-
-
-def _labels(forests: DataFrame) -> tuple[DataFrame, int]:
-    labels, count = connected_components(forests.selectExpr("set_id AS a", "root AS b"))
-    return labels.toDF("set_id", "label"), count
-
-
-def _spanning_forests(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Forests with the components of all links, at a cost that is linear in a huge group of copies.
-
-    One round against a cell of its own members connects most of such a group. Links among those
-    could change no component, so only their links to other sets are searched for after that.
-    """
-    marked, heavy_families = _in_heavy_groups(sets, "family")
-    if not heavy_families:
-        return Cells(sets, threshold).link_all()
-    first = Cells(marked.where("heavy"), threshold).link_to_first_cells()
-    labels, count = _labels(first)
-    marked, _ = _in_heavy_groups(lookup(sets, labels, ["set_id"], count), "label")
-    family = F.when(F.col("heavy"), F.col("label").bitwiseOR(NEGATIVE)).otherwise(F.col("family"))
-    regrouped = stage(marked.withColumn("family", family).select(sets.columns), "linkable-sets")
-    return first.union(Cells(regrouped, threshold).link_all())
 
 
 def _groups(sets: DataFrame, forests: DataFrame) -> tuple[DataFrame, int]:
     """The ``least`` key and ``n_links`` of the sets that have copies or links, and their number."""
-    labels, count = _labels(forests)
+    labels, count = label_sets(forests)
     related, related_count = staged(
         sets.join(labels, "set_id", "left")
         .join(forests.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
@@ -88,8 +58,8 @@ def jaccard_join(
 
     Keys may be of any ordered type. Rows with the same key are different documents; a null key
     links like any other, but names no component. Other columns are ignored, and an empty table
-    gives no rows. Counting links compares the different near copies of a text with each other,
-    spread over all tasks. Exact copies are never compared, and components alone need far less.
+    gives no rows. Exact copies are never compared, nor are the close copies in a huge group. To
+    count its links, a looser copy is compared with its whole group; components need far less.
     """
     threshold = Fraction(similarity).limit_denominator(10_000)
     if not 0 < threshold <= 1 or width < 1:
@@ -100,11 +70,7 @@ def jaccard_join(
         by_set = described.dropna(subset="set_id").groupBy("set_id", F.expr("n_shingles AS size"))
         sets = by_set.agg(F.count("*").alias("copies"), F.min("key").alias("first"))
         linkable = linkable_sets(texts, described, sets.drop("first"), width, threshold)
-        if count_links:
-            forests = Cells(linkable, threshold).link_all()
-        else:
-            forests = _spanning_forests(linkable, threshold)
-        groups, count = _groups(sets, forests)
+        groups, count = _groups(sets, link_sets(linkable, threshold, count_links))
     return lookup(described.drop("winners"), groups, ["set_id"], count).select(
         F.col("key").alias(key),
         "n_shingles",

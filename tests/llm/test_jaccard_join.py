@@ -8,7 +8,7 @@ import pytest
 
 from oddsmith.frames import frame_of_rows
 from oddsmith.llm import jaccard_join as join
-from oddsmith.llm import cells, jobs, shingles
+from oddsmith.llm import cells, crowds, jobs, shingles
 from oddsmith.llm.arrays import Ragged
 from oddsmith.llm.components import connected_components
 from oddsmith.llm.set_skipping import BlockIndex
@@ -70,8 +70,10 @@ def test_like_sets_are_answered_from_one_search(monkeypatch):
     assert len(searches) == 1
 
 
-def test_the_join_equals_brute_force_when_groups_must_be_divided(unmerged, monkeypatch):
+@pytest.mark.parametrize("heavy", [1500, crowds.HEAVY_TOKENS], ids=["cliques", "searches"])
+def test_the_join_equals_brute_force_when_groups_must_be_divided(unmerged, monkeypatch, heavy):
     monkeypatch.setattr(cells, "MAX_CELL_TOKENS", 1500)
+    monkeypatch.setattr(crowds, "HEAVY_TOKENS", heavy)
     monkeypatch.setattr(shingles, "LOTTERY_ODDS", 8)
     original, passage = prose(3, 150), prose(4, 80)
     texts = [
@@ -94,7 +96,7 @@ def test_the_join_equals_brute_force_when_groups_must_be_divided(unmerged, monke
 
 def test_one_row_of_each_group_stays(spark, monkeypatch):
     monkeypatch.setattr(cells, "MAX_CELL_TOKENS", 1000)
-    monkeypatch.setattr(join, "HEAVY_TOKENS", 1500)
+    monkeypatch.setattr(crowds, "HEAVY_TOKENS", 1500)
     # Only the first two of these three crowds are close enough for any link between them.
     origins, other = [numbered_words(first, first + 200) for first in (0, 27, 60)], prose(6, 60)
     near = [edited(origins[seed % 3], seed % 8, seed) for seed in range(150)]
@@ -107,9 +109,10 @@ def test_one_row_of_each_group_stays(spark, monkeypatch):
     assert sorted((row.doc_id for row in kept.collect()), key=str) == sorted(expected, key=str)
 
 
-def test_a_crowd_of_near_copies_is_connected_without_comparing_all_its_cells(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_a_crowd_of_near_copies_is_linked_in_linear_work(spark, monkeypatch, count_links):
     monkeypatch.setattr(cells, "MAX_CELL_TOKENS", 4000)
-    monkeypatch.setattr(join, "HEAVY_TOKENS", 4000)
+    monkeypatch.setattr(crowds, "HEAVY_TOKENS", 4000)
     meet, travelled = cells.Cells._meet, []
 
     def counting(placement, visits):
@@ -117,9 +120,15 @@ def test_a_crowd_of_near_copies_is_connected_without_comparing_all_its_cells(spa
         return meet(placement, visits)
 
     monkeypatch.setattr(cells.Cells, "_meet", counting)
-    docs = documents(spark, [f"{numbered_words(0, 104)} own{number}" for number in range(3000)])
-    found = join.jaccard_join(docs, count_links=False).collect()
+    # Every word is replaced in some copies, so no shingle is common to the whole crowd.
+    texts = [
+        f"{numbered_words(0, number % 104)} own{number} {numbered_words(number % 104 + 1, 104)}"
+        for number in range(3000)
+    ]
+    docs = documents(spark, texts + texts[:10])
+    found = join.jaccard_join(docs, count_links=count_links).collect()
     assert {row.component_id for row in found} == {0}
+    assert not count_links or {row.n_links for row in found} == {3009}
     assert sum(travelled) < 2 * 3000 * 100
 
 
