@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -15,8 +16,9 @@ def utc_day(moment: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
 
 
-def in_utc_month(moment: str, month: date) -> Column:
-    """A test on the bare column, so that a scan can skip the files of other months."""
-    start = calendar.timegm(month.replace(day=1).timetuple())
-    end = start + calendar.monthrange(month.year, month.month)[1] * SECONDS_PER_DAY
-    return F.expr(f"{moment} >= timestamp_seconds({start}) AND {moment} < timestamp_seconds({end})")
+def in_utc_days(moment: str, days: Sequence[date]) -> Column:
+    """The days' range is tested on the bare column, so that a scan can skip files outside it."""
+    start = calendar.timegm(min(days).timetuple())
+    end = calendar.timegm(max(days).timetuple()) + SECONDS_PER_DAY
+    in_range = f"{moment} >= timestamp_seconds({start}) AND {moment} < timestamp_seconds({end})"
+    return F.expr(in_range) & utc_day(moment).isin(*days)

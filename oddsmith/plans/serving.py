@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith import census
 from oddsmith.frames import spread
-from oddsmith.functions.dates import in_utc_month, utc_day
+from oddsmith.functions.dates import in_utc_days, utc_day
 from oddsmith.functions.literals import constant
 from oddsmith.model import Model
 from oddsmith.operators.joins import lookup
@@ -20,6 +22,7 @@ from oddsmith.sources.folders import output_folder, store
 from oddsmith.sources.keyed_table import KeyedTable
 from oddsmith.sources.lines import read_lines
 from oddsmith.sources.models import load_model, model_headers, newest_header
+from oddsmith.sources.steps import StepLog
 from oddsmith.sources.tables import SCHEMAS, line_tables, read_table
 
 
@@ -113,18 +116,24 @@ def upsert_latest_scores(
     """Keep each form's prediction current, taking the submissions one UTC month at a time.
 
     The latest ``submitted_at`` wins, and then the highest ``submission_id``, whenever it arrives.
-    Started again with the same ``output``, the job goes on with the first unfinished month, or
-    scores all months again if there is a newer model.
+    Started again with the same ``output``, the job goes on with the first unfinished month. Of a
+    month that has grown it takes only the days that have. A newer model scores everything again.
     """
     output = output_folder(spark, output, "latest-scores")
     intake = read_table(spark, data_dir, "intake_records")
-    months = intake.groupBy(F.trunc(utc_day("received_at"), "month")).count()
     header = newest_header(spark, data_dir)
     model = load_model(spark, data_dir, census.ATTRIBUTES, header)
-    for month, rows in sorted(months.collect()):
-        # With its size in its name, a month that has grown since the last run is merged again.
-        batch = intake.where(in_utc_month("received_at", month))
-        merge_submissions(f"{month:%Y-%m}-{rows}", batch, model, header.model_id, output)
+    log = StepLog(spark, f"{output}/merged_days/model{header.model_id}")
+    merged = {entry for step in log.finished() for entry in log.load_arrays(step)["days"].split()}
+    days = sorted(intake.groupBy(utc_day("received_at")).count().collect())
+    for month, its_days in groupby(days, lambda counted: f"{counted[0]:%Y-%m}"):
+        sizes = dict(its_days)
+        entries = {day: f"{day}:{rows}" for day, rows in sizes.items()}
+        if grown := {day: entry for day, entry in entries.items() if entry not in merged}:
+            name = f"{month}-{sum(sizes.values())}"
+            batch = intake.where(in_utc_days("received_at", list(grown)))
+            merge_submissions(name, batch, model, header.model_id, output)
+            log.save_arrays(name, days=" ".join(grown.values()))
     return latest_scores(spark, output).read().drop("model_id")
 
 

@@ -120,6 +120,29 @@ def test_an_upsert_follows_growing_months_and_a_newer_model(spark, awkward_dir,
     assert sorted(aside.submission_id) == sorted(set(intake[intake.form_id.isna()].submission_id))
 
 
+def test_one_more_submission_costs_an_upsert_only_its_day(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    data_dir, output = shutil.copytree(awkward_dir, str(tmp_path / "data")), str(tmp_path / "out")
+    path = table_path(data_dir, "intake_records")
+    intake = pq.read_table(path)
+    pq.write_table(intake[1:], path)
+    serving.upsert_latest_scores(spark, data_dir, output)
+    pq.write_table(intake, path)
+    merge, sizes = serving.merge_submissions, []
+
+    def counting(name, batch, *rest):
+        sizes.append(batch.count())
+        merge(name, batch, *rest)
+
+    monkeypatch.setattr(serving, "merge_submissions", counting)
+    for _ in range(2):
+        result = serving.upsert_latest_scores(spark, data_dir, output)
+    days = intake["received_at"].to_pandas().dt.date
+    assert sizes == [(days == days[0]).sum()]
+    assert_matches_sql(result, serving_sql.LATEST_SCORES, awkward_dir)
+
+
 def test_the_most_recent_row_wins_across_snapshots(spark, tmp_path):
     schema = "key int, moment timestamp, value string"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["moment"], snapshot_every=2)
