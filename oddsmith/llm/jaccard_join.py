@@ -65,13 +65,20 @@ def jaccard_join(
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The similarity must be above 0 and at most 1, and the width at least 1")
     texts = docs.select(column(key).alias("key"), text_of(text).alias("text"))
+    texts = texts.withColumn("row_hash", F.xxhash64("key", "text"))
     with freeing_shuffles(docs.sparkSession):
-        described = stage(describe_sets(texts, width), "shingle-sets")
+        described = stage(describe_sets(texts, width, threshold), "shingle-sets")
         by_set = described.dropna(subset="set_id").groupBy("set_id", F.expr("n_shingles AS size"))
-        sets = by_set.agg(F.count("*").alias("copies"), F.min("key").alias("first"))
+        sets = by_set.agg(
+            F.count("*").alias("copies"),
+            F.min("key").alias("first"),
+            *(F.min(name).alias(name) for name in ("screened", "row_hash")),
+        )
         linkable = linkable_sets(texts, described, sets.drop("first"), width, threshold)
-        groups, count = _groups(sets, link_sets(linkable, threshold, count_links))
-    return lookup(described.drop("winners"), groups, ["set_id"], count).select(
+        forests = link_sets(linkable, threshold, count_links)
+        groups, count = _groups(sets.select("set_id", "copies", "first"), forests)
+    rows = described.select("key", "set_id", "n_shingles")
+    return lookup(rows, groups, ["set_id"], count).select(
         F.col("key").alias(key),
         "n_shingles",
         F.coalesce("least", "key").alias("component_id"),

@@ -5,6 +5,10 @@ are one set. Every shingle is sent to the task that counts it, and comes back on
 has it too, as a ``token`` whose top bits grade its frequency. Sorting tokens thus puts rare ones
 first. Shingles travel packed, in one row for each batch and destination.
 
+Most texts are like no other, and a part of their shingles proves it. So a screen first counts only
+the shingles with low hashes. A set with more unshared ones among those than a link allows is out,
+and only the remaining sets, one text of each, are counted in full.
+
 Very common shingles would overload the task that counts them. They are spotted beforehand by a
 lottery and dealt over all tasks. The lottery moves only work and token order, never a result.
 """
@@ -35,16 +39,20 @@ from oddsmith.llm.arrays import (
     text_slices,
 )
 from oddsmith.llm.columns import map_texts, share, struct_array, with_fields
+from oddsmith.operators.joins import lookup
 from oddsmith.session import shuffle_partitions
 from oddsmith.sources.folders import stage
 
 HASH_BITS = 58
 BUCKET_SHINGLES = 2_000_000
+# The screen takes the share of all shingles that a linked set may have to itself, and this more.
+SCREEN_MARGIN = Fraction(15, 100)
 # A set enters each of its shingles with a chance of one in this power of two.
 LOTTERY_ODDS = 256
 MIN_WINS = 4
 MAX_COMMON = 1_000_000
 _PACKED = "bucket long, shingles binary, owners binary"
+_SET = "set_id long, size long, copies long"
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[Ragged, np.ndarray]:
@@ -62,8 +70,13 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[Ragged, np.ndarray]:
     return Ragged(sets.values.view(np.int64), sets.bounds), hash_rows(sets).view(np.int64)
 
 
-def describe_sets(texts: DataFrame, width: int) -> DataFrame:
-    """Replace ``text`` by ``n_shingles``, ``set_id`` (null if empty) and lottery ``winners``."""
+def _screen_limit(threshold: Fraction) -> int:
+    return int((1 - threshold + SCREEN_MARGIN) * (1 << HASH_BITS))
+
+
+def describe_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Replace ``text`` by its ``set_id`` (null if empty), its ``n_shingles``, how many of those are
+    ``screened``, and the lottery's ``winners`` among them."""
 
     def describe(batch: pa.Array) -> pa.Array:
         sets, ids = _shingle_sets(batch, width)
@@ -72,10 +85,11 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
         return struct_array(
             set_id=pa.array(ids, mask=sets.lengths == 0),
             n_shingles=sets.lengths,
+            screened=sets.keep(np.flatnonzero(sets.values < _screen_limit(threshold))).lengths,
             winners=winners.as_lists(),
         )
 
-    schema = "set_id long, n_shingles long, winners array<long>"
+    schema = "set_id long, n_shingles long, screened long, winners array<long>"
     return with_fields(texts, map_texts(texts, "text", describe, schema)).drop("text")
 
 
@@ -113,9 +127,9 @@ def _unpack(table: pa.Table) -> Iterator[np.ndarray]:
 
 
 def _postings(
-    batches: Iterator[pa.RecordBatch], width: int, common: _Common, buckets: int
+    batches: Iterator[pa.RecordBatch], width: int, limit: int, common: _Common, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Send each shingle of each of a task's distinct sets to the bucket that counts it."""
+    """Send each shingle below ``limit`` of a task's distinct sets to the bucket that counts it."""
     sent: set[int] = set()
 
     def unsent(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +137,7 @@ def _postings(
         fresh = {each: row for row, each in enumerate(ids.tolist()) if each not in sent}
         sent.update(fresh)
         rows = np.fromiter(fresh.values(), np.int64)
-        chosen = sets.take(rows)
+        chosen = sets.keep(np.flatnonzero(sets.values < limit)).take(rows)
         return chosen.values, chosen.each(ids[rows])
 
     for batch in batches:
@@ -158,13 +172,28 @@ def _shared_tokens(table: pa.Table, common: _Common, buckets: int) -> pa.Table:
     return pa.table(_pack(tokens, owners[rows], owners[rows], buckets))
 
 
-def _linkable(returned: pa.Table, known: pa.Table, threshold: Fraction) -> pa.Table:
+def _tokens_of(known: pa.Table, returned: pa.Table) -> Ragged:
+    """The returned tokens of each known set."""
     tokens, owners = _unpack(returned)
     order = np.argsort(owners)
-    sets = Ragged(tokens[order], run_bounds(owners[order]))
-    known = known.sort_by("set_id")
-    known = known.take(known["set_id"].to_numpy().searchsorted(owners[order[sets.bounds[:-1]]]))
-    needed = -(known["size"].to_numpy() * threshold.numerator // -threshold.denominator)
+    owners, ids = owners[order], known["set_id"].to_numpy()
+    starts = owners.searchsorted(ids)
+    lengths = owners.searchsorted(ids, "right") - starts
+    return Ragged(tokens[order[ranges(starts, lengths)]], bounds_of(lengths))
+
+
+def _least_overlaps(known: pa.Table, threshold: Fraction) -> np.ndarray:
+    return -(known["size"].to_numpy() * threshold.numerator // -threshold.denominator)
+
+
+def _passing_screen(returned: pa.Table, known: pa.Table, threshold: Fraction) -> pa.Table:
+    unshared = known["screened"].to_numpy() - _tokens_of(known, returned).lengths
+    passes = known["size"].to_numpy() - unshared >= _least_overlaps(known, threshold)
+    return known.select(["set_id", "size", "copies", "row_hash"]).filter(passes)
+
+
+def _linkable(returned: pa.Table, known: pa.Table, threshold: Fraction) -> pa.Table:
+    sets, needed = _tokens_of(known, returned), _least_overlaps(known, threshold)
     rows = np.flatnonzero(sets.lengths >= needed)
     sets, needed = sets.take(rows).distinct(), needed[rows]
     grades = sets.values[sets.bounds[1:] - needed] >> HASH_BITS
@@ -183,27 +212,39 @@ def _linkable(returned: pa.Table, known: pa.Table, threshold: Fraction) -> pa.Ta
 def linkable_sets(
     texts: DataFrame, described: DataFrame, sets: DataFrame, width: int, threshold: Fraction
 ) -> DataFrame:
-    """Those ``sets`` (``set_id``, ``size``, ``copies``) that share enough shingles to have a link.
+    """Those ``sets`` that share enough shingles to have a link.
 
-    A set has ``weight`` ascending ``tokens``, and linked sets share one of their first ``prefix``.
-    The ``family`` is the first token of the grade in which that prefix ends: a min-hash of what a
-    set shares with its near copies, which most of them therefore have in common.
+    A set comes with its ``set_id``, ``size``, ``copies``, number of ``screened`` shingles and the
+    ``row_hash`` of one of its texts. It leaves with the first three and ``weight`` ascending
+    ``tokens``. Linked sets share one of their first ``prefix``. The ``family`` is the first token
+    of the grade in which that prefix ends: a min-hash of what a set shares with its near copies,
+    which most of them therefore have in common.
     """
     spark = texts.sparkSession
-    total, all_wins = described.agg(F.sum("n_shingles"), F.sum(F.size("winners"))).first()
-    buckets = max(shuffle_partitions(spark), (total or 0) // BUCKET_SHINGLES)
+    screened, all_wins = described.agg(F.sum("screened"), F.sum(F.size("winners"))).first()
     common = share(spark, _common_shingles(described, all_wins or 0))
-    linkable = (
-        texts.select("text")
-        .mapInArrow(lambda rows: _postings(rows, width, common.value, buckets), _PACKED)
-        .groupBy("bucket")
-        .applyInArrow(lambda rows: _shared_tokens(rows, common.value, buckets), _PACKED)
-        .groupBy("bucket")
-        .cogroup(sets.withColumn("bucket", F.pmod("set_id", F.lit(buckets))).groupBy("bucket"))
-        .applyInArrow(
-            lambda returned, known: _linkable(returned, known, threshold),
-            "set_id long, size long, copies long, "
-            "tokens array<long>, weight long, prefix long, family long",
+
+    def with_tokens(known: DataFrame, their_texts: DataFrame, limit: int, shingles: int | None):
+        buckets = max(shuffle_partitions(spark), (shingles or 0) // BUCKET_SHINGLES)
+        return (
+            their_texts.select("text")
+            .mapInArrow(lambda rows: _postings(rows, width, limit, common.value, buckets), _PACKED)
+            .groupBy("bucket")
+            .applyInArrow(lambda rows: _shared_tokens(rows, common.value, buckets), _PACKED)
+            .groupBy("bucket")
+            .cogroup(known.withColumn("bucket", F.pmod("set_id", F.lit(buckets))).groupBy("bucket"))
         )
+
+    passing = with_tokens(sets, texts, _screen_limit(threshold), screened).applyInArrow(
+        lambda returned, known: _passing_screen(returned, known, threshold),
+        f"{_SET}, row_hash long",
+    )
+    passed = stage(passing, "screened-sets")
+    count, total = passed.agg(F.count("*"), F.sum("size")).first()
+    marked = lookup(texts, passed.select("row_hash", "set_id"), ["row_hash"], count, like=described)
+    remaining = marked.dropna(subset="set_id")
+    linkable = with_tokens(passed, remaining, 1 << HASH_BITS, total).applyInArrow(
+        lambda returned, known: _linkable(returned, known, threshold),
+        f"{_SET}, tokens array<long>, weight long, prefix long, family long",
     )
     return stage(linkable, "linkable-sets")

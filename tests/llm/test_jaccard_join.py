@@ -12,6 +12,7 @@ from oddsmith.llm import cells, crowds, jobs, shingles
 from oddsmith.llm.arrays import Ragged
 from oddsmith.llm.components import connected_components
 from oddsmith.llm.set_skipping import BlockIndex
+from oddsmith.operators import joins
 from tests.llm.corpus import (
     ODD_TEXTS,
     ascii_lower,
@@ -28,12 +29,12 @@ def shingle_set(text: str | None) -> set:
     return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} if words else set()
 
 
-def brute_force(ids: list, texts: list) -> list[tuple]:
+def brute_force(ids: list, texts: list, percent: int = 75) -> list[tuple]:
     sets = [shingle_set(text) for text in texts]
     groups, links = list(range(len(sets))), [0] * len(sets)
     for a, b in combinations(range(len(sets)), 2):
         shared = len(sets[a] & sets[b])
-        if shared and 100 * shared >= 75 * (len(sets[a]) + len(sets[b]) - shared):
+        if shared and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
             links[a], links[b] = links[a] + 1, links[b] + 1
             groups = [groups[a] if group == groups[b] else group for group in groups]
     named = [(group, key) for group, key in zip(groups, ids) if key is not None]
@@ -94,6 +95,25 @@ def test_the_join_equals_brute_force_when_groups_must_be_divided(unmerged, monke
     assert found == brute_force(ids, texts)
 
 
+@pytest.mark.parametrize("percent", [10, 75, 100])
+def test_the_screen_drops_lone_texts_and_no_link(spark, monkeypatch, percent):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    passed = []
+
+    def counting(rows, table, keys, count, like):
+        passed.append(count)
+        return joins.lookup(rows, table, keys, count, like)
+
+    monkeypatch.setattr(shingles, "lookup", counting)
+    # Each pair has 3 of 4 shingles in common, and so just as many unshared ones as a link allows.
+    tight = [numbered_words(at, at + words) for at in range(0, 400, 10) for words in (7, 8)]
+    texts = [*tight, tight[0], *(prose(seed, 200) for seed in range(100, 300))]
+    ids = list(range(len(texts)))
+    found = join.jaccard_join(documents(spark, texts), percent / 100).collect()
+    assert sorted(map(tuple, found), key=str) == brute_force(ids, texts, percent)
+    assert passed[0] <= len(tight)
+
+
 def test_one_row_of_each_group_stays(spark, monkeypatch):
     monkeypatch.setattr(cells, "MAX_CELL_TOKENS", 1000)
     monkeypatch.setattr(crowds, "HEAVY_TOKENS", 1500)
