@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,9 +27,11 @@ def frame_of_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(
+    rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lost partitions are rebuilt from their lineage."""
-    rows.persist()
+    rows.persist(level)
     try:
         yield rows
     finally:

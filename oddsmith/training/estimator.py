@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping
-from contextlib import nullcontext
 from functools import partial
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, Row
 
@@ -81,5 +81,7 @@ def spark_estimator(
     def fit(flag: str) -> None:
         on_fitted(flag, _fit(vectors.where(flag), layout, penalties[flag], totals[flag]))
 
-    with cached(vectors) if at_once > 1 else nullcontext():
+    # Every fit runs its input twice. Large ones share the codes, from disk, because the estimator
+    # needs all the memory for its own copy of the vectors.
+    with cached(vectors) if at_once > 1 else cached(dealt, StorageLevel.DISK_ONLY):
         concurrently(spark, [partial(fit, flag) for flag in penalties], at_once)
