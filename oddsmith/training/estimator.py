@@ -22,6 +22,8 @@ from oddsmith.session import concurrently
 MAX_CONCURRENT_FITS = 6
 # About 40 MB of vectors. With much less in a partition, an iteration is mostly scheduling.
 PARTITION_ENTRIES = 3_500_000
+# At most about 380 MB of vectors, which are cached or spilled as a whole.
+MAX_PARTITION_ENTRIES = 32_000_000
 # The variance of a cross adds up fourth powers of numbers.
 LARGEST_NUMBER = 1e70
 LARGEST_CODE = "greatest(array_max(codes), -array_min(codes), 0D)"
@@ -33,6 +35,16 @@ def _totals(flag: str) -> str:
     return f"struct({', '.join(sums)}) AS {flag}"
 
 
+def partition_count(entries: int, cores: int) -> int:
+    """How many partitions suit vectors with so many ``entries`` in all.
+
+    In every iteration, each partition costs a task and a report to the driver. So once all cores
+    have one, partitions grow to their limit before there are more, in whole waves over the cores.
+    """
+    waves = entries // (cores * MAX_PARTITION_ENTRIES) + 1
+    return min(entries // PARTITION_ENTRIES + 1, waves * cores)
+
+
 def _fit(vectors: DataFrame, layout: Layout, penalty: float, totals: Row) -> Model:
     count, positives, squares = totals
     if not layout.width:
@@ -72,10 +84,10 @@ def spark_estimator(
         raise OverflowError(f"Numbers must not exceed {LARGEST_NUMBER}")
 
     # Vectors are far larger than their codes, so the codes are dealt out to suit the vectors.
-    partitions = totals.rows * len(layout.blocks) // PARTITION_ENTRIES + 1
-    dealt = examples.repartition(partitions)
+    entries, cores = totals.rows * len(layout.blocks), spark.sparkContext.defaultParallelism
+    dealt = examples.repartition(partition_count(entries, cores))
     vectors = dealt.withColumn("features", feature_vector(layout)).drop("codes")
-    room = math.ceil(2 * spark.sparkContext.defaultParallelism / partitions)
+    room = math.ceil(2 * cores / (entries // PARTITION_ENTRIES + 1))
     at_once = min(len(penalties), MAX_CONCURRENT_FITS, room)
 
     def fit(flag: str) -> None:

@@ -38,3 +38,21 @@ def test_large_fits_do_not_each_work_out_the_examples_again(spark, large):
     folds = [Fit(1.0, F.col("id") % 3 != fold) for fold in range(3)]
     fit_models(large.mapInArrow(count, large.schema), LAYOUT, folds, estimator.spark_estimator)
     assert seen.value == 2 * ROWS
+
+
+@pytest.fixture
+def tasks(monkeypatch) -> list[int]:
+    """Fills up with the number of tasks in an iteration of each fit."""
+    found, fit = [], estimator.LogisticRegression.fit
+
+    def counting(self, vectors):
+        found.append(vectors.rdd.getNumPartitions())
+        return fit(self, vectors)
+
+    monkeypatch.setattr(estimator.LogisticRegression, "fit", counting)
+    return found
+
+
+def test_an_iteration_of_a_large_sweep_takes_one_task_for_each_core(large, cores, tasks):
+    fit_models(large, LAYOUT, [Fit(1.0), Fit(2.0)], estimator.spark_estimator)
+    assert tasks == [cores, cores]
