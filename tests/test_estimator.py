@@ -56,3 +56,11 @@ def tasks(monkeypatch) -> list[int]:
 def test_an_iteration_of_a_large_sweep_takes_one_task_for_each_core(large, cores, tasks):
     fit_models(large, LAYOUT, [Fit(1.0), Fit(2.0)], estimator.spark_estimator)
     assert tasks == [cores, cores]
+
+
+def test_a_large_oversampled_fit_counts_every_copy_in_few_tasks(large, cores, tasks):
+    balanced = large.withColumn("copies", F.expr("1 + 2 * label"))
+    (model,) = fit_models(balanced, LAYOUT, [Fit(0.1)], estimator.spark_estimator)
+    (expected,) = fit_models(balanced, LAYOUT, [Fit(0.1)])
+    assert model.weights == pytest.approx(expected.weights, abs=1e-3) and model.nonzero_weights
+    assert tasks == [cores]
