@@ -28,6 +28,11 @@ class Geometry(NamedTuple):
         """The same slots, for a choice of the blocks."""
         return Geometry(self.continuous, *(by_block[blocks] for by_block in self[1:5]), self.width)
 
+    def slots(self, block: int, positions: np.ndarray) -> np.ndarray:
+        """Each example's slot for one block, from the positions that ``factors_of`` gives."""
+        left, right = positions[self.left[block]], positions[self.right[block]]
+        return self.first_slot[block] + left * self.stride[block] + right
+
     def chunks(self, rows: int) -> list[slice]:
         # Sums by slot cost the whole width for every chunk, so a wide layout takes larger ones.
         step = max(CHUNK_ENTRIES, self.width) // max(len(self.left), 1)
@@ -51,18 +56,29 @@ def are_usable(codes: np.ndarray, geometry: Geometry) -> np.ndarray:
     return (codes >= np.where(geometry.continuous, -np.inf, 0)).all(axis=1)
 
 
-def expand(codes: np.ndarray, geometry: Geometry, unit: float = 1) -> tuple[np.ndarray, np.ndarray]:
-    """Slots and values, each shaped (blocks, examples). Both factors of a value are times ``unit``.
+def factors_of(
+    codes: np.ndarray, geometry: Geometry, unit: float = 1
+) -> tuple[np.ndarray, np.ndarray]:
+    """What each attribute brings to a block's slot and, times ``unit``, to its value.
 
-    A block that a baseline level or a zero silences has the value 0 and any slot of its own.
+    Each is shaped (attributes + 1, examples). The last row is the second factor of plain blocks.
     """
-    factors = np.vstack([codes.T, np.ones(len(codes))])
+    factors = np.ones((codes.shape[1] + 1, len(codes)))
+    factors[:-1] = codes.T
     categories = np.flatnonzero(~geometry.continuous)
     positions = np.zeros(factors.shape, dtype=np.int64)
     positions[categories] = np.maximum(factors[categories] - 1, 0)
     factors[categories] = factors[categories] > 0
-    factors = np.multiply(factors, unit, order="C")
+    factors *= unit
+    return positions, factors
+
 
+def expand(codes: np.ndarray, geometry: Geometry, unit: float = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Slots and values, each shaped (blocks, examples). Both factors of a value are times ``unit``.
+
+    A block that a baseline level or a zero silences has the value 0 and any slot of its own.
+    """
+    positions, factors = factors_of(codes, geometry, unit)
     slots = positions[geometry.left]
     slots *= geometry.stride[:, None]
     slots += positions[geometry.right]

@@ -10,33 +10,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.literals import constant
-from oddsmith.kernels.expansion import code_matrix, expand
+from oddsmith.kernels.expansion import code_matrix
+from oddsmith.kernels.products import pair_sums, stacked
 from oddsmith.operators.catalog import with_feature_names
 from oddsmith.operators.joins import lookup
 from oddsmith.operators.layout import Layout
 from oddsmith.training.statistics import slot_statistics
 
+# A task sums about this many codes, 64 MB, before it hands on a row for each pair of slots.
+SUMMED_CODES = 8_000_000
+
 
 def _shared_products(examples: DataFrame, layout: Layout) -> DataFrame:
     """Partial sums for the slots ``a`` < ``b`` that some example sets together."""
-    geometry = layout.geometry
+    geometry, rows = layout.geometry, SUMMED_CODES // max(len(layout.attributes), 1)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slots, values = expand(code_matrix(batch["codes"], geometry), geometry)
-            for block in range(len(slots) - 1):
-                setting = np.flatnonzero(values[block])
-                later, amounts = slots[block + 1 :, setting], values[block + 1 :, setting]
-                both = amounts != 0
-                pairs = (slots[block, setting] * geometry.width + later)[both]
-                products = pa.table({"pair": pairs, "x": (values[block, setting] * amounts)[both]})
-                sums = products.group_by("pair", False).aggregate([("x", "count"), ("x", "sum")])
-                yield from sums.to_batches()
+        for codes in stacked((code_matrix(batch["codes"], geometry) for batch in batches), rows):
+            yield from pair_sums(codes, geometry)
 
-    sums = examples.select("codes").mapInArrow(multiply, "pair long, x_count long, x_sum double")
-    return sums.selectExpr(
-        f"pair DIV {layout.width} AS a", f"pair % {layout.width} AS b", "x_count", "x_sum"
-    )
+    schema = "a long, b long, x_count long, x_sum double"
+    return examples.select("codes").mapInArrow(multiply, schema)
 
 
 def correlated_slots(examples: DataFrame, layout: Layout, limit: float) -> DataFrame:
