@@ -64,3 +64,10 @@ def test_a_large_oversampled_fit_counts_every_copy_in_few_tasks(large, cores, ta
     (expected,) = fit_models(balanced, LAYOUT, [Fit(0.1)])
     assert model.weights == pytest.approx(expected.weights, abs=1e-3) and model.nonzero_weights
     assert tasks == [cores]
+
+
+@pytest.mark.parametrize(("rows", "expected"), [(0, 1), (10**5, 4), (10**6, 12), (10**8, 336)])
+def test_few_tasks_report_to_the_driver_and_none_outgrows_its_limit(rows, expected):
+    entries = 105 * rows
+    assert estimator.partition_count(entries, 12) == expected
+    assert entries / expected <= estimator.MAX_PARTITION_ENTRIES
