@@ -7,15 +7,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 
+from oddsmith.kernels.blocks import Span
 from oddsmith.kernels.expansion import Geometry, expand, weighted_sum
 
 # No example may ask to have its margin moved by more than this in one Newton step. Without the
 # limit, a rare level that is badly predicted has almost no curvature and the step overshoots.
 MAX_PULL = 6.0
+# One block of about this many rows is worth a call to NumPy.
+SPAN_ROWS = 5_200
 
 Batch = Mapping[str, np.ndarray]
 
@@ -95,12 +99,14 @@ def margins(examples: Examples, probe: Probe) -> np.ndarray:
     return weighted_sum(examples.slots, examples.values, probe.weights) + probe.intercept
 
 
-def slope_and_curvature(examples: Examples, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def slope_and_curvature(
+    label: np.ndarray, copies: np.ndarray, margin: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The first and the safeguarded second derivative of each row's loss by its margin."""
     chance = sigmoid(margin)
-    error = chance - examples.label
+    error = chance - label
     curvature = np.maximum(chance * (1 - chance), np.abs(error) / MAX_PULL)
-    return error * examples.copies, curvature * examples.copies
+    return error * copies, curvature * copies
 
 
 def working_features(examples: Examples, probe: Probe, geometry: Geometry) -> np.ndarray:
@@ -117,7 +123,7 @@ def join_terms(
     examples: Examples, margin: np.ndarray, features: np.ndarray, width: int
 ) -> np.ndarray:
     """The summed loss, its gradient with the intercept's last, and its Hessian, as one vector."""
-    slope, curvature = slope_and_curvature(examples, margin)
+    slope, curvature = slope_and_curvature(examples.label, examples.copies, margin)
     loss = (np.logaddexp(0, margin) - examples.label * margin) @ examples.copies
     gradient = examples.sum_by_slot(examples.values * slope, width)
     features *= np.sqrt(curvature)
@@ -125,10 +131,24 @@ def join_terms(
 
 
 def batch_terms(batch: Batch, probe: Probe, geometry: Geometry) -> np.ndarray:
-    terms = 0.0
-    for chunk in examples_of(batch, geometry):
-        features = working_features(chunk, probe, geometry)
-        terms += join_terms(chunk, margins(chunk, probe), features, geometry.width)
+    """The sum of ``join_terms`` over the chunks of a batch, without expanding them."""
+    terms = np.zeros(geometry.width + 2 + (len(probe.working) + 1) ** 2)
+    _, gradient, hessian = split_terms(terms, probe)
+    counted = np.flatnonzero(batch["copies"])
+    chunks = geometry.chunks(len(counted))
+    for joined in batched(chunks, SPAN_ROWS // chunks[0].stop + 1):
+        rows = counted[joined[0].start : joined[-1].stop]
+        label, copies = (batch[name][rows].astype(float) for name in ("label", "copies"))
+        span = Span(batch["codes"].take(rows, axis=0), geometry)
+        margin = span.weighted_sum(probe.weights) + probe.intercept
+        slope, curvature = slope_and_curvature(label, copies, margin)
+        losses = np.logaddexp(0, margin) - label * margin
+        for chunk, by_slot in zip(span.chunks, span.sum_by_slot(slope)):
+            terms[0] += losses[chunk] @ copies[chunk]
+            gradient[:-1] += by_slot
+            gradient[-1] += slope[chunk].sum()
+        for products in span.products(probe.working, probe.centres, np.sqrt(curvature)):
+            hessian += products
     return terms
 
 

@@ -82,7 +82,7 @@ def profiled_terms(batch: Batch, probe: Probe, geometry: Geometry) -> np.ndarray
         margin = margins(chunk, probe) + offsets[member]
         features = working_features(chunk, probe, geometry)
         levels, starts = np.unique(member, return_index=True)
-        weighted = features * slope_and_curvature(chunk, margin)[1]
+        weighted = features * slope_and_curvature(chunk.label, chunk.copies, margin)[1]
         coupling[:, levels] += np.add.reduceat(weighted, starts, axis=1)
         terms += join_terms(chunk, margin, features, geometry.width)
 

@@ -5,6 +5,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from oddsmith.kernels import loss
+from oddsmith.kernels.blocks import Span
 from oddsmith.kernels.expansion import expand, weighted_sum
 from oddsmith.kernels.groups import fit_group
 from oddsmith.kernels.loss import batch_moments, batch_terms, deviations, merge_moments
@@ -103,3 +105,50 @@ def test_a_fit_that_is_cut_short_never_passes_silently():
         fit_group(batch, layout.geometry, 1e-3, Stop(2))
     with pytest.warns(UserWarning, match="did not converge in 2 passes"):
         fit_group(batch, layout.geometry, 1e-3, Stop(2, must_converge=False))
+
+
+@repeatably
+@given(LEVEL_COUNTS, SEEDS, st.sampled_from([3, 50, 7000]))
+def test_loss_terms_of_a_sparse_model_equal_those_of_dense_features(level_counts, seed, rows):
+    layout, batch, x = crossed_examples(level_counts, seed, rows)
+    draw, copies = np.random.default_rng(seed), np.arange(rows) % 3
+    weights = draw.normal(size=layout.width) * (draw.random(layout.width) < 0.2)
+    working = np.flatnonzero(draw.random(layout.width) < 0.5)
+    probe = loss.Probe(weights, 0.3, working, x[:, working].mean(axis=0))
+    found = batch_terms(batch | {"copies": copies}, probe, layout.geometry)
+
+    margin, ones = x @ weights + 0.3, np.ones(rows)
+    chance = dense.sigmoid(margin)
+    error = chance - batch["label"]
+    curvature = np.maximum(chance * (1 - chance), np.abs(error) / loss.MAX_PULL) * copies
+    centred = np.c_[x[:, working] - probe.centres, ones]
+    total, gradient, hessian = loss.split_terms(found, probe)
+    assert total == pytest.approx((np.logaddexp(0, margin) - batch["label"] * margin) @ copies)
+    assert np.allclose(gradient, (error * copies) @ np.c_[x, ones])
+    assert np.allclose(hessian, centred.T * curvature @ centred)
+
+
+def test_margins_skip_the_blocks_without_a_weight():
+    layout, batch, x = crossed_examples([0, 3, 4, 0], 1, 2000)
+    weights = np.eye(layout.width)[layout.blocks[1].first_slot]
+    span = Span(batch["codes"], layout.geometry)
+    unreadable = [block._replace(cells="unread", values="unread") for block in span.blocks]
+    span.blocks = [unreadable[0], span.blocks[1], *unreadable[2:]]
+    assert (span.weighted_sum(weights) == x @ weights).all()
+
+
+@repeatably
+@given(LEVEL_COUNTS, SEEDS, st.sampled_from([2, 50, 9000]))
+def test_loss_terms_equal_those_of_expanded_rows_to_the_last_bit(level_counts, seed, rows):
+    layout, batch, _ = crossed_examples(level_counts * 2, seed, rows)
+    draw, geometry = np.random.default_rng(seed), layout.geometry
+    batch["codes"][:, geometry.continuous] *= draw.random((rows, 1))
+    batch["copies"] = np.arange(rows) % 3
+    weights = draw.normal(size=layout.width) * (draw.random(layout.width) < 0.2)
+    working = np.flatnonzero(draw.random(layout.width) < 0.2)
+    probe = loss.Probe(weights, 0.3, working, draw.random(len(working)))
+    expected = 0.0
+    for chunk in loss.examples_of(batch, geometry):
+        features = loss.working_features(chunk, probe, geometry)
+        expected += loss.join_terms(chunk, loss.margins(chunk, probe), features, layout.width)
+    assert (batch_terms(batch, probe, geometry) == expected).all()
