@@ -1,4 +1,4 @@
-"""Fits by Spark's own ``LogisticRegression``, over sparse vectors that it caches and may spill."""
+"""Fits by Spark's own ``LogisticRegression``, or for crosses by its optimiser alone."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from oddsmith.operators.encoding import feature_vector
 from oddsmith.operators.layout import Layout
 from oddsmith.operators.sampling import require_both_classes
 from oddsmith.session import concurrently
+from oddsmith.training.crossed import fit_from_codes
 
 MAX_CONCURRENT_FITS = 6
 # About 40 MB of vectors. With much less in a partition, an iteration is mostly scheduling.
@@ -45,17 +46,21 @@ def partition_count(entries: int, cores: int) -> int:
     return min(entries // PARTITION_ENTRIES + 1, waves * cores)
 
 
+def _correction(totals: Row) -> float:
+    """Spark's weighted variance divides by count - squares / count; that of copies by count - 1."""
+    count, _, squares = totals
+    return math.sqrt((count - squares / count) / (count - 1))
+
+
 def _fit(vectors: DataFrame, layout: Layout, penalty: float, totals: Row) -> Model:
-    count, positives, squares = totals
+    count, positives, _ = totals
     if not layout.width:
         intercept = math.log(positives / (count - positives))
         loss = math.log1p(math.exp(intercept)) - intercept * positives / count
         return Model(layout, np.zeros(0), intercept, penalty, losses=[loss])
-    # Spark's weighted variance divides by count - squares / count; that of copies by count - 1.
-    correction = math.sqrt((count - squares / count) / (count - 1))
     fitted = LogisticRegression(
         family="binomial",
-        regParam=penalty * correction,
+        regParam=penalty * _correction(totals),
         elasticNetParam=1.0,
         maxIter=MAX_ITERATIONS,
         weightCol="copies",
@@ -72,7 +77,8 @@ def spark_estimator(
 ) -> None:
     """One fit for each boolean column in ``penalties``, on the examples where it is true.
 
-    Fits run side by side only while one alone leaves cores idle, so large ones never share memory.
+    Crosses are never stored, and their fits share every pass. Fits of plain layouts run side by
+    side only while one alone leaves cores idle, so large ones never share memory.
     """
     require_model_width(layout)
     spark = examples.sparkSession
@@ -83,8 +89,15 @@ def spark_estimator(
     if totals.largest > LARGEST_NUMBER:
         raise OverflowError(f"Numbers must not exceed {LARGEST_NUMBER}")
 
-    # Vectors are far larger than their codes, so the codes are dealt out to suit the vectors.
-    entries, cores = totals.rows * len(layout.blocks), spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
+    if layout.pairs and layout.width:
+        dealt = examples.repartition(partition_count(totals.rows * len(layout.blocks), cores))
+        corrections = {flag: _correction(totals[flag]) for flag in penalties}
+        fit_from_codes(dealt, layout, penalties, corrections, on_fitted)
+        return
+
+    # Vectors are larger than their codes, so the codes are dealt out to suit the vectors.
+    entries = totals.rows * len(layout.blocks)
     dealt = examples.repartition(partition_count(entries, cores))
     vectors = dealt.withColumn("features", feature_vector(layout)).drop("codes")
     room = math.ceil(2 * cores / (entries // PARTITION_ENTRIES + 1))
