@@ -1,5 +1,7 @@
 """Crossed fits work from codes, and give the models that Spark's estimator gets from vectors."""
 
+import uuid
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
@@ -100,3 +102,23 @@ def test_a_failed_pass_ends_all_fits_with_its_own_error(spark):
     problems = {name: optimiser.Problem(np.ones(3), 0.1) for name in "ab"}
     with pytest.raises(OSError, match="The pass failed"):
         optimiser.minimise_together(spark, problems, measure, lambda *_: None)
+
+
+def tasks_by_stage(examples, penalties: list[float]) -> list[int]:
+    """How many tasks report to the driver in each stage of some fits."""
+    context, group = examples.sparkSession.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        fit_models(examples, LAYOUT, list(map(Fit, penalties)), estimator.spark_estimator)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return [stage.numCompletedTasks for stage in stages if stage]
+
+
+def test_oversampled_fits_at_three_penalties_share_their_reports_to_the_driver(examples):
+    penalties = [1e-2, 1e-5, 1e-7]
+    longest = max(sum(tasks_by_stage(examples, [penalty])) for penalty in penalties)
+    assert 0 < sum(tasks_by_stage(examples, penalties)) < 1.1 * longest
