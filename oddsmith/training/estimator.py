@@ -25,6 +25,8 @@ MAX_CONCURRENT_FITS = 6
 PARTITION_ENTRIES = 3_500_000
 # At most about 380 MB of vectors, which are cached or spilled as a whole.
 MAX_PARTITION_ENTRIES = 32_000_000
+# Codes are cached in one to eight bytes each, mostly in one.
+MAX_PARTITION_CODES = 96_000_000
 # The variance of a cross adds up fourth powers of numbers.
 LARGEST_NUMBER = 1e70
 LARGEST_CODE = "greatest(array_max(codes), -array_min(codes), 0D)"
@@ -46,6 +48,12 @@ def partition_count(entries: int, cores: int) -> int:
     return min(entries // PARTITION_ENTRIES + 1, waves * cores)
 
 
+def code_partition_count(rows: int, layout: Layout, cores: int) -> int:
+    """Like ``partition_count``, where work follows the blocks and memory only the attributes."""
+    waves = rows * len(layout.attributes) // (cores * MAX_PARTITION_CODES) + 1
+    return min(rows * len(layout.blocks) // PARTITION_ENTRIES + 1, waves * cores)
+
+
 def _correction(totals: Row) -> float:
     """Spark's weighted variance divides by count - squares / count; that of copies by count - 1."""
     count, _, squares = totals
@@ -91,7 +99,7 @@ def spark_estimator(
 
     cores = spark.sparkContext.defaultParallelism
     if layout.pairs and layout.width:
-        dealt = examples.repartition(partition_count(totals.rows * len(layout.blocks), cores))
+        dealt = examples.repartition(code_partition_count(totals.rows, layout, cores))
         corrections = {flag: _correction(totals[flag]) for flag in penalties}
         fit_from_codes(dealt, layout, penalties, corrections, on_fitted)
         return

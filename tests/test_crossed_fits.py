@@ -122,3 +122,15 @@ def test_oversampled_fits_at_three_penalties_share_their_reports_to_the_driver(e
     penalties = [1e-2, 1e-5, 1e-7]
     longest = max(sum(tasks_by_stage(examples, [penalty])) for penalty in penalties)
     assert 0 < sum(tasks_by_stage(examples, penalties)) < 1.1 * longest
+
+
+def test_crosses_that_would_fill_many_partitions_take_one_task_for_each_core(examples, monkeypatch):
+    monkeypatch.setattr(estimator, "MAX_PARTITION_ENTRIES", 100)
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    assert max(tasks_by_stage(examples, [1e-7])) == cores
+
+
+@pytest.mark.parametrize(("rows", "expected"), [(0, 1), (10**6, 12), (8 * 10**7, 12), (10**9, 156)])
+def test_tasks_grow_in_number_only_when_the_codes_outgrow_their_partitions(rows, expected):
+    assert estimator.code_partition_count(rows, layout_of([3] * 14), 12) == expected
+    assert 14 * rows / expected <= estimator.MAX_PARTITION_CODES
