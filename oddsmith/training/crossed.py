@@ -7,8 +7,8 @@ in every iteration of every fit. Here only the codes are cached, and all fits sh
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial, reduce
 from itertools import batched
 from typing import NamedTuple
 
@@ -22,9 +22,12 @@ from oddsmith.kernels.tables import compact, moments_by_fit, terms_by_fit
 from oddsmith.model import Model
 from oddsmith.operators.layout import Layout
 from oddsmith.training.optimiser import Problem, Solution, minimise_together
-from oddsmith.training.passes import pack
+from oddsmith.training.passes import FAN_IN, pack
 from oddsmith.training.trainer import models_per_pass
 
+# A pass collects at most this many partial sums. For so few, another shuffle is not worth its time.
+COLLECTED_SUMS = 4
+
 
 class _Scaling(NamedTuple):
     """The optimiser sees the mean loss of ``count`` examples, on centred and scaled features."""
@@ -44,10 +47,27 @@ class _Scaling(NamedTuple):
 
 
 def _total(parts: RDD, combine: Callable) -> dict[str, np.ndarray]:
+    """Combine the parts key by key, in an order that does not depend on which task ends first.
+
+    A partial sum is as large as all the models, so tasks add many of them up to a single one.
+    """
+
     def merge(one: dict, other: dict) -> dict:
         return one | other | {key: combine(one[key], other[key]) for key in one if key in other}
 
-    return parts.treeReduce(merge)
+    def in_order(numbered: Iterable[tuple[int, dict]]) -> dict:
+        return reduce(merge, (part for _, part in sorted(numbered)), {})
+
+    def summed(gathered: RDD) -> RDD:
+        return gathered.mapPartitionsWithIndex(lambda at, own: [(at, in_order(own))])
+
+    sums = parts.mapPartitionsWithIndex(lambda at, own: [(at, reduce(merge, own, {}))])
+    if (partitions := parts.getNumPartitions()) > COLLECTED_SUMS:
+        # Grouped as by ``treeReduce``: other groups round differently, which can change a model.
+        if (groups := partitions // math.ceil(math.sqrt(partitions))) > 1:
+            sums = summed(sums.partitionBy(groups))
+        sums = summed(sums.repartition(1))
+    return in_order(sums.collect())
 
 
 def fit_from_codes(

@@ -1,9 +1,11 @@
 """Crossed fits work from codes, and give the models that Spark's estimator gets from vectors."""
 
+import pickle
 import uuid
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from oddsmith.operators.encoding import feature_vector
 from oddsmith.operators.layout import Layout, all_pairs
 from oddsmith.operators.levels import LevelDictionary
 from oddsmith.sources.descriptor import Field
-from oddsmith.training import estimator, optimiser
+from oddsmith.training import crossed, estimator, optimiser
 from oddsmith.training.fits import Fit, fit_models
 
 # Too few to converge, so that only the same steps lead to the same model.
@@ -134,3 +136,30 @@ def test_crosses_that_would_fill_many_partitions_take_one_task_for_each_core(exa
 def test_tasks_grow_in_number_only_when_the_codes_outgrow_their_partitions(rows, expected):
     assert estimator.code_partition_count(rows, layout_of([3] * 14), 12) == expected
     assert 14 * rows / expected <= estimator.MAX_PARTITION_CODES
+
+
+@pytest.mark.parametrize("partitions", [6, 12, 36])
+def test_a_large_pass_collects_one_sum_however_many_partitions(spark, monkeypatch, partitions):
+    collect, sizes, gradient = RDD.collect, [], np.arange(3_000.0)
+
+    def weighing(self):
+        rows = collect(self)
+        sizes.append(len(pickle.dumps(rows)))
+        return rows
+
+    monkeypatch.setattr(RDD, "collect", weighing)
+    # One partition is empty, and only one has rows of the rare fit.
+    parts = [{"rare": np.ones(1), "common": gradient}]
+    parts += [{"common": at * gradient} for at in range(2, partitions)]
+    total = crossed._total(spark.sparkContext.parallelize(parts, partitions), np.add)
+    assert np.array_equal(total["common"], sum(range(partitions)) * gradient)
+    assert total["rare"].tolist() == [1]
+    assert sum(sizes) // gradient.nbytes == 1
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 5, 8, 12, 24])
+def test_a_pass_rounds_its_sums_exactly_like_a_tree_reduction(spark, partitions):
+    gradients = np.random.default_rng(2).normal(size=(2 * partitions, 200))
+    parts = spark.sparkContext.parallelize(list(gradients), partitions)
+    total = crossed._total(parts.map(lambda gradient: {"fit": gradient}), np.add)
+    assert np.array_equal(total["fit"], parts.treeReduce(np.add))
