prepare_examples: number text lines without counting or sampling them

Symptom: prepare_examples read 10,628,325 rows for 1.2 million lines, scanning its stored typed lines five times.
Evidence: Two of the five scans, a count and a sample of 1,170,716 rows each, only chose the ranges in which rows are numbered, although a text line's id already holds its file, split and position.
Fix: Cut the ranges at even steps of that position, and take the number of tasks from the stored bytes. Line tables, whose ids may lie any distance apart, are still sampled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1761 -> 1204 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 4.27 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 7201 -> 4662 s, shuffle 6.66 -> 6.63 GB, spill 2.11 -> 0.00 GB, read 26.12 -> 25.83 GB, longest task 42 -> 29 s, peak JVM execution memory of a task 1258 -> 806 MB; with hot keys, at 1 GB of input CPU 1704 -> 1731 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 4.27 GB, longest task 22 -> 31 s, peak JVM execution memory of a task 419 -> 319 MB.

@@ -2,7 +2,8 @@
 
 A bounded sample of the sort key cuts the order into ranges. Each range is summed on its own, and
 then moved up by the totals of the ranges before it. The cuts are constants of the plan, so a task
-that is run again sees the same ranges, and the result does not depend on the sample.
+that is run again sees the same ranges, and the result does not depend on the sample. A key that
+ends in a counter of rows is cut at even steps of that counter, which takes no scan.
 """
 
 from __future__ import annotations
@@ -21,10 +22,13 @@ MIN_TASK_ROWS = 10_000
 RANGES_PER_TASK = 4
 MAX_RANGES = 50_000
 SAMPLES_PER_RANGE = 8
+COUNTER_STEP = MIN_TASK_ROWS // RANGES_PER_TASK
 
 
-def range_of(rows: DataFrame, order: Column, size: int) -> Column:
-    """The number of the range in which a row's sort key lies."""
+def range_of(rows: DataFrame, order: Column, size: int, counter: str | None = None) -> Column:
+    """The range in which a row's sort key lies. Ranges sort as their keys do."""
+    if counter:
+        return order.withField(counter, F.floor(order[counter] / COUNTER_STEP))
     keys = rows.select(order.alias("key"))
     cuts, count = "[]", 0
     if size > MIN_TASK_ROWS:
@@ -45,26 +49,30 @@ def running_totals(
     by: Sequence[str] = (),
     size: int | None = None,
     like: DataFrame | None = None,
+    counter: str | None = None,
 ) -> DataFrame:
     """Add, for each of ``sums``, its total up to and including the row, within its ``by`` group.
 
     The total of the whole group is added as ``<name>_total``. ``order`` must not repeat within a
     group. ``size``, a rough number of rows, saves counting them. The rows are read several times:
     stage them if they are costly, or name cheaper ones that they are ``like`` to count and sample.
+    If ``order`` is a struct whose last field counts rows, naming that ``counter`` saves the sample.
     """
     like = rows if like is None else like
     size = like.count() if size is None else size
     # A struct is never null, so a group whose key is null still finds itself in the join below.
-    part = F.struct(*by, range_of(like, order, size).alias("_range"))
+    part = F.struct(*by, range_of(like, order, size, counter).alias("_range"))
     parted = rows.withColumn("_part", part)
 
     whole = Window.partitionBy("_part")
-    so_far = whole.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    # The range holds the rest of a key with a counter, which need not be shuffled a second time.
+    in_range = order[counter] if counter else order
+    so_far = whole.orderBy(in_range).rowsBetween(Window.unboundedPreceding, 0)
     # A fixed number keeps adaptive execution from merging ranges ahead of heavier work.
     tasks = min(shuffle_partitions(rows.sparkSession), size // MIN_TASK_ROWS + 2)
     ranged = parted.repartition(tasks, "_part")
     within = ranged.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
-    if size <= MIN_TASK_ROWS:
+    if size <= MIN_TASK_ROWS and not counter:
         totals = {f"{name}_total": F.sum(value).over(whole) for name, value in sums.items()}
         return within.withColumns(totals).drop("_part")
 
@@ -94,7 +102,8 @@ def number_rows(
     size: int | None = None,
     like: DataFrame | None = None,
     start: int = 0,
+    counter: str | None = None,
 ) -> DataFrame:
     """Number the rows of each ``by`` group from ``start`` without gaps, in ``order``."""
-    counted = running_totals(rows, order, {name: F.lit(1)}, by, size, like)
+    counted = running_totals(rows, order, {name: F.lit(1)}, by, size, like, counter)
     return counted.withColumn(name, F.col(name) + (start - 1)).drop(f"{name}_total")

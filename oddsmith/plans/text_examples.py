@@ -18,11 +18,13 @@ from oddsmith.operators.ordering import number_rows
 from oddsmith.session import concurrently
 from oddsmith.sources.delimited import load_lines
 from oddsmith.sources.descriptor import category_names, read_descriptor
-from oddsmith.sources.folders import scratch_folder, stage, store
+from oddsmith.sources.folders import byte_size, scratch_folder, stage, store
 from oddsmith.sources.lines import read_subsets
 from oddsmith.sources.tables import line_tables
 
 ALL_PAIRS = ("all",)
+# A stored line is reckoned at the size of its position, a bigint. This only sets a number of tasks.
+LINE_BYTES = 8
 
 
 def cross(plain: Layout, pairs: Sequence[str]) -> Layout:
@@ -53,9 +55,16 @@ def load_examples(
     return encode(typed, layout, "subset", "line_id", binary_label(outcome.name, positive)), layout
 
 
-def numbered(examples: DataFrame) -> DataFrame:
-    """``subset``, ``row_id``, which counts its examples in file order, ``label`` and ``codes``."""
-    rows = number_rows(examples, F.col("line_id"), "row_id", ["subset"])
+def numbered(examples: DataFrame, stored_lines: str | None = None) -> DataFrame:
+    """``subset``, ``row_id``, which counts its examples in file order, ``label`` and ``codes``.
+
+    Given the folder of their ``stored_lines``, examples from text files are neither counted nor
+    sampled first. Those from a line table are, as its ids may lie any distance apart.
+    """
+    size = counter = None
+    if stored_lines and examples.schema["line_id"].dataType != LongType():
+        size, counter = byte_size(examples.sparkSession, stored_lines) // LINE_BYTES, "position"
+    rows = number_rows(examples, F.col("line_id"), "row_id", ["subset"], size, counter=counter)
     return rows.select("subset", "row_id", "label", "codes")
 
 
@@ -88,7 +97,7 @@ def prepare_examples(
     layout = cross(plain, pairs)
 
     def store_examples() -> DataFrame:
-        sparse = with_sparse_features(numbered(examples), layout)
+        sparse = with_sparse_features(numbered(examples, f"{output}/lines"), layout)
         return store(sparse, f"{output}/examples", "subset").select(sparse.columns)
 
     tables = {"levels": layout.dictionary.table(spark), "features": feature_catalog(spark, layout)}

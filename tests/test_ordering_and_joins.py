@@ -41,6 +41,23 @@ def test_no_range_holds_much_of_a_crowded_order(skewed):
     assert max(row["count"] for row in ranges.groupBy("range").count().collect()) < 25_000
 
 
+@pytest.mark.parametrize("size", [0, 90_000])
+def test_totals_along_a_counter_equal_a_plain_window(skewed, size):
+    order, value = F.expr("struct(string(id % 2) AS file, id * 3 AS at)"), F.col("id") % 5
+    found = ordering.running_totals(skewed, order, {"sum": value}, ["key"], size, counter="at")
+    group = Window.partitionBy("key")
+    expected = skewed.withColumns(
+        {"sum": F.sum(value).over(group.orderBy(order)), "sum_total": F.sum(value).over(group)}
+    )
+    assert same_rows(found, expected)
+
+
+def test_a_counter_cuts_one_long_file_into_short_ranges(skewed):
+    order = F.expr("struct('only' AS file, id AS at)")
+    ranges = skewed.groupBy(ordering.range_of(skewed, order, 90_000, "at")).count()
+    assert {row["count"] for row in ranges.collect()} == {ordering.COUNTER_STEP}
+
+
 def test_numbering_no_rows(skewed):
     assert ordering.number_rows(skewed.limit(0), F.col("id"), "n").collect() == []
 

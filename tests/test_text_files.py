@@ -2,12 +2,14 @@
 
 import gzip
 import inspect
+from functools import partial
 
 import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from oddsmith import census, cli
+from oddsmith.operators import ordering
 from oddsmith.plans import classification, corpus, loading, serving, text_examples
 from oddsmith.sources.delimited import check_lines, valid_rows
 from oddsmith.sources.descriptor import Field, read_descriptor
@@ -172,6 +174,38 @@ def test_rows_are_numbered_in_file_order_across_files_and_splits(spark, tmp_path
     assert [row.label for row in rows] == [0] * 50 + [1] * 1950 + [0]
 
 
+def test_text_is_prepared_without_counting_or_sampling_its_lines(spark, tmp_path, monkeypatch):
+    count = 2 * ordering.MIN_TASK_ROWS
+    descriptor = write(tmp_path, "d", "n: continuous\nclass: x")
+    data = write(tmp_path, "data", "".join(f"{at + 1}, x\n" for at in range(count)))
+    for scan in ("count", "sample"):
+        monkeypatch.setattr(type(spark.range(0)), scan, lambda *_, **__: pytest.fail("Extra scan"))
+    prepared = text_examples.prepare_examples(spark, descriptor, data, data, f"{tmp_path}/out")
+    assert sorted(prepared.select("subset", "row_id", "feature_values").collect()) == [
+        (subset, at, [at + 1]) for subset in ("test", "train") for at in range(count)
+    ]
+
+
+def test_prepared_rows_skip_odd_lines_and_keep_repeats(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordering, "COUNTER_STEP", 7)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    # Made-up blank and corrupted lines, some of which fill whole ranges.
+    between = ["", "\n", "?, x\n", " \t\ncut\n" * 9]
+    text = "".join(f"{at // 2 + 1}, x\n{between[at % 4]}" for at in range(600))
+    (tmp_path / "train").mkdir()
+    write(tmp_path / "train", "a.csv", text)
+    write(tmp_path / "train", "b.csv", "")
+    (tmp_path / "train/c.csv.gz").write_bytes(gzip.compress(text.encode()))
+    descriptor, test = write(tmp_path, "d", "n: continuous\nclass: x"), write(tmp_path, "t", "cut")
+    prepare = partial(text_examples.prepare_examples, session, descriptor)
+    prepared = prepare(f"{tmp_path}/train", test, f"{tmp_path}/some")
+    assert sorted(prepared.select("subset", "row_id", "feature_values").collect()) == [
+        ("train", at, [at % 600 // 2 + 1]) for at in range(1200)
+    ]
+    assert prepare(f"{tmp_path}/train/b.csv", test, f"{tmp_path}/none").collect() == []
+
+
 @pytest.mark.parametrize(
     "names", [("a.b-c", "status", "`codes` ${y}"), ("shelf", "Rejection", "shelf_")]
 )
