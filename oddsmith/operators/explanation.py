marginal_effects: score all levels of a category together

Symptom: marginal_effects took 2,014 CPU seconds a GB, nine tenths of them in Python.
Evidence: Python used 53.8 of 59.7 CPU seconds on 2 million records. Each batch was expanded into slots and values again for every level of every category, although only the weights differ between levels.
Fix: Expand a batch once, then get the margins at all levels of a category from one matrix product for its numbers and one table lookup for each crossed category. Examples that overflow are still scored level by level.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1168 -> 396 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 100 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5751 -> 1255 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 230 -> 51 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1128 -> 395 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 94 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from oddsmith.frames import frame_of_rows
 from oddsmith.functions.numbers import log_loss, sigmoid
-from oddsmith.kernels import loss
-from oddsmith.kernels.expansion import as_lists, as_rows, code_matrix, margins_of
+from oddsmith.kernels.effects import chance_sums
+from oddsmith.kernels.expansion import as_lists, as_rows, code_matrix
 from oddsmith.model import Model, weight_table
 from oddsmith.operators.catalog import look_up_feature_names, with_feature_names
 from oddsmith.operators.encoding import from_expansion
@@ -119,23 +119,18 @@ def level_effects(examples: DataFrame, model: Model) -> DataFrame:
     blocks in which the category takes part are worked out again.
     """
     geometry, weights, intercept = model.layout.geometry, model.weights, model.intercept
-    sizes, keys = model.layout.dictionary.sizes, ["col_name", "level_idx"]
     categories = {at: f.name for at, f in enumerate(model.layout.attributes) if not f.continuous}
-
-    def try_levels(codes: np.ndarray, at: int, name: str) -> pa.RecordBatch:
-        own = (geometry.left == at) | (geometry.right == at)
-        held, rows = np.bincount(codes[:, at].astype(int), minlength=sizes[name]), []
-        (rest,) = margins_of(codes, geometry.only(~own), [(weights, intercept)])
-        for level_idx in range(sizes[name]):
-            codes[:, at] = level_idx
-            chances = loss.sigmoid(margins_of(codes, geometry.only(own), [(weights, rest)]))
-            rows.append((name, level_idx, held[level_idx], chances.sum(), len(codes)))
-        return pa.record_batch(list(zip(*rows)), [*keys, "held", "chances", "rows"])
+    sizes = {at: model.layout.dictionary.sizes[name] for at, name in categories.items()}
+    keys = ["col_name", "level_idx"]
 
     def try_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = code_matrix(batch["codes"], geometry)
-            yield from (try_levels(codes.copy(), *category) for category in categories.items())
+            for at, chances in chance_sums(codes, geometry, weights, intercept, sizes).items():
+                size = sizes[at]
+                held = np.bincount(codes[:, at].astype(int), minlength=size)
+                sums = [[categories[at]] * size, range(size), held, chances, [len(codes)] * size]
+                yield pa.record_batch(sums, [*keys, "held", "chances", "rows"])
 
     schema = "col_name string, level_idx long, held long, chances double, rows long"
     means = (

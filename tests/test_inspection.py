@@ -4,7 +4,14 @@ import numpy as np
 import pytest
 
 from oddsmith import census
+from oddsmith.kernels import effects, expansion
+from oddsmith.model import Model
+from oddsmith.operators.encoding import encode_usable
+from oddsmith.operators.explanation import level_effects
+from oddsmith.operators.layout import Layout
+from oddsmith.operators.levels import LevelDictionary
 from oddsmith.plans import features, inspection
+from oddsmith.sources.descriptor import Field
 from tests import dense
 
 
@@ -28,6 +35,71 @@ def test_an_effect_is_what_giving_everyone_the_level_does(spark, data_dir):
         assert row.effect == pytest.approx(mean - found[name, own[0]].mean_probability)
 
 
+def model_of(sizes: dict[str, int], pairs: list[str] | None = None) -> Model:
+    """Random weights, some of them 0, for the numbers x and y with categories in between."""
+    attributes = [Field("x", True), *(Field(name, False) for name in sizes), Field("y", True)]
+    levels = {name: ["?", *(f"L{at}" for at in range(1, size))] for name, size in sizes.items()}
+    layout = Layout(attributes, LevelDictionary.of(levels)).crossed(pairs)
+    draw = np.random.default_rng(3)
+    return Model(layout, draw.normal(size=layout.width) * (draw.random(layout.width) < 0.8), -0.4)
+
+
+@pytest.mark.parametrize("pairs", [None, [], ["aa", "da", "ad", "ad", "ya", "xx", "bc"]])
+@pytest.mark.parametrize(
+    "numbers",
+    [[0, -1.5, 0.25, 2], [0, 1, 1e10, -1e200, 1e308, -1e308, np.inf]],
+    ids=["ordinary", "overflowing"],
+)
+def test_levels_tried_together_score_as_they_do_alone(monkeypatch, pairs, numbers):
+    monkeypatch.setattr(effects, "CHUNK_ENTRIES", 100)
+    model, draw = model_of({"a": 5, "b": 1, "c": 2, "d": 3}, pairs), np.random.default_rng(4)
+    geometry, sizes = model.layout.geometry, {1: 5, 2: 1, 3: 2, 4: 3}
+    codes = draw.choice(numbers, (201, 6))
+    codes[:, 1:5] = draw.integers(list(sizes.values()), size=(201, 4))
+    found = effects.chance_sums(codes, geometry, model.weights, model.intercept, sizes)
+    for at, size in sizes.items():
+        own, given = (geometry.left == at) | (geometry.right == at), codes.copy()
+        rest = expansion.margins_of(codes, geometry.only(~own), [(model.weights, model.intercept)])
+        for level_idx in range(size):
+            given[:, at] = level_idx
+            margins = expansion.margins_of(given, geometry.only(own), [(model.weights, rest[0])])
+            assert found[at][level_idx] == pytest.approx(dense.sigmoid(margins).sum(), rel=1e-12)
+
+
+def test_more_levels_do_not_expand_the_examples_more_often(spark, monkeypatch):
+    expand, calls = expansion.expand, spark.sparkContext.accumulator(0)
+
+    def counted(*arguments):
+        calls.add(1)
+        return expand(*arguments)
+
+    def expansions(size: int) -> int:
+        before, examples = calls.value, spark.sql("SELECT array(0.5D, 1D, 2D) AS codes")
+        assert len(level_effects(examples, model_of({"a": size})).collect()) == size
+        return calls.value - before
+
+    monkeypatch.setattr(expansion, "expand", counted)
+    monkeypatch.setattr(effects, "expand", counted)
+    assert expansions(40) == expansions(2) > 0
+
+
+def test_effects_count_repeats_and_null_levels_but_no_unusable_row(spark):
+    model, schema = model_of({"a": 2}), "x double, a string, y double"
+    usable = [(1.0, None, 2.0), (1.0, None, 2.0), (0.0, "L1", -1.0)]
+    unusable = [(None, "L1", 1.0), (1.0, "", 1.0)]
+
+    def effects_of(rows: list[tuple]) -> list[tuple]:
+        examples = encode_usable(spark.createDataFrame(rows, schema), model.layout)
+        return [row[2:] for row in sorted(level_effects(examples, model).collect())]
+
+    x, y = np.array([[1.0], [1.0], [0.0]]), np.array([[2.0], [2.0], [-1.0]])
+    designs = [dense.with_crosses([x, np.full((3, 1), level_idx), y]) for level_idx in (0, 1)]
+    base, other = (dense.sigmoid(each @ model.weights + model.intercept).mean() for each in designs)
+    expected = [(2, base, 0), (1, other, other - base)]
+    assert effects_of(usable + unusable) == [pytest.approx(row) for row in expected]
+    assert effects_of(unusable) == effects_of([]) == [(0, None, None)] * 2
+
+
 def test_all_closely_correlated_features_are_found(spark, data_dir):
     people = dense.read_people(data_dir)
     x = dense.design(dense.complete(people, "train"), people, crossed=True)
