@@ -20,6 +20,8 @@ from oddsmith.sources.folders import stage
 COLLECTED_LEVELS = 5_000
 # A column with up to this many levels is coded by an expression, and any other by a join.
 INLINE_LEVELS = 128
+# This many levels of a column can be abbreviated, as a tinyint counts no further.
+ABBREVIATED_LEVELS = 127
 
 
 def _stack_by_position(rows: DataFrame, columns: Sequence[str], *keep: Column | str) -> DataFrame:
@@ -41,6 +43,36 @@ def distinct_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _name_positions(_stack_by_position(rows, columns).distinct(), columns)
 
 
+def common_levels(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """A short array of levels for each column. The commonest come first, to be found soonest."""
+    counts = _stack_by_position(rows, columns).groupBy("col_name", "level").count()
+    found = counts.orderBy(F.desc("count"), "level").take(ABBREVIATED_LEVELS * len(columns))
+    levels = [[row.level for row in found if row.col_name == at] for at in range(len(columns))]
+    arrays = [constant(own[:ABBREVIATED_LEVELS], "array<string>") for own in levels]
+    return dict(zip(columns, arrays))
+
+
+def abbreviate(rows: DataFrame, common: Mapping[str, Column]) -> DataFrame:
+    """Make rows cheap to shuffle, until ``spell_out`` gives them their levels back.
+
+    One of the ``common_levels`` becomes null, and its place, from 1, is kept in ``_places``. Any
+    other level keeps its text and has the place 0.
+    """
+    levels = {name: level_of(column(name)) for name in common}
+    places = [F.array_position(common[name], levels[name]).cast("tinyint") for name in common]
+    rare = {name: F.when(F.get("_places", at) == 0, levels[name]) for at, name in enumerate(common)}
+    return rows.withColumn("_places", F.array(*places)).withColumns(rare)
+
+
+def spell_out(rows: DataFrame, common: Mapping[str, Column]) -> DataFrame:
+    """Give abbreviated rows their levels back, with ``?`` where they had a null."""
+    levels = {
+        name: F.coalesce(F.get(common[name], F.get("_places", at) - 1), column(name))
+        for at, name in enumerate(common)
+    }
+    return rows.withColumns(levels).drop("_places")
+
+
 def count_levels(pairs: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     counts = dict(pairs.groupBy("col_name").count().collect())
     return {name: counts.get(name, 0) for name in columns}

@@ -9,7 +9,8 @@ from oddsmith import census
 from oddsmith.functions.confusion import CELLS, confusion_counts, ratios
 from oddsmith.operators import metrics, roc, sketches
 from oddsmith.operators.joins import lookup
-from oddsmith.operators.levels import stack_levels
+from oddsmith.operators.levels import abbreviate, common_levels, spell_out, stack_levels
+from oddsmith.session import shuffle_partitions
 from oddsmith.sources.folders import stage
 from oddsmith.sources.tables import read_table
 from oddsmith.training.calibration import recalibrate
@@ -89,15 +90,19 @@ def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each run's metrics down by the levels of all categories, to find ill-served groups."""
+    records = census.read_records(spark, data_dir)
+    common = common_levels(records, census.CATEGORIES)
     # Counted first, a record joins with at most one row for each run, however often it was scored.
     by_record = (
         metrics.decided(_score_log(spark, data_dir))
         .groupBy(*_RUN, "record_id")
         .agg(*confusion_counts())
-        .join(census.read_records(spark, data_dir), "record_id")
+        # A fixed number keeps adaptive execution from packing more of the small rows into a task.
+        .repartition(shuffle_partitions(spark), "record_id")
+        .join(abbreviate(records, common), "record_id")
     )
     return (
-        stack_levels(by_record, census.CATEGORIES, *_RUN, *CELLS)
+        stack_levels(spell_out(by_record, common), census.CATEGORIES, *_RUN, *CELLS)
         .groupBy(*_RUN, "col_name", "level")
         .agg(*(F.sum(cell).alias(cell) for cell in CELLS))
         .select("*", *ratios())

@@ -1,9 +1,12 @@
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from oddsmith.operators import metrics, roc, sketches
+from oddsmith import census
+from oddsmith.operators import levels, metrics, roc, sketches
 from oddsmith.plans import corpus, corpus_sql, evaluation, evaluation_sql, profiling
 from oddsmith.sources.tables import table_path
 from tests import dense
@@ -104,3 +107,40 @@ def test_frequent_items_among_far_more_than_the_sketch_holds(unmerged):
     exact = dict(rows.toPandas().item.value_counts())
     assert_frequent(sketches.estimate_frequent(rows, "item", 0.01).collect(), exact, 0.01)
     assert sketches.estimate_frequent(rows.where("item = ''"), "item", 0.01).isEmpty()
+
+
+def test_abbreviated_levels_leave_no_text_and_come_back_unchanged(spark):
+    # Made-up values: a null, an empty text, malformed UTF-8, and more levels than have a place.
+    rows = spark.range(300).selectExpr(
+        "id",
+        "array(NULL, '?', '', 'a ', 'A')[id % 5] AS few",
+        "string(array(X'FF', X'FE', X'61')[id % 3]) AS malformed",
+        "string(id) AS many",
+    )
+    common = levels.common_levels(rows, rows.columns[1:])
+    short = levels.abbreviate(rows, common)
+    assert short.select(*map(F.count, rows.columns[1:])).first() == (0, 200, 300 - 127)
+    found = levels.spell_out(short, common).selectExpr("id", "few", "hex(malformed)", "many")
+    expected = rows.selectExpr("id", "coalesce(few, '?')", "hex(malformed)", "many")
+    assert found.collect() == expected.collect()
+
+
+@pytest.mark.parametrize("people", [0, 3, 200, 2000])
+def test_metrics_by_level_with_any_number_of_levels_and_odd_ids(unmerged, tmp_path, people):
+    # Record 0 is there twice and record 1 has no occupation. Null and unknown ids match nothing.
+    jobs = [(at, None if at == 1 else f"{at}th") for at in range(people)]
+    jobs += [*jobs[:1], (None, "no id")] if people else []
+    scored = [("run", at, 1, 1) for at in [*range(people), 2, 2, None, -1]]
+    tables = {
+        "census_records": (jobs, "record_id long, occupation string"),
+        "score_log": (scored, "run_name string, record_id long, prediction int, label int"),
+    }
+    for name, table in tables.items():
+        unmerged.createDataFrame(*table).write.parquet(table_path(str(tmp_path), name))
+    rows = evaluation.metrics_by_level(unmerged, str(tmp_path)).collect()
+    expected = Counter()
+    for at, job in jobs[:-1]:
+        for name in census.CATEGORIES:
+            expected[name, job if job and name == "occupation" else "?"] += 3 if at == 2 else 1
+    assert sorted((row[1:3], row.tp) for row in rows) == sorted(expected.items())
+    assert not any(row.fn or row.fp or row.tn for row in rows)

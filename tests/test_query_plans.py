@@ -46,6 +46,15 @@ def test_the_exact_area_moves_the_scores_twice(spark, small_dir, plan_of):
     assert (of_scores.count("Exchange"), of_runs.count("Exchange")) == (2, 1)
 
 
+def test_records_meet_their_counts_with_abbreviated_levels(unmerged, small_dir, plan_of):
+    plan = plan_of(evaluation.metrics_by_level(unmerged, small_dir))
+    shuffles = [step for step in plan.split("\n\n")[1:] if ") Exchange" in step]
+    (of_records,) = [step for step in shuffles if "occupation" in step]
+    assert "_places" in of_records and len(shuffles) == 4 and "Broadcast" not in plan
+    # Scores are counted before they move, so a much-scored record does not crowd one task.
+    assert not any("prediction" in step for step in shuffles)
+
+
 def test_a_line_is_split_once_even_when_filtered(spark, small_dir, plan_of):
     assert plan_of(loading.cast_continuous(spark, small_dir)).count("split(") == 1
 
